@@ -1 +1,5 @@
 """Tests of tillhouse."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

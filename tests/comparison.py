@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the result of a SQL statement in DuckDB."""
+"""Comparing a Spark result with given rows, or with a SQL statement run in DuckDB."""
 
 from collections import Counter
 from pathlib import Path
@@ -40,3 +40,8 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
         f"{len(extra)} unexpected rows, such as {extra[:3]}; "
         f"{len(missing)} missing rows, such as {missing[:3]}"
     )
+
+
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """`actual` holds exactly these rows, in any order."""
+    assert bag(actual) == Counter(expected)

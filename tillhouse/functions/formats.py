@@ -54,7 +54,10 @@ def json_members(line: str) -> str:
 
 def json_text(member: str, data_type: DataType) -> str:
     """SQL for a value of `json_members` as written. A quoted number stays quoted, so ill-typed."""
-    other = f"""concat('"', {member}, '"')""" if isinstance(data_type, NumericType) else member
+    nested = f"""regexp_replace({member}, '"{_NUMBER_MARK}([^"]*)"', '$1')"""
+    other = f"if(contains({member}, '{_NUMBER_MARK}'), {nested}, {member})"
+    if isinstance(data_type, NumericType):
+        other = f"""concat('"', {member}, '"')"""
     return f"if(startswith({member}, '{_NUMBER_MARK}'), substr({member}, 2), {other})"
 
 

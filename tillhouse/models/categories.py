@@ -1,7 +1,8 @@
-"""Product categories from product names, by naive Bayes.
+"""Product categories from product names.
 
-The model is a table of word counts and is applied by a join, so the vocabulary may be as large as
-the catalogue.
+Each word of a name votes for the categories it was seen in, by its share of uses in each. A word
+such as "hose" is nearly unanimous, while a brand or "large" splits its vote and decides little.
+The model is a table and is applied by a join, so the vocabulary may be as large as the catalogue.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from tillhouse.functions.text import words
 from tillhouse.operators.joins import match
 from tillhouse.session import materialize
 
-SMOOTHING = 0.1
+# Uses added to those of every word, so that a word seen once has only half a vote.
+SHRINKAGE = 1
 
 # About a fifth of the products is kept out of training, to show how well the model does.
 HELD_OUT = "right(product_id, 1) IN ('0', '5')"
@@ -34,38 +36,29 @@ def propose_categories(silver: DataFrame, held_out: str = HELD_OUT) -> DataFrame
 def classify(names: DataFrame, training: DataFrame) -> DataFrame:
     """The likeliest category for each `product_name`, given `training` names with a `category`.
 
-    Only categories that share a word with a name are scored. A name that shares none gets the
-    commonest category.
+    A name without any known word gets the commonest category.
     """
-    tokens = f"explode(array_distinct({words('lower(product_name)')})) AS word"
-    counts = materialize(
-        training.selectExpr("category", tokens).groupBy("category", "word").count(), "word-counts"
+    each_word = f"explode(array_distinct({words('lower(product_name)')})) AS word"
+    # As a decimal, votes add up to the same score in any order.
+    vote = f"CAST(count / (sum(count) OVER (PARTITION BY word) + {SHRINKAGE}) AS DECIMAL(8, 7))"
+    votes = materialize(
+        training.selectExpr("category", each_word)
+        .groupBy("word", "category")
+        .count()
+        .select("word", "category", *named(vote=vote)),
+        "word-votes",
     )
-    vocabulary = counts.select("word").distinct()
-    sizes = training.groupBy("category").agg(*named(items="count(*)"))
-    categories = (
-        counts.groupBy("category")
-        .agg(*named(uses="sum(count)"))
-        .withColumn("vocabulary", vocabulary.selectExpr("count(*)").scalar())
-        .join(sizes, "category")
-    )
-    in_name = "PARTITION BY product_name"
-    evidence = (
-        names.selectExpr("product_name", tokens)
-        .join(counts, "word")
-        .select("*", *named(known_words=f"size(collect_set(word) OVER ({in_name}))"))
-        .groupBy("product_name", "category", "known_words")
-        .agg(*named(evidence=f"sum(ln(1 + count / {SMOOTHING}D))"))
-    )
-    score = f"ln(items) + evidence - known_words * ln(uses / {SMOOTHING}D + vocabulary)"
     best = (
-        match(evidence, categories, ["category"])
+        names.selectExpr("product_name", each_word)
+        .join(votes, "word")
+        .groupBy("product_name", "category")
+        .agg(*named(score="sum(vote)"))
         .groupBy("product_name")
-        .agg(*named(best=f"min(struct(-round({score}, 9), category)).category"))
+        .agg(*named(best="min(struct(-score, category)).category"))
     )
-    commonest = sizes.selectExpr("min(struct(-items, category)).category").scalar()
+    commonest = training.groupBy("category").count().selectExpr("min(struct(-count, category))")
     return (
         names.join(best, "product_name", "left")
-        .withColumn("commonest", commonest)
-        .select("product_name", *named(predicted_category="coalesce(best, commonest)"))
+        .withColumn("commonest", commonest.scalar())
+        .select("product_name", *named(predicted_category="coalesce(best, commonest.category)"))
     )

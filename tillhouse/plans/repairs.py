@@ -8,7 +8,15 @@ from tillhouse.functions.money import total
 from tillhouse.operators.integrity import ValidationError
 from tillhouse.operators.joins import match, union_all
 from tillhouse.plans.star import DIMENSION_KEYS, Star
-from tillhouse.schema import BRONZE, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT, LINEAGE_SCHEMA
+from tillhouse.schema import (
+    BRONZE,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    FACT,
+    LINEAGE_SCHEMA,
+)
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -51,7 +59,7 @@ def repair_star(star: Star, target: Warehouse) -> DataFrame:
         lambda: _retired_keys(star[DIM_LOCATION], "location_key"),
         lambda: _retired_keys(star[DIM_PRODUCT], "product_key"),
     )
-    repaired = dict(star)
+    repaired = {**star, DIM_DATE: star[DIM_DATE].distinct()}
     repaired[DIM_CUSTOMER] = _repointed(star[DIM_CUSTOMER], "location_key", retired[DIM_LOCATION])
     retired[DIM_CUSTOMER] = _retired_keys(repaired[DIM_CUSTOMER], "customer_key")
 

@@ -7,10 +7,12 @@ The table has the columns `file_path`, `line_number` (from 1), `line` (without i
 `is_json` and `header` (the column names of a CSV file, null for JSON).
 """
 
+import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,6 +25,7 @@ FORMATS = ("csv", "json")
 BROADCAST_HEADER_BYTES = 64 << 20
 LARGE_FILE_BYTES = 1 << 20
 
+_PLACE = "monotonically_increasing_id() AS place"
 _IS_JSON = "endswith(file_path, '.json')"
 
 
@@ -34,12 +37,7 @@ def read_text(
     `reader` is `spark.read` or `spark.readStream`. Spark splits large files into blocks.
     """
     extensions = ",".join(_checked(formats))
-    return reader.text(folder, lineSep="\n", pathGlobFilter=f"*.{{{extensions}}}").selectExpr(
-        f"{_without_return('value')} AS line",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
-        "_metadata.file_modification_time AS landed_at",
-    )
+    return _read(reader.option("pathGlobFilter", f"*.{{{extensions}}}"), folder)
 
 
 @contextmanager
@@ -48,10 +46,23 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
 
     The text is cached while the context is open, so that each file is opened once.
     """
-    placed = text.withColumn("place", F.monotonically_increasing_id())
-    with cached(placed), cached(_blocks(placed)) as blocks:
-        size = blocks.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
-        lookup = F.broadcast(blocks) if size <= BROADCAST_HEADER_BYTES else blocks
+    with ExitStack() as caches:
+
+        def index(text: DataFrame) -> tuple[DataFrame, DataFrame, Row]:
+            placed = caches.enter_context(cached(text.selectExpr("*", _PLACE)))
+            blocks = caches.enter_context(cached(_blocks(placed)))
+            totals = named(size="sum(octet_length(to_json(struct(*))))", reread="any(reread)")
+            return placed, blocks, blocks.agg(*totals).collect()[0]
+
+        placed, blocks, totals = index(text)
+        # If one name in a batch has a character such as "[", Spark's file stream reads every file
+        # of that batch once more. The batch, whose size is capped, is then read again by name.
+        if totals.reread:
+            uris = blocks.select("uri").distinct().collect()
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]
+            placed, blocks, totals = index(_read(text.sparkSession.read, paths))
+
+        lookup = F.broadcast(blocks) if (totals.size or 0) <= BROADCAST_HEADER_BYTES else blocks
         yield placed.join(lookup, ["uri", "block"]).selectExpr(
             "file_path", "place + shift AS line_number", "line", "is_json", "header", "landed_at"
         )
@@ -92,18 +103,38 @@ def archived_lines(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFr
     return lines_of(files.where(~is_large)).unionByName(large)
 
 
+def _read(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    return reader.text(path, lineSep="\n").selectExpr(
+        f"{_without_return('value')} AS line",
+        "octet_length(value) + 1 AS line_bytes",
+        "_metadata.file_path AS uri",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_modification_time AS landed_at",
+    )
+
+
 def _blocks(placed: DataFrame) -> DataFrame:
     """One row per block of a file: its file's name and header, and how to number its lines."""
     in_file = "OVER (PARTITION BY uri ORDER BY block)"
     return (
         placed.groupBy("uri", "block")
-        .agg(*named(first_place="min(place)", lines="count(*)", top="min_by(line, place)"))
+        .agg(
+            *named(
+                first_place="min(place)",
+                top="min_by(line, place)",
+                lines="count(*)",
+                bytes_read="sum(line_bytes)",
+                file_bytes="max(file_bytes)",
+            )
+        )
         .selectExpr(
             "uri",
             "block",
             "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_path",
             f"sum(lines) {in_file} - lines - first_place + 1 AS shift",
             f"first(top) {in_file} AS first_line",
+            f"sum(bytes_read) {in_file} > file_bytes + 1 AS reread",
         )
         .select("*", *named(is_json=_IS_JSON, header=_header("first_line")))
         .drop("first_line")

@@ -5,6 +5,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +39,10 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} "
             f"LOCATION {literal(location)}"
         )
+        if database:
+            owner = unquote(spark.catalog.getDatabase(identifier(database)).locationUri)
+            if owner != location:
+                raise ValueError(f"the database {database} belongs to {owner}, not {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
