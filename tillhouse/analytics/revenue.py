@@ -8,6 +8,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.calendar import fill_days
+from tillhouse.operators.joins import match
 from tillhouse.plans.star import Star, with_attributes
 from tillhouse.schema import FACT
 
@@ -29,39 +30,22 @@ def in_periods(rows: DataFrame, day: str, grains: Sequence[str]) -> DataFrame:
 
 
 def calendar_rollup(silver: DataFrame) -> DataFrame:
-    """Sales per month, quarter and year, by category and overall, with exact distinct counts.
-
-    Rows are reduced to one per month, category and transaction or customer before they are
-    repeated for the six periods they count in. The sums travel with the transactions.
-    """
+    """Sales per month, quarter and year, by category and overall, with exact distinct counts."""
+    grains = ["month", "quarter", "year"]
+    dated = silver.where("transaction_date IS NOT NULL")
     sums = {
         "total_items_sold": "quantity",
         "total_revenue": "total_amount",
         "total_discounts": "discount",
     }
-    members = (
-        f"stack(2, true, transaction_id, {', '.join(sums.values())},"
-        f" false, customer_name{', NULL' * len(sums)})"
-        f" AS (is_transaction, member, {', '.join(sums)})"
-    )
-    add_up = named(**{name: f"sum({name})" for name in sums})
-    return (
-        silver.where("transaction_date IS NOT NULL")
-        .selectExpr(f"{month_of('transaction_date')} AS month", "category", members)
-        .groupBy("month", "category", "is_transaction", "member")
-        .agg(*add_up)
-        .transform(in_periods, "month", ["month", "quarter", "year"])
-        .groupBy(*PERIOD, "is_transaction", "member")
-        .agg(*add_up)
+    totals = (
+        dated.groupBy(*named(month=month_of("transaction_date")), "category")
+        .agg(*named(**{name: f"sum({column})" for name, column in sums.items()}))
+        .transform(in_periods, "month", grains)
         .groupBy(*PERIOD)
-        .agg(
-            *named(
-                total_transactions="count(member) FILTER (WHERE is_transaction)",
-                unique_customers="count(member) FILTER (WHERE NOT is_transaction)",
-            ),
-            *add_up,
-        )
+        .agg(*named(**{name: f"sum({name})" for name in sums}))
     )
+    return match(_distinct_per_period(dated, grains), totals, PERIOD)
 
 
 def category_trend(silver: DataFrame) -> DataFrame:
@@ -113,3 +97,43 @@ def yearly_growth(star: Star, silver: DataFrame) -> DataFrame:
         .select("*", *named(prior_revenue=prior))
         .select("*", *named(growth=ratio("revenue - prior_revenue", "prior_revenue")))
     )
+
+
+def _distinct_per_period(dated: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """The transactions and customers of each `PERIOD`.
+
+    Each of them is shuffled with twelve bits for the months of a year in which it occurs, rather
+    than once per period. Only the counts of those bit patterns are then spread over the periods.
+    """
+    in_category = (
+        dated.selectExpr(
+            "year(transaction_date) AS year",
+            "category",
+            "stack(2, true, transaction_id, false, customer_name) AS (is_transaction, member)",
+            "shiftleft(1, month(transaction_date)) AS months",
+        )
+        .groupBy("year", "category", "is_transaction", "member")
+        .agg(*named(months="bit_or(months)", all_categories="false"))
+    )
+    overall = in_category.groupBy("year", "is_transaction", "member").agg(
+        *named(months="bit_or(months)", all_categories="true", category="string(NULL)")
+    )
+    starts = ", ".join(
+        f"struct('{grain}' AS grain, trunc(make_date(year, m, 1), '{grain}') AS period_start)"
+        for grain in grains
+    )
+    active_months = "filter(sequence(1, 12), m -> bit_get(months, m) = 1)"
+    periods = f"inline(array_distinct(flatten(transform({active_months}, m -> array({starts})))))"
+    return (
+        in_category.unionByName(overall)
+        .groupBy("year", "all_categories", "category", "is_transaction", "months")
+        .agg(*named(members="count(member)"))
+        .selectExpr("*", periods)
+        .groupBy(*PERIOD)
+        .agg(
+            *named(
+                total_transactions=total("members", "is_transaction"),
+                unique_customers=total("members", "NOT is_transaction"),
+            )
+        )
+    )

@@ -8,6 +8,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.profiling import cells
 from tillhouse.schema import ADDRESS, BUYER, LINEAGE_SCHEMA, RUN_SCHEMA, SALES_COLUMNS
+from tillhouse.session import materialize
 from tillhouse.sources.records import source_name
 
 # What all lines of one transaction should agree on.
@@ -22,16 +23,27 @@ USUAL_WEEKS = 5
 
 
 def conflicting_transactions(silver: DataFrame) -> DataFrame:
-    """The transactions whose lines disagree, with the number of values of each attribute."""
-    attributes = {name: f"struct({', '.join(of)})" for name, of in ORDER_ATTRIBUTES.items()}
-    counts = {name: f"count(DISTINCT {name})" for name in attributes}
+    """The transactions whose lines disagree, with the number of values of each attribute.
+
+    Few do, so one hash per line finds them first and only their lines are shuffled in full.
+    """
+    columns = [name for of in ORDER_ATTRIBUTES.values() for name in of]
+    line_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    suspects = materialize(
+        silver.groupBy("transaction_id")
+        .agg(*named(disagrees=f"min({line_hash}) <> max({line_hash})"))
+        .where("disagrees"),
+        "conflicts",
+    )
+    counts = {
+        name: f"count(DISTINCT struct({', '.join(of)}))" for name, of in ORDER_ATTRIBUTES.items()
+    }
     return (
-        silver.groupBy("transaction_id", *(name for of in ORDER_ATTRIBUTES.values() for name in of))
+        silver.join(suspects, "transaction_id", "left_semi")
+        .groupBy("transaction_id", *columns)
         .agg(*named(lines="count(*)"))
-        .select("transaction_id", "lines", *named(**attributes))
         .groupBy("transaction_id")
         .agg(*named(row_count="sum(lines)", **counts))
-        .where(f"greatest({', '.join(counts)}) > 1")
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql.types import (
     DecimalType,
     FractionalType,
     IntegralType,
-    NumericType,
     StringType,
     TimestampNTZType,
     TimestampType,
@@ -40,7 +39,7 @@ def csv_fields(line: str) -> str:
 def json_members(line: str) -> str:
     """SQL for the map of a JSON line's members, null unless the line is one whole object.
 
-    Read its values with `json_text`.
+    Read its values with `json_values`.
     """
     pattern = literal(_UP_TO_NEXT_NUMBER + _JSON_NUMBER)
     marked = f"""regexp_replace({line}, {pattern}, '$1"{_NUMBER_MARK}$2"')"""
@@ -52,13 +51,26 @@ def json_members(line: str) -> str:
     return f"if(endswith(btrim({line}, {literal(_JSON_SPACE)}), '}}'), {only}, NULL)"
 
 
-def json_text(member: str, data_type: DataType) -> str:
-    """SQL for a value of `json_members` as written. A quoted number stays quoted, so ill-typed."""
-    nested = f"""regexp_replace({member}, '"{_NUMBER_MARK}([^"]*)"', '$1')"""
-    other = f"if(contains({member}, '{_NUMBER_MARK}'), {nested}, {member})"
-    if isinstance(data_type, NumericType):
-        other = f"""concat('"', {member}, '"')"""
-    return f"if(startswith({member}, '{_NUMBER_MARK}'), substr({member}, 2), {other})"
+def json_values(members: str, names: str, are_numbers: str) -> str:
+    """SQL for the values, as written, that the array `names` has in `json_members`.
+
+    Where the array `are_numbers` is true, anything but a bare number comes in quotes.
+    """
+    nested = f"""regexp_replace(value, '"{_NUMBER_MARK}([^"]*)"', '$1')"""
+    written = f"""CASE
+        WHEN startswith(value, '{_NUMBER_MARK}') THEN substr(value, 2)
+        WHEN is_number THEN concat('"', value, '"')
+        WHEN startswith(value, '[') OR startswith(value, '{{') THEN {nested}
+        ELSE value
+    END"""
+    found = f"transform({names}, name -> {members}[name])"
+    return f"zip_with({found}, {are_numbers}, (value, is_number) -> {written})"
+
+
+def csv_values(fields: str, header: str, names: str) -> str:
+    """SQL for the `fields` that stand under the array `names`; it may be longer or shorter."""
+    by_name = f"transform({names}, name -> get({fields}, int(array_position({header}, name)) - 1))"
+    return f"if({header} = {names}, {fields}, {by_name})"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -19,14 +19,14 @@ def surrogate_key(kind: str, natural_key: Sequence[str]) -> Column:
     Unlike a random UUID it survives retried tasks and refreshes, and a fact row can compute its
     keys without joining the dimensions.
     """
-    key = f"left({_digest(kind, natural_key)}, 36)"
+    # Overlaying bytes is several times faster than overlaying text.
+    key = f"substr(binary({_digest(kind, natural_key)}), 1, 36)"
     for position, text in ((9, "-"), (14, "-8"), (19, "-8"), (24, "-")):
-        key = f"overlay({key} PLACING '{text}' FROM {position})"
-    return F.expr(key)
+        key = f"overlay({key} PLACING binary('{text}') FROM {position})"
+    return F.expr(f"string({key})")
 
 
 def _digest(kind: str, columns: Sequence[str]) -> str:
-    # The length prefix keeps null, empty text and separators inside values apart.
-    texts = (f"string({identifier(column)})" for column in columns)
-    parts = (f"coalesce(concat(octet_length({text}), ':', {text}), '~')" for text in texts)
-    return f"sha2(concat_ws('|', {literal(kind)}, {', '.join(parts)}), 256)"
+    # UTF-8 never uses the bytes FF and FE, so they can separate values and stand for null.
+    values = (f"X'FF', coalesce(binary(string({identifier(name)})), X'FE')" for name in columns)
+    return f"sha2(concat(binary({literal(kind)}), {', '.join(values)}), 256)"

@@ -35,11 +35,10 @@ def value_periods(observations: DataFrame, key: str, time: str, value: str) -> D
     later_days = (
         "(PARTITION BY id ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    days = (
+    eventful_days = (
         steps.where("step = 0")
-        .drop("before")
-        .select("*", *named(before=f"lag(closing) OVER {by_day}"))
-        .select("*", *named(opens_run="before IS DISTINCT FROM seen"))
+        .select("*", *named(overnight=f"lag(closing) OVER {by_day}"))
+        .select("*", *named(opens_run="overnight IS DISTINCT FROM seen"))
         .select(
             "*",
             *named(
@@ -47,18 +46,16 @@ def value_periods(observations: DataFrame, key: str, time: str, value: str) -> D
                 next_change=f"min(if(opens_run, since, until)) OVER {later_days}",
             ),
         )
+        .where("opens_run OR changes > 0")
+        .select("id", "day", "overnight", "opens_run", "opening_version", "next_change")
     )
-    within_days = steps.where("step > 0").join(
-        days.select("id", "day", "opening_version", "next_change"), ["id", "day"]
-    )
-    period = named(
-        **{
-            key: "id",
-            "version": "int(opening_version + step)",
-            value: "seen",
-            f"previous_{value}": "before",
-            "valid_from": "since",
-            "valid_to": "coalesce(until, next_change)",
-        }
-    )
-    return days.where("opens_run").drop("opens_run").unionByName(within_days).select(period)
+    period = {
+        key: "id",
+        "version": "int(opening_version + step)",
+        value: "seen",
+        f"previous_{value}": "coalesce(before, overnight)",
+        "valid_from": "since",
+        "valid_to": "coalesce(until, next_change)",
+    }
+    changes = steps.join(eventful_days, ["id", "day"]).where("opens_run OR step > 0")
+    return changes.select(named(**period))

@@ -1,7 +1,8 @@
 """The gold layer: sales metrics per day and category, and lifetime metrics per customer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ class Metrics:
     Attributes:
         keys: The grouping columns, as SQL over silver.
         distinct_counts: The columns that count the distinct values of a text column of silver.
-        aggregates: The other aggregates, as SQL over silver.
+        aggregates: The other aggregates, as SQL over silver. They must skip nulls.
         averages: The columns derived from the two kinds above.
         columns: Which of all these are published after the keys, and in what order.
     """
@@ -31,16 +32,28 @@ class Metrics:
     averages: Mapping[str, str]
     columns: tuple[str, ...]
 
-    def compute(self, silver: DataFrame) -> DataFrame:
-        """The table for all of `silver`. Null keys form groups, and repeated rows count."""
-        counts = {name: f"count(DISTINCT {of})" for name, of in self.distinct_counts.items()}
-        groups = silver.groupBy(named(**self.keys))
-        return self.finish(groups.agg(*named(**counts, **self.aggregates)))
-
-    def finish(self, aggregated: DataFrame) -> DataFrame:
-        """The published columns, given the keys, distinct counts and aggregates."""
+    def compute(
+        self, silver: DataFrame, unique: Callable[[DataFrame], DataFrame] = methodcaller("distinct")
+    ) -> DataFrame:
+        """The table for all of `silver`. Null keys form groups, and repeated rows count.
+
+        The values to count pass through `unique` and are then counted like any rows. They spread
+        over the cluster whatever the size of their group, and travel without the sums, which
+        `count(DISTINCT ...)` would attach to each of them. It works on streams too.
+        """
+        keyed = silver.withColumns({name: F.expr(sql) for name, sql in self.keys.items()})
+        counted = ", ".join(f"{i}, {of}" for i, of in enumerate(self.distinct_counts.values()))
+        values = keyed.selectExpr(
+            *self.keys, f"stack({len(self.distinct_counts)}, {counted}) AS (counter, counted)"
+        )
+        counts = {name: f"count_if(counter = {i})" for i, name in enumerate(self.distinct_counts)}
         published = {name: self.averages.get(name, name) for name in (*self.keys, *self.columns)}
-        return aggregated.select(named(**published))
+        return (
+            keyed.unionByName(unique(values.where("counted IS NOT NULL")), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*named(**counts, **self.aggregates))
+            .select(named(**published))
+        )
 
 
 DAILY_SALES = Metrics(

@@ -22,8 +22,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# No sale is ever too late to count, so stream state only grows and has to live on disk.
 STREAM_DEFAULTS = {
+    # Hourly exports are small; by default no more than 32 of them would share a task.
+    "spark.sql.files.openCostInBytes": "128k",
+    # No sale is ever too late to count, so state only grows and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tillhouse.functions.expressions import literal
-from tillhouse.functions.formats import csv_fields, json_members, json_text, typed
+from tillhouse.functions.formats import csv_fields, csv_values, json_members, json_values, typed
 from tillhouse.schema import LINEAGE_SCHEMA, RUN_SCHEMA, SALES_SCHEMA
 
 MALFORMED = "malformed_records"
@@ -114,15 +114,11 @@ def storable_fields(found: Sequence[StructField], schema: StructType) -> list[St
 
 def _with_texts(records: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """Add `text_<i>`: the value of the i-th column as written, null if it is missing."""
-    names = [literal(source_name(field)) for field in columns]
-    found = (
-        f"if(is_json, members[{name}], get(fields, int(array_position(header, {name})) - 1))"
-        for name in names
-    )
-    texts = (
-        f"if(is_json, {json_text(f'found_{i}', field.dataType)}, nullif(found_{i}, ''))"
-        for i, field in enumerate(columns)
-    )
+    names = f"array({', '.join(literal(source_name(field)) for field in columns)})"
+    numeric = ", ".join(str(isinstance(field.dataType, NumericType)) for field in columns)
+    in_json = json_values("members", names, f"array({numeric})")
+    in_csv = csv_values("fields", "header", names)
+    texts = (f"nullif(get(texts, {i}), missing) AS text_{i}" for i in range(len(columns)))
     return records.selectExpr(
-        "*", *(f"{sql} AS found_{i}" for i, sql in enumerate(found))
-    ).selectExpr("*", *(f"{sql} AS text_{i}" for i, sql in enumerate(texts)))
+        "*", f"if(is_json, {in_json}, {in_csv}) AS texts", "if(is_json, NULL, '') AS missing"
+    ).selectExpr("*", *texts)

@@ -9,8 +9,7 @@ FROM (
         ['product_key', product_id, product_name, category, price::VARCHAR]
       ],
       lambda parts: regexp_replace(
-        sha256(parts[1] || '|' || array_to_string(
-          list_transform(parts[2:], lambda part: coalesce(strlen(part) || ':' || part, '~')), '|')),
+        sha256(unhex(array_to_string([coalesce(hex(part), 'FE') FOR part IN parts], 'FF'))),
         '^(.{8}).(.{4})..(.{3})..(.{3}).(.{12}).*', '\1-\2-8\3-8\4-\5')
     ) AS keys
   FROM valid_sales

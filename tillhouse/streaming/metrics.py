@@ -29,19 +29,8 @@ def start_metrics(
     Streams cannot count distinct values, so each value is let through once per group and counted.
     That keeps one state row per value, spread over the cluster, instead of one set per group.
     """
-    keyed = silver.withColumns({name: F.expr(sql) for name, sql in metrics.keys.items()})
-    counted = ", ".join(f"{i}, {of}" for i, of in enumerate(metrics.distinct_counts.values()))
-    values = keyed.selectExpr(
-        *metrics.keys, f"stack({len(metrics.distinct_counts)}, {counted}) AS (counter, value)"
-    )
-    firsts = first_seen(values.where("value IS NOT NULL"))
-    counts = {name: f"count_if(counter = {i})" for i, name in enumerate(metrics.distinct_counts)}
-    running = (
-        keyed.unionByName(firsts, allowMissingColumns=True)
-        .groupBy(*metrics.keys)
-        .agg(*named(**counts, **metrics.aggregates))
-    )
-    return _keep_current(live_metrics(warehouse, metrics), metrics.finish(running), every)
+    running = metrics.compute(silver, unique=first_seen)
+    return _keep_current(live_metrics(warehouse, metrics), running, every)
 
 
 def hourly_sales(warehouse: Warehouse) -> LiveTable:
