@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, assert_same
 from tillhouse.functions.keys import surrogate_key
@@ -141,3 +142,13 @@ def test_a_huge_basket_is_counted_without_pairing_its_items(spark):
     contents = small.union(items.selectExpr("1000000000L", "item"))
     pairs = itemsets.frequent_pairs(contents, support=3)
     assert_rows(pairs.selectExpr("count(*)", "every(b = a + 1 AND baskets = 3)"), (50_000, True))
+
+
+def test_a_best_seller_in_a_huge_basket_does_not_branch_into_all_its_partners(spark):
+    # Every item has two small baskets, which it shares with its neighbour and the best seller.
+    items = spark.range(30_000).selectExpr("double(id) AS item", "id div 2 AS couple")
+    small = items.selectExpr("explode(array(couple, -1 - couple)) AS basket", "item")
+    contents = small.union(items.selectExpr("1000000000L", "item"))
+    contents = contents.union(contents.selectExpr("basket", "15000.5D").distinct())
+    sets = itemsets.frequent_sets(contents, support=3)
+    assert_rows(sets.groupBy(F.size("items"), "baskets").count(), (2, 3, 45_000), (3, 3, 15_000))

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.expressions import literal, named
 from tillhouse.functions.money import total
 from tillhouse.operators.calendar import fill_days
+from tillhouse.operators.joins import match
 from tillhouse.operators.profiling import cells
 from tillhouse.schema import ADDRESS, BUYER, LINEAGE_SCHEMA, RUN_SCHEMA, SALES_COLUMNS
 from tillhouse.session import materialize
@@ -39,7 +40,7 @@ def conflicting_transactions(silver: DataFrame) -> DataFrame:
         name: f"count(DISTINCT struct({', '.join(of)}))" for name, of in ORDER_ATTRIBUTES.items()
     }
     return (
-        silver.join(suspects, "transaction_id", "left_semi")
+        match(silver, suspects, ["transaction_id"], "left_semi")
         .groupBy("transaction_id", *columns)
         .agg(*named(lines="count(*)"))
         .groupBy("transaction_id")

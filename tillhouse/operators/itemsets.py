@@ -8,6 +8,8 @@ therefore set aside, and afterwards looked up only for the pairs found elsewhere
 filtering: Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
@@ -27,40 +29,41 @@ def frequent_pairs(contents: DataFrame, support: int) -> DataFrame:
 def frequent_sets(contents: DataFrame, support: int) -> DataFrame:
     """Every sorted array of two or more `items` that lies in at least `support` `baskets`.
 
-    Sets grow by one item per pass. Each carries the later items that stand with it in a basket,
-    and baskets that agree in those are merged into one weighted row.
+    Sets grow by one item per pass, within each basket and only along frequent pairs.
     """
     sightings = materialize(_pair_sightings(contents, support), "sightings")
     pairs = materialize(_frequent(sightings, support), "pairs")
-    branches = (
-        sightings.join(pairs, ["a", "b"], "left_semi")
-        .groupBy("basket", "a")
-        .agg(*named(later="sort_array(collect_list(b))"))
-        .selectExpr("array(a) AS items", "later", "1L AS baskets")
-    )
-    branches = _merged(_extended(branches))
+    steps = materialize(sightings.join(_directed(pairs), ["a", "b"]).drop("a", "b"), "steps")
+
     found = [pairs.selectExpr("array(a, b) AS items", "baskets")]
-    while not branches.isEmpty():
-        longer = _extended(branches)
-        counts = longer.groupBy("items").agg(*named(baskets="sum(baskets)"))
-        found.append(materialize(counts.where(f"baskets >= {support}"), "sets"))
-        branches = _merged(longer.join(found[-1], "items", "left_semi"))
-    return union_all(found)
+    holdings = steps.selectExpr("basket", "array(last, next) AS items", "next AS last")
+    while True:
+        longer = holdings.join(steps, ["basket", "last"]).selectExpr(
+            "basket", "array_append(items, next) AS items", "next AS last"
+        )
+        sets = materialize(_frequent(longer, support, by=["items"]), "sets")
+        if sets.isEmpty():
+            return union_all(found)
+        found.append(sets.selectExpr("sort_array(items) AS items", "baskets"))
+        holdings = materialize(longer.join(sets, "items", "left_semi"), "holdings")
 
 
-def _extended(branches: DataFrame) -> DataFrame:
-    return branches.selectExpr("*", "posexplode(later) AS (place, item)").selectExpr(
-        "array_append(items, item) AS items", "slice(later, place + 2, size(later)) later", "baskets"
-    )
+def _directed(pairs: DataFrame) -> DataFrame:
+    """Point each pair from its `last` item to the `next`, the one that has more partners.
 
-
-def _merged(branches: DataFrame) -> DataFrame:
-    growing = branches.where("size(later) > 0").groupBy("items", "later")
-    return materialize(growing.agg(*named(baskets="sum(baskets)")), "branches")
+    A best seller then ends sets instead of branching into all its partners: no item has more ways
+    forward than the square root of twice the number of pairs.
+    """
+    partners = pairs.selectExpr("explode(array(a, b)) AS item").groupBy("item").count()
+    return (
+        pairs.transform(match, partners.toDF("a", "of_a"), ["a"])
+        .transform(match, partners.toDF("b", "of_b"), ["b"])
+        .select("a", "b", *named(last="if(of_a <= of_b, a, b)", next="if(of_a <= of_b, b, a)"))
+    )
 
 
-def _frequent(sightings: DataFrame, support: int) -> DataFrame:
-    counts = sightings.groupBy("a", "b").agg(*named(baskets="count(*)"))
+def _frequent(sightings: DataFrame, support: int, by: Sequence[str] = ("a", "b")) -> DataFrame:
+    counts = sightings.groupBy(*by).agg(*named(baskets="count(*)"))
     return counts.where(f"baskets >= {support}")
 
 
