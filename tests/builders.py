@@ -82,8 +82,8 @@ def sale(**changes) -> dict:
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
-    schema = pa.schema([(name, COLUMN_TYPES.get(name, pa.string())) for name in TABLE_COLUMNS[table]])
-    return pa.Table.from_pylist([_typed(row) for row in rows], schema)
+    columns = [(name, COLUMN_TYPES.get(name, pa.string())) for name in TABLE_COLUMNS[table]]
+    return pa.Table.from_pylist([_typed(row) for row in rows], pa.schema(columns))
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], table: str = "sales_raw") -> DataFrame:
@@ -97,7 +97,9 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) ->
     return str(folder)
 
 
-def csv_text(rows: Iterable[Mapping], columns: Sequence[str] = SALES_COLUMNS, end: str = "\n") -> str:
+def csv_text(
+    rows: Iterable[Mapping], columns: Sequence[str] = SALES_COLUMNS, end: str = "\n"
+) -> str:
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=end)
     writer.writerow(columns)

@@ -1,11 +1,15 @@
 """Comparing a Spark result with given rows, or with a SQL statement run in DuckDB."""
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import concurrently
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -32,7 +36,7 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
     actual, expected = (
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
-    columns = [[(field.name, str(field.type)) for field in side.schema] for side in (actual, expected)]
+    columns = [list(zip(side.schema.names, side.schema.types)) for side in (actual, expected)]
     assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
     found, wanted = bag(actual), bag(expected)
     extra, missing = list((found - wanted).items()), list((wanted - found).items())
@@ -42,6 +46,18 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
     )
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable, statement: str, *folders: str) -> None:
+    """`query` returns the same as `statement` on each of the data folders."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same(query(spark, data_dir), run_sql(statement, data_dir))
+        except AssertionError as difference:
+            raise AssertionError(f"on {data_dir}: {difference}") from None
+
+    concurrently(spark, *(partial(compare, folder) for folder in folders))
+
+
 def assert_rows(actual: DataFrame, *expected: tuple) -> None:
     """`actual` holds exactly these rows, in any order."""
     assert bag(actual) == Counter(expected)

@@ -8,6 +8,8 @@ from tests.builders import odd_tables, write_data_folder
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,9 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, on which the JVM's quick compiler is faster.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

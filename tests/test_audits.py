@@ -62,7 +62,8 @@ def test_exactly_fifteen_minutes_is_too_late(spark):
 
 def test_copies_have_a_cause_and_files_that_only_overlap_are_no_copies(spark):
     def load(file, day, *emails):
-        return [sale(filesource=file, inserted_timestamp=f"2024-01-0{day}", email=e) for e in emails]
+        lineage = {"filesource": file, "inserted_timestamp": f"2024-01-0{day}"}
+        return [sale(email=email, **lineage) for email in emails]
 
     bronze = frame(
         spark,

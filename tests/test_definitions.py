@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import assert_same, run_sql
+from tests.comparison import assert_matches_sql
 from tillhouse.cli import data_folder_queries
 from tillhouse.definitions import sql_definition
 
@@ -10,11 +10,10 @@ QUERIES = data_folder_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
-@pytest.mark.parametrize("folder", ["sample_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir, query = request.getfixturevalue(folder), QUERIES[name]
-    assert_same(query(spark, data_dir), run_sql(sql_definition(query), data_dir))
+def test_query_matches_its_definition(spark, name, sample_data, odd_data, empty_data):
+    query = QUERIES[name]
+    assert_matches_sql(spark, query, sql_definition(query), sample_data, odd_data, empty_data)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

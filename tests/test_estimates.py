@@ -41,7 +41,8 @@ def test_unique_counts_are_within_five_percent(silver):
 def test_quantiles_are_real_values_within_half_a_percent_of_their_rank(spark, silver):
     months = spark.sql(
         """SELECT month, sort_array(collect_list(value)) FROM (
-            SELECT trunc(date(transaction_date), 'month') AS month, double(sum(total_amount)) AS value
+            SELECT trunc(date(transaction_date), 'month') AS month,
+                double(sum(total_amount)) AS value
             FROM {silver} GROUP BY month, transaction_id
         ) WHERE month IS NOT NULL GROUP BY month""",
         silver=silver,
@@ -62,7 +63,8 @@ def test_best_sellers_are_all_found_and_nothing_far_below(silver):
     sizes = dict(silver.groupBy("category").count().collect())
     counts = silver.groupBy("category", "product_id").count().toArrow().to_pydict().values()
     exact = {(category, product): count for category, product, count in zip(*counts)}
-    found = {(row.category, row.product_id): row for row in estimates.best_sellers(silver).collect()}
+    leaders = estimates.best_sellers(silver).collect()
+    found = {(row.category, row.product_id): row for row in leaders}
     assert {key for key, count in exact.items() if 100 * count >= sizes[key[0]]} <= found.keys()
     for key, row in found.items():
         assert row.category_rows == sizes[row.category]

@@ -30,8 +30,9 @@ def test_records_survive_any_format_and_column_order(spark, landing, warehouse):
     land(landing, names[0], csv_text(AWKWARD))
     land(landing, names[1], csv_text(AWKWARD, SALES_COLUMNS[::-1], end="\r\n"))
     land(landing, names[2], json_text(AWKWARD, SALES_COLUMNS[::-1]))
-    for name, content in {"d.csv.tmp": csv_text(AWKWARD), "e.csv": "", "f.csv": csv_text([])}.items():
-        land(landing, name, content)
+    land(landing, "unfinished.csv.tmp", csv_text(AWKWARD))
+    land(landing, "empty.csv", "")
+    land(landing, "header only.csv", csv_text([]))
 
     bronze = Ingest(str(landing), warehouse).run()
 
@@ -40,6 +41,12 @@ def test_records_survive_any_format_and_column_order(spark, landing, warehouse):
     assert bronze.where("inserted_timestamp IS NULL").isEmpty()
 
 
+def test_an_empty_file_with_a_bracket_in_its_name_doubles_no_other_file(landing, warehouse):
+    land(landing, "a.csv", csv_text([sale()]))
+    land(landing, "a [1].csv", "")
+    assert Ingest(str(landing), warehouse).run().count() == 1
+
+
 def test_a_file_split_over_many_tasks_keeps_header_and_line_numbers(landing, warehouse, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     lines = [f"{'x' if number % 250 == 0 else number},T{number}" for number in range(2, 1001)]

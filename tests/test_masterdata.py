@@ -63,9 +63,9 @@ def test_identities_chain_through_mailboxes_and_addresses(spark):
         ("Bo", "f@x.test", None),
         ("Cy", " ", "1 Oak St"),
     ]
-    silver = frame(spark, [sale(customer_name=n, email=e, delivery_address=a) for n, e, a in people])
+    sales = [sale(customer_name=n, email=e, delivery_address=a) for n, e, a in people]
     assert_rows(
-        identity_groups(silver),
+        identity_groups(frame(spark, sales)),
         *((name, email, "Ann Ray", " B@x.test", 3, 30) for name, email, _ in people[:3]),
         *((name, email, name, email, 1, 10) for name, email, _ in people[3:6]),
     )

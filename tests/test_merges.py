@@ -70,7 +70,10 @@ def test_merges_leave_untouched_months_alone(spark, warehouse):
     late = frame(spark, [sale(transaction_id="T2", **march | {"inserted_timestamp": "2024-04-01"})])
     merges.store_daily_sales(warehouse, first)
     merges.merge_order_lines(warehouse, first)
-    january = [f"{DAILY_GOLD}/sale_month=2024-01-01", f"{merges.CURRENT_LINES}/load_month=2024-01-01"]
+    january = [
+        f"{DAILY_GOLD}/sale_month=2024-01-01",
+        f"{merges.CURRENT_LINES}/load_month=2024-01-01",
+    ]
     before = [files_of(warehouse, partition) for partition in january]
 
     daily = merges.merge_daily_sales(warehouse, first.union(late), late)
@@ -78,7 +81,8 @@ def test_merges_leave_untouched_months_alone(spark, warehouse):
 
     assert all(before) and before == [files_of(warehouse, partition) for partition in january]
     assert_rows(daily.select("total_revenue", "action"), (10, "kept"), (20, "updated"))
-    assert_rows(lines.selectExpr("month(inserted_timestamp)", "month(first_inserted)"), (1, 1), (4, 3))
+    months = lines.selectExpr("month(inserted_timestamp)", "month(first_inserted)")
+    assert_rows(months, (1, 1), (4, 3))
 
 
 def test_order_and_repetition_of_loads_do_not_change_current_lines(spark, warehouse, loads):

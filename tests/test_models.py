@@ -61,7 +61,8 @@ def test_expected_spend_adds_up_and_finds_the_big_spenders(silver):
     actual = result.actual_spend.astype(float)
     assert (result.predicted_spend >= 0).all()
     assert result.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.25)
-    assert actual[result.predicted_spend.nlargest(len(result) // 5).index].sum() >= 0.45 * actual.sum()
+    top_fifth = result.predicted_spend.nlargest(len(result) // 5).index
+    assert actual[top_fifth].sum() >= 0.45 * actual.sum()
 
 
 def test_forecast_beats_the_plain_mean(silver):
@@ -69,7 +70,8 @@ def test_forecast_beats_the_plain_mean(silver):
     actual = result.actual_revenue.astype(float)
     assert set(result.groupby("category").size()) == {28}
     assert (result.forecast_revenue >= 0).all()
-    assert (result.forecast_revenue - actual).abs().sum() < (result.baseline_revenue - actual).abs().sum()
+    errors = result[["forecast_revenue", "baseline_revenue"]].sub(actual, axis=0).abs().sum()
+    assert errors.forecast_revenue < errors.baseline_revenue
 
 
 def test_forecast_baseline_spreads_revenue_over_all_days_of_history(spark):

@@ -33,9 +33,10 @@ def test_a_rule_that_null_leaves_undecided_fails(spark):
 
 
 def test_surrogate_keys_tell_lookalike_values_apart(spark):
-    parts = [None, "", "~", "|", "a", "a|1:b", "b", "0:"]
+    parts = [None, "", "null", "ÿ", "þ", "a", "aÿb", "ab", "b"]
     rows = spark.createDataFrame([(a, b) for a in parts for b in parts], "a string, b string")
-    keys = [key for row in rows.select(*(surrogate_key(k, "ab") for k in "xy")).collect() for key in row]
+    keyed = rows.select(*(surrogate_key(kind, ["a", "b"]) for kind in ("x", "y")))
+    keys = [key for row in keyed.collect() for key in row]
     assert len(set(keys)) == 2 * len(parts) ** 2
     assert all(str(uuid.UUID(key)) == key and uuid.UUID(key).version == 8 for key in keys)
 
@@ -123,15 +124,16 @@ def test_frequent_sets_whether_or_not_baskets_are_set_aside(
 ):
     monkeypatch.setattr(itemsets, "LARGE_BASKET", large_basket)
     rng = random.Random(4)
-    baskets = [sorted(rng.sample("abcdefghijkl", rng.choice([1, 2, 3, 3, 6, 7]))) for _ in range(25)]
-    counts = Counter(
-        ",".join(items) for basket in baskets for n in range(2, 8) for items in combinations(basket, n)
-    )
+    sizes = (rng.choice([1, 2, 3, 3, 6, 7]) for _ in range(25))
+    baskets = [sorted(rng.sample("abcdefghijkl", size)) for size in sizes]
+    subsets = (combinations(basket, size) for basket in baskets for size in range(2, 8))
+    counts = Counter(",".join(items) for of_one_size in subsets for items in of_one_size)
     contents = spark.createDataFrame(
         [(number, item) for number, basket in enumerate(baskets) for item in basket],
         "basket int, item string",
     )
-    found = itemsets.frequent_sets(contents, support).selectExpr("array_join(items, ',')", "baskets")
+    sets = itemsets.frequent_sets(contents, support)
+    found = sets.selectExpr("array_join(items, ',')", "baskets")
     assert_rows(found, *((items, count) for items, count in counts.items() if count >= support))
 
 

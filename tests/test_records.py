@@ -124,7 +124,9 @@ def test_one_stray_value_widens_an_inferred_type(files):
 
 
 def test_header_drift(files):
-    table = files(same_csv='"a",b\r\n1,2', swapped_csv="b,a", twice_csv="a,a,b", other_csv="z,B,a,z")
+    table = files(
+        same_csv='"a",b\r\n1,2', swapped_csv="b,a", twice_csv="a,a,b", other_csv="z,B,a,z"
+    )
     assert_rows(
         header_drift(archived_headers(table), ["a", "b"]),
         ("swapped.csv", "", "", True),

@@ -102,7 +102,8 @@ def test_full_keys_preserve_every_sale_and_partial_keys_do_not(spark, tables):
     sound = preservation_status(transaction_totals(silver, tables[FACT]))
     assert_rows(sound.select("status").distinct(), ("ok",))
 
-    lossy = transaction_totals(silver, refresh_partial_key_star(Warehouse.scratch(spark), silver)[FACT])
+    star = refresh_partial_key_star(Warehouse.scratch(spark), silver)
+    lossy = transaction_totals(silver, star[FACT])
     assert_rows(
         preservation_status(lossy),
         ("T1", 2, 12, 24, 172, "multiplied"),
@@ -122,7 +123,7 @@ def test_missing_and_repeated_dimension_rows_fail_validation(tables):
 
 
 def test_gold_that_loses_revenue_fails_the_refresh(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(refresh_module, "gold_tables", lambda silver: gold_tables(silver.distinct()))
+    monkeypatch.setattr(refresh_module, "gold_tables", lambda rows: gold_tables(rows.distinct()))
     with pytest.raises(ValidationError, match="differs"):
         refresh_gold(warehouse, frame(spark, [sale(), sale()]))
 
@@ -171,9 +172,13 @@ def test_incremental_refresh_equals_a_full_one(spark, landing, warehouse):
 
 def test_command_line(spark, landing, tmp_path, odd_data, capsys):
     land(landing, "shop.csv", SMALL_SHOP)
-    main(["refresh", str(landing), str(tmp_path / "t"), "--through", "silver", "--database", "shop"])
+    full, streamed, result = (str(tmp_path / name) for name in ("full", "streamed", "result"))
+    main(["refresh", str(landing), full, "--through", "silver", "--database", "shop"])
     assert spark.table("shop.sales_silver").count() == 6
-    main(["query", "quality_metrics", odd_data, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+    main(["ingest", str(landing), streamed, "--infer-schema"])
+    main(["follow", streamed, "silver"])
+    assert Warehouse(spark, streamed).read(SILVER).count() == 6
+    main(["query", "quality_metrics", odd_data, "--output", result])
+    assert spark.read.parquet(result).count() == 3
     main(["list"])
     assert "daily_sales_gold" in capsys.readouterr().out

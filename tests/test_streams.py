@@ -14,7 +14,7 @@ from tillhouse.plans.silver import rejected_sales, valid_sales
 from tillhouse.plans.star import dimension_tables, facts, read_star, require_sound_keys
 from tillhouse.schema import DIM_CUSTOMER, FACT, QUARANTINE, SALES_COLUMNS, SILVER
 from tillhouse.streaming import tables
-from tillhouse.streaming.alerts import LOAD_SPANS, open_alerts, start_latency_alerts
+from tillhouse.streaming.alerts import LOAD_SPANS, NOTICE, open_alerts, start_latency_alerts
 from tillhouse.streaming.batches import read_parquet_stream
 from tillhouse.streaming.distinct import DISTINCT_SALES, start_distinct_sales
 from tillhouse.streaming.metrics import (
@@ -137,7 +137,7 @@ def test_alerts_do_not_depend_on_the_order_of_batches(spark, feed, warehouse, tm
 
     limit = timedelta(minutes=15)
     expected = {
-        (notice["notice_id"], notice["file_path"], notice["arrived_at"], notice["arrived_at"] + limit)
+        (*(notice[name] for name in NOTICE), notice["arrived_at"] + limit)
         for notice in notices
         if notice["size_bytes"] != 0
         and not any(

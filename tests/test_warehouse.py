@@ -43,7 +43,7 @@ def test_a_failed_append_leaves_no_rows(spark, warehouse):
 
 def test_update_replaces_only_the_partitions_in_its_result(spark, warehouse):
     warehouse.replace("t", spark.range(2).selectExpr("id", "int(id) AS part"), "part")
-    table = warehouse.update("t", lambda rows: rows.where("part = 1").selectExpr("9L AS id", "part"))
+    table = warehouse.update("t", lambda t: t.where("part = 1").selectExpr("9L AS id", "part"))
     assert_rows(table, (0, 0), (9, 1))
 
 

@@ -35,7 +35,7 @@ def best_products(silver: DataFrame, limit: int = 5) -> DataFrame:
 def sales_by_discount(silver: DataFrame) -> DataFrame:
     """Each category's sales by depth of discount, in bands of ten percentage points."""
     tenths, list_amount = "10 * coalesce(discount, 0)", "(price * quantity)"
-    # Integer division is exact but rounds towards zero, so negative remainders step down by one.
+    # Integer division is exact but truncates, so a negative remainder steps down by one.
     band = f"10 * ({tenths} div {list_amount} - int({tenths} % {list_amount} < 0))"
     return silver.groupBy(
         "category", *named(band=f"if(price > 0 AND quantity > 0, {band}, NULL)")

@@ -6,6 +6,7 @@ WITH cents AS (
 )
 SELECT category, (10 * ((taken - (taken % listed + listed) % listed) // listed))::BIGINT AS band,
   count(*) AS row_count, sum(coalesce(quantity, 0))::BIGINT AS items,
-  sum(coalesce(total_amount, 0))::DOUBLE AS revenue, sum(coalesce(discount, 0))::DOUBLE AS discounts,
+  sum(coalesce(total_amount, 0))::DOUBLE AS revenue,
+  sum(coalesce(discount, 0))::DOUBLE AS discounts,
   sum(price)::DOUBLE / count(price) AS average_price
 FROM cents GROUP BY ALL

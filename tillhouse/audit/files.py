@@ -110,9 +110,9 @@ def silent_hours(arrivals: DataFrame) -> DataFrame:
     # What is put in sequence is the distinct hours, under 9,000 a year.
     return (
         _first_arrivals(arrivals)
-        .select(named(gap_end=hour))
+        .select(named(hour=hour))
         .distinct()
-        .select(*named(gap_start="lag(gap_end) OVER (ORDER BY gap_end) + INTERVAL 1 HOUR"), "gap_end")
+        .select(named(gap_start="lag(hour) OVER (ORDER BY hour) + INTERVAL 1 HOUR", gap_end="hour"))
         .select("*", *named(missing_hours="(gap_end - gap_start) div INTERVAL 1 HOUR"))
         .where("missing_hours > 0")
     )

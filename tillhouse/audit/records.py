@@ -87,7 +87,7 @@ def volume_anomalies(silver: DataFrame) -> DataFrame:
 
 
 def column_usage(bronze: DataFrame, schema: StructType) -> DataFrame:
-    """For each column that bronze's stored `schema` takes from files: its rows, files and values."""
+    """The rows, files and values of each column that bronze's `schema` takes from files."""
     stamps = LINEAGE_SCHEMA.names + RUN_SCHEMA.names
     labels = {field.name: source_name(field) for field in schema if field.name not in stamps}
     return (

@@ -11,7 +11,8 @@ WITH members (dimension, surrogate_key, natural_key) AS (
   FROM members UNPIVOT (key FOR check_name IN (surrogate_key, natural_key))
   GROUP BY dimension, check_name, key
 ), checks AS (
-  SELECT * FROM unnest(['mart_location', 'mart_customer', 'mart_product', 'mart_date']) d(dimension),
+  SELECT *
+  FROM unnest(['mart_location', 'mart_customer', 'mart_product', 'mart_date']) d(dimension),
     unnest(['surrogate_key', 'natural_key']) c(check_name)
 )
 SELECT dimension, check_name, count(*) FILTER (copies > 1) AS repeated_values,

@@ -11,7 +11,8 @@ SELECT column_name,
   coalesce(sum(holders) FILTER (value IS NULL), 0)::BIGINT AS null_count,
   count(value) AS distinct_count,
   coalesce(max(holders) FILTER (value IS NOT NULL), 0) AS top_count,
-  CASE WHEN is_text THEN coalesce(sum(holders) FILTER (value SIMILAR TO ' *'), 0)::BIGINT END AS blank_count,
+  CASE WHEN is_text THEN coalesce(sum(holders) FILTER (value SIMILAR TO ' *'), 0)::BIGINT END
+    AS blank_count,
   CASE WHEN is_text THEN max(length(value))::INT END AS max_length
 FROM names LEFT JOIN counts USING (column_name)
 GROUP BY column_name, is_text

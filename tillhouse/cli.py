@@ -20,7 +20,7 @@ from tillhouse.sources.inference import infer_folder_schema
 from tillhouse.sources.lines import FORMATS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import Ingest
-from tillhouse.streaming.refresh import refresh_incrementally
+from tillhouse.streaming.refresh import JOBS, follow, refresh_incrementally
 
 INGEST_SWITCHES = {
     "track_runs": "add the run number and the file's landing time to each record",
@@ -46,10 +46,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("landing", help="the folder in which sales files land")
-    loading.add_argument("target", help="the folder that holds the tables")
-    loading.add_argument("--database", help="the catalog database to publish the tables in")
+    source, target, running, stateful = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source.add_argument("landing", help="the folder in which sales files land")
+    target.add_argument("target", help="the folder that holds the tables")
+    target.add_argument("--database", help="the catalog database to publish the tables in")
+    running.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    stateful.add_argument("--state-partitions", type=int, help="fixed by a stream's first run")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[source, target])
     loading.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     loading.add_argument("--lineage", action=argparse.BooleanOptionalAction, default=True)
     loading.add_argument(
@@ -61,16 +65,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True)
 
-    ingest = commands.add_parser("ingest", parents=[loading], help="load new files into bronze")
-    ingest.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    ingest = commands.add_parser("ingest", parents=[loading, running], help="load new files")
     ingest.set_defaults(command=_ingest)
 
-    tables = commands.add_parser("refresh", parents=[loading], help="bring all tables up to date")
+    tables = commands.add_parser("refresh", parents=[loading, stateful], help="update all tables")
     extent = tables.add_mutually_exclusive_group()
-    extent.add_argument("--through", choices=[layer.name.lower() for layer in Layer], default="star")
+    extent.add_argument("--through", type=str.upper, choices=Layer.__members__, default="STAR")
     extent.add_argument("--incremental", action="store_true", help="process only the new records")
     tables.set_defaults(command=_refresh)
 
+    stream = commands.add_parser("follow", parents=[target, running, stateful], help="run a stream")
+    stream.add_argument("job", choices=JOBS)
+    stream.set_defaults(command=_follow)
+
     query = commands.add_parser("query", help="run a query on a data folder")
     query.add_argument("name", choices=data_folder_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -89,12 +96,18 @@ def _ingest(arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     warehouse, options = _target_and_options(arguments)
     if arguments.incremental:
-        tables = refresh_incrementally(arguments.landing, warehouse, **options)
+        partitions = arguments.state_partitions
+        tables = refresh_incrementally(arguments.landing, warehouse, partitions, **options)
     else:
-        tables = refresh(arguments.landing, warehouse, Layer[arguments.through.upper()], **options)
+        tables = refresh(arguments.landing, warehouse, Layer[arguments.through], **options)
     table_totals(tables).show(truncate=False)
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.target, arguments.database)
+    follow(warehouse, arguments.job, arguments.every, arguments.state_partitions).awaitTermination()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = data_folder_queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:

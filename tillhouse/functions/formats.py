@@ -80,7 +80,7 @@ def matches(text: str, pattern: str) -> str:
 
 
 def typed(text: str, data_type: DataType, is_json: str = "false") -> str:
-    """SQL for `text` as `data_type`, null where a plain cast would trim, round or guess."""
+    """SQL for `text` as `data_type`, null where a plain cast would trim, cut off or guess."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, IntegralType):

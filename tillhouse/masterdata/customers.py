@@ -16,12 +16,13 @@ from tillhouse.session import materialize
 
 def latest_addresses(silver: DataFrame) -> DataFrame:
     """One row per name and email, with the complete address they used last."""
+    latest = f"max(struct(last_seen, {', '.join(ADDRESS)}))"
     return (
         silver.dropna(subset=BUYER + ADDRESS)
         .groupBy(*BUYER, *ADDRESS)
         .agg(*named(last_seen="max(transaction_date)"))
         .groupBy(*BUYER)
-        .agg(*named(latest=f"max(struct(last_seen, {', '.join(ADDRESS)}))", address_count="count(*)"))
+        .agg(*named(latest=latest, address_count="count(*)"))
         .select(*BUYER, *(f"latest.{name}" for name in (*ADDRESS, "last_seen")), "address_count")
     )
 

@@ -10,7 +10,8 @@ WITH RECURSIVE sales AS (
   SELECT DISTINCT a.identity, b.identity AS other FROM marks a JOIN marks b USING (mark)
 ), reached AS (
   SELECT * FROM links
-  UNION SELECT reached.identity, links.other FROM reached JOIN links ON reached.other = links.identity
+  UNION SELECT reached.identity, links.other
+  FROM reached JOIN links ON reached.other = links.identity
 ), spend AS (
   SELECT identity AS other, sum(coalesce(total_amount, 0)) AS spent FROM sales GROUP BY ALL
 )

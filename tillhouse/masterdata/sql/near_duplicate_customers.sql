@@ -5,7 +5,8 @@ WITH names AS (
   FROM valid_sales
 ), pairs AS (
   SELECT delivery_address, city, state, zip_code, a.name AS name_a, b.name AS name_b,
-    a.letters AS letters_a, b.letters AS letters_b, list_distinct(a.letters || b.letters) AS alphabet
+    a.letters AS letters_a, b.letters AS letters_b,
+    list_distinct(a.letters || b.letters) AS alphabet
   FROM names a JOIN names b USING (delivery_address, city, state, zip_code)
   WHERE a.name < b.name
 )

@@ -64,9 +64,9 @@ def _popularity(owned: DataFrame) -> DataFrame:
         .agg(*named(negated_buyers="-count(*)"))
         .transform(weight_before, ["negated_buyers", "product_id"])
         .withColumn("customers", owned.selectExpr("count(DISTINCT customer_name)").scalar())
-        .select("product_id", *named(rank="weight_before", popularity="-negated_buyers / customers"))
     )
-    return materialize(ranked, "popularity")
+    standing = named(rank="weight_before", popularity="-negated_buyers / customers")
+    return materialize(ranked.select("product_id", *standing), "popularity")
 
 
 def _companions(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Customer segments from k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
 from tillhouse.plans.gold import CUSTOMER_METRICS
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 
 FEATURES = ("total_purchases", "unique_categories_bought", "total_spent", "total_savings")
 
+# K-means can settle on a poor grouping, so the best of a few starts is taken.
+STARTS = 3
+
 
 def segment_customers(silver: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each named customer's `FEATURES` and the `segment` they fall into.
@@ -25,11 +30,16 @@ def segment_customers(silver: DataFrame, segments: int = 5, seed: int = 0) -> Da
         "customers",
     )
     logs = [f"log1p(greatest(double({name}), 0))" for name in FEATURES]
-    moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
-    scaled = [f"({log} - {mean}D) / {sd}D" for log, (mean, sd) in zip(logs, moments) if sd]
+    moments = customers.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
+    scaled = ", ".join(f"({x} - {mean}D) / {sd}D" for x, (mean, sd) in zip(logs, moments) if sd)
     if not scaled:
         return customers.selectExpr("*", "0 AS segment")
 
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    points = customers.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
+    attempts = (
+        KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.01, predictionCol="segment")
+        for start in range(STARTS)
+    )
+    models = concurrently(silver.sparkSession, *(partial(one.fit, points) for one in attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

@@ -80,7 +80,8 @@ def _pair_sightings(contents: DataFrame, support: int) -> DataFrame:
         members.where("size IS NOT NULL"), ["item"], "size DESC, basket", support - 1
     )
     aside = materialize(largest.select("basket", "item"), "set-aside")
-    seen = materialize(_pairs_in_tiles(members.join(aside, ["basket", "item"], "left_anti")), "seen")
+    remaining = members.join(aside, ["basket", "item"], "left_anti")
+    seen = materialize(_pairs_in_tiles(remaining), "seen")
     return seen.unionByName(_sightings_set_aside(seen, aside, contents, support))
 
 

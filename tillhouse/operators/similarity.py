@@ -71,5 +71,6 @@ def _thirds() -> str:
     hashes = f"""flatten(flatten(
         transform(sequence(n - {MAX_EDITS}, n), size ->
         transform(sequence(0, 2), third ->
-        transform(sequence(-{MAX_EDITS}, {MAX_EDITS}), shift -> xxhash64(size, third, {part}))))))"""
+        transform(sequence(-{MAX_EDITS}, {MAX_EDITS}), shift ->
+        xxhash64(size, third, {part}))))))"""
     return f"if(n > {SHORT_TEXT}, {hashes}, array())"

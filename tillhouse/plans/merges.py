@@ -34,7 +34,8 @@ def merge_daily_sales(warehouse: Warehouse, silver: DataFrame, load: DataFrame)
     keys = list(DAILY_SALES.keys)
     groups = load.select(named(**DAILY_SALES.keys)).distinct()
     known = warehouse.recover(DAILY_GOLD).selectExpr(*keys, "'updated' AS action")
-    touched = materialize(match(groups, known, keys, "left").fillna("inserted", "action"), "touched")
+    actions = match(groups, known, keys, "left").fillna("inserted", "action")
+    touched = materialize(actions, "touched-groups")
     months = _months(touched, month_of("sale_date"))
     affected = silver.where(_from_first_of(months, "transaction_date"))
     affected = affected.select("*", *named(sale_date=DAILY_SALES.keys["sale_date"]))
@@ -53,9 +54,9 @@ def merge_daily_sales(warehouse: Warehouse, silver: DataFrame, load: DataFrame)
 def merge_order_lines(warehouse: Warehouse, load: DataFrame) -> DataFrame:
     """Upsert valid records into the table of current order lines, and return that table.
 
-    A resent or corrected record replaces an earlier one and never the other way round, so loads
-    may come twice and in any order. A line stays in the partition of the month that first brought
-    it; corrections are recent, so old partitions are seldom rewritten.
+    A resent or corrected record replaces an earlier one and never the reverse, so loads may come
+    twice and in any order. A line stays in the partition of the month that first brought it;
+    corrections are recent, so old partitions are seldom rewritten.
     """
     incoming = load.select(
         *LINE_KEY,

@@ -45,6 +45,19 @@ def refresh_partial_key_star(warehouse: Warehouse, silver: DataFrame) -> star.St
     return dimensions | {FACT: warehouse.replace(FACT, partial_key_facts(silver, dimensions))}
 
 
+def with_matches(tables: star.Star) -> DataFrame:
+    """The fact rows with what tells a sale's copies apart: the two streets and the price."""
+    streets = tables[DIM_LOCATION].select("location_key", "delivery_address")
+    homes = tables[DIM_CUSTOMER].join(streets, "location_key")
+    return (
+        tables[FACT]
+        .join(homes.selectExpr("customer_key", "delivery_address customer_address"), "customer_key")
+        .join(streets.withColumnRenamed("delivery_address", "location_address"), "location_key")
+        .join(tables[DIM_PRODUCT].selectExpr("product_key", "price product_price"), "product_key")
+        .selectExpr(*star.FACT_COLUMNS, "customer_address", "location_address", "product_price")
+    )
+
+
 def partial_key_totals(silver: DataFrame) -> DataFrame:
     """Each transaction's rows and revenue in silver and in `partial_key_facts`.
 

@@ -13,7 +13,7 @@ from tillhouse.operators import expectations
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import merges, repairs, star, upserts
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES, without_gaps
-from tillhouse.plans.partial_keys import refresh_partial_key_star
+from tillhouse.plans.partial_keys import refresh_partial_key_star, with_matches
 from tillhouse.plans.refresh import refresh_gold, table_totals
 from tillhouse.plans.silver import STRICT_RULES, read_valid_sales, refresh_silver, sales_quality
 from tillhouse.schema import (
@@ -111,7 +111,8 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name and email at each complete address, with the address that its key leads to."""
     silver, warehouse = read_valid_sales(spark, data_dir), Warehouse.scratch(spark)
     locations = warehouse.replace(DIM_LOCATION, star.locations(silver))
-    customers = warehouse.replace(DIM_CUSTOMER, star.customers(silver, complete_addresses_only=True))
+    customers = star.customers(silver, complete_addresses_only=True)
+    customers = warehouse.replace(DIM_CUSTOMER, customers)
     return customers.join(locations, "location_key", "left").select(*customers.columns, *ADDRESS)
 
 
@@ -136,15 +137,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_on_partial_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table on partial keys, showing which address and price each row matched."""
     tables = refresh_partial_key_star(Warehouse.scratch(spark), read_valid_sales(spark, data_dir))
-    streets = tables[DIM_LOCATION].selectExpr("location_key", "delivery_address AS location_address")
-    homes = tables[DIM_CUSTOMER].join(streets, "location_key")
-    return money_as_double(
-        tables[FACT]
-        .join(homes.selectExpr("customer_key", "location_address AS customer_address"), "customer_key")
-        .join(streets, "location_key")
-        .join(tables[DIM_PRODUCT].selectExpr("product_key", "price AS product_price"), "product_key")
-        .selectExpr(*star.FACT_COLUMNS, "customer_address", "location_address", "product_price")
-    )
+    return money_as_double(with_matches(tables))
 
 
 def star_query(spark: SparkSession, data_dir: str) -> DataFrame:

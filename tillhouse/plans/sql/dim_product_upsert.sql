@@ -4,7 +4,8 @@ WITH sold AS (
   FROM keyed_sales GROUP BY ALL
 ), stored AS (
   SELECT DISTINCT product_key AS stored_key,
-    {product_id: product_id, product_name: product_name, category: category, price: price} AS version
+    {product_id: product_id, product_name: product_name, category: category, price: price}
+      AS version
   FROM mart_product
 )
 SELECT coalesce(stored_key, new_key) AS product_key, stored_key, version.product_id,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
   SELECT total_amount, concat_ws(',',
     CASE WHEN (transaction_date <= inserted_timestamp) IS NOT TRUE THEN 'not_from_future' END,
     CASE WHEN (quantity > 0) IS NOT TRUE THEN 'positive_quantity' END,
@@ -8,4 +8,4 @@ WITH judged AS (
 )
 SELECT failed_rules, failed_rules = '' AS kept, count(*) AS row_count,
   coalesce(sum(total_amount), 0)::DOUBLE AS revenue
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL

@@ -74,14 +74,12 @@ def resolve_keys(silver: DataFrame, dimensions: star.Star) -> DataFrame:
     location_keys = _smallest_keys(dimensions[DIM_LOCATION], "location_key", ADDRESS)
     product_keys = _smallest_keys(dimensions[DIM_PRODUCT], "product_key", PRODUCT)
     is_orphan = " OR ".join(f"{key} IS NULL" for key in star.NATURAL_KEYS)
+    status = f"if({is_orphan}, 'held', 'appended')"
     return (
         silver.transform(match, location_keys, ADDRESS, "left")
         .transform(match, _customer_keys(dimensions), BUYER + ADDRESS, "left")
         .transform(match, product_keys, PRODUCT, "left")
-        .select(
-            "*",
-            *named(date_key="date(transaction_date)", status=f"if({is_orphan}, 'held', 'appended')"),
-        )
+        .select("*", *named(date_key="date(transaction_date)", status=status))
     )
 
 

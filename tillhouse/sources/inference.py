@@ -29,8 +29,8 @@ SPARK_TYPES = {
 }
 
 # A leading zero makes digits a code, such as a zip code, and not a number.
-_INTEGER = r"-?(0|[1-9]\d*)"
-_DECIMAL = _INTEGER + r"\.\d+"
+_INTEGER = r"0|-?[1-9]\d*"
+_DECIMAL = r"-?(0|[1-9]\d*)\.\d+"
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ WITH cells AS (
 ), counts AS (
   SELECT column_name, file_count,
     count(*) FILTER (value <> '') AS value_count,
-    count(*) FILTER (value SIMILAR TO '-?(0|[1-9][0-9]*)') AS integer_values,
+    count(*) FILTER (value SIMILAR TO '0|-?[1-9][0-9]*') AS integer_values,
     count(*) FILTER (value SIMILAR TO '-?(0|[1-9][0-9]*)\.[0-9]+') AS decimal_values,
     count(try_cast(value AS TIMESTAMP))
       FILTER (value SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d') AS timestamp_values

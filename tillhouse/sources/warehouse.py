@@ -108,7 +108,9 @@ class Warehouse:
         """The last batch of a table whose batches are numbered from 1; 0 if it has none."""
         return self.folder.last_number(name)
 
-    def read_batches(self, name: str, *batches: str | int, schema: StructType | None = None) -> DataFrame:
+    def read_batches(
+        self, name: str, *batches: str | int, schema: StructType | None = None
+    ) -> DataFrame:
         """Some batches of a table, without listing the files of the others."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         paths = (self.folder.path(f"{name}/{batch}") for batch in batches)

@@ -32,7 +32,8 @@ SELECT *, file_path AS filesource, {
   product_id: texts[list_position(names, 'product_id')],
   product_name: texts[list_position(names, 'product_name')],
   category: texts[list_position(names, 'category')],
-  price: CASE WHEN price_text SIMILAR TO '-?\d+(\.\d\d?)?' THEN try_cast(price_text AS DECIMAL(18, 2)) END,
+  price: CASE WHEN price_text SIMILAR TO '-?\d+(\.\d\d?)?'
+    THEN try_cast(price_text AS DECIMAL(18, 2)) END,
   quantity: CASE WHEN quantity_text SIMILAR TO '-?\d+' THEN try_cast(quantity_text AS INTEGER) END,
   discount: CASE WHEN discount_text SIMILAR TO '-?\d+(\.\d\d?)?'
     THEN try_cast(discount_text AS DECIMAL(18, 2)) END,

@@ -1,6 +1,9 @@
-"""The whole job at the cost of the new files alone."""
+"""The streaming jobs chained on one warehouse, each following the table that feeds it."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
 from tillhouse.plans.star import read_star
@@ -8,11 +11,35 @@ from tillhouse.schema import BRONZE, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import read_parquet_stream
+from tillhouse.streaming.distinct import start_distinct_sales
 from tillhouse.streaming.ingest import Ingest
-from tillhouse.streaming.metrics import live_metrics, start_metrics
+from tillhouse.streaming.metrics import live_metrics, start_hourly_sales, start_metrics
 from tillhouse.streaming.quality import start_validation
 from tillhouse.streaming.star import start_star_load
 
+# For each job, the table that it follows and the function that starts it.
+JOBS = {
+    "silver": (BRONZE, start_validation),
+    "daily": (SILVER, partial(start_metrics, metrics=DAILY_SALES)),
+    "customers": (SILVER, partial(start_metrics, metrics=CUSTOMER_METRICS)),
+    "star": (SILVER, start_star_load),
+    "hourly": (SILVER, start_hourly_sales),
+    "distinct": (SILVER, start_distinct_sales),
+}
+
+
+def follow(
+    warehouse: Warehouse, job: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start one of `JOBS` on the rows appended to its table since it last ran."""
+    table, start = JOBS[job]
+    schema = warehouse.stored_schema(table)
+    if not schema:
+        raise ValueError(f"no stream appends to {table} in {warehouse.folder.root}")
+    folder = warehouse.folder.path(table)
+    rows = read_parquet_stream(warehouse.spark, folder, schema, state_partitions)
+    return start(rows, warehouse, every=every)
+
 
 def refresh_incrementally(
     landing: str, warehouse: Warehouse, state_partitions: int | None = None, **ingest_options
@@ -23,21 +50,14 @@ def refresh_incrementally(
     only what the one before it appended. Use one of the two jobs per warehouse.
     """
 
-    def follow(table: str) -> DataFrame:
-        folder, schema = warehouse.folder.path(table), warehouse.stored_schema(table)
-        return read_parquet_stream(warehouse.spark, folder, schema, state_partitions)
+    def catch_up(job: str) -> None:
+        follow(warehouse, job, state_partitions=state_partitions).awaitTermination()
 
     if warehouse.exists(SILVER) and not warehouse.stored_schema(SILVER):
         raise ValueError(f"{warehouse.folder.root} is maintained by the full refresh")
     bronze = Ingest(landing, warehouse, **ingest_options).run()
-    start_validation(follow(BRONZE), warehouse).awaitTermination()
-    silver = follow(SILVER)
-    concurrently(
-        warehouse.spark,
-        lambda: start_metrics(silver, warehouse, DAILY_SALES).awaitTermination(),
-        lambda: start_metrics(silver, warehouse, CUSTOMER_METRICS).awaitTermination(),
-        lambda: start_star_load(silver, warehouse).awaitTermination(),
-    )
+    catch_up("silver")
+    concurrently(warehouse.spark, *(partial(catch_up, j) for j in ("daily", "customers", "star")))
     gold = {
         metrics.table: live_metrics(warehouse, metrics).read()
         for metrics in (DAILY_SALES, CUSTOMER_METRICS)
