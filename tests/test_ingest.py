@@ -47,6 +47,15 @@ def test_an_empty_file_with_a_bracket_in_its_name_doubles_no_other_file(landing,
     assert Ingest(str(landing), warehouse).run().count() == 1
 
 
+def test_headers_too_large_to_broadcast_are_shuffled(landing, warehouse, configure, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.lines.BROADCAST_HEADER_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    land(landing, "a.csv", "city,state\nBoston,MA")
+    land(landing, "b.csv", "state,city\nTX,Austin")
+    bronze = Ingest(str(landing), warehouse).run()
+    assert_rows(bronze.select("city", "state"), ("Boston", "MA"), ("Austin", "TX"))
+
+
 def test_a_file_split_over_many_tasks_keeps_header_and_line_numbers(landing, warehouse, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     lines = [f"{'x' if number % 250 == 0 else number},T{number}" for number in range(2, 1001)]

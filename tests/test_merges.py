@@ -131,6 +131,15 @@ def test_facts_are_appended_once_even_after_a_stop(inherited, mart, silver):
     assert_same(inherited.read(DIM_DATE).exceptAll(mart[DIM_DATE]).select("date_key"), new_days)
 
 
+def test_held_sales_are_appended_once_the_dimensions_know_them(inherited, mart, silver):
+    upserts.append_facts(inherited, silver)
+    upserts.upsert_products(inherited, silver)
+    upserts.insert_customers(inherited, silver)
+    upserts.append_facts(inherited, silver)
+    assert inherited.read(upserts.HELD_SALES).isEmpty()
+    assert inherited.read(FACT).count() == mart[FACT].count() + silver.count()
+
+
 def test_a_repaired_star_has_no_duplicates_and_no_new_orphans(spark, warehouse, mart):
     assert not repairs.repair_star(mart, warehouse).isEmpty()
     repaired = read_star(warehouse)

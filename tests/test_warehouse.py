@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.failures import stop_at
-from tillhouse.session import concurrently, materialize, stream_session
+from tillhouse.session import build_session, concurrently, materialize, stream_session
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -84,6 +84,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_streams_inherit_settings_and_change_none(spark):
+    build_session(settings={"spark.executor.memory": "3g"})
     before = spark.conf.getAll
     session = stream_session(spark, state_partitions=3)
     assert session.conf.get("spark.sql.session.timeZone") == "America/New_York"

@@ -50,6 +50,7 @@ def conflicting_transactions(silver: DataFrame) -> DataFrame:
 
 def lateness_profile(silver: DataFrame) -> DataFrame:
     """Rows and revenue by days from sale to load, with the share loaded by then."""
+    # These windows see one row per number of days, whatever the size of silver.
     loaded_share = "sum(row_count) OVER (ORDER BY days_late) / sum(row_count) OVER ()"
     return (
         silver.where("transaction_date IS NOT NULL")

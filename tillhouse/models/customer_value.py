@@ -12,12 +12,11 @@ from datetime import date, timedelta
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import attributed_sales
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import total
-from tillhouse.session import cached, materialize
+from tillhouse.session import materialize
 
 QUARTER_DAYS = 92
 
@@ -116,14 +115,14 @@ def _with_outcome(profiles: DataFrame, sales: DataFrame, start: date, days: int)
 
 def _fit(examples: DataFrame, features: Sequence[str], family: str) -> str:
     """Fit `label` to the SQL `features`, and return SQL for the prediction."""
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-    with cached(examples.select(vector, "label", "weight")) as training:
-        lowest, highest = training.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            return f"{lowest or 0.0}D"
-        model = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
-        ).fit(training)
+    values = f"array({', '.join(features)}) AS features"
+    training = materialize(examples.selectExpr(values, "label", "weight"), "examples")
+    lowest, highest = training.selectExpr("min(label)", "max(label)").first()
+    if lowest == highest:
+        return f"{lowest or 0.0}D"
+    model = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
+    ).fit(training.withColumn("features", array_to_vector("features")))
     terms = (f"{slope}D * {feature}" for slope, feature in zip(model.coefficients, features))
     linear = " + ".join([f"{model.intercept}D", *terms])
     return f"1 / (1 + exp(-({linear})))" if family == "binomial" else linear

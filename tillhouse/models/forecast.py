@@ -41,20 +41,18 @@ def forecast_revenue(silver: DataFrame, cutoff: date, days: int = 28) -> DataFra
             ),
         )
     )
-    pattern = (
-        calendar.groupBy("weekday")
-        .agg(*named(usual=ratio("sum(known)", "count(known)")))
-        .select("weekday", *named(factor=f"nvl({ratio('usual', 'avg(usual) OVER ()')}, 1)"))
-    )
+    pattern = calendar.groupBy("weekday").agg(*named(usual=ratio("sum(known)", "count(known)")))
     own = "OVER (PARTITION BY category)"
-    adjusted = f"if(sale_date >= {start} - {7 * LEVEL_WEEKS}, {ratio('known', 'factor')}, NULL)"
-    every_day = calendar.join(pattern, "weekday").select(
-        "category",
-        "sale_date",
-        "actual_revenue",
-        *named(
-            baseline_revenue=f"double(sum(known) {own}) / count(known) {own}",
-            forecast_revenue=f"greatest(percentile({adjusted}, 0.5) {own} * factor, 0)",
-        ),
+    baseline = f"double(sum(known) {own}) / count(known) {own}"
+    recent = f"if(sale_date >= {start} - {7 * LEVEL_WEEKS}, {ratio('known', 'usual')}, NULL)"
+    forecast = f"greatest(coalesce(percentile({recent}, 0.5) {own} * usual, {baseline}), 0)"
+    return (
+        calendar.join(pattern, "weekday")
+        .select(
+            "category",
+            "sale_date",
+            "actual_revenue",
+            *named(baseline_revenue=baseline, forecast_revenue=forecast),
+        )
+        .where(f"sale_date >= {start}")
     )
-    return every_day.where(f"sale_date >= {start}")

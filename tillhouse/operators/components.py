@@ -35,11 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    first = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    def place(node: str) -> str:
+        # The first pass keeps the natural order, in which stars on a smallest node vanish.
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    first = f"if({place('a')} < {place('b')}, a, b)"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS choice")
         .groupBy("node")
-        .agg(*named(target=f"min_by(choice, xxhash64({seed}, choice))"))
+        .agg(*named(target=f"min_by(choice, {place('choice')})"))
     )
 
 

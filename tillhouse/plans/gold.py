@@ -82,7 +82,8 @@ DAILY_SALES = Metrics(
     ),
 )
 
-# A customer is a name here, so namesakes merge; the average is per order line, not per order.
+# The average is per order line, not per order. A customer is a name, so namesakes merge; give
+# `dataclasses.replace` other keys to tell them apart.
 CUSTOMER_METRICS = Metrics(
     table=CUSTOMER_GOLD,
     keys={"customer_name": "customer_name"},

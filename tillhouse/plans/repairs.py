@@ -41,8 +41,10 @@ def remove_reloads(bronze: DataFrame, target: Warehouse) -> DataFrame:
         ),
         "first-loads",
     )
-    kept = bronze.join(report, LINEAGE_SCHEMA.names, "left_semi")
-    target.replace(BRONZE, kept.to(bronze.schema))
+    # Few files are reloaded. While their list is small, Spark filters bronze without a shuffle.
+    reloaded = report.where("removed_rows > 0").select(LINEAGE_SCHEMA.names).toDF("file", "first")
+    is_reload = F.expr("filesource = file AND inserted_timestamp > first")
+    target.replace(BRONZE, bronze.join(materialize(reloaded, "reloaded"), is_reload, "left_anti"))
     return report
 
 

@@ -23,7 +23,7 @@ from tillhouse.schema import (
     LINEAGE_SCHEMA,
     PRODUCT,
 )
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FACT_JOURNAL = "fact_sales_journal"
@@ -86,27 +86,34 @@ def resolve_keys(silver: DataFrame, dimensions: star.Star) -> DataFrame:
 def append_facts(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Append the sales that the dimensions know to the fact table, and hold back the others.
 
-    Decisions go to a journal first, which is returned. File loads that it names are not taken
-    again, and if the last run stopped before its entry reached the tables, this one completes it.
+    A run decides on the file loads that no earlier run has taken and on the sales held so far, and
+    returns its decisions. They go to a journal first, so if it stops before they have reached all
+    tables, the next run completes them.
     """
-    entries = warehouse.last_batch(FACT_JOURNAL)
-    if entries:
-        _post(warehouse, str(entries))
+    last = warehouse.last_batch(FACT_JOURNAL)
+    if last:
+        _post(warehouse, str(last))
         taken = warehouse.read(FACT_JOURNAL).select(LINEAGE_SCHEMA.names).distinct()
-        silver = match(silver, taken, LINEAGE_SCHEMA.names, "left_anti")
+        held = warehouse.read(HELD_SALES).to(silver.schema.toNullable())
+        silver = match(silver, taken, LINEAGE_SCHEMA.names, "left_anti").unionByName(held)
     dimensions = {name: warehouse.read(name) for name in (DIM_LOCATION, DIM_CUSTOMER, DIM_PRODUCT)}
-    entry = str(entries + 1)
-    warehouse.append(FACT_JOURNAL, resolve_keys(silver, dimensions), entry)
-    _post(warehouse, entry)
-    return warehouse.read(FACT_JOURNAL)
+    warehouse.append(FACT_JOURNAL, resolve_keys(silver, dimensions), str(last + 1))
+    return _post(warehouse, str(last + 1))
 
 
-def _post(warehouse: Warehouse, entry: str) -> None:
+def _post(warehouse: Warehouse, entry: str) -> DataFrame:
+    """Carry a journal entry over to the tables, the fact table last, and return the entry."""
     decided = warehouse.read_batches(FACT_JOURNAL, entry)
-    facts = decided.where("status = 'appended'").selectExpr(*star.FACT_COLUMNS)
-    days = star.dates(facts, "date_key").join(warehouse.read(DIM_DATE), "date_key", "left_anti")
-    warehouse.append_all({DIM_DATE: days, HELD_SALES: decided.where("status = 'held'")}, entry)
-    warehouse.append(FACT, facts, entry)
+    if not warehouse.has_batch(FACT, entry):
+        facts = decided.where("status = 'appended'").selectExpr(*star.FACT_COLUMNS)
+        days = star.dates(facts, "date_key").join(warehouse.read(DIM_DATE), "date_key", "left_anti")
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append(DIM_DATE, days, entry),
+            lambda: warehouse.replace(HELD_SALES, decided.where("status = 'held'")),
+        )
+        warehouse.append(FACT, facts, entry)
+    return decided
 
 
 def _customer_keys(dimensions: star.Star) -> DataFrame:

@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -59,7 +60,9 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     session = spark.newSession()
     for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A session can list settings of the whole application, which no session may set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -22,7 +22,10 @@ from tillhouse.session import cached
 
 FORMATS = ("csv", "json")
 
+# The table of blocks has one row per file or input split, and needs few partitions.
+BLOCK_TABLE_PARTITIONS = 8
 BROADCAST_HEADER_BYTES = 64 << 20
+
 LARGE_FILE_BYTES = 1 << 20
 
 _PLACE = "monotonically_increasing_id() AS place"
@@ -138,6 +141,7 @@ def _blocks(placed: DataFrame) -> DataFrame:
         )
         .select("*", *named(is_json=_IS_JSON, header=_header("first_line")))
         .drop("first_line")
+        .coalesce(BLOCK_TABLE_PARTITIONS)
     )
 
 
