@@ -92,6 +92,12 @@ def test_order_and_repetition_of_loads_do_not_change_current_lines(spark, wareho
     assert_same(merged, at_once)
 
 
+def test_an_empty_first_load_does_not_block_later_sessions(spark, warehouse):
+    merges.merge_order_lines(warehouse, frame(spark, []))
+    later = Warehouse(spark, warehouse.folder.root, f"{warehouse.database}_later")
+    assert merges.merge_order_lines(later, frame(spark, [sale()])).count() == 1
+
+
 def test_product_upsert_keeps_keys_and_the_latest_sale(inherited, mart, silver):
     first = upserts.upsert_products(inherited, silver).toArrow()
     again = upserts.upsert_products(inherited, silver.where("year(transaction_date) = 2023"))

@@ -71,6 +71,12 @@ def test_a_database_belongs_to_one_folder(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_progress"])
+def test_only_a_table_folder_can_be_replaced(spark, warehouse, name):
+    with pytest.raises(ValueError, match="cannot name"):
+        warehouse.replace(name, spark.range(1))
+
+
 def test_notes_are_numbered(warehouse):
     assert warehouse.folder.last_note("log") is None
     for number in range(1, 12):

@@ -16,9 +16,9 @@ from tillhouse.operators.joins import match, union_all
 from tillhouse.operators.ranking import top_per_group, weight_before
 from tillhouse.session import concurrently, materialize
 
-# The size of the model: each product speaks for its strongest companions.
-COMPANIONS = 20
+# One product speaks for another if they share this many baskets, and this share of its own.
 MIN_SHARED_BASKETS = 2
+MIN_AFFINITY = 0.03
 
 # Baskets added to a product's own, so that a rare product's few baskets prove little.
 SHRINKAGE = 10
@@ -70,7 +70,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 
 def _companions(history: DataFrame) -> DataFrame:
-    """For each product `bought`, the products most likely to be in the same basket."""
+    """For each product `bought`, the products likely to be in the same basket."""
     contents = basket_contents(history)
     holders = contents.groupBy(named(bought="item")).count()
     # As a decimal, affinity adds up to the same score in any order.
@@ -78,9 +78,10 @@ def _companions(history: DataFrame) -> DataFrame:
     return (
         frequent_pairs(contents, MIN_SHARED_BASKETS)
         .selectExpr("stack(2, a, b, b, a) AS (bought, product_id)", "baskets")
-        .transform(top_per_group, ["bought"], "baskets DESC, product_id", COMPANIONS)
         .transform(match, holders, ["bought"])
         .select("bought", "product_id", *named(affinity=affinity))
+        .where(f"affinity >= {MIN_AFFINITY}")
+        .transform(materialize, "companions")
     )
 
 

@@ -70,7 +70,7 @@ def merge_order_lines(warehouse: Warehouse, load: DataFrame) -> DataFrame:
         months = _months(corrected.select("load_month").union(arriving), "load_month")
         return _current_lines(stored.where(_one_of(months, "load_month")).unionByName(incoming))
 
-    if warehouse.exists(CURRENT_LINES):
+    if warehouse.has_partitions(CURRENT_LINES):
         table = warehouse.update(CURRENT_LINES, merged)
     else:
         table = warehouse.replace(CURRENT_LINES, _current_lines(incoming), "load_month")

@@ -53,7 +53,7 @@ def refresh(
     `ingest_options` are those of `Ingest`. Raises `ValidationError` if the stored daily revenue
     differs from silver's or a key of the star has no single dimension row.
     """
-    if warehouse.stored_schema(SILVER):
+    if warehouse.is_streamed(SILVER):
         raise ValueError(f"silver in {warehouse.folder.root} is maintained by a stream")
     tables = {BRONZE: Ingest(landing, warehouse, formats=formats, **ingest_options).run()}
     if through >= Layer.SILVER:

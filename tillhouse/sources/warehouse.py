@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -51,11 +52,21 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The table's name in SQL."""
+        if not re.fullmatch(r"[A-Za-z]\w*", name):
+            raise ValueError(f"{name!r} cannot name a table")
         return f"{identifier(self.database)}.{identifier(name)}"
 
     def exists(self, name: str) -> bool:
         return self.folder.exists(name)
 
+    def has_partitions(self, name: str) -> bool:
+        """Whether the table exists, is partitioned and has rows."""
+        return self.exists(name) and self.folder.has_partitions(name)
+
+    def is_streamed(self, name: str) -> bool:
+        """Whether a stream has declared the table, and so appends to it."""
+        return self.stored_schema(name) is not None
+
     def comment(self, name: str) -> str | None:
         """The description that the catalog holds for a table this session has used."""
         return self.spark.catalog.getTable(self.qualified(name)).description
@@ -82,7 +93,7 @@ class Warehouse:
         return dict(zip(tables, concurrently(self.spark, *steps)))
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
-        """Add all of `rows` or none. A `batch` that the table already has is not added again."""
+        """Add all of `rows` or none, as the subfolder `batch`, unless the table already has it."""
         batch = batch or uuid.uuid4().hex
         if self.has_batch(name, batch):
             return
@@ -142,7 +153,7 @@ class Warehouse:
     def declare(self, name: str, schema: StructType) -> None:
         """Create an appended table or widen it to `schema`. Stored rows read null where new."""
         if self.stored_schema(name) != schema:
-            self.store_schema(name, schema)
+            self.folder.add_note(f"_schemas/{name}", schema.json())
         self.folder.make(name)
         table = self.qualified(name)
         if not self.spark.catalog.tableExists(table):
@@ -157,10 +168,8 @@ class Warehouse:
         if added:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
 
-    def store_schema(self, name: str, schema: StructType) -> None:
-        self.folder.add_note(f"_schemas/{name}", schema.json())
-
     def stored_schema(self, name: str) -> StructType | None:
+        """The schema that the table was last declared with, if any."""
         text = self.folder.last_note(f"_schemas/{name}")
         return StructType.fromJson(json.loads(text)) if text else None
 
@@ -195,7 +204,7 @@ class Warehouse:
     def _register(self, name: str, schema: StructType | None) -> None:
         if not self.exists(name):
             raise LookupError(f"no table {name} in {self.folder.root}")
-        partitioned = schema is None and self.folder.has_partitions(name)
+        partitioned = schema is None and self.has_partitions(name)
         self.spark.catalog.createTable(
             self.qualified(name),
             path=self.folder.path(name),

@@ -30,10 +30,10 @@ def start_validation(
     bronze: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each batch's records to silver or the quarantine, and update `daily_quality`."""
-    quality = daily_quality(warehouse)
-    for name, rows in _sorted_out(bronze).items():
+    quality, outputs = daily_quality(warehouse), _sorted_out(bronze)
+    quality.create(_added_up(_tallies(*outputs.values())).schema)
+    for name, rows in outputs.items():
         warehouse.declare(name, rows.schema)
-    quality.create(_added_up(_tallies(*_sorted_out(bronze).values())).schema)
 
     def write(records: DataFrame, batch: str) -> None:
         tables = _sorted_out(records)

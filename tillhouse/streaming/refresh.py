@@ -33,10 +33,11 @@ def follow(
 ) -> StreamingQuery:
     """Start one of `JOBS` on the rows appended to its table since it last ran."""
     table, start = JOBS[job]
-    schema = warehouse.stored_schema(table)
-    if not schema:
-        raise ValueError(f"no stream appends to {table} in {warehouse.folder.root}")
-    folder = warehouse.folder.path(table)
+    if warehouse.exists(SILVER) and not warehouse.is_streamed(SILVER):
+        raise ValueError(f"{warehouse.folder.root} is maintained by the full refresh")
+    if not warehouse.is_streamed(table):
+        raise ValueError(f"no stream appends to {table} in {warehouse.folder.root} yet")
+    folder, schema = warehouse.folder.path(table), warehouse.stored_schema(table)
     rows = read_parquet_stream(warehouse.spark, folder, schema, state_partitions)
     return start(rows, warehouse, every=every)
 
@@ -53,11 +54,10 @@ def refresh_incrementally(
     def catch_up(job: str) -> None:
         follow(warehouse, job, state_partitions=state_partitions).awaitTermination()
 
-    if warehouse.exists(SILVER) and not warehouse.stored_schema(SILVER):
-        raise ValueError(f"{warehouse.folder.root} is maintained by the full refresh")
     bronze = Ingest(landing, warehouse, **ingest_options).run()
     catch_up("silver")
-    concurrently(warehouse.spark, *(partial(catch_up, j) for j in ("daily", "customers", "star")))
+    readers_of_silver = (partial(catch_up, job) for job in ("daily", "customers", "star"))
+    concurrently(warehouse.spark, *readers_of_silver)
     gold = {
         metrics.table: live_metrics(warehouse, metrics).read()
         for metrics in (DAILY_SALES, CUSTOMER_METRICS)
