@@ -58,7 +58,9 @@ def test_weight_before_across_many_ranges(spark, configure):
     assert_same(weight_before(rows, ["v"], "w", ["k"]), expected)
 
 
-def test_value_periods_across_and_within_days(spark):
+def test_value_periods_across_and_within_pieces(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "60"})
     rng = random.Random(1)
     times = [datetime(2024, 1, 1) + timedelta(hours=hours) for hours in range(0, 2000, 5)]
     observations, expected = [], []

@@ -3,59 +3,65 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
+from tillhouse.operators.ranking import in_ranges
+from tillhouse.session import materialize
 
 
 def value_periods(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """One row per run of equal `value`: its `version`, previous value, `valid_from` and `valid_to`.
 
     `observations` holds no nulls and one row per `key` and `time`. A busy key is never sorted as a
-    whole: each of its days is condensed on its own, and only one row per day is put in sequence.
+    whole: each piece of it is condensed on its own, and only one row per piece is put in sequence.
     """
-    in_day = "(PARTITION BY id, day ORDER BY since)"
-    whole_day = (
-        "(PARTITION BY id, day ORDER BY since "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    )
-    # A day's first observation (step 0) and each change after it.
-    steps = (
-        observations.select(named(id=key, day=f"date({time})", since=time, seen=value))
-        .select("*", *named(before=f"lag(seen) OVER {in_day}"))
+    pieces = in_ranges(observations.select(named(id=key, since=time, seen=value)), ["id", "since"])
+    steps = materialize(_steps(pieces), "changes")
+    period = {
+        key: "id",
+        "version": "int(opening_version + step)",
+        value: "seen",
+        f"previous_{value}": "coalesce(before, carried_in)",
+        "valid_from": "since",
+        "valid_to": "coalesce(until, next_change)",
+    }
+    changes = steps.join(_seams(steps), ["id", "piece"]).where("opens_run OR step > 0")
+    return changes.select(named(**period))
+
+
+def _steps(pieces: DataFrame) -> DataFrame:
+    """A piece's first observation, as `step` 0, and each change after it."""
+    in_piece = "PARTITION BY id, piece ORDER BY since"
+    whole_piece = f"{in_piece} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        pieces.select("*", *named(before=f"lag(seen) OVER ({in_piece})"))
         .where("before IS DISTINCT FROM seen")
         .select(
             "*",
             *named(
-                step=f"row_number() OVER {in_day} - 1",
-                until=f"lead(since) OVER {in_day}",
-                changes=f"count(*) OVER {whole_day} - 1",
-                closing=f"last(seen) OVER {whole_day}",
+                step=f"row_number() OVER ({in_piece}) - 1",
+                until=f"lead(since) OVER ({in_piece})",
+                changes=f"count(*) OVER ({whole_piece}) - 1",
+                closing=f"last(seen) OVER ({whole_piece})",
             ),
         )
     )
-    by_day = "(PARTITION BY id ORDER BY day)"
-    later_days = (
-        "(PARTITION BY id ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    eventful_days = (
+
+
+def _seams(steps: DataFrame) -> DataFrame:
+    """What each piece needs to know of the pieces before and after it."""
+    in_order = "PARTITION BY id ORDER BY piece"
+    later = f"{in_order} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
         steps.where("step = 0")
-        .select("*", *named(overnight=f"lag(closing) OVER {by_day}"))
-        .select("*", *named(opens_run="overnight IS DISTINCT FROM seen"))
+        .select("*", *named(carried_in=f"lag(closing) OVER ({in_order})"))
+        .select("*", *named(opens_run="carried_in IS DISTINCT FROM seen"))
         .select(
-            "*",
+            "id",
+            "piece",
+            "carried_in",
+            "opens_run",
             *named(
-                opening_version=f"sum(int(opens_run) + changes) OVER {by_day} - changes",
-                next_change=f"min(if(opens_run, since, until)) OVER {later_days}",
+                opening_version=f"sum(int(opens_run) + changes) OVER ({in_order}) - changes",
+                next_change=f"min(if(opens_run, since, until)) OVER ({later})",
             ),
         )
-        .where("opens_run OR changes > 0")
-        .select("id", "day", "overnight", "opens_run", "opening_version", "next_change")
     )
-    period = {
-        key: "id",
-        "version": "int(opening_version + step)",
-        value: "seen",
-        f"previous_{value}": "coalesce(before, overnight)",
-        "valid_from": "since",
-        "valid_to": "coalesce(until, next_change)",
-    }
-    changes = steps.join(eventful_days, ["id", "day"]).where("opens_run OR step > 0")
-    return changes.select(named(**period))

@@ -69,25 +69,33 @@ def _frequent(sightings: DataFrame, support: int, by: Sequence[str] = ("a", "b")
 
 def _pair_sightings(contents: DataFrame, support: int) -> DataFrame:
     """Distinct rows (`basket`, `a`, `b`), complete for every pair that reaches `support`."""
-    common = contents.groupBy("item").count().where(f"count >= {support}").select("item")
     sizes = contents.groupBy("basket").agg(*named(size="count(*)"))
     large = materialize(sizes.where(f"size > {LARGE_BASKET}"), "large-baskets")
-    members = match(contents, common, ["item"], "left_semi").join(large, "basket", "left")
     if large.isEmpty():
-        return _pairs_in_tiles(members)
+        return _pairs_in_small(contents)
 
-    largest = top_per_group(
-        members.where("size IS NOT NULL"), ["item"], "size DESC, basket", support - 1
-    )
+    in_large = contents.join(large, "basket")
+    largest = top_per_group(in_large, ["item"], "size DESC, basket", support - 1)
     aside = materialize(largest.select("basket", "item"), "set-aside")
-    remaining = members.join(aside, ["basket", "item"], "left_anti")
-    seen = materialize(_pairs_in_tiles(remaining), "seen")
+    from_small = _pairs_in_small(match(contents, large, ["basket"], "left_anti"))
+    from_large = _pairs_in_tiles(in_large.join(aside, ["basket", "item"], "left_anti"))
+    seen = materialize(from_small.unionByName(from_large), "seen")
     return seen.unionByName(_sightings_set_aside(seen, aside, contents, support))
 
 
+def _pairs_in_small(contents: DataFrame) -> DataFrame:
+    """Pair the items of baskets that are known to hold at most `LARGE_BASKET`."""
+    return (
+        contents.groupBy("basket")
+        .agg(*named(items="sort_array(collect_list(item))"))
+        .selectExpr("*", "posexplode(items) AS (place, a)")
+        .selectExpr("basket", "a", "explode(slice(items, place + 2, size(items))) AS b")
+    )
+
+
 def _pairs_in_tiles(members: DataFrame) -> DataFrame:
     """Pair the members of each basket, giving no join key more than about `LARGE_BASKET` rows."""
-    tiles = f"int(coalesce(ceil(size / {LARGE_BASKET}), 1))"
+    tiles = f"int(ceil(size / {LARGE_BASKET}))"
     placed = members.selectExpr(
         "basket",
         "item",

@@ -19,6 +19,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int)
     return rows.selectExpr("*", f"{position} AS position").where(f"position <= {limit}")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `piece`, a number that rises with the columns `order` and cuts the rows evenly.
+
+    Spark picks the cuts anew each time it runs the plan, so the result is stored.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id())
+    return materialize(ranged, "ranges")
+
+
 def weight_before(
     rows: DataFrame, order: Sequence[str], weight: str = "1", keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,9 +36,7 @@ def weight_before(
     `order` lists columns that sort ascending and tell a group's rows apart. The rows are cut into
     ranges that are summed separately; only one total per range is brought together.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("piece", F.spark_partition_id()), "ranges"
-    )
+    ranged = in_ranges(rows, [*keys, *order])
     in_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     offsets = (
         ranged.groupBy(*keys, "piece")
