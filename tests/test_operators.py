@@ -15,7 +15,7 @@ from tillhouse.operators import itemsets, similarity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.expectations import expect_or_drop, rejected_rows, rule_metrics
 from tillhouse.operators.history import value_periods
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up, match
 from tillhouse.operators.ranking import weight_before
 
 
@@ -47,6 +47,15 @@ def test_match_treats_null_as_a_value_of_its_own(spark):
     assert_rows(match(left, right, ["k"], "full"), (None, 1, 3), ("", 2, None), ("x", None, 4))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_changes_no_result(spark, how):
+    rows = spark.range(0, 600, numPartitions=7).selectExpr(
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE id END AS k"
+    )
+    table = spark.createDataFrame([(None, "a"), (1, "b"), (1, "c"), (3, "d")], "k int, v string")
+    assert_same(look_up(rows, {("k",): table}, how), match(rows, table, ["k"], how))
+
+
 def test_weight_before_across_many_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).selectExpr("nullif(id % 3, 0) AS k", "hash(id) AS v", "id % 7 AS w")

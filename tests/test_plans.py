@@ -3,15 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import best_products
-from tillhouse.audit.records import conflicting_transactions
+from tillhouse.operators.joins import match
 from tillhouse.plans import star
 from tillhouse.plans.gold import DAILY_SALES
 from tillhouse.plans.partial_keys import partial_key_totals
 from tillhouse.plans.silver import read_valid_sales
 from tillhouse.plans.upserts import resolve_keys
-from tillhouse.schema import FACT
 from tillhouse.session import materialize
 
 # Spark's size limits, shrunk so that the sample behaves like a table too large to broadcast.
@@ -55,6 +55,10 @@ def test_daily_sales_read_only_their_columns_and_filter_in_the_scan(silver, plan
     assert not re.search("ReadSchema: .*(email|address|product_name|filesource)", plan)
 
 
+def test_lookups_read_only_the_columns_that_are_used(silver, plan_of):
+    assert not re.search("ReadSchema: .*(discount|filesource)", plan_of(partial_key_totals(silver)))
+
+
 def test_the_fact_table_needs_no_shuffle(silver, plan_of):
     assert not re.search("Exchange|Join|Python", plan_of(star.facts(silver)))
 
@@ -63,20 +67,25 @@ def test_top_products_are_cut_down_before_the_shuffle(silver, plan_of):
     assert "row_number(), 5, Partial" in plan_of(best_products(silver))
 
 
-def sales_by_category(silver):
-    tables = star.dimension_tables(silver) | {FACT: star.facts(silver)}
-    return star.aggregate_facts(tables, ["category"], customers="count(DISTINCT customer_key)")
+def described_facts(silver):
+    tables = star.dimension_tables(silver)
+    return star.with_attributes(star.facts(silver), tables, ["state", "category"])
 
 
 def stored_keys(silver):
     return resolve_keys(silver, star.dimension_tables(silver))
 
 
-@pytest.mark.parametrize(
-    "job", [sales_by_category, stored_keys, partial_key_totals, conflicting_transactions]
-)
-def test_a_hot_join_key_is_split_over_tasks(skewed, configure, plan_of, job):
+@pytest.mark.parametrize("job", [described_facts, stored_keys])
+def test_lookups_spread_a_hot_key_even_without_adaptive_execution(skewed, configure, job):
+    configure(IN_MINIATURE | {"spark.sql.adaptive.enabled": "false"})
+    per_task = [row[1] for row in job(skewed).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == skewed.count()
+    assert max(per_task) < 0.15 * sum(per_task)
+
+
+def test_a_hot_key_is_split_in_a_join_against_grouped_rows(skewed, configure, plan_of):
     configure(IN_MINIATURE)
-    result = job(skewed)
+    result = match(skewed, skewed.groupBy("product_id").count(), ["product_id"])
     result.collect()
     assert "skew=true" in plan_of(result)

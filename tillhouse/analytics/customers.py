@@ -10,9 +10,10 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.calendar import fill_days
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import top_per_group, weight_before
-from tillhouse.plans.star import Star, with_attributes
-from tillhouse.schema import BUYER, DIM_CUSTOMER, FACT
+from tillhouse.plans.star import Star
+from tillhouse.schema import BUYER, DIM_CUSTOMER, DIM_LOCATION, FACT
 from tillhouse.session import materialize
 
 ACTIVE_DAYS = 30
@@ -199,13 +200,14 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
 def best_customers(star: Star, limit: int = 10) -> DataFrame:
     """The customers with the most revenue in each state, by where they live in a stored star."""
     residents = (
-        with_attributes(star[DIM_CUSTOMER].distinct(), star, ["state"])
+        star[DIM_CUSTOMER]
+        .distinct()
+        .join(star[DIM_LOCATION].select("location_key", "state").distinct(), "location_key")
         .where("state IS NOT NULL AND customer_name IS NOT NULL")
         .select("customer_key", "state", *BUYER)
     )
     return (
-        star[FACT]
-        .join(residents, "customer_key")
+        look_up(star[FACT], {("customer_key",): residents}, "inner")
         .groupBy("state", *BUYER)
         .agg(*named(revenue=total("total_amount"), transactions="count(DISTINCT transaction_id)"))
         .transform(top_per_group, ["state"], "revenue DESC, customer_name, email", limit)

@@ -6,6 +6,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.expressions import named
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.money import money_as_double, ratio
+from tillhouse.operators.joins import look_up
 from tillhouse.plans.silver import read_valid_sales
 from tillhouse.plans.star import read_mart
 from tillhouse.schema import ADDRESS, BUYER, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT
@@ -113,24 +114,24 @@ def sales_of_known_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line sold beside every price that the inherited star lists for its product."""
     listed = read_mart(spark, data_dir, DIM_PRODUCT)[DIM_PRODUCT]
     prices = listed.selectExpr("product_id", "price AS earlier_price").distinct()
-    sales = read_valid_sales(spark, data_dir).join(prices, "product_id")
+    sales = look_up(read_valid_sales(spark, data_dir), {("product_id",): prices}, "inner")
     return money_as_double(sales.select("transaction_id", "product_id", "price", "earlier_price"))
 
 
 def sales_at_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line sold beside every key that the inherited star has for its complete address."""
-    locations = read_mart(spark, data_dir, DIM_LOCATION)[DIM_LOCATION].distinct()
-    sales = read_valid_sales(spark, data_dir).join(locations, list(ADDRESS))
+    locations = read_mart(spark, data_dir, DIM_LOCATION)[DIM_LOCATION].dropna().distinct()
+    sales = look_up(read_valid_sales(spark, data_dir), {ADDRESS: locations}, "inner")
     return sales.select("transaction_id", "product_id", "location_key")
 
 
 def fully_linked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited fact rows that find their customer, product and location, spelled out."""
     mart = read_mart(spark, data_dir, FACT, DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION)
-    return money_as_double(
-        mart[FACT]
-        .join(mart[DIM_CUSTOMER].select("customer_key", "customer_name").distinct(), "customer_key")
-        .join(mart[DIM_PRODUCT].select("product_key", "product_name").distinct(), "product_key")
-        .join(mart[DIM_LOCATION].select("location_key", "city").distinct(), "location_key")
-        .select("transaction_id", "customer_name", "product_name", "city", "total_amount")
-    )
+    names = {
+        ("customer_key",): mart[DIM_CUSTOMER].select("customer_key", "customer_name").distinct(),
+        ("product_key",): mart[DIM_PRODUCT].select("product_key", "product_name").distinct(),
+        ("location_key",): mart[DIM_LOCATION].select("location_key", "city").distinct(),
+    }
+    shown = ("transaction_id", "customer_name", "product_name", "city", "total_amount")
+    return money_as_double(look_up(mart[FACT], names, "inner").select(*shown))

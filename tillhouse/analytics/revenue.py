@@ -9,8 +9,8 @@ from tillhouse.functions.expressions import named
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.joins import match
-from tillhouse.plans.star import Star, with_attributes
-from tillhouse.schema import FACT
+from tillhouse.plans.star import Star
+from tillhouse.schema import DIM_PRODUCT, FACT
 
 PERIOD = ("grain", "period_start", "all_categories", "category")
 
@@ -79,7 +79,7 @@ def yearly_growth(star: Star, silver: DataFrame) -> DataFrame:
         star[FACT]
         .groupBy(*named(sale_month=month_of("date_key")), "product_key")
         .agg(*named(amount="sum(total_amount)"))
-        .transform(with_attributes, star, ["category"])
+        .join(star[DIM_PRODUCT].select("product_key", "category").distinct(), "product_key", "left")
         .drop("product_key")
     )
     current = silver.select(

@@ -26,7 +26,7 @@ USUAL_WEEKS = 5
 def conflicting_transactions(silver: DataFrame) -> DataFrame:
     """The transactions whose lines disagree, with the number of values of each attribute.
 
-    Few do, so one hash per line finds them first and only their lines are shuffled in full.
+    Few do, so one hash per line finds them first and only their values are counted.
     """
     columns = [name for of in ORDER_ATTRIBUTES.values() for name in of]
     line_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
@@ -39,10 +39,9 @@ def conflicting_transactions(silver: DataFrame) -> DataFrame:
     counts = {
         name: f"count(DISTINCT struct({', '.join(of)}))" for name, of in ORDER_ATTRIBUTES.items()
     }
+    variants = silver.groupBy("transaction_id", *columns).agg(*named(lines="count(*)"))
     return (
-        match(silver, suspects, ["transaction_id"], "left_semi")
-        .groupBy("transaction_id", *columns)
-        .agg(*named(lines="count(*)"))
+        match(variants, suspects, ["transaction_id"], "left_semi")
         .groupBy("transaction_id")
         .agg(*named(row_count="sum(lines)", **counts))
     )

@@ -1,11 +1,16 @@
-"""Combining tables: joins in which null is a value like any other, and unions."""
+"""Combining tables: null-safe joins, lookups that spread hot keys, and unions."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds more than one in this many rows.
+HOT_KEY_ONE_IN = 200
+LANES_PER_PARTITION = 4
+
 
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null matches null.
@@ -24,6 +29,45 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*twins.values())
 
 
+def look_up(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str = "left"
+) -> DataFrame:
+    """`match` each of `tables` to `rows` on the key columns it is listed under, salting hot keys.
+
+    Adaptive execution measures skew by compressed bytes, so it overlooks a flood of identical rows.
+    Here one scan finds the hot keys by their number of rows. Their rows are dealt to lanes by the
+    task that read them, which a retry repeats exactly, and their matches are copied to each lane.
+    """
+    lane_counts = _lane_counts(rows, list(tables))
+    rows = rows.withColumn("source_task", F.spark_partition_id())
+    for (keys, table), lanes in zip(tables.items(), lane_counts):
+        dealt = rows.selectExpr("*", f"source_task % {lanes} AS lane")
+        copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
+        rows = match(dealt, copied, [*keys, "lane"], how).drop("lane")
+    return rows.drop("source_task")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `tables`, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def _lane_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[str]:
+    """For each set of key columns, SQL for the number of lanes that a row's key needs."""
+    types = dict(rows.dtypes)
+    hashes = [
+        f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        for keys in key_sets
+    ]
+    sketches = (f"approx_top_k({key}, {HOT_KEY_ONE_IN})" for key in hashes)
+    total, *commonest = rows.selectExpr("count(*)", *sketches).collect()[0]
+    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = []
+    for key, leaders in zip(hashes, commonest):
+        hot = ", ".join(
+            f"{value}L, {math.ceil(lanes * count / total)}"
+            for value, count in leaders
+            if count * min(lanes, HOT_KEY_ONE_IN) > total
+        )
+        counts.append(f"coalesce(map({hot})[{key}], 1)" if hot else "1")
+    return counts

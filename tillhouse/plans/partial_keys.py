@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up
 from tillhouse.plans import star
 from tillhouse.schema import BUYER, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT
 from tillhouse.sources.warehouse import Warehouse
@@ -33,10 +33,12 @@ def partial_key_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
 
 def partial_key_facts(silver: DataFrame, dimensions: star.Star) -> DataFrame:
     """One fact row per sale and combination of dimension rows that it matches."""
-    rows = silver.select("*", *named(date_key="date(transaction_date)"))
-    for name, columns in PARTIAL_KEYS.items():
-        rows = rows.join(dimensions[name].select(star.DIMENSION_KEYS[name], *columns), [*columns])
-    return rows.selectExpr(*star.FACT_COLUMNS)
+    candidates = {
+        columns: dimensions[name].select(star.DIMENSION_KEYS[name], *columns).dropna()
+        for name, columns in PARTIAL_KEYS.items()
+    }
+    dated = silver.select("*", *named(date_key="date(transaction_date)"))
+    return look_up(dated, candidates, "inner").selectExpr(*star.FACT_COLUMNS)
 
 
 def refresh_partial_key_star(warehouse: Warehouse, silver: DataFrame) -> star.Star:
@@ -49,13 +51,12 @@ def with_matches(tables: star.Star) -> DataFrame:
     """The fact rows with what tells a sale's copies apart: the two streets and the price."""
     streets = tables[DIM_LOCATION].select("location_key", "delivery_address")
     homes = tables[DIM_CUSTOMER].join(streets, "location_key")
-    return (
-        tables[FACT]
-        .join(homes.selectExpr("customer_key", "delivery_address customer_address"), "customer_key")
-        .join(streets.withColumnRenamed("delivery_address", "location_address"), "location_key")
-        .join(tables[DIM_PRODUCT].selectExpr("product_key", "price product_price"), "product_key")
-        .selectExpr(*star.FACT_COLUMNS, "customer_address", "location_address", "product_price")
-    )
+    details = {
+        ("customer_key",): homes.selectExpr("customer_key", "delivery_address AS customer_address"),
+        ("location_key",): streets.withColumnRenamed("delivery_address", "location_address"),
+        ("product_key",): tables[DIM_PRODUCT].selectExpr("product_key", "price AS product_price"),
+    }
+    return look_up(tables[FACT], details)
 
 
 def partial_key_totals(silver: DataFrame) -> DataFrame:
@@ -63,14 +64,13 @@ def partial_key_totals(silver: DataFrame) -> DataFrame:
 
     The fact is not built: a sale's copies are the product of its three numbers of matches.
     """
-    all_keys = [column for columns in PARTIAL_KEYS.values() for column in columns]
-    rows = silver.select("transaction_id", "total_amount", *all_keys)
+    matches = {}
     for name, dimension in partial_key_dimensions(silver).items():
         columns = PARTIAL_KEYS[name]
-        matches = dimension.dropna(subset=columns).groupBy(*columns).count()
-        rows = match(rows, matches.withColumnRenamed("count", name), columns, "left")
+        matches[columns] = dimension.groupBy(*columns).count().toDF(*columns, name).dropna()
     copies = " * ".join(PARTIAL_KEYS)
-    return rows.groupBy("transaction_id").agg(
+    sales = look_up(silver, matches)
+    return sales.groupBy("transaction_id").agg(
         *named(
             silver_rows="count(*)",
             fact_rows=total(copies),

@@ -1,12 +1,14 @@
 """Repairs for tables that an unreliable loader left behind."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import literal, named
 from tillhouse.functions.money import total
 from tillhouse.operators.integrity import ValidationError
-from tillhouse.operators.joins import match, union_all
+from tillhouse.operators.joins import look_up, match, union_all
 from tillhouse.plans.star import DIMENSION_KEYS, Star
 from tillhouse.schema import (
     BRONZE,
@@ -62,15 +64,15 @@ def repair_star(star: Star, target: Warehouse) -> DataFrame:
         lambda: _retired_keys(star[DIM_PRODUCT], "product_key"),
     )
     repaired = {**star, DIM_DATE: star[DIM_DATE].distinct()}
-    repaired[DIM_CUSTOMER] = _repointed(star[DIM_CUSTOMER], "location_key", retired[DIM_LOCATION])
+    repaired[DIM_CUSTOMER] = _repointed(star[DIM_CUSTOMER], {DIM_LOCATION: retired[DIM_LOCATION]})
     retired[DIM_CUSTOMER] = _retired_keys(repaired[DIM_CUSTOMER], "customer_key")
+    repaired[FACT] = _repointed(star[FACT], retired)
 
     reports = []
     for name, changes in retired.items():
         key = DIMENSION_KEYS[name]
         old_keys = changes.selectExpr(f"old_key AS {key}")
         repaired[name] = repaired[name].distinct().join(old_keys, key, "left_anti")
-        repaired[FACT] = _repointed(repaired[FACT], key, changes)
         uses = star[FACT].groupBy(named(old_key=key)).count()
         reports.append(
             changes.join(uses, "old_key", "left").selectExpr(
@@ -97,11 +99,13 @@ def _retired_keys(dimension: DataFrame, key: str) -> DataFrame:
     return materialize(changes.select("old_key", "new_key"), "retired-keys")
 
 
-def _repointed(rows: DataFrame, key: str, changes: DataFrame) -> DataFrame:
+def _repointed(rows: DataFrame, retired: Mapping[str, DataFrame]) -> DataFrame:
+    """`rows` with the retired keys of some dimensions replaced by their survivors."""
+    changes = {DIMENSION_KEYS[name]: keys for name, keys in retired.items()}
     return (
-        rows.join(changes, F.expr(f"{key} = old_key"), "left")
-        .withColumn(key, F.coalesce("new_key", key))
-        .drop("old_key", "new_key")
+        look_up(rows, {(key,): keys.toDF(key, f"new_{key}") for key, keys in changes.items()})
+        .withColumns({key: F.coalesce(f"new_{key}", key) for key in changes})
+        .select(rows.columns)
     )
 
 

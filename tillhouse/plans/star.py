@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.expressions import named
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.integrity import Link, link_report, require_none
+from tillhouse.operators.joins import look_up
 from tillhouse.schema import (
     ADDRESS,
     BUYER,
@@ -130,12 +131,13 @@ def with_attributes(rows: DataFrame, star: Star, attributes: Sequence[str]) -> D
 
     Only the dimensions that are asked for are read, and their repeated rows count once.
     """
+    missing = [column for column in attributes if column not in rows.columns]
+    lookups = {}
     for name, key in DIMENSION_KEYS.items():
-        available = set(star[name].columns) - set(rows.columns) if name in star else set()
-        wanted = [column for column in attributes if column in available]
+        wanted = [column for column in missing if name in star and column in star[name].columns]
         if wanted:
-            rows = rows.join(star[name].select(key, *wanted).distinct(), key, "left")
-    return rows
+            lookups[(key,)] = star[name].select(key, *wanted).distinct()
+    return look_up(rows, lookups) if lookups else rows
 
 
 def aggregate_facts(star: Star, by: Sequence[str], **measures: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up, match
 from tillhouse.plans import star
 from tillhouse.schema import (
     ADDRESS,
@@ -71,16 +71,14 @@ def insert_customers(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 def resolve_keys(silver: DataFrame, dimensions: star.Star) -> DataFrame:
     """Add each sale's stored keys, and its `status`: 'held' if one is missing, else 'appended'."""
-    location_keys = _smallest_keys(dimensions[DIM_LOCATION], "location_key", ADDRESS)
-    product_keys = _smallest_keys(dimensions[DIM_PRODUCT], "product_key", PRODUCT)
+    keys = {
+        ADDRESS: _smallest_keys(dimensions[DIM_LOCATION], "location_key", ADDRESS),
+        BUYER + ADDRESS: _customer_keys(dimensions),
+        PRODUCT: _smallest_keys(dimensions[DIM_PRODUCT], "product_key", PRODUCT),
+    }
     is_orphan = " OR ".join(f"{key} IS NULL" for key in star.NATURAL_KEYS)
-    status = f"if({is_orphan}, 'held', 'appended')"
-    return (
-        silver.transform(match, location_keys, ADDRESS, "left")
-        .transform(match, _customer_keys(dimensions), BUYER + ADDRESS, "left")
-        .transform(match, product_keys, PRODUCT, "left")
-        .select("*", *named(date_key="date(transaction_date)", status=status))
-    )
+    added = named(date_key="date(transaction_date)", status=f"if({is_orphan}, 'held', 'appended')")
+    return look_up(silver, keys).select("*", *added)
 
 
 def append_facts(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
