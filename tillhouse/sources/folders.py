@@ -45,6 +45,14 @@ class Folder:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._resolve(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step."""
         if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
@@ -54,11 +62,7 @@ class Folder:
         """Add a short text to the subfolder `log` and return its number, counted from 1."""
         number = self.last_number(log) + 1
         draft = f"{log}/_{uuid.uuid4().hex}"
-        stream = self._fs.create(self._resolve(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write(draft, text.encode())
         self.publish(draft, f"{log}/{number}")
         return number
 
