@@ -92,6 +92,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query as soon as it ends.
+
+    Otherwise they stay until the next garbage collection, and a job of many stored steps needs
+    disk for the shuffles of all of them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was_off = spark.conf.get(setting) == "false"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that one's last tasks leave no executors idle.
 
