@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tillhouse.functions.expressions import identifier
 from tillhouse.llm.arrays import (
     SLICE_BYTES,
     cut_by_size,
@@ -61,18 +62,22 @@ def encode_texts(docs: DataFrame, tokenizer: str = WORD_BPE, decode: bool = Fals
     """
     spec = _share(docs.sparkSession, tokenizer)
     added = StructType.fromDDL("ids array<int>" + ", decoded string" * decode)
-    rows = docs.drop(*added.names).withColumn("text", valid_text())
+    kept = docs.drop("text", *added.names).columns
+    # Python tasks cannot be given columns with any name, so these travel under numbers.
+    numbered = (F.col(identifier(name)).alias(f"kept_{at}") for at, name in enumerate(kept))
+    rows = docs.select(*numbered, valid_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            ids, offsets = _encoder(spec.value)(batch["text"])
+            ids, offsets = fragment_encoder(spec.value)(batch["text"])
             ids = ids.view(np.int32)
             batch = batch.drop_columns("text").append_column("ids", list_column(ids, offsets))
             if decode:
                 batch = batch.append_column("decoded", _decoder(spec.value).decode(ids, offsets))
             yield batch
 
-    return rows.mapInArrow(encode, StructType(rows.drop("text").schema.fields + added.fields))
+    encoded = rows.mapInArrow(encode, StructType(rows.drop("text").schema.fields + added.fields))
+    return encoded.toDF(*kept, *added.names)
 
 
 def decode_ids(rows: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
@@ -180,7 +185,8 @@ def _decoder(spec_text: str) -> _Decoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(spec_text: str) -> Encoder:
+def fragment_encoder(spec_text: str) -> Encoder:
+    """This worker's encoder for a tokenizer file's text."""
     spec = json.loads(spec_text)
     fragments = FragmentEncoder(spec["model"])
     spec["model"] |= {"vocab": {}, "merges": []}
