@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+REDACTED = "[REDACTED]"
+
 SHORTEST_WORD, LONGEST_WORD = 3, 8
 NEIGHBOURHOOD_CHARS = 32
 
@@ -129,7 +131,7 @@ def candidates_in(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]]]
         taken = bytearray(len(text))
         for (kind, pattern), occurs in zip(_PATTERNS.items(), matches[row]):
             for start, end in (match.span(1) for match in pattern.finditer(text if occurs else "")):
-                if 1 not in taken[start:end]:
+                if 1 not in taken[start:end] and text[start:end] != REDACTED:
                     taken[start:end] = b"\1" * (end - start)
                     before = text[max(start - NEIGHBOURHOOD_CHARS, 0) : start]
                     after = text[end : end + NEIGHBOURHOOD_CHARS]

@@ -20,14 +20,18 @@ from pyspark.sql.types import DataType
 
 from tillhouse.functions.expressions import named
 from tillhouse.llm.arrays import binary_column, flat_bytes, flat_values, text_slices
-from tillhouse.llm.secret_candidates import LONGEST_WORD, SHORTEST_WORD, Dictionary, candidates_in
+from tillhouse.llm.secret_candidates import (
+    LONGEST_WORD,
+    REDACTED,
+    SHORTEST_WORD,
+    Dictionary,
+    candidates_in,
+)
 from tillhouse.llm.tasks import ship_package, valid_text
 from tillhouse.llm.trees import Forest, Split, grow_forest
 from tillhouse.llm.words import SEARCH_TERMS
 from tillhouse.operators.ranking import top_per_group
 
-REDACTED = "[REDACTED]"
-
 
 @dataclass(frozen=True)
 class SecretModel:
