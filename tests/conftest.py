@@ -34,9 +34,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
+def samples():
+    """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_data(samples):
     """A data folder with a year of realistic sales."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,13 @@
 """Stored tables and scratch space."""
 
+from itertools import count
+
 import pytest
 
 from tests.comparison import assert_rows
-from tests.failures import stop_at
+from tests.failures import POWER_CUT, stop_at
 from tillhouse.session import build_session, concurrently, materialize, stream_session
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -47,23 +50,59 @@ def test_update_replaces_only_the_partitions_in_its_result(spark, warehouse):
     assert_rows(table, (0, 0), (9, 1))
 
 
-def test_an_update_cut_off_while_overwriting_loses_nothing(spark, warehouse):
-    warehouse.replace("t", spark.range(2))
-    with stop_at("_apply", "t", after_write=False):
-        warehouse.update("t", lambda rows: rows.selectExpr("id + 10 AS id"))
-    spark.range(0).write.parquet(warehouse.folder.path("t"), "overwrite")
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_an_update_cut_off_at_any_rename_leaves_the_old_rows_or_the_new(
+    spark, tmp_path, monkeypatch, partition_by
+):
+    rows, publish = spark.range(2).selectExpr("id", "int(id) AS part"), Folder.publish
+    monkeypatch.delattr("tillhouse.session._scratch_root")
+    for allowed in range(6 if partition_by else 4):
+        warehouse = Warehouse(spark, str(tmp_path / f"target-{allowed}"))
+        warehouse.replace("t", rows, partition_by)
+        renames = count()
+
+        def dying(*arguments):
+            if next(renames) == allowed:
+                raise OSError(POWER_CUT)
+            publish(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match=POWER_CUT):
+            patch.setattr(Folder, "publish", dying)
+            warehouse.update("t", lambda t: t.selectExpr("id + 10 AS id", "part"))
+
+        again, first = reopened(warehouse), 10 if allowed else 0
+        assert_rows(again.read("t"), (first, 0), (first + 1, 1))
+        doubled = again.update("t", lambda t: t.selectExpr("id * 2 AS id", "part"))
+        assert_rows(doubled, (2 * first, 0), (2 * first + 2, 1))
 
-    table = reopened(warehouse).update("t", lambda rows: rows.selectExpr("id * 2 AS id"))
 
-    assert_rows(table, (20,), (22,))
+def test_tables_are_replaced_together_or_not_at_all(spark, warehouse):
+    warehouse.replace_all({"t": spark.range(1), "u": spark.range(1)})
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost task'), id) AS id")
+    with pytest.raises(Exception, match="lost task"):
+        warehouse.replace_all({"t": spark.range(5, 6), "u": failing})
+    for name in "tu":
+        assert_rows(spark.table(warehouse.qualified(name)), (0,))
+        assert_rows(reopened(warehouse).read(name), (0,))
 
 
-def test_replace_cancels_an_unfinished_update(spark, warehouse):
+def test_replace_overrides_an_unfinished_update(spark, warehouse):
     warehouse.replace("t", spark.range(2))
-    with stop_at("_apply", "t", after_write=False):
+    with stop_at("_swap_in", "t", after_write=False):
         warehouse.update("t", lambda rows: rows)
     warehouse.replace("t", spark.range(5, 6))
-    assert_rows(warehouse.recover("t"), (5,))
+    assert_rows(warehouse.read("t"), (5,))
+
+
+def test_an_empty_partitioned_table_stays_partitioned(spark, warehouse):
+    rows = spark.range(2).selectExpr("id", "string(id) AS part")
+    warehouse.replace("t", rows.limit(0), "part")
+    again = reopened(warehouse)
+    for number in range(2):
+        table = again.update("t", lambda _: rows.where(rows.id == number))
+    assert_rows(table, (0, "0"), (1, "1"))
+    with pytest.raises(ValueError, match="partitioned"):
+        again.append("t", rows)
 
 
 def test_a_database_belongs_to_one_folder(spark, warehouse, tmp_path):

@@ -21,7 +21,8 @@ LINE_PRECEDENCE = ("inserted_timestamp", "filesource", "total_amount", "quantity
 
 def store_daily_sales(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Replace the daily table, partitioned by `sale_month` so that loads can be merged into it."""
-    return warehouse.replace(DAILY_GOLD, _with_month(DAILY_SALES.compute(silver)), "sale_month")
+    daily = _gathered(_with_month(DAILY_SALES.compute(silver)), "sale_month")
+    return warehouse.replace(DAILY_GOLD, daily, "sale_month")
 
 
 def merge_daily_sales(warehouse: Warehouse, silver: DataFrame, load: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def merge_daily_sales(warehouse: Warehouse, silver: DataFrame, load: DataFrame)
     """
     keys = list(DAILY_SALES.keys)
     groups = load.select(named(**DAILY_SALES.keys)).distinct()
-    known = warehouse.recover(DAILY_GOLD).selectExpr(*keys, "'updated' AS action")
+    known = warehouse.read(DAILY_GOLD).selectExpr(*keys, "'updated' AS action")
     actions = match(groups, known, keys, "left").fillna("inserted", "action")
     touched = materialize(actions, "touched-groups")
     months = _months(touched, month_of("sale_date"))
@@ -45,7 +46,8 @@ def merge_daily_sales(warehouse: Warehouse, silver: DataFrame, load: DataFrame)
         kept = match(stored, touched, keys, "left_anti")
         if "sale_month" not in stored.columns:
             return kept.unionByName(recomputed)
-        return kept.where(_one_of(months, "sale_month")).unionByName(_with_month(recomputed))
+        kept = kept.where(_one_of(months, "sale_month"))
+        return _gathered(kept.unionByName(_with_month(recomputed)), "sale_month")
 
     table = warehouse.update(DAILY_GOLD, merged).drop("sale_month")
     return match(table, touched, keys, "left").fillna("kept", "action")
@@ -88,9 +90,15 @@ def _current_lines(versions: DataFrame) -> DataFrame:
             )
         )
         .select(*LINE_KEY, "winner.*", "first_inserted", "load_month")
+        .transform(_gathered, "load_month")
     )
 
 
+def _gathered(rows: DataFrame, month: str) -> DataFrame:
+    """Bring each month's rows together, in pieces of even size, to avoid tiny files."""
+    return rows.hint("rebalance", month)
+
+
 def _with_month(daily: DataFrame) -> DataFrame:
     return daily.select("*", *named(sale_month=month_of("sale_date")))
 

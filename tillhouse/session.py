@@ -1,18 +1,26 @@
 """Spark sessions, and the shared scratch space in which jobs keep intermediate tables."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
@@ -24,7 +32,7 @@ SESSION_DEFAULTS = {
 }
 
 STREAM_DEFAULTS = {
-    # Hourly exports are small; by default no more than 32 of them would share a task.
+    # The files of a batch are often small; by default no more than 32 of them would share a task.
     "spark.sql.files.openCostInBytes": "128k",
     # No sale is ever too late to count, so state only grows and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +42,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_shipped = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(
     app_name: str = "tillhouse", master: str | None = None, settings: dict[str, str] | None = None
@@ -71,6 +82,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make tillhouse importable on the executors, whether or not it is installed there."""
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        package = Path(__file__).parent
+        if package.is_dir():  # Otherwise it came in an archive, which Spark has shipped itself.
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+                for module in sorted(package.rglob("*.py")):
+                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.write("tillhouse-modules.zip", content.getvalue())
+            spark.sparkContext.addPyFile(folder.path("tillhouse-modules.zip"))
+        _shipped.add(spark.sparkContext)
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as "128m" in bytes; 0 if it is negative, which switches a feature off."""
+    text = spark.conf.get(key)
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return 0 if text.startswith("-") else in_bytes(text)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
@@ -126,7 +161,12 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_scratch()
+
+
+@cache
+def _local_scratch() -> str:
+    """For a session on one machine: a folder that lasts as long as this process."""
     own_folder = tempfile.mkdtemp(prefix="tillhouse-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{own_folder}")
-    return context.getCheckpointDir()
+    return f"file://{own_folder}"

@@ -2,10 +2,17 @@
 
 import uuid
 from bisect import bisect_left
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(root: str) -> tuple[FileSystem, str]:
+    """How Python tasks reach a `Folder.root`: a shared mount, HDFS or an object store."""
+    return FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
 
@@ -29,10 +36,13 @@ class Folder:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 
-    def has_partitions(self, name: str) -> bool:
-        """Whether a subfolder is divided into `column=value` folders."""
-        partitions = self._jvm.org.apache.hadoop.fs.GlobFilter("[^_.]*=*")
-        return len(self._fs.listStatus(self._resolve(name), partitions)) > 0
+    def entries(self, name: str, pattern: str = "*") -> list[str]:
+        """The names in a subfolder that match a glob pattern, sorted; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        listed = self._fs.listStatus(self._resolve(name), matching)
+        return sorted(entry.getPath().getName() for entry in listed)
 
     def last_number(self, name: str) -> int:
         """How far the entries 1, 2, 3, ... of a subfolder go, found without listing them."""
@@ -45,6 +55,14 @@ class Folder:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, name: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._resolve(name), False)
@@ -58,6 +76,12 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
             raise OSError(f"could not publish {self.path(name)}; is a second job writing there?")
 
+    def move_once(self, source: str, name: str) -> None:
+        """Like `publish`, but do nothing if the move has been made already."""
+        if self.exists(source) and not self.exists(name):
+            self._fs.mkdirs(self._resolve(name).getParent())
+            self.publish(source, name)
+
     def add_note(self, log: str, text: str) -> int:
         """Add a short text to the subfolder `log` and return its number, counted from 1."""
         number = self.last_number(log) + 1
@@ -69,13 +93,7 @@ class Folder:
     def last_note(self, log: str) -> str | None:
         """The text most recently added to `log`, if any."""
         number = self.last_number(log)
-        if not number:
-            return None
-        stream = self._fs.open(self._resolve(f"{log}/{number}"))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self.read(f"{log}/{number}").decode() if number else None
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

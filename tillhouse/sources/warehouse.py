@@ -3,6 +3,8 @@
 import hashlib
 import json
 import re
+import threading
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -16,12 +18,21 @@ from tillhouse.schema import TABLE_COMMENTS
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.folders import Folder
 
+# In the folder of a replaced table: its schema and partition column, which no Parquet file holds.
+_LAYOUT = "_layout.json"
+_PARTITION_FOLDERS = "[^_.]*=*"
+
+_renaming = threading.Lock()
+
 
 class Warehouse:
     """The target of a job: table `name` lies in `root/name` and is `database.name` in SQL.
 
     The folder is all the state there is. A session whose catalog does not know a table registers
     it on first use. One job at a time may write to a table.
+
+    Nothing is overwritten. Rows are written to `_drafts` and published by a rename, and what they
+    replace is kept in `_retired`.
     """
 
     def __init__(
@@ -57,11 +68,12 @@ class Warehouse:
         return f"{identifier(self.database)}.{identifier(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.folder.exists(name)
+        self._finish_pending()
+        return self.folder.exists(name) or self.folder.exists(f"_views/{name}")
 
     def has_partitions(self, name: str) -> bool:
         """Whether the table exists, is partitioned and has rows."""
-        return self.exists(name) and self.folder.has_partitions(name)
+        return self.exists(name) and bool(self.folder.entries(name, _PARTITION_FOLDERS))
 
     def is_streamed(self, name: str) -> bool:
         """Whether a stream has declared the table, and so appends to it."""
@@ -72,9 +84,16 @@ class Warehouse:
         return self.spark.catalog.getTable(self.qualified(name)).description
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows as of now."""
+        """The rows of a table or view as of now."""
         table = self.qualified(name)
-        if self.spark.catalog.tableExists(table):
+        self._finish_pending()
+        if view := self.folder.last_note(f"_views/{name}"):
+            source, query = json.loads(view)
+            self.read(source)
+            comment = literal(self.comments.get(name, ""))
+            query = query.replace("{source}", self.qualified(source))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT {comment} AS {query}")
+        elif self.spark.catalog.tableExists(table):
             self.spark.catalog.refreshTable(table)
         else:
             self._register(name, self.stored_schema(name))
@@ -82,15 +101,23 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store `rows` in place of whatever the table held, and return the stored table."""
-        self._overwrite(name, _gathered(rows, partition_by), partition_by)
-        if self.folder.last_note(f"_updates/{name}"):
-            self.folder.add_note(f"_updates/{name}", "")
-        return self.spark.table(self.qualified(name))
+        return self.replace_all({name: rows}, partition_by)[name]
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables, none of which reads another, at the same time."""
-        steps = (partial(self.replace, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, concurrently(self.spark, *steps)))
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], partition_by: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace all of `tables` or none. The new rows may be computed from the old ones.
+
+        Those that have a column `partition_by` are partitioned by it.
+        """
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        steps = (
+            partial(self._write_draft, name, rows, f"{draft}/tables/{name}", partition_by)
+            for name, rows in tables.items()
+        )
+        concurrently(self.spark, *steps)
+        self._commit(draft)
+        return {name: self.spark.table(self.qualified(name)) for name in tables}
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
         """Add all of `rows` or none, as the subfolder `batch`, unless the table already has it."""
@@ -99,6 +126,8 @@ class Warehouse:
             return
         draft = f"_drafts/{uuid.uuid4().hex}"
         if self.exists(name):
+            if self._layout(name).get("partition_by"):
+                raise ValueError(f"{name} is partitioned; change it with update")
             outer, _, inner = batch.partition("/")
             rows.write.parquet(self.folder.path(f"{draft}/{inner}"))
             self.folder.publish(draft, f"{name}/{outer}")
@@ -128,28 +157,28 @@ class Warehouse:
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store `change(current rows)`, and return the stored table.
+        """Store `change(current rows)` entirely or not at all, and return the stored table.
 
-        Of a partitioned table, only the partitions that occur in the result are replaced. The
-        result goes to scratch space first and its place is noted, so nothing is lost if the job
-        is cut off while overwriting.
+        Of a partitioned table, only the partitions that occur in the result are replaced.
         """
-        rows = change(self.recover(name))
-        partition_by = self._partition_column(name)
-        staged = scratch_folder(self.spark, name)
-        _gathered(rows, partition_by).write.parquet(staged)
-        note = {"staged": staged, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
-        self.folder.add_note(f"_updates/{name}", json.dumps(note))
-        return self.recover(name)
-
-    def recover(self, name: str) -> DataFrame:
-        """Finish the table's last `update` if it was cut off, and return the table."""
-        pending = self.folder.last_note(f"_updates/{name}")
-        if pending:
-            self._apply(name, **json.loads(pending))
-            self.folder.add_note(f"_updates/{name}", "")
+        rows = change(self.read(name))
+        partition_by = self._layout(name).get("partition_by")
+        if not partition_by:
+            return self.replace(name, rows)
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        self._write_draft(name, rows, f"{draft}/partitions/{name}", partition_by)
+        self._commit(draft)
         return self.read(name)
 
+    def define_view(self, name: str, source: str, query: str) -> None:
+        """Publish `query` as a view. It calls the one table that it reads `{source}`."""
+        definition = json.dumps([source, query])
+        is_new = self.folder.last_note(f"_views/{name}") != definition
+        if is_new:
+            self.folder.add_note(f"_views/{name}", definition)
+        if is_new or not self.spark.catalog.tableExists(self.qualified(name)):
+            self.read(name)
+
     def declare(self, name: str, schema: StructType) -> None:
         """Create an appended table or widen it to `schema`. Stored rows read null where new."""
         if self.stored_schema(name) != schema:
@@ -173,50 +202,59 @@ class Warehouse:
         text = self.folder.last_note(f"_schemas/{name}")
         return StructType.fromJson(json.loads(text)) if text else None
 
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        table = self.qualified(name)
-        rows.write.saveAsTable(
-            table,
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self.folder.path(name),
-            partitionOverwriteMode="static",
-            recursiveFileLookup=partition_by is None,
-        )
-        if name in self.comments:
-            self.spark.sql(f"COMMENT ON TABLE {table} IS {literal(self.comments[name])}")
-
-    def _apply(self, name: str, staged: str, schema: dict, partition_by: str | None) -> None:
-        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(staged)
-        if not partition_by:
-            self._overwrite(name, rows, None)
-            return
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path(name), "overwrite", partition_by)
+    def _write_draft(self, name: str, rows: DataFrame, draft: str, partition_by: str | None) -> None:
+        self.qualified(name)
+        partition_by = partition_by if partition_by in rows.columns else None
+        rows.write.parquet(self.folder.path(draft), partitionBy=partition_by)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
+        self.folder.write(f"{draft}/{_LAYOUT}", json.dumps(layout).encode())
+
+    def _commit(self, draft: str) -> None:
+        """The first rename decides. If the job stops after it, the next reader does the rest."""
+        self.folder.move_once(draft, f"_pending/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        with _renaming:
+            for change in self.folder.entries("_pending"):
+                for kind in self.folder.entries(f"_pending/{change}"):
+                    drafts = f"_pending/{change}/{kind}"
+                    for name in self.folder.entries(drafts):
+                        self._swap_in(name, drafts, f"_retired/{change}", kind == "partitions")
+                self.folder.move_once(f"_pending/{change}", f"_drafts/{change}")
+
+    def _swap_in(self, name: str, drafts: str, retired: str, by_partition: bool) -> None:
+        parts = [name]
+        if by_partition:
+            partitions = self.folder.entries(f"{drafts}/{name}", _PARTITION_FOLDERS)
+            parts = [f"{name}/{partition}" for partition in partitions]
+        for part in parts:
+            self.folder.move_once(part, f"{retired}/{part}")
+            self.folder.move_once(f"{drafts}/{part}", part)
+        # The table is external, so dropping it from the catalog leaves its files alone.
         if self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self._register(name, self.stored_schema(name))
 
-    def _partition_column(self, name: str) -> str | None:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        return next(iter(json.loads(described).get("partition_columns", [])), None)
+    def _layout(self, name: str) -> dict:
+        path = f"{name}/{_LAYOUT}"
+        return json.loads(self.folder.read(path)) if self.folder.exists(path) else {}
 
     def _register(self, name: str, schema: StructType | None) -> None:
-        if not self.exists(name):
+        if not self.folder.exists(name):
             raise LookupError(f"no table {name} in {self.folder.root}")
-        partitioned = schema is None and self.has_partitions(name)
-        self.spark.catalog.createTable(
-            self.qualified(name),
-            path=self.folder.path(name),
-            source="parquet",
-            schema=schema,
-            description=self.comments.get(name),
-            recursiveFileLookup=str(not partitioned),
+        table, path, layout = self.qualified(name), self.folder.path(name), self._layout(name)
+        if schema is None and layout:
+            schema = StructType.fromJson(layout["schema"])
+        comment = self.comments.get(name)
+        if not layout.get("partition_by"):
+            self.spark.catalog.createTable(
+                table, path, "parquet", schema, comment, recursiveFileLookup="true"
+            )
+            return
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY ({identifier(layout['partition_by'])}) LOCATION {literal(path)}"
+            + (f" COMMENT {literal(comment)}" if comment else "")
         )
-        if partitioned:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
-
-
-def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together, in pieces of even size, to avoid tiny files."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+        self.spark.catalog.recoverPartitions(table)
