@@ -33,7 +33,7 @@ from tillhouse.llm.arrays import (
     offsets_of,
     strings,
 )
-from tillhouse.llm.tasks import row_slices, ship_package, valid_text
+from tillhouse.llm.tasks import row_slices, valid_text
 from tillhouse.llm.tokens import (
     WORD_BPE,
     Encoder,
@@ -42,6 +42,7 @@ from tillhouse.llm.tokens import (
     share_tokenizer,
     steps,
 )
+from tillhouse.session import ship_package
 
 CACHED_FRAGMENTS = 100_000
 CACHED_FRAGMENT_BYTES = 32

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import flat_values, list_column
 from tillhouse.llm.projection_trees import ProjectionForest, grow_projection_forest
-from tillhouse.llm.tasks import ship_package
-from tillhouse.session import materialize
+from tillhouse.session import materialize, ship_package
 
 # A task compares at most about this many queries with this many vectors at a time.
 TILE_ROWS = 4_096

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import flat_values, offsets_of
 from tillhouse.llm.statistics import labelled_statistics
-from tillhouse.llm.tasks import ship_package
 from tillhouse.llm.trees import Forest, Split, grow_forest
+from tillhouse.session import ship_package
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

@@ -27,10 +27,11 @@ from tillhouse.llm.secret_candidates import (
     Dictionary,
     candidates_in,
 )
-from tillhouse.llm.tasks import ship_package, valid_text
+from tillhouse.llm.tasks import valid_text
 from tillhouse.llm.trees import Forest, Split, grow_forest
 from tillhouse.llm.words import SEARCH_TERMS
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import ship_package
 
 
 @dataclass(frozen=True)

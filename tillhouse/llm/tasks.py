@@ -1,44 +1,18 @@
 """Running Python over text columns on the executors."""
 
-import io
 import math
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import text_slices
-from tillhouse.session import scratch_folder
-from tillhouse.sources.folders import Folder
+from tillhouse.session import ship_package
 
 # What a row is taken to cost beside its text, so that a flood of empty texts is spread too.
 ROW_BYTES = 128
 
-_shipped = weakref.WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make tillhouse importable on the executors, whether or not it is installed there."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package = Path(__file__).parents[1]
-        if package.is_dir():  # Otherwise it came in an archive, which Spark has shipped itself.
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-                for module in sorted(package.rglob("*.py")):
-                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            folder = Folder(spark, scratch_folder(spark, "code"))
-            folder.write("tillhouse-modules.zip", content.getvalue())
-            spark.sparkContext.addPyFile(folder.path("tillhouse-modules.zip"))
-        _shipped.add(spark.sparkContext)
-
 
 def valid_text(column: str = "text") -> Column:
     """The text with null made empty and invalid UTF-8 replaced by U+FFFD."""

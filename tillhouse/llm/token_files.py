@@ -16,7 +16,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +26,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import binary_column, cut_by_size
-from tillhouse.llm.tasks import ids_and_texts, row_slices, ship_package
+from tillhouse.llm.tasks import ids_and_texts, row_slices
 from tillhouse.llm.tokens import BYTE_BPE, encode_documents, library_encoder, share_tokenizer
-from tillhouse.sources.folders import Folder
+from tillhouse.session import ship_package
+from tillhouse.sources.folders import Folder, arrow_location
 
 IDS_PER_READ = 1 << 20
 
@@ -56,7 +56,7 @@ def write_token_files(
             return
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
-        system, folder = _locate(root)
+        system, folder = arrow_location(root)
         system.create_dir(folder)
         sizes = {"n_docs": 0, "n_null_ids": 0, "n_tokens": 0}
         with ExitStack() as files:
@@ -102,7 +102,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_part(root: str, part: dict) -> Iterator[pa.RecordBatch]:
-    system, folder = _locate(root)
+    system, folder = arrow_location(root)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     with ExitStack() as files:
         tokens, offsets, doc_ids = (
@@ -125,10 +125,5 @@ def _read_part(root: str, part: dict) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a folder as Hadoop names it, which escapes nothing."""
-    return fs.FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))
-
-
 def _largest_id(spec_text: str) -> int:
     return max(Tokenizer.from_str(spec_text).get_vocab().values())
