@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.text import words
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up, match
 from tillhouse.session import materialize
 
 # Uses added to those of every word, so that a word seen once has only half a vote.
@@ -49,8 +49,7 @@ def classify(names: DataFrame, training: DataFrame) -> DataFrame:
         "word-votes",
     )
     best = (
-        names.selectExpr("product_name", each_word)
-        .join(votes, "word")
+        look_up(names.selectExpr("product_name", each_word), {("word",): votes}, "inner")
         .groupBy("product_name", "category")
         .agg(*named(score="sum(vote)"))
         .groupBy("product_name")

@@ -8,6 +8,7 @@ any graph by a constant factor, so even a long chain takes only logarithmically
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
+from tillhouse.operators.joins import look_up
 from tillhouse.session import materialize
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with a `component`.
 
     The label is one of the component's nodes. A node linked only to itself gets no row. Neighbours
-    are aggregated and never gathered, so a hub costs no more than its edges.
+    are aggregated and never gathered, and a hub's edges are spread over tasks.
     """
     edges = materialize(edges.where("a <> b").select("a", "b"), "edges")
     passes: list[DataFrame] = []
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going backwards, each join is only as large as the graph still was in that pass.
     labels = passes.pop().withColumnRenamed("target", "component")
     for moves in reversed(passes):
-        labels = moves.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        labels = look_up(moves, {("target",): labels.withColumnRenamed("node", "target")})
         labels = labels.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
@@ -49,8 +50,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return (
-        edges.join(moves.toDF("a", "new_a"), "a")
-        .join(moves.toDF("b", "new_b"), "b")
+        look_up(edges, {(end,): moves.toDF(end, f"new_{end}") for end in "ab"}, "inner")
         .where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
-from tillhouse.operators.joins import match, union_all
+from tillhouse.operators.joins import look_up, match, union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import materialize
 
@@ -38,7 +38,7 @@ def frequent_sets(contents: DataFrame, support: int) -> DataFrame:
     found = [pairs.selectExpr("array(a, b) AS items", "baskets")]
     holdings = steps.selectExpr("basket", "array(last, next) AS items", "next AS last")
     while True:
-        longer = holdings.join(steps, ["basket", "last"]).selectExpr(
+        longer = look_up(holdings, {("basket", "last"): steps}, "inner").selectExpr(
             "basket", "array_append(items, next) AS items", "next AS last"
         )
         sets = materialize(_frequent(longer, support, by=["items"]), "sets")
@@ -74,10 +74,11 @@ def _pair_sightings(contents: DataFrame, support: int) -> DataFrame:
     if large.isEmpty():
         return _pairs_in_small(contents)
 
-    in_large = contents.join(large, "basket")
+    sized = look_up(contents, {("basket",): large})
+    in_large = sized.where("size IS NOT NULL")
     largest = top_per_group(in_large, ["item"], "size DESC, basket", support - 1)
     aside = materialize(largest.select("basket", "item"), "set-aside")
-    from_small = _pairs_in_small(match(contents, large, ["basket"], "left_anti"))
+    from_small = _pairs_in_small(sized.where("size IS NULL"))
     from_large = _pairs_in_tiles(in_large.join(aside, ["basket", "item"], "left_anti"))
     seen = materialize(from_small.unionByName(from_large), "seen")
     return seen.unionByName(_sightings_set_aside(seen, aside, contents, support))

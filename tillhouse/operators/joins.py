@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import size_setting
+
 # A key is hot if it holds more than one in this many rows.
 HOT_KEY_ONE_IN = 200
 LANES_PER_PARTITION = 4
@@ -30,21 +32,43 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
 
 
 def look_up(
-    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str = "left"
+    rows: DataFrame,
+    tables: Mapping[tuple[str, ...], DataFrame],
+    how: str = "left",
+    multiplying: bool = False,
 ) -> DataFrame:
     """`match` each of `tables` to `rows` on the key columns it is listed under, salting hot keys.
 
     Adaptive execution measures skew by compressed bytes, so it overlooks a flood of identical rows.
     Here one scan finds the hot keys by their number of rows. Their rows are dealt to lanes by the
     task that read them, which a retry repeats exactly, and their matches are copied to each lane.
+
+    Tables that Spark will broadcast need no such scan. Without a hot key there is no salt either,
+    so that later filters still reach the scan of `rows`.
+
+    Where keys have many matches, pass `multiplying`: a key then weighs its rows times its matches,
+    and even the rows of one task are spread.
     """
-    lane_counts = _lane_counts(rows, list(tables))
-    rows = rows.withColumn("source_task", F.spark_partition_id())
-    for (keys, table), lanes in zip(tables.items(), lane_counts):
-        dealt = rows.selectExpr("*", f"source_task % {lanes} AS lane")
-        copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
-        rows = match(dealt, copied, [*keys, "lane"], how).drop("lane")
-    return rows.drop("source_task")
+    shuffled = {keys: table for keys, table in tables.items() if not is_small(table)}
+    lanes = _lane_counts(rows, shuffled, multiplying) if shuffled else {}
+    if lanes:
+        salt = "spark_partition_id()" + (" + bigint(hash(*))" if multiplying else "")
+        rows = rows.selectExpr("*", f"{salt} AS salt")
+    for keys, table in tables.items():
+        if keys in lanes:
+            dealt = rows.selectExpr("*", f"int(pmod(salt, {lanes[keys]})) AS lane")
+            copied = table.selectExpr("*", f"explode(sequence(0, {lanes[keys]} - 1)) AS lane")
+            rows = match(dealt, copied, [*keys, "lane"], how).drop("lane")
+        else:
+            rows = match(rows, table, keys, how)
+    return rows.drop("salt") if lanes else rows
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark knows beforehand that `table` is within the session's limit for broadcasts."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return int(str(estimate)) <= limit
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -52,22 +76,39 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _lane_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[str]:
-    """For each set of key columns, SQL for the number of lanes that a row's key needs."""
+def _lane_counts(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], multiplying: bool
+) -> dict[tuple[str, ...], str]:
+    """For each set of key columns that has hot keys, SQL for the lanes that a row's key needs."""
     types = dict(rows.dtypes)
     hashes = [
         f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-        for keys in key_sets
+        for keys in tables
     ]
-    sketches = (f"approx_top_k({key}, {HOT_KEY_ONE_IN})" for key in hashes)
-    total, *commonest = rows.selectExpr("count(*)", *sketches).collect()[0]
+    if multiplying:
+        weighed = [_most_matched(rows, table, key) for table, key in zip(tables.values(), hashes)]
+    else:
+        sketches = (f"approx_top_k({key}, {HOT_KEY_ONE_IN})" for key in hashes)
+        count, *commonest = rows.selectExpr("count(*)", *sketches).collect()[0]
+        weighed = [(count, leaders) for leaders in commonest]
     lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = []
-    for key, leaders in zip(hashes, commonest):
+    counts = {}
+    for keys, key, (total, leaders) in zip(tables, hashes, weighed):
         hot = ", ".join(
-            f"{value}L, {math.ceil(lanes * count / total)}"
-            for value, count in leaders
-            if count * min(lanes, HOT_KEY_ONE_IN) > total
+            f"{value}L, {math.ceil(lanes * weight / total)}"
+            for value, weight in leaders
+            if weight * min(lanes, HOT_KEY_ONE_IN) > total
         )
-        counts.append(f"coalesce(map({hot})[{key}], 1)" if hot else "1")
+        if hot:
+            counts[keys] = f"coalesce(map({hot})[{key}], 1)"
     return counts
+
+
+def _most_matched(rows: DataFrame, table: DataFrame, key: str) -> tuple[float, list[tuple]]:
+    """The number of rows that the join will give, and the keys that give the most of them."""
+    left, right = (side.groupBy(F.expr(key).alias("key")).count() for side in (rows, table))
+    joined = left.join(right.withColumnRenamed("count", "matches"), "key")
+    weights = joined.selectExpr("key", "double(count) * matches AS weight")
+    heaviest = weights.orderBy(F.desc("weight")).limit(HOT_KEY_ONE_IN)
+    leaders = heaviest.withColumn("total", weights.selectExpr("sum(weight)").scalar()).collect()
+    return leaders[0].total if leaders else 0, [leader[:2] for leader in leaders]
