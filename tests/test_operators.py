@@ -1,6 +1,7 @@
 """The general operators against brute-force versions of themselves."""
 
 import random
+import string
 import uuid
 from collections import Counter
 from datetime import datetime, timedelta
@@ -48,12 +49,14 @@ def test_match_treats_null_as_a_value_of_its_own(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_changes_no_result(spark, how):
+@pytest.mark.parametrize("multiplying", [False, True])
+def test_salting_changes_no_result(spark, configure, how, multiplying):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(0, 600, numPartitions=7).selectExpr(
         "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE id END AS k"
     )
     table = spark.createDataFrame([(None, "a"), (1, "b"), (1, "c"), (3, "d")], "k int, v string")
-    assert_same(look_up(rows, {("k",): table}, how), match(rows, table, ["k"], how))
+    assert_same(look_up(rows, {("k",): table}, how, multiplying), match(rows, table, ["k"], how))
 
 
 def test_weight_before_across_many_ranges(spark, configure):
@@ -118,6 +121,11 @@ def test_close_pairs_in_small_and_crowded_groups_of_short_and_long_texts(spark):
     limit = similarity.SHORT_TEXT
     stems = ["".join(rng.choices("abя🎁", k=n)) for n in (0, 2, 9, limit, limit + 2, 3000)]
     texts = [("crowded", edited(stem)) for stem in stems for _ in range(25)]
+    start, end = stems[-1][:70], stems[-1][-40:]
+    middles = ["".join(rng.choices("abc", k=rng.randrange(16))) for _ in range(120)]
+    texts += [("template", edited(start + middle + end)) for middle in middles]
+    texts += [("both ends", edited(middle[:3] + start + middle[-2:])) for middle in middles]
+    texts += [("one letter", edited("a" * length)) for length in range(10, 30) for _ in range(15)]
     texts += [(key, edited(stem)) for key in ("small", None) for stem in stems for _ in range(3)]
     rows = spark.createDataFrame([*texts, ("small", None)], "k string, t string")
 
@@ -129,6 +137,20 @@ def test_close_pairs_in_small_and_crowded_groups_of_short_and_long_texts(spark):
     assert_same(similarity.close_pairs(rows, ["k"], "t"), expected)
 
 
+@pytest.mark.parametrize("layout", ["{shared}{own}", "{own}{shared}", "{shared}{own:.8}{shared}"])
+def test_candidates_grow_no_faster_than_texts_with_a_shared_part(spark, layout):
+    def candidates(count: int) -> int:
+        rng = random.Random(count)
+        owns = ["".join(rng.choices(string.ascii_lowercase, k=41)) for _ in range(count // 2)]
+        texts = [layout.format(shared="Trade Park North, Building 12", own=own) for own in owns]
+        texts += [text[:32] + "!" + text[33:] for text in texts]
+        rows = spark.createDataFrame([("one group", text) for text in texts], "k string, t string")
+        return similarity.candidate_pairs(rows, ["k"], "t").count()
+
+    fewer, more = candidates(2_000), candidates(4_000)
+    assert 1_000 <= fewer < 1_200 and 2_000 <= more < 2.2 * fewer
+
+
 @pytest.mark.parametrize(("large_basket", "support"), [(256, 3), (4, 3), (4, 1)])
 def test_frequent_sets_whether_or_not_baskets_are_set_aside(
     spark, monkeypatch, large_basket, support

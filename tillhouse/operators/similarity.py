@@ -1,11 +1,12 @@
 """Texts that are at most two edits apart, found without comparing all pairs in a large group.
 
 Texts meet only if they share a signature, and signatures are chosen so that no close pair is
-missed:
+missed. A bucket of a few texts is a signature itself. In a crowded one:
 
-* In a group of a few texts, all share one.
+* What all texts start or end with is stripped, which changes no distance.
 * Two short texts within two edits become equal when up to two characters are deleted from each.
-* Two edits leave one third of a long text intact, moved by at most two places.
+* Two edits leave one third of a longer text intact, moved by at most two places. Texts that share
+  such a third form a new bucket, in which the rest of them is treated in the same way.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up, match, union_all
 from tillhouse.session import materialize
 
 MAX_EDITS = 2
 FEW_TEXTS = 32
-SHORT_TEXT = 64
+SHORT_TEXT = 12
 
 
 def close_pairs(
@@ -29,48 +30,127 @@ def close_pairs(
     `compared` is SQL for the form in which a value is compared, by default as it is. Rows with a
     null key or value are left out.
     """
+    distance = f"levenshtein(text_a, text_b, {MAX_EDITS})"
+    return (
+        candidate_pairs(rows, keys, column, compared)
+        .select(*keys, *named(a="least(a, b)", b="greatest(a, b)", distance=distance))
+        .where("distance >= 0")
+    )
+
+
+def candidate_pairs(
+    rows: DataFrame, keys: Sequence[str], column: str, compared: str | None = None
+) -> DataFrame:
+    """The pairs that `close_pairs` compares, each once, with their `text_a` and `text_b`."""
     values = rows.select(*keys, column).dropna().distinct()
     sizes = values.groupBy(*keys).agg(*named(texts="count(*)")).where("texts > 1")
-    shared = materialize(
-        match(values, sizes, keys).select(
-            *keys, "texts", *named(value=column, text=compared or column)
-        ),
-        "texts",
+    own = named(id="monotonically_increasing_id()", value=column, text=compared or column)
+    texts = materialize(match(values, sizes, keys).select(*keys, "texts", *own), "texts")
+
+    def side(chosen: DataFrame, name: str) -> DataFrame:
+        return chosen.drop("texts").toDF(*keys, f"id_{name}", name, f"text_{name}")
+
+    few, many = texts.where(f"texts <= {FEW_TEXTS}"), texts.where(f"texts > {FEW_TEXTS}")
+    pairs = side(few, "a").join(side(few, "b"), list(keys)).where("id_a < id_b")
+    if not many.isEmpty():
+        signed = _signatures(many, keys)
+        anchors = signed.where("is_anchor").selectExpr("signature", "id AS other")
+        met = (
+            look_up(signed, {("signature",): anchors}, "inner", multiplying=True)
+            .where("id <> other")
+            .selectExpr("least(id, other) AS id_a", "greatest(id, other) AS id_b")
+            .distinct()
+        )
+        met = met.join(side(many, "a"), "id_a").join(side(many, "b"), [*keys, "id_b"])
+        pairs = pairs.unionByName(met)
+    return pairs.drop("id_a", "id_b")
+
+
+def _signatures(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each text's signatures. Of a close pair, the shorter text `is_anchor` in one that both have.
+
+    A text enters the bucket of every `size` that its shorter partner could have.
+    """
+    lengths = f"sequence(greatest(length(text) - {MAX_EDITS}, 0), length(text))"
+    entries = texts.selectExpr("*", f"explode({lengths}) AS size").selectExpr(
+        f"xxhash64({', '.join(keys)}, size) AS bucket",
+        "id",
+        "text AS rest",
+        "size",
+        "size = length(text) AS is_anchor",
     )
-    kept = [*keys, "value", "text"]
-    few = shared.where(f"texts <= {FEW_TEXTS}").selectExpr(*kept, "0L")
-    many = (
-        shared.where(f"texts > {FEW_TEXTS}")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *kept)
-        .selectExpr(*kept, "length(text) AS n")
-        .selectExpr(*kept, f"explode(array_union({_deletions()}, {_thirds()}))")
+    signed = []
+    while True:
+        entries = materialize(_stripped(materialize(entries, "entries")), "buckets")
+        crowded = entries.where("is_crowded")
+        signed += [
+            entries.where("NOT is_crowded").selectExpr("id", "is_anchor", "bucket AS signature"),
+            crowded.where(f"size <= {SHORT_TEXT}").selectExpr(
+                "id", "is_anchor", f"explode({_deletions()}) AS signature"
+            ),
+        ]
+        longer = crowded.where(f"size > {SHORT_TEXT}")
+        if longer.isEmpty():
+            return materialize(union_all(signed), "signatures")
+        entries = _without_a_third(longer)
+
+
+def _stripped(entries: DataFrame) -> DataFrame:
+    """The entries that can find a partner, without what their whole bucket starts and ends with."""
+
+    def shared_start(text: str) -> str:
+        """All texts start alike as far as the first and the last of them in order do."""
+        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x <=> y)"
+        return f"least(int(array_position(array_append({alike}, false), false)) - 1, min(size))"
+
+    buckets = (
+        entries.groupBy("bucket")
+        .agg(
+            *named(
+                has_pair="any(is_anchor) AND min(id) < max(id)",
+                is_crowded=f"count(*) > {FEW_TEXTS}",
+                head=f"if(count(*) > {FEW_TEXTS}, {shared_start('rest')}, 0)",
+                tail=f"if(count(*) > {FEW_TEXTS}, {shared_start('reverse(rest)')}, 0)",
+                room="min(size)",
+            )
+        )
+        .where("has_pair")
+        .selectExpr("bucket", "is_crowded", "head", "least(head + tail, room) AS cut")
     )
-    signed = few.union(many)
-    return (
-        signed.toDF(*keys, "a", "text_a", "signature")
-        .join(signed.toDF(*keys, "b", "text_b", "signature"), [*keys, "signature"])
-        .where("a < b")
-        .select(*keys, "a", "b", *named(distance=f"levenshtein(text_a, text_b, {MAX_EDITS})"))
-        .where("distance >= 0")
-        .distinct()
+    return look_up(entries, {("bucket",): buckets}, "inner").selectExpr(
+        "bucket",
+        "id",
+        "substr(rest, head + 1, length(rest) - cut) AS rest",
+        "size - cut AS size",
+        "is_anchor",
+        "is_crowded",
     )
 
 
 def _deletions() -> str:
-    """SQL for the hashes of `text` without characters i and j; places past its end delete none."""
-    rest = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    hashes = f"""flatten(
-        transform(sequence(1, n + 1), i ->
-        transform(sequence(i + 1, n + 2), j -> xxhash64({rest}))))"""
-    return f"if(n <= {SHORT_TEXT + MAX_EDITS}, {hashes}, array())"
-
-
-def _thirds() -> str:
-    """SQL for the hashes of the parts of `text` that could be a third of a text no longer."""
-    part = "substr(text, greatest(third * (size div 3) + shift, 0) + 1, size div 3)"
-    hashes = f"""flatten(flatten(
-        transform(sequence(n - {MAX_EDITS}, n), size ->
-        transform(sequence(0, 2), third ->
-        transform(sequence(-{MAX_EDITS}, {MAX_EDITS}), shift ->
-        xxhash64(size, third, {part}))))))"""
-    return f"if(n > {SHORT_TEXT}, {hashes}, array())"
+    """SQL for the hashes of `rest` without characters i and j; places past its end delete none."""
+    left = "concat(left(rest, i - 1), substr(rest, i + 1, j - i - 1), substr(rest, j + 1))"
+    return f"""array_distinct(flatten(
+        transform(sequence(1, length(rest) + 1), i ->
+        transform(sequence(i + 1, length(rest) + 2), j -> xxhash64(bucket, {left})))))"""
+
+
+def _without_a_third(entries: DataFrame) -> DataFrame:
+    """A new entry for each part of a text that could be an intact third of an anchor."""
+    return (
+        entries.selectExpr("*", "int(size div 3) AS width", "explode(sequence(0, 2)) AS third")
+        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+        # A shift takes as many edits before the part, and the lengths tell how many after it.
+        .where(f"abs(shift) + abs(length(rest) - size - shift) <= {MAX_EDITS}")
+        .selectExpr("*", "third * width + shift AS start")
+        .where("start BETWEEN 0 AND length(rest) - width")
+        .groupBy(
+            *named(
+                bucket="xxhash64(bucket, third, substr(rest, start + 1, width))",
+                id="id",
+                rest="concat(left(rest, start), substr(rest, start + width + 1))",
+                size="size - width",
+            )
+        )
+        .agg(*named(is_anchor="any(is_anchor AND shift = 0)"))
+    )
