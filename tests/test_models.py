@@ -1,6 +1,9 @@
 """The models against held-out sales, and against leaks from those sales."""
 
+import random
+from collections import Counter
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -74,6 +77,13 @@ def test_forecast_beats_the_plain_mean(silver):
     assert errors.forecast_revenue < errors.baseline_revenue
 
 
+def test_forecast_is_a_twentieth_better_than_the_mean_on_a_large_shop(spark, samples):
+    forecast = forecast_revenue(read_valid_sales(spark, f"{samples}/sf0.1"), date(2024, 12, 4))
+    errors = (f"sum(abs({kind}_revenue - actual_revenue))" for kind in ("forecast", "baseline"))
+    own, baseline = forecast.selectExpr(*errors).first()
+    assert own <= 0.95 * baseline
+
+
 def test_forecast_baseline_spreads_revenue_over_all_days_of_history(spark):
     sales = [("Office", "2024-09-27"), ("Home", "2024-09-30"), ("Home", "2024-10-02")]
     sales += [("New", "2024-10-01"), (None, "2024-01-01")]
@@ -128,8 +138,38 @@ def test_recommendations_beat_the_most_popular_products(silver):
     assert len(offered & bought) > len(plain & bought)
 
 
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch, configure):
+    monkeypatch.setattr(recommendations, "RANKS_PER_PAGE", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, products = random.Random(8), [f"P{number:02}" for number in range(60)]
+    weights = [1 / (1 + number) for number in range(60)]
+    baskets = [(f"C{n % 150}", set(rng.choices(products, weights, k=4))) for n in range(400)]
+    sales = [
+        sale(transaction_id=f"T{number}", customer_name=name, product_id=product)
+        for number, (name, basket) in enumerate(baskets)
+        for product in basket
+    ]
+    owned = {name: set().union(*(b for n, b in baskets if n == name)) for name, _ in baskets}
+    holders = Counter(product for _, basket in baskets for product in basket)
+    buyers = Counter(product for has in owned.values() for product in has)
+    together = Counter(pair for _, basket in baskets for pair in permutations(basket, 2))
+
+    def score(has: set[str], product: str) -> float:
+        shares = (together[p, product] / (holders[p] + 10) for p in has if together[p, product] > 1)
+        return max(shares, default=0) + 0.3 * (buyers[product] / len(owned))
+
+    expected = [
+        (name, position, product)
+        for name, has in owned.items()
+        for position, product in enumerate(
+            sorted(set(products) - has, key=lambda p: (-score(has, p), p))[:10], start=1
+        )
+    ]
+    assert_rows(recommend(frame(spark, sales), CUTOFF).drop("score"), *expected)
+
+
 def test_a_customer_who_has_nearly_everything_gets_what_is_left(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "RANKS_PER_TASK", 7)
+    monkeypatch.setattr(recommendations, "RANKS_PER_PAGE", 7)
     bought = [("Ann", number) for number in range(40)] + [("Bo", 0), ("Bo", 98), ("Bo", 99)]
     silver = frame(spark, [sale(customer_name=name, product_id=f"P{n:02}") for name, n in bought])
     offers = recommend(silver, CUTOFF)

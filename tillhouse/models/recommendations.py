@@ -1,7 +1,13 @@
 """Products that a customer has not bought yet but may want.
 
-A product scores by how often it shared a basket with each product the customer has, plus a little
-for its popularity (Deshpande and Karypis, "Item-based top-N recommendation algorithms", 2004).
+A product scores by how often it shared a basket with the one product of the customer's that speaks
+most for it, plus a little for its popularity (after Deshpande and Karypis, "Item-based top-N
+recommendation algorithms", 2004).
+
+Every product bought has a list of its companions by that score, and all customers share one more
+list by popularity alone. Whatever precedes a product in its best list also beats it in the end.
+So a customer who owns n products needs only the first n + limit of each list, and the result is
+exactly that of reading them all.
 """
 
 from datetime import date
@@ -12,88 +18,85 @@ from tillhouse.analytics.customers import attributed_sales
 from tillhouse.analytics.products import basket_contents
 from tillhouse.functions.expressions import named
 from tillhouse.operators.itemsets import frequent_pairs
-from tillhouse.operators.joins import match, union_all
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import top_per_group, weight_before
 from tillhouse.session import concurrently, materialize
 
-# One product speaks for another if they share this many baskets, and this share of its own.
-MIN_SHARED_BASKETS = 2
-MIN_AFFINITY = 0.03
-
 # Baskets added to a product's own, so that a rare product's few baskets prove little.
 SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.3
 
-RANKS_PER_TASK = 10_000
+# Lists are joined page by page, so that no reader meets more of a list than it needs.
+RANKS_PER_PAGE = 16
+
 
+def recommend(
+    silver: DataFrame, cutoff: date, limit: int = 10, min_shared_baskets: int = 2
+) -> DataFrame:
+    """The best `limit` new products for each customer, from the sales before `cutoff`.
 
-def recommend(silver: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
-    """The best `limit` new products for each customer, from the sales before `cutoff`."""
+    Two products are companions once they have shared `min_shared_baskets` baskets. A single one is
+    mostly chance, and would make companions of all products in a bulk order.
+    """
     history = attributed_sales(silver).where(f"sale_date < DATE '{cutoff}'")
-    owned = materialize(history.select("customer_name", "product_id").distinct(), "owned")
-    popular, companions = concurrently(
-        silver.sparkSession, lambda: _popularity(owned), lambda: _companions(history)
-    )
-    companions = companions.join(popular, "product_id")
     pair = ("customer_name", "product_id")
-    candidates = union_all(
-        [
-            owned.withColumnRenamed("product_id", "bought")
-            .join(companions, "bought")
-            .selectExpr(*pair, "affinity", "popularity", "false AS is_owned"),
-            _ranks_to_offer(owned, limit)
-            .join(popular, "rank")
-            .selectExpr(*pair, "0 AS affinity", "popularity", "false AS is_owned"),
-            owned.selectExpr(*pair, "0 AS affinity", "0D AS popularity", "true AS is_owned"),
-        ]
+    owned, affinities = concurrently(
+        silver.sparkSession,
+        lambda: materialize(history.select(*pair).distinct(), "owned"),
+        lambda: _affinities(history, min_shared_baskets),
     )
-    score = f"sum(affinity) + {POPULARITY_WEIGHT} * max(popularity)"
+    lists = _ranked_lists(owned, affinities)
+    paged = lists.selectExpr("bought", f"rank div {RANKS_PER_PAGE} AS page", "product_id", "score")
+    offers = look_up(_pages_to_read(owned, lists, limit), {("bought", "page"): paged}, "inner")
     return (
-        candidates.groupBy(*pair)
-        .agg(*named(score=score, is_owned="any(is_owned)"))
+        offers.selectExpr(*pair, "score", "false AS is_owned")
+        .unionByName(owned.selectExpr(*pair, "0D AS score", "true AS is_owned"))
+        .groupBy(*pair)
+        .agg(*named(score="max(score)", is_owned="any(is_owned)"))
         .where("NOT is_owned")
         .transform(top_per_group, ["customer_name"], "score DESC, product_id", limit)
         .select("customer_name", "position", "product_id", "score")
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's share of the customers, and its `rank` by that from 0."""
-    ranked = (
-        owned.groupBy("product_id")
-        .agg(*named(negated_buyers="-count(*)"))
-        .transform(weight_before, ["negated_buyers", "product_id"])
-        .withColumn("customers", owned.selectExpr("count(DISTINCT customer_name)").scalar())
+def _affinities(history: DataFrame, min_shared_baskets: int) -> DataFrame:
+    """For each product `bought`, the share of its baskets that held each of its companions."""
+    contents = basket_contents(history)
+    holders = materialize(contents.groupBy(named(bought="item")).count(), "holders")
+    pairs = materialize(frequent_pairs(contents, min_shared_baskets), "pairs")
+    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (bought, product_id)", "baskets")
+    return look_up(directed, {("bought",): holders}).selectExpr(
+        "bought", "product_id", f"baskets / (count + {SHRINKAGE}) AS affinity"
     )
-    standing = named(rank="weight_before", popularity="-negated_buyers / customers")
-    return materialize(ranked.select("product_id", *standing), "popularity")
 
 
-def _companions(history: DataFrame) -> DataFrame:
-    """For each product `bought`, the products likely to be in the same basket."""
-    contents = basket_contents(history)
-    holders = contents.groupBy(named(bought="item")).count()
-    # As a decimal, affinity adds up to the same score in any order.
-    affinity = f"CAST(baskets / (count + {SHRINKAGE}) AS DECIMAL(8, 7))"
-    return (
-        frequent_pairs(contents, MIN_SHARED_BASKETS)
-        .selectExpr("stack(2, a, b, b, a) AS (bought, product_id)", "baskets")
-        .transform(match, holders, ["bought"])
-        .select("bought", "product_id", *named(affinity=affinity))
-        .where(f"affinity >= {MIN_AFFINITY}")
-        .transform(materialize, "companions")
+def _ranked_lists(owned: DataFrame, affinities: DataFrame) -> DataFrame:
+    """Each list's products with `score`, `rank` and `length`; `bought` is null in the shared one."""
+    customers = owned.selectExpr("count(DISTINCT customer_name)").scalar()
+    popular = materialize(
+        owned.groupBy("product_id")
+        .count()
+        .withColumn("customers", customers)
+        .selectExpr("product_id", f"{POPULARITY_WEIGHT}D * (count / customers) AS bonus"),
+        "popularity",
     )
+    entries = (
+        look_up(affinities, {("product_id",): popular})
+        .selectExpr("bought", "product_id", "-(affinity + bonus) AS negated")
+        .union(popular.selectExpr("NULL", "product_id", "-bonus"))
+    )
+    ranked = weight_before(entries, ["negated", "product_id"], keys=["bought"])
+    columns = named(score="-negated", rank="weight_before", length="group_weight")
+    return materialize(ranked.select("bought", "product_id", *columns), "lists")
 
 
-def _ranks_to_offer(owned: DataFrame, limit: int) -> DataFrame:
-    """Enough of the popularity ranks for each customer to find `limit` products new to them."""
-    return (
-        owned.groupBy("customer_name")
-        .agg(*named(last=f"count(*) + {limit} - 1"))
-        .selectExpr("*", f"explode(sequence(0, last, {RANKS_PER_TASK})) AS first")
-        .repartition("customer_name", "first")
-        .selectExpr(
-            "customer_name",
-            f"explode(sequence(first, least(first + {RANKS_PER_TASK} - 1, last))) AS rank",
-        )
+def _pages_to_read(owned: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """For each customer, enough pages of each of their lists to find `limit` new products in it."""
+    depths = owned.groupBy("customer_name").agg(*named(depth=f"count(*) + {limit}"))
+    depths = materialize(depths, "depths")
+    readers = owned.toDF("customer_name", "bought").union(depths.selectExpr("customer_name", "NULL"))
+    lengths = lists.where("rank = 0").select("bought", "length")
+    last_page = f"(least(depth, length) - 1) div {RANKS_PER_PAGE}"
+    return look_up(readers, {("customer_name",): depths, ("bought",): lengths}, "inner").selectExpr(
+        "customer_name", "bought", f"explode(sequence(0, {last_page})) AS page"
     )
