@@ -21,7 +21,7 @@ COLUMN_TYPES = {
     **dict.fromkeys(("price", "discount", "total_amount"), MONEY),
     **dict.fromkeys(("transaction_date", "inserted_timestamp", "arrived_at", "landed_at"), TIME),
     **dict.fromkeys(("quantity", "year", "month", "day"), pa.int32()),
-    **dict.fromkeys(("notice_id", "size_bytes"), pa.int64()),
+    **dict.fromkeys(("notice_id", "size_bytes", "entry_id"), pa.int64()),
     "date_key": pa.date32(),
 }
 MEASURES = ("quantity", "price", "discount", "total_amount", "payment_method")
@@ -29,6 +29,8 @@ TABLE_COLUMNS = {
     "sales_raw": (*SALES_COLUMNS, "filesource", "inserted_timestamp"),
     "file_arrivals": ("notice_id", "file_path", "arrived_at", "size_bytes"),
     "landing_files": ("file_path", "landed_at", "content"),
+    "landing_tree": ("file_path", "landed_at", "content"),
+    "address_entries": ("entry_id", *ADDRESS),
     "mart_location": ("location_key", *ADDRESS),
     "mart_customer": ("customer_key", "location_key", *BUYER),
     "mart_product": ("product_key", *PRODUCT),
@@ -119,8 +121,9 @@ def json_text(rows: Iterable[Mapping], columns: Sequence[str] = SALES_COLUMNS) -
 
 def land(folder: Path, name: str, content: str) -> None:
     """Let a file appear in a landing folder all at once."""
-    draft = folder / ".draft"
+    draft = folder.parent / "draft"
     draft.write_bytes(content.encode())
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
     draft.replace(folder / name)
 
 
@@ -172,6 +175,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "file_arrivals": _odd_arrivals(rng, sales),
         "landing_files": _odd_files(rng),
         **_odd_mart(rng, sales),
+        "landing_tree": _odd_tree(rng),
+        "address_entries": [row | {"entry_id": number} for number, row in enumerate(sales)] * 2,
     }
 
 
@@ -217,6 +222,16 @@ def _odd_files(rng: random.Random) -> list[dict]:
     ]
 
 
+def _odd_tree(rng: random.Random) -> list[dict]:
+    folders = ["", "_late/", "state=draft/.", "export.csv/[1]/", "hour=1/{a,b} 10:00 #%41/_"]
+    return [
+        file | {"file_path": folder + file["file_path"], "landed_at": datetime(2025, 2, day)}
+        for day in (14, 15)
+        for file in _odd_files(rng)
+        for folder in [rng.choice(folders[day % 2 :: 2])]
+    ]
+
+
 def _odd_mart(rng: random.Random, sales: Sequence[dict]) -> dict[str, list[dict]]:
     def key(kind: str) -> str | None:
         return rng.choice([None, *(f"{kind}{number}" for number in range(66))])

@@ -1,7 +1,9 @@
 """From a landing folder to bronze."""
 
+import json
 import os
 import time
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +11,7 @@ from tests.builders import csv_text, frame, json_text, land, sale
 from tests.comparison import assert_rows, assert_same
 from tests.failures import stop_at
 from tillhouse.audit.files import file_totals, files_added, landing_latency
-from tillhouse.audit.records import column_usage
+from tillhouse.audit.records import column_usage, value_counts
 from tillhouse.schema import BRONZE, SALES_COLUMNS, SALES_SCHEMA
 from tillhouse.sources.inference import infer_folder_schema
 from tillhouse.sources.records import MALFORMED
@@ -47,11 +49,10 @@ def test_an_empty_file_with_a_bracket_in_its_name_doubles_no_other_file(landing,
     assert Ingest(str(landing), warehouse).run().count() == 1
 
 
-def test_headers_too_large_to_broadcast_are_shuffled(landing, warehouse, configure, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.lines.BROADCAST_HEADER_BYTES", 0)
+def test_each_file_has_its_own_header_without_any_broadcast(landing, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     land(landing, "a.csv", "city,state\nBoston,MA")
-    land(landing, "b.csv", "state,city\nTX,Austin")
+    land(landing, "b.csv", "\ufeffstate,city\nTX,Austin")
     bronze = Ingest(str(landing), warehouse).run()
     assert_rows(bronze.select("city", "state"), ("Boston", "MA"), ("Austin", "TX"))
 
@@ -178,3 +179,92 @@ def test_contradictory_options_are_refused(landing, warehouse):
         Ingest(str(landing), warehouse, lineage=False, skip_loaded_files=True)
     with pytest.raises(ValueError, match="formats"):
         Ingest(str(landing), warehouse, formats=["xml"]).run()
+    with pytest.raises(ValueError, match="must not lie"):
+        Ingest(str(landing.parent), warehouse)
+
+
+def test_every_file_is_accounted_for_at_any_depth_and_under_any_name(landing, warehouse):
+    first = ["hour=1/sales.csv", "_b.csv", ".c.csv", "sales 2025-01-01T10:00.csv"]
+    second = ["hour=1/a/b/c/[1]{x,y}%41.csv", "hour=2/sales.csv", "_late/x.csv/10:00/sales.csv"]
+    others = {"_SUCCESS": "", "a.CSV": "x", "e.json": "", "h.csv": "city\n", "b/l.json": "\n\r\n"}
+    ingest = Ingest(str(landing), warehouse)
+    for files in (dict.fromkeys(first, "city\né"), dict.fromkeys(second, "city\né") | others, {}):
+        for name, content in files.items():
+            land(landing, name, content)
+        bronze = ingest.run()
+
+    assert_rows(bronze.select("filesource", "city"), *((name, "é") for name in first + second))
+    assert_rows(
+        ingest.trail().where("processed_at IS NOT NULL").drop("processed_at"),
+        *((name, 1, "loaded", 7, 1) for name in first),
+        *((name, 2, "loaded", 7, 1) for name in second),
+        *[("_SUCCESS", 2, "ignored", 0, 0), ("a.CSV", 2, "ignored", 1, 0)],
+        ("e.json", 2, "empty", 0, 0),
+        *[("h.csv", 2, "no_records", 5, 0), ("b/l.json", 2, "no_records", 3, 0)],
+    )
+
+
+def test_a_file_taken_away_in_mid_run_holds_up_no_other(landing, warehouse):
+    ingest = Ingest(str(landing), warehouse, lineage=False)
+    for name in ("a.csv", "b.csv"):
+        land(landing, name, csv_text([sale()]))
+    with stop_at("append", BRONZE, after_write=False):
+        ingest.run()
+    (landing / "a.csv").unlink()
+    assert ingest.run().count() == 1
+    statuses = ingest.trail().select("file_path", "status", "record_count")
+    assert_rows(statuses, ("a.csv", "missing", 0), ("b.csv", "loaded", 1))
+
+
+def test_files_of_another_format_are_loaded_once_it_is_asked_for(landing, warehouse):
+    land(landing, "a.csv", csv_text([sale()]))
+    land(landing, "b.json", json_text([sale()]))
+    for formats, records in ((["csv"], 1), (["json"], 2), (["csv", "json"], 2)):
+        assert Ingest(str(landing), warehouse, formats=formats).run().count() == records
+
+
+def test_batches_are_bounded_in_bytes(landing, warehouse):
+    for number in range(6):
+        land(landing, f"{number}.csv", "city\n" + "x" * 95)
+    bronze = Ingest(str(landing), warehouse, max_bytes_per_batch=200).run()
+    assert_rows(bronze.groupBy("inserted_timestamp").count().select("count"), (2,), (2,), (2,))
+
+
+def test_thousands_of_new_names_stop_nothing_and_lose_no_value(landing, warehouse):
+    flood = {f"key {number}": str(number) for number in range(3_000)}
+    land(landing, "flood.json", json.dumps({"transaction_id": "T1", **flood}))
+    land(landing, "sound.csv", "transaction_id,coupon,quantity\nT2,X,two\n")
+    bronze = Ingest(str(landing), warehouse, add_new_columns=True).run()
+
+    rows = bronze.orderBy("transaction_id").select("coupon", "rescued_values").collect()
+    assert rows == [(None, flood), ("X", {"quantity": "two"})]
+    usage = column_usage(bronze, warehouse.stored_schema(BRONZE))
+    assert_rows(usage.groupBy("is_added").sum("filled_rows"), (True, 3_001), (False, 2))
+
+
+def test_types_of_their_own_hold_every_value_and_later_misfits_are_kept(landing, warehouse):
+    tracking, noon = "12345678901234567890", "2025-01-01T12:00:00"
+    waves = [
+        {"a.csv": f"n,kg,tracking\n-0,1,{tracking}\n", "b.json": f'{{"n":"7","kg":0.5,"at":"{noon}"}}'},
+        {"c.csv": f"n,kg,at,channel\n5.5,0.1234567890123456,{noon},8\n007,,,\n", "d.json": '{"n":""}'},
+    ]
+    for files in waves:
+        for name, content in files.items():
+            land(landing, name, content)
+        schema = infer_folder_schema(str(landing), warehouse)
+        bronze = Ingest(str(landing), warehouse, schema=schema, add_new_columns=True).run()
+
+    def text(name: str, kind: str, value: str) -> tuple:
+        return name, kind, None, None, None, value, 1
+
+    assert_rows(
+        value_counts(bronze, warehouse.stored_schema(BRONZE)),
+        *(("n", "bigint", value, None, None, None, 1) for value in (0, 7)),
+        *(text("n", "bigint", value) for value in ("5.5", "007", "")),
+        *(("kg", "double", None, value, None, None, 1) for value in (1.0, 0.5)),
+        text("kg", "double", "0.1234567890123456"),
+        ("at", "timestamp_ntz", None, None, datetime(2025, 1, 1, 12), None, 1),
+        text("at", "timestamp_ntz", noon),
+        text("tracking", "string", tracking),
+        text("channel", "string", "8"),
+    )

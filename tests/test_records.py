@@ -55,9 +55,12 @@ def test_json_line_must_be_one_whole_object(files):
         '{"a": [1.50, {"b": 2}]}': '[1.50,{"b":2}]',
         '{"A": "x"}': None,
         '{"a": null}': None,
+        '{"a": "\uffffAnn\uffff_"}': "\uffffAnn\uffff_",
+        r'{"a": "\uFFFF7 \\uffff"}': "\uffff7 \\uffff",
     }
     broken = ['{"a": "x"', '{"a": "x"} 1', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', "null"]
     broken += ['[{"a": "x"}]', "{'a': 'x'}", '{"a": "x", "b": 01}', '{"a": "x", 1: 2}', "  "]
+    broken += ['{"a": "x"}]}', '{"a": "x"}] [{"a": "y"}', '{"a": "x"},{"\uffff":""}]}']
     table = files(f_json="\n".join([*lines, *broken]))
     expected = [*lines.values(), *[None] * len(broken)]
     assert values_by_line(table, "a string") == [(value,) for value in expected]
@@ -78,8 +81,9 @@ def test_numbers_are_never_trimmed_rounded_or_unquoted(files):
     columns = "q int, m decimal(18, 2)"
     in_csv = "q,m\n" + "".join(f"{text},{text}\n" for text in [*texts, " 1", "1 ", "١"])
     assert values_by_line(files(f_csv=in_csv), columns) == [*texts.values(), *[(None, None)] * 3]
-    in_json = "".join(f'{{"q": {text}, "m": {text}}}\n' for text in [*texts, '"1"', "[1]", "true"])
-    assert values_by_line(files(f_json=in_json), columns) == [*texts.values(), *[(None, None)] * 3]
+    no_numbers = ['"1"', "[1]", "true", '"\uffff7"']
+    in_json = "".join(f'{{"q": {text}, "m": {text}}}\n' for text in [*texts, *no_numbers])
+    assert values_by_line(files(f_json=in_json), columns) == [*texts.values(), *[(None, None)] * 4]
 
 
 def test_times_must_be_real_and_in_the_layout_of_their_format(files):

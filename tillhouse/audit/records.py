@@ -1,16 +1,24 @@
 """Signs of trouble in the records themselves: conflicts, lateness, odd volumes, new columns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tillhouse.functions.expressions import literal, named
+from tillhouse.functions.expressions import identifier, literal, named
 from tillhouse.functions.money import total
 from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.joins import match
 from tillhouse.operators.profiling import cells
-from tillhouse.schema import ADDRESS, BUYER, LINEAGE_SCHEMA, RUN_SCHEMA, SALES_COLUMNS
+from tillhouse.schema import ADDRESS, BUYER, RESCUED, SALES_COLUMNS
 from tillhouse.session import materialize
-from tillhouse.sources.records import source_name
+from tillhouse.sources.records import file_columns, source_name
+
+# For each type that a column can be inferred to have, where `value_counts` shows its values.
+VALUE_COLUMNS = {
+    "bigint": "integer_value",
+    "double": "double_value",
+    "timestamp_ntz": "timestamp_value",
+    "string": "text_value",
+}
 
 # What all lines of one transaction should agree on.
 ORDER_ATTRIBUTES = {
@@ -87,12 +95,19 @@ def volume_anomalies(silver: DataFrame) -> DataFrame:
 
 
 def column_usage(bronze: DataFrame, schema: StructType) -> DataFrame:
-    """The rows, files and values of each column that bronze's `schema` takes from files."""
-    stamps = LINEAGE_SCHEMA.names + RUN_SCHEMA.names
-    labels = {field.name: source_name(field) for field in schema if field.name not in stamps}
+    """The rows, files and values of each column that bronze's `schema` takes from files.
+
+    Names that found no room in the table are listed too; ill-typed values do not count.
+    """
+    columns = file_columns(schema)
+    values = cells(bronze, {field.name: source_name(field) for field in columns}, ["filesource"])
+    if RESCUED.name in schema.names:
+        typed = [source_name(field) for field in columns if field.dataType != StringType()]
+        each = f"explode({RESCUED.name}) AS (column_name, value)"
+        rescued = bronze.selectExpr(each, "1 AS weight", "filesource")
+        values = values.unionByName(rescued.where(~rescued.column_name.isin(typed)))
     return (
-        cells(bronze, labels, keep=["filesource"])
-        .where("value IS NOT NULL OR weight = 0")
+        values.where("value IS NOT NULL OR weight = 0")
         .groupBy("column_name")
         .agg(
             *named(
@@ -103,3 +118,37 @@ def column_usage(bronze: DataFrame, schema: StructType) -> DataFrame:
             )
         )
     )
+
+
+def value_counts(bronze: DataFrame, schema: StructType) -> DataFrame:
+    """How many records hold each value of each column, for a bronze table with inferred types.
+
+    A value stands in the one of `VALUE_COLUMNS` that suits it, so a rescued one among the texts.
+    """
+
+    def cell(name: str, value: str, kind: str) -> str:
+        places = (
+            f"CAST({value if own == kind else 'NULL'} AS {own}) AS {column}"
+            for own, column in VALUE_COLUMNS.items()
+        )
+        return f"struct({name} AS column_name, {', '.join(places)})"
+
+    columns = [
+        (literal(source_name(field)), identifier(field.name), field.dataType.simpleString())
+        for field in file_columns(schema)
+    ]
+    stored = ", ".join(cell(*column) for column in columns)
+    rescued = f"transform(map_entries({RESCUED.name}), it -> {cell('it.key', 'it.value', 'string')})"
+    types = "".join(f", {name}, '{kind}'" for name, _, kind in columns)
+    return (
+        bronze.selectExpr(f"inline(concat(array({stored}), coalesce({rescued}, array())))")
+        .dropna("all", subset=list(VALUE_COLUMNS.values()))
+        .groupBy("column_name", *VALUE_COLUMNS.values())
+        .count()
+        .selectExpr(
+            "column_name",
+            f"decode(column_name, NULL, NULL{types}, 'string') AS stored_type",
+            *VALUE_COLUMNS.values(),
+            "count AS record_count",
+        )
+    )

@@ -16,13 +16,20 @@ from tillhouse.functions.expressions import literal
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 # Spark's JSON reader rewrites numbers through doubles and cannot tell 12 from "12". Each bare
-# number is therefore turned into a string behind this Unicode noncharacter before parsing.
+# number is therefore turned into a string behind this Unicode noncharacter before parsing. Where
+# the data holds that character, written out or escaped, an underscore is put after it meanwhile.
 _NUMBER_MARK = "\uffff"
+_OWN_MARK = f"{_NUMBER_MARK}_"
+_MARK_IN_DATA = rf"{_NUMBER_MARK}|(?<!\\)(?:\\\\)*+\\u[fF]{{4}}"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _JSON_SPACE = " \t\r"
 
+# A leading zero makes digits a code, such as a zip code, and a double holds any 15 digits.
+_WHOLE_NUMBER = r"-?(0|[1-9]\d*)"
+_EXACT_DOUBLE = rf"(?!(\D*\d){{16}}){_WHOLE_NUMBER}(\.\d+)?"
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
@@ -39,32 +46,43 @@ def csv_fields(line: str) -> str:
 def json_members(line: str) -> str:
     """SQL for the map of a JSON line's members, null unless the line is one whole object.
 
-    Read its values with `json_values`.
+    Read it with `json_names` and `json_values`.
     """
-    pattern = literal(_UP_TO_NEXT_NUMBER + _JSON_NUMBER)
-    marked = f"""regexp_replace({line}, {pattern}, '$1"{_NUMBER_MARK}$2"')"""
-    # Spark stops reading after the first value; as array elements, anything after it is noticed.
-    objects = (
-        f"from_json(concat('[', {marked}, ']'), 'array<map<string, string>>', {_STRICT_JSON})"
+    may_hold_mark = " OR ".join(
+        f"contains({line}, {literal(sign)})" for sign in (_NUMBER_MARK, r"\uf", r"\uF")
     )
-    only = f"transform(array({objects}), found -> if(size(found) = 1, found[0], NULL))[0]"
+    escaped = f"if({may_hold_mark}, regexp_replace({line}, {literal(_MARK_IN_DATA)}, '$0_'), {line})"
+    pattern = literal(_UP_TO_NEXT_NUMBER + _JSON_NUMBER)
+    marked = f"""regexp_replace({escaped}, {pattern}, '$1"{_NUMBER_MARK}$2"')"""
+    # Spark stops reading after the first value. So the line goes into an array, in which an object
+    # that no data can imitate must come out second and last.
+    wrapped = f"""concat('[', {marked}, ',{{"{_NUMBER_MARK}":""}}]')"""
+    objects = f"from_json({wrapped}, 'array<map<string, string>>', {_STRICT_JSON})"
+    is_whole = f"size(found) = 2 AND get(found, 1)['{_NUMBER_MARK}'] = ''"
+    only = f"transform(array({objects}), found -> if({is_whole}, found[0], NULL))[0]"
     return f"if(endswith(btrim({line}, {literal(_JSON_SPACE)}), '}}'), {only}, NULL)"
 
 
-def json_values(members: str, names: str, are_numbers: str) -> str:
+def json_names(members: str) -> str:
+    """SQL for the array of the distinct keys in `json_members`."""
+    return f"transform(array_distinct(map_keys({members})), key -> {_unescaped('key')})"
+
+
+def json_values(members: str, names: str, are_numbers: str = "array_repeat(false, 0)") -> str:
     """SQL for the values, as written, that the array `names` has in `json_members`.
 
     Where the array `are_numbers` is true, anything but a bare number comes in quotes.
     """
-    nested = f"""regexp_replace(value, '"{_NUMBER_MARK}([^"]*)"', '$1')"""
+    nested = f"""regexp_replace(value, '"{_NUMBER_MARK}([^_"]+)"', '$1')"""
     written = f"""CASE
-        WHEN startswith(value, '{_NUMBER_MARK}') THEN substr(value, 2)
+        WHEN startswith(value, '{_NUMBER_MARK}') AND NOT startswith(value, '{_OWN_MARK}')
+            THEN substr(value, 2)
         WHEN is_number THEN concat('"', value, '"')
         WHEN startswith(value, '[') OR startswith(value, '{{') THEN {nested}
         ELSE value
     END"""
-    found = f"transform({names}, name -> {members}[name])"
-    return f"zip_with({found}, {are_numbers}, (value, is_number) -> {written})"
+    found = f"transform({names}, name -> {members}[replace(name, '{_NUMBER_MARK}', '{_OWN_MARK}')])"
+    return f"zip_with({found}, {are_numbers}, (value, is_number) -> {_unescaped(written)})"
 
 
 def csv_values(fields: str, header: str, names: str) -> str:
@@ -98,3 +116,17 @@ def typed(text: str, data_type: DataType, is_json: str = "false") -> str:
     else:
         raise TypeError(f"sales files cannot hold a column of type {data_type.simpleString()}")
     return f"if({well_formed}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+
+
+def typed_losslessly(text: str, data_type: DataType, is_json: str = "false") -> str:
+    """Like `typed`, but also null where a number would lose leading zeros or digits."""
+    value = typed(text, data_type, is_json)
+    if isinstance(data_type, IntegralType):
+        return f"if({matches(text, _WHOLE_NUMBER)}, {value}, NULL)"
+    if isinstance(data_type, FractionalType):
+        return f"if({matches(text, _EXACT_DOUBLE)}, {value}, NULL)"
+    return value
+
+
+def _unescaped(text: str) -> str:
+    return f"replace({text}, '{_OWN_MARK}', '{_NUMBER_MARK}')"

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DecimalType,
     IntegerType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -42,6 +43,12 @@ LINEAGE_SCHEMA = StructType(
 RUN_SCHEMA = StructType(
     [StructField("ingest_run", IntegerType()), StructField("landed_timestamp", TimestampType())]
 )
+# The values of a record that no column could take, as text by their names.
+RESCUED = StructField("rescued_values", MapType(StringType(), StringType()))
+ADDED_BY_INGEST = (*LINEAGE_SCHEMA.names, *RUN_SCHEMA.names, RESCUED.name)
+
+# The first day of the month of sale, by which the large tables are partitioned.
+SALE_MONTH = "sale_month"
 
 # Natural keys: what makes two addresses, buyers or product versions the same.
 ADDRESS = ("delivery_address", "city", "state", "zip_code")
@@ -52,6 +59,8 @@ BRONZE = "sales_bronze"
 SILVER = "sales_silver"
 QUARANTINE = "sales_quarantine"
 QUALITY_METRICS = "quality_metrics"
+QUALITY_HISTORY = "quality_history"
+WITHDRAWN = "sales_withdrawn"
 DAILY_GOLD = "daily_sales_gold"
 CUSTOMER_GOLD = "customer_metrics_gold"
 DIM_LOCATION = "dim_location"
@@ -65,6 +74,8 @@ TABLE_COMMENTS = {
     SILVER: "Sales records that name both a transaction and a product.",
     QUARANTINE: "Records kept out of silver, with the checks they failed.",
     QUALITY_METRICS: "How many bronze records pass and fail each mandatory check.",
+    QUALITY_HISTORY: "The pass and fail figures of every refresh of silver.",
+    WITHDRAWN: "The bronze records of files that were taken out of all tables.",
     DAILY_GOLD: "Volume, revenue and discounts per day and product category.",
     CUSTOMER_GOLD: "Lifetime purchases, spend and savings per customer name.",
     DIM_LOCATION: "One row per delivery address.",

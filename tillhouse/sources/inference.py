@@ -1,8 +1,9 @@
-"""What the headers and values of landed CSV files say about their schema."""
+"""What the headers and values of landed files say about their schema."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -13,19 +14,20 @@ from pyspark.sql.types import (
 )
 
 from tillhouse.functions.expressions import literal, named
-from tillhouse.functions.formats import csv_fields, matches, typed
+from tillhouse.functions.formats import json_names, json_values, matches, typed_losslessly
 from tillhouse.schema import SALES_COLUMNS
-from tillhouse.sources.lines import numbered_lines, read_text
-from tillhouse.sources.records import MAX_COLUMNS, storable_fields
+from tillhouse.session import materialize
+from tillhouse.sources.landing import list_files, read_lines
+from tillhouse.sources.lines import FORMATS, has_format
+from tillhouse.sources.records import IS_HEADER, MAX_COLUMNS, split_lines, storable_fields
 from tillhouse.sources.warehouse import Warehouse
 
 INFERRED_COLUMNS = "inferred_columns"
 
-SPARK_TYPES = {
-    "integer": LongType(),
-    "double": DoubleType(),
-    "timestamp": TimestampNTZType(),
-    "string": StringType(),
+# The types that a column may be stored as, narrowest first.
+STORED_TYPES = {
+    kind.simpleString(): kind
+    for kind in (LongType(), DoubleType(), TimestampNTZType(), StringType())
 }
 
 # A leading zero makes digits a code, such as a zip code, and not a number.
@@ -34,9 +36,18 @@ _DECIMAL = r"-?(0|[1-9]\d*)\.\d+"
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
-    """One row per name in any CSV header: the narrowest type that fits all its values, and why."""
-    names = "if(line_number = 1, array_distinct(header), header)"
-    values = f"if(line_number = 1, array(), {csv_fields('line')})"
+    """One row per name in any CSV header or JSON object, with what its values look like.
+
+    `inferred_type` goes by their form. `stored_type` is the narrowest type that holds all of them
+    unchanged, so a number of twenty digits is stored as text. `file_count` counts CSV headers, and
+    `fewest_names` is the width of the narrowest line that has the name.
+    """
+    names = f"""CASE
+        WHEN is_json THEN {json_names("members")}
+        WHEN {IS_HEADER} THEN array_distinct(header)
+        ELSE header
+    END"""
+    values = f"if(is_json, {json_values('members', 'names')}, if({IS_HEADER}, array(), fields))"
     inferred_type = """CASE
         WHEN value_count = 0 THEN 'string'
         WHEN integer_values = value_count THEN 'integer'
@@ -44,20 +55,30 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         WHEN timestamp_values = value_count THEN 'timestamp'
         ELSE 'string'
     END"""
-    counts = {
-        "file_count": "count_if(line_number = 1)",
-        "value_count": "count_if(value <> '')",
+    fitting = {
+        name: f"count({typed_losslessly('value', kind, 'is_json')})"
+        for name, kind in STORED_TYPES.items()
+    }
+    fits_all = " ".join(f"WHEN {count} THEN '{name}'" for name, count in fitting.items())
+    figures = {
+        "file_count": f"count_if({IS_HEADER})",
+        "value_count": "count(value)",
         "integer_values": f"count_if({matches('value', _INTEGER)})",
         "decimal_values": f"count_if({matches('value', _DECIMAL)})",
-        "timestamp_values": f"count({typed('value', TimestampNTZType())})",
+        "timestamp_values": fitting["timestamp_ntz"],
+        "stored_type": f"CASE count(value) WHEN 0 THEN 'string' {fits_all} END",
+        "fewest_names": "min(width)",
     }
+    cells = f"inline(arrays_zip(names, {values})) AS (name, value)"
     return (
-        lines.where("NOT is_json AND line <> ''")
-        .selectExpr("line_number", f"inline(arrays_zip({names}, {values})) AS (name, value)")
+        split_lines(lines)
+        .selectExpr("*", f"{names} AS names")
+        .selectExpr("line_number", "is_json", "size(names) AS width", cells)
         .where("name IS NOT NULL")
+        .withColumn("value", F.expr("if(is_json OR value <> '', value, NULL)"))
         .groupBy("name")
-        .agg(*named(**counts))
-        .selectExpr("name AS column_name", f"{inferred_type} AS inferred_type", *counts)
+        .agg(*named(**figures))
+        .selectExpr("name AS column_name", f"{inferred_type} AS inferred_type", *figures)
     )
 
 
@@ -67,24 +88,35 @@ def store_inferred_schema(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def inferred_schema(warehouse: Warehouse, overrides: StructType | None = None) -> StructType:
-    """The stored inference as a schema to ingest with. Columns of `overrides` keep their type."""
+    """The stored inference as a schema to ingest with. Columns of `overrides` keep their type.
+
+    If a table has no room for all names, the most used get a column; ingest rescues the others.
+    """
     fixed = overrides or StructType()
-    columns = warehouse.read(INFERRED_COLUMNS).take(MAX_COLUMNS + 1)
+    room = max(MAX_COLUMNS - len(fixed), 0)
+    columns = (
+        warehouse.read(INFERRED_COLUMNS)
+        .where(~F.col("column_name").isin(fixed.names) & (F.col("fewest_names") <= room))
+        .orderBy(F.desc("value_count"), "column_name")
+        .take(room)
+    )
     inferred = [
-        StructField(column.column_name, SPARK_TYPES[column.inferred_type])
+        StructField(column.column_name, STORED_TYPES[column.stored_type], True, {"inferred": True})
         for column in columns
-        if column.column_name not in fixed.names
     ]
     return StructType(fixed.fields + storable_fields(inferred, fixed))
 
 
 def infer_folder_schema(
-    landing: str, warehouse: Warehouse, overrides: StructType | None = None
+    landing: str,
+    warehouse: Warehouse,
+    overrides: StructType | None = None,
+    formats: Sequence[str] = FORMATS,
 ) -> StructType:
-    """The `inferred_schema`, first inferred from a folder's CSV files if none is stored yet."""
+    """The `inferred_schema`, first inferred from all files below a folder if none is stored yet."""
     if not warehouse.exists(INFERRED_COLUMNS):
-        with numbered_lines(read_text(warehouse.spark.read, landing, ["csv"])) as lines:
-            store_inferred_schema(warehouse, lines)
+        files = list_files(warehouse.spark, landing).where(has_format(formats))
+        store_inferred_schema(warehouse, read_lines(materialize(files, "files"), landing))
     return inferred_schema(warehouse, overrides)
 
 

@@ -7,79 +7,45 @@ The table has the columns `file_path`, `line_number` (from 1), `line` (without i
 `is_json` and `header` (the column names of a CSV file, null for JSON).
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.formats import csv_fields
-from tillhouse.session import cached
 
 FORMATS = ("csv", "json")
 
-# The table of blocks has one row per file or input split, and needs few partitions.
-BLOCK_TABLE_PARTITIONS = 8
-BROADCAST_HEADER_BYTES = 64 << 20
-
 LARGE_FILE_BYTES = 1 << 20
 
-_PLACE = "monotonically_increasing_id() AS place"
 _IS_JSON = "endswith(file_path, '.json')"
 
 
-def read_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, formats: Sequence[str] = FORMATS
-) -> DataFrame:
-    """Read the files of `formats` in `folder` as text, for `numbered_lines`.
-
-    `reader` is `spark.read` or `spark.readStream`. Spark splits large files into blocks.
-    """
-    extensions = ",".join(_checked(formats))
-    return _read(reader.option("pathGlobFilter", f"*.{{{extensions}}}"), folder)
+def has_format(formats: Sequence[str]) -> str:
+    """SQL for whether `file_path` ends in the extension of one of `formats`."""
+    if not formats or not set(formats) <= set(FORMATS):
+        raise ValueError(f"formats must be some of {FORMATS}, not {formats!r}")
+    return "(" + " OR ".join(f"endswith(file_path, '.{name}')" for name in formats) + ")"
 
 
-@contextmanager
-def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """The table of lines, with `landed_at`, for a batch of `read_text`.
+def lines_of(pieces: DataFrame, *kept: str) -> DataFrame:
+    """The table of lines, and the columns `kept`, for pieces of files.
 
-    The text is cached while the context is open, so that each file is opened once.
+    A piece has a `file_path`, the file's `first_line`, its `content` and the `lines_before` that.
     """
-    with ExitStack() as caches:
-
-        def index(text: DataFrame) -> tuple[DataFrame, DataFrame, Row]:
-            placed = caches.enter_context(cached(text.selectExpr("*", _PLACE)))
-            blocks = caches.enter_context(cached(_blocks(placed)))
-            totals = named(size="sum(octet_length(to_json(struct(*))))", reread="any(reread)")
-            return placed, blocks, blocks.agg(*totals).collect()[0]
-
-        placed, blocks, totals = index(text)
-        # If one name in a batch has a character such as "[", Spark's file stream reads every file
-        # of that batch once more. The batch, whose size is capped, is then read again by name.
-        if totals.reread:
-            uris = blocks.select("uri").distinct().collect()
-            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]
-            placed, blocks, totals = index(_read(text.sparkSession.read, paths))
-
-        lookup = F.broadcast(blocks) if (totals.size or 0) <= BROADCAST_HEADER_BYTES else blocks
-        yield placed.join(lookup, ["uri", "block"]).selectExpr(
-            "file_path", "place + shift AS line_number", "line", "is_json", "header", "landed_at"
-        )
+    shared = ("is_json", "header", *kept)
+    line = named(line_number="lines_before + pos + 1", line=_without_return("col"))
+    return (
+        _with_header(pieces)
+        .selectExpr("file_path", "lines_before", *shared, r"posexplode(split(content, '\n'))")
+        .select("file_path", *line, *shared)
+    )
 
 
 def archived_headers(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
     """The non-empty files in a table of `file_path` and `content`, with `is_json` and `header`."""
-    wanted = " OR ".join(f"endswith(file_path, '.{name}')" for name in _checked(formats))
-    first_line = _without_return(r"substring_index(content, '\n', 1)")
-    return (
-        files.where(f"({wanted}) AND content <> ''")
-        .selectExpr("file_path", "content", f"{first_line} AS first_line")
-        .select("file_path", "content", *named(is_json=_IS_JSON, header=_header("first_line")))
-    )
+    return _with_header(_as_pieces(files, formats))
 
 
 def archived_lines(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
@@ -87,74 +53,25 @@ def archived_lines(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFr
 
     The lines of large files are dealt out over the cluster before anything parses them.
     """
-
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        return (
-            archived_headers(chosen, formats)
-            .selectExpr("file_path", "is_json", "header", r"posexplode(split(content, '\n'))")
-            .select(
-                "file_path",
-                *named(line_number="bigint(pos) + 1", line=_without_return("col")),
-                "is_json",
-                "header",
-            )
-        )
-
+    pieces = _as_pieces(files, formats)
     is_large = F.expr(f"octet_length(content) > {LARGE_FILE_BYTES}")
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    large = lines_of(files.where(is_large)).repartition(tasks, "file_path", "line_number")
-    return lines_of(files.where(~is_large)).unionByName(large)
-
-
-def _read(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    return reader.text(path, lineSep="\n").selectExpr(
-        f"{_without_return('value')} AS line",
-        "octet_length(value) + 1 AS line_bytes",
-        "_metadata.file_path AS uri",
-        "_metadata.file_size AS file_bytes",
-        "_metadata.file_block_start AS block",
-        "_metadata.file_modification_time AS landed_at",
-    )
+    large = lines_of(pieces.where(is_large)).repartition(tasks, "file_path", "line_number")
+    return lines_of(pieces.where(~is_large)).unionByName(large)
 
 
-def _blocks(placed: DataFrame) -> DataFrame:
-    """One row per block of a file: its file's name and header, and how to number its lines."""
-    in_file = "OVER (PARTITION BY uri ORDER BY block)"
-    return (
-        placed.groupBy("uri", "block")
-        .agg(
-            *named(
-                first_place="min(place)",
-                top="min_by(line, place)",
-                lines="count(*)",
-                bytes_read="sum(line_bytes)",
-                file_bytes="max(file_bytes)",
-            )
-        )
-        .selectExpr(
-            "uri",
-            "block",
-            "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_path",
-            f"sum(lines) {in_file} - lines - first_place + 1 AS shift",
-            f"first(top) {in_file} AS first_line",
-            f"sum(bytes_read) {in_file} > file_bytes + 1 AS reread",
-        )
-        .select("*", *named(is_json=_IS_JSON, header=_header("first_line")))
-        .drop("first_line")
-        .coalesce(BLOCK_TABLE_PARTITIONS)
-    )
+def _as_pieces(files: DataFrame, formats: Sequence[str]) -> DataFrame:
+    start = named(first_line=r"substring_index(content, '\n', 1)", lines_before="0L")
+    chosen = files.where(f"{has_format(formats)} AND content <> ''")
+    return chosen.select("file_path", "content", *start)
 
 
-def _header(first_line: str) -> str:
-    names = f"if({first_line} = '', array(), {csv_fields(first_line)})"
-    return f"if({_IS_JSON}, NULL, {names})"
+def _with_header(pieces: DataFrame) -> DataFrame:
+    names = f"if(first_line = '', array(), {csv_fields('first_line')})"
+    return pieces.withColumn("first_line", F.expr(_without_return("first_line"))).select(
+        "*", *named(is_json=_IS_JSON, header=f"if({_IS_JSON}, NULL, {names})")
+    )
 
 
 def _without_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-
-
-def _checked(formats: Sequence[str]) -> Sequence[str]:
-    if not formats or not set(formats) <= set(FORMATS):
-        raise ValueError(f"formats must be some of {FORMATS}, not {formats!r}")
-    return formats

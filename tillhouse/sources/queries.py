@@ -12,7 +12,8 @@ from tillhouse.sources.warehouse import Warehouse
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the column names and types that the CSV files imply."""
     lines = archived_lines(read_dataset(spark, data_dir, "landing_files"), ["csv"])
-    return inference.store_inferred_schema(Warehouse.scratch(spark), lines)
+    stored = inference.store_inferred_schema(Warehouse.scratch(spark), lines)
+    return stored.drop("stored_type", "fewest_names")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

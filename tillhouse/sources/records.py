@@ -1,28 +1,56 @@
 """Typed records from the lines of landed files, and the lines that cannot be read cleanly."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tillhouse.functions.expressions import literal
-from tillhouse.functions.formats import csv_fields, csv_values, json_members, json_values, typed
-from tillhouse.schema import LINEAGE_SCHEMA, RUN_SCHEMA, SALES_SCHEMA
+from tillhouse.functions.formats import (
+    csv_fields,
+    csv_values,
+    json_members,
+    json_names,
+    json_values,
+    typed,
+    typed_losslessly,
+)
+from tillhouse.schema import ADDED_BY_INGEST, RESCUED, SALE_MONTH, SALES_SCHEMA
 
 MALFORMED = "malformed_records"
 
-# A table this wide means that a feed is writing data where names belong.
+# Further names get no column; their values go to the map of rescued values.
 MAX_COLUMNS = 2_000
 
+IS_HEADER = "(NOT is_json AND line_number <=> 1)"
+
+# Columns that later layers put beside those of bronze.
+_RESERVED = (*ADDED_BY_INGEST, SALE_MONTH, "failed_rules", "is_recovered")
+
 
 def source_name(field: StructField) -> str:
     """The header name or JSON key that feeds a column."""
     return field.metadata.get("source_name", field.name)
 
 
+def is_inferred(field: StructField) -> bool:
+    """Whether a column's type was found from its values, so that they must fit it exactly."""
+    return field.metadata.get("inferred", False)
+
+
+def file_columns(schema: StructType) -> StructType:
+    """The columns of a bronze table that are read from the files."""
+    return StructType([field for field in schema if field.name not in ADDED_BY_INGEST])
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """Keep the lines that are records, and add their CSV `fields` or JSON `members`."""
-    return lines.where("line <> '' AND (is_json OR line_number > 1)").selectExpr(
+    return split_lines(lines.where(f"NOT {IS_HEADER}"))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Like `split_records`, but keep the CSV headers too."""
+    return lines.where("line <> ''").selectExpr(
         "*",
         f"if(is_json, NULL, {csv_fields('line')}) AS fields",
         f"if(is_json, {json_members('line')}, NULL) AS members",
@@ -30,19 +58,22 @@ def split_records(lines: DataFrame) -> DataFrame:
 
 
 def parse_records(
-    lines: DataFrame, schema: StructType = SALES_SCHEMA, **extra_columns: str
+    lines: DataFrame, schema: StructType = SALES_SCHEMA, rescue: bool = False, **extra_columns: str
 ) -> DataFrame:
     """One row per record, with the columns of `schema` and then `extra_columns`.
 
-    Missing and ill-typed values are null, and a broken JSON line is null throughout.
+    Missing and ill-typed values are null, and a broken JSON line is null throughout. With `rescue`,
+    a last column `rescued_values` holds the values that are in no other; it is null without any.
     `extra_columns` are SQL expressions over the table of lines.
     """
-    values = [typed(f"text_{i}", field.dataType, "is_json") for i, field in enumerate(schema)]
-    return (
-        _with_texts(split_records(lines), schema.fields)
-        .selectExpr(*values, *extra_columns.values())
-        .toDF(*schema.names, *extra_columns)
-    )
+    values = [f"{_typed(i, field)} AS value_{i}" for i, field in enumerate(schema)]
+    records = _with_texts(split_records(lines), schema.fields).selectExpr("*", *values)
+    if rescue:
+        held = (f"nvl2(value_{i}, {literal(source_name(f))}, NULL)" for i, f in enumerate(schema))
+        records = _with_other_values(records, held)
+        extra_columns[RESCUED.name] = "if(size(others) > 0, map_from_entries(others), NULL)"
+    columns = (*(f"value_{i}" for i in range(len(schema))), *extra_columns.values())
+    return records.selectExpr(*columns).toDF(*schema.names, *extra_columns)
 
 
 def faulty_records(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> DataFrame:
@@ -51,7 +82,7 @@ def faulty_records(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> DataF
         (field for field in schema if not isinstance(field.dataType, StringType)), key=source_name
     )
     ill_typed = "".join(
-        f", if(text_{i} IS NOT NULL AND {typed(f'text_{i}', field.dataType, 'is_json')} IS NULL,"
+        f", if(text_{i} IS NOT NULL AND {_typed(i, field)} IS NULL,"
         f" {literal(source_name(field))}, NULL)"
         for i, field in enumerate(checked)
     )
@@ -77,18 +108,23 @@ def faulty_records(lines: DataFrame, schema: StructType = SALES_SCHEMA) -> DataF
 
 
 def unknown_columns(lines: DataFrame, schema: StructType) -> list[StructField]:
-    """Text columns for the names outside `schema` that have a value in some record."""
-    known = ", ".join(literal(source_name(field)) for field in schema)
-    in_json = "map_keys(map_filter(members, (name, value) -> value IS NOT NULL))"
-    in_csv = "filter(header, (name, i) -> get(fields, i) <> '')"
-    suspects = lines.where(f"is_json OR array_size(array_except(header, array({known}))) > 0")
+    """Text columns for the names outside `schema` that have a value in some record.
+
+    If the table has no room for all, the most used come first. A record that alone has too many
+    holds data where names belong, and takes no room from the others.
+    """
+    room = max(MAX_COLUMNS - len(schema), 0)
+    known = [literal(source_name(field)) for field in schema]
+    suspects = lines.where(f"is_json OR array_size(array_except(header, {_texts(known)})) > 0")
     found = (
-        split_records(suspects)
-        .selectExpr(f"explode(array_except(if(is_json, {in_json}, {in_csv}), array({known})))")
-        .distinct()
-        .take(MAX_COLUMNS + 1)
+        _with_other_values(split_records(suspects), known)
+        .selectExpr(f"explode(if(size(others) <= {room}, others.name, NULL)) AS name")
+        .groupBy("name")
+        .count()
+        .orderBy("count", "name", ascending=[False, True])
+        .take(room)
     )
-    return storable_fields([StructField(name, StringType()) for (name,) in found], schema)
+    return storable_fields([StructField(name, StringType()) for name, _ in found], schema)
 
 
 def storable_fields(found: Sequence[StructField], schema: StructType) -> list[StructField]:
@@ -97,9 +133,7 @@ def storable_fields(found: Sequence[StructField], schema: StructType) -> list[St
     Spark does not tell column names apart by case, so a name that clashes gets a number after
     it. `source_name` gives it back as written.
     """
-    if len(schema) + len(found) > MAX_COLUMNS:
-        raise ValueError(f"the landed files name more than {MAX_COLUMNS} columns")
-    taken = {name.lower() for name in schema.names + LINEAGE_SCHEMA.names + RUN_SCHEMA.names}
+    taken = {name.lower() for name in (*schema.names, *_RESERVED)}
     fields = []
     for field in sorted(found, key=source_name):
         name = stem = field.name.replace("$", "_") or "unnamed"
@@ -108,15 +142,36 @@ def storable_fields(found: Sequence[StructField], schema: StructType) -> list[St
             copy += 1
             name = f"{stem}_{copy}"
         taken.add(name.lower())
-        fields.append(StructField(name, field.dataType, metadata={"source_name": field.name}))
+        metadata = field.metadata | {"source_name": field.name}
+        fields.append(StructField(name, field.dataType, metadata=metadata))
     return fields
 
 
+def _typed(i: int, field: StructField) -> str:
+    return (typed_losslessly if is_inferred(field) else typed)(f"text_{i}", field.dataType, "is_json")
+
+
+def _texts(elements: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(elements)}) AS array<string>)"
+
+
+def _with_other_values(records: DataFrame, known: Iterable[str]) -> DataFrame:
+    """Add `others`: the `name` and `value` of what a record holds beside the names `known`."""
+    names = f"array_except(if(is_json, {json_names('members')}, header), {_texts(known)})"
+    in_json, in_csv = json_values("members", "names"), csv_values("fields", "header", "names")
+    entry = "(name, value) -> named_struct('name', name, 'value', value)"
+    entries = f"zip_with(names, if(is_json, {in_json}, {in_csv}), {entry})"
+    is_given = "it.name IS NOT NULL AND if(is_json, it.value IS NOT NULL, it.value <> '')"
+    return records.selectExpr("*", f"{names} AS names").selectExpr(
+        "*", f"filter({entries}, it -> {is_given}) AS others"
+    )
+
+
 def _with_texts(records: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """Add `text_<i>`: the value of the i-th column as written, null if it is missing."""
-    names = f"array({', '.join(literal(source_name(field)) for field in columns)})"
-    numeric = ", ".join(str(isinstance(field.dataType, NumericType)) for field in columns)
-    in_json = json_values("members", names, f"array({numeric})")
+    names = _texts(literal(source_name(field)) for field in columns)
+    are_bare = (isinstance(each.dataType, NumericType) and not is_inferred(each) for each in columns)
+    in_json = json_values("members", names, f"array({', '.join([*map(str, are_bare), 'false'])})")
     in_csv = csv_values("fields", "header", names)
     texts = (f"nullif(get(texts, {i}), missing) AS text_{i}" for i in range(len(columns)))
     return records.selectExpr(

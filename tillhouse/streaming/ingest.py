@@ -9,31 +9,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import BRONZE, LINEAGE_SCHEMA, RUN_SCHEMA, SALES_SCHEMA
-from tillhouse.session import materialize, stream_session
-from tillhouse.sources.lines import FORMATS, numbered_lines, read_text
-from tillhouse.sources.records import MALFORMED, faulty_records, parse_records, unknown_columns
+from tillhouse.schema import BRONZE, LINEAGE_SCHEMA, RESCUED, RUN_SCHEMA, SALES_SCHEMA
+from tillhouse.session import materialize
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.landing import read_lines
+from tillhouse.sources.lines import FORMATS
+from tillhouse.sources.records import (
+    MALFORMED,
+    faulty_records,
+    file_columns,
+    is_inferred,
+    parse_records,
+    split_records,
+    unknown_columns,
+)
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import KEEP_ALL_FILE_NAMES, start_job
+from tillhouse.streaming.batches import MAX_BYTES_PER_BATCH, start_job
+from tillhouse.streaming.files import FileFeed, WatchedStream, trail_of
 
 
 @dataclass(frozen=True)
 class Ingest:
-    """The job that appends a landing folder's new files to a bronze table.
+    """The job that appends the new files below a landing folder to a bronze table.
 
-    A file is known by its name: one written again is skipped, a copy under a new name is read.
-    Files must appear whole, by a rename, and Spark ignores names that start with `_` or `.`.
-    Nothing is validated or dropped here. The columns are settled when the table is created;
-    later runs read them from the warehouse.
+    A file is known by its path below the folder: one written again is skipped, a copy under a new
+    path is read. Files must appear whole, by a rename. Every file found, whatever its name, gets a
+    row in the `trail`. Nothing is validated or dropped here. The columns are settled when the table
+    is created; later runs read them from the warehouse.
+
+    With inferred columns or `add_new_columns`, no value is lost: one that does not fit its column's
+    type, or whose name the table has no room for, is kept as text in the map `rescued_values`.
 
     Attributes:
-        schema: The columns to read from the files.
+        schema: The columns to read from the files; see also `infer_folder_schema`.
         lineage: Add `filesource` and `inserted_timestamp`.
         track_runs: Add `ingest_run` and `landed_timestamp`.
         add_new_columns: Widen the table by a text column for every new name that has values.
         skip_loaded_files: Leave out files that the table names already. This takes over a table
             that another loader filled, or whose record of progress is gone.
         keep_malformed: Also append the lines that cannot be read cleanly to `malformed_records`.
+        max_bytes_per_batch: A batch exceeds this by at most its last file.
     """
 
     landing: str
@@ -46,71 +61,87 @@ class Ingest:
     add_new_columns: bool = False
     skip_loaded_files: bool = False
     keep_malformed: bool = False
-    max_files_per_batch: int = 50_000
+    max_files_per_batch: int = 1_000_000
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 
     def __post_init__(self):
         if self.skip_loaded_files and not self.lineage:
             raise ValueError("skip_loaded_files needs the lineage column filesource")
+        landing = Folder(self.warehouse.spark, self.landing)
+        if self.warehouse.folder.path("").startswith(landing.path("")):
+            raise ValueError("the target must not lie in the landing folder")
 
     def run(self) -> DataFrame:
         """Load the files that have landed so far, stop, and return the bronze table."""
         self.start(every=None).awaitTermination()
         return self.warehouse.read(self.table)
 
-    def start(self, every: str | None = "1 minute") -> StreamingQuery:
+    def start(self, every: str | None = "1 minute") -> StreamingQuery | WatchedStream:
         """Keep looking for new files at the given interval."""
         self.warehouse.declare(self.table, self._table_schema())
         started = datetime.now(timezone.utc).isoformat()
         run = self.warehouse.folder.add_note(f"_runs/{self.table}", started)
-        reader = stream_session(self.warehouse.spark).readStream.options(
-            **KEEP_ALL_FILE_NAMES, maxFilesPerTrigger=self.max_files_per_batch, fileNameOnly=True
-        )
-        text = read_text(reader, self.landing, self.formats)
-        return start_job(text, self.warehouse, self.table, partial(self._load, run), every)
+        limits = self.max_files_per_batch, self.max_bytes_per_batch
+        feed = FileFeed(self.landing, self.warehouse, self.table, self.formats, *limits)
+        files, announce = feed.stream(), partial(feed.announce, run, self._loaded_files())
+        announce()
+        query = start_job(files, self.warehouse, self.table, partial(self._load, feed), every)
+        return WatchedStream(query, self.warehouse, announce, every) if every else query
+
+    def trail(self) -> DataFrame:
+        """Each file found so far: the run that found it, its status, size and number of records."""
+        return self.warehouse.read(trail_of(self.table))
 
     def _table_schema(self) -> StructType:
-        stored = self.warehouse.stored_schema(self.table)
-        if stored:
-            return stored
-        if self.warehouse.exists(self.table):
-            return self.warehouse.read(self.table).schema
-        return StructType(
-            self.schema.fields
-            + (LINEAGE_SCHEMA.fields if self.lineage else [])
-            + (RUN_SCHEMA.fields if self.track_runs else [])
-        )
-
-    def _load(self, run: int, text: DataFrame, batch: str) -> None:
-        if self.warehouse.has_batch(self.table, batch):
+        schema = self.warehouse.stored_schema(self.table)
+        if schema is None and self.warehouse.exists(self.table):
+            schema = self.warehouse.read(self.table).schema
+        if schema is None:
+            schema = StructType(
+                self.schema.fields
+                + (LINEAGE_SCHEMA.fields if self.lineage else [])
+                + (RUN_SCHEMA.fields if self.track_runs else [])
+            )
+        rescues = self.add_new_columns or any(map(is_inferred, schema))
+        return schema.add(RESCUED) if rescues and RESCUED.name not in schema.names else schema
+
+    def _loaded_files(self) -> DataFrame | None:
+        if not self.skip_loaded_files:
+            return None
+        names = self.warehouse.read(self.table).selectExpr("filesource AS file_path").distinct()
+        return materialize(names, "loaded-files")
+
+    def _load(self, feed: FileFeed, files: DataFrame, batch: str) -> None:
+        if self.warehouse.has_batch(trail_of(self.table), batch):
             return
+        lines = read_lines(files.where("skipped IS NULL"), self.landing, self.keep_malformed)
+        if not self.warehouse.has_batch(self.table, batch):
+            self._append(lines, batch)
+        schema = self._table_schema()
+        if "filesource" in schema.names:
+            stored = self.warehouse.read_batches(self.table, batch, schema=schema)
+            feed.account(files, stored.selectExpr("filesource AS file_path"), batch)
+        else:
+            feed.account(files, split_records(lines), batch)
+
+    def _append(self, lines: DataFrame, batch: str) -> None:
+        schema = self._table_schema()
+        if self.add_new_columns:
+            schema = StructType(schema.fields + unknown_columns(lines, file_columns(schema)))
+            self.warehouse.declare(self.table, schema)
+        if self.keep_malformed:
+            self.warehouse.append(MALFORMED, faulty_records(lines, file_columns(schema)), batch)
         stamps = {
             "filesource": "file_path",
             "inserted_timestamp": "current_timestamp()",
-            "ingest_run": str(run),
+            "ingest_run": self.warehouse.folder.last_number(f"_runs/{self.table}"),
             "landed_timestamp": "landed_at",
         }
-        table_schema = self._table_schema()
-        from_files = StructType([column for column in table_schema if column.name not in stamps])
         stamped = {
             column.name: f"CAST({stamps[column.name]} AS {column.dataType.simpleString()})"
-            for column in table_schema
+            for column in schema
             if column.name in stamps
         }
-        with numbered_lines(text) as lines:
-            if self.skip_loaded_files:
-                lines = self._without_loaded_files(lines)
-            added = unknown_columns(lines, from_files) if self.add_new_columns else []
-            if added:
-                self.warehouse.declare(self.table, StructType(table_schema.fields + added))
-                from_files = StructType(from_files.fields + added)
-            if self.keep_malformed:
-                self.warehouse.append(MALFORMED, faulty_records(lines, from_files), batch)
-            records = parse_records(lines, from_files, **stamped)
-            self.warehouse.append(self.table, records, batch)
-
-    def _without_loaded_files(self, lines: DataFrame) -> DataFrame:
-        # Narrowing the table's names to this batch first keeps the lines out of any shuffle.
-        loaded = self.warehouse.read(self.table).selectExpr("filesource AS file_path").distinct()
-        offered = lines.where("line_number = 1").select("file_path")
-        repeated = materialize(offered.join(loaded, "file_path", "left_semi"), "loaded-files")
-        return lines.join(repeated, "file_path", "left_anti")
+        rescue = RESCUED.name in schema.names
+        records = parse_records(lines, file_columns(schema), rescue, **stamped)
+        self.warehouse.append(self.table, records, batch)
