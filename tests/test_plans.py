@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.products import best_products
 from tillhouse.operators.joins import match
 from tillhouse.plans import star
-from tillhouse.plans.gold import DAILY_SALES
-from tillhouse.plans.partial_keys import partial_key_totals
+from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
+from tillhouse.plans.partial_keys import (
+    partial_key_dimensions,
+    partial_key_facts,
+    partial_key_totals,
+)
 from tillhouse.plans.silver import read_valid_sales
 from tillhouse.plans.upserts import resolve_keys
 from tillhouse.session import materialize
@@ -55,6 +59,34 @@ def test_daily_sales_read_only_their_columns_and_filter_in_the_scan(silver, plan
     assert not re.search("ReadSchema: .*(email|address|product_name|filesource)", plan)
 
 
+@pytest.mark.parametrize("metrics", [DAILY_SALES, CUSTOMER_METRICS], ids=lambda m: m.table)
+def test_a_gold_table_scans_silver_once(silver, plan_of, metrics):
+    assert plan_of(metrics.compute(silver)).count("ReadSchema") == 1
+
+
+def test_small_dimensions_cost_no_job_and_let_filters_through(spark, sample_data, plan_of):
+    mart, jobs = star.read_mart(spark, sample_data), spark.sparkContext.statusTracker()
+    before = max(jobs.getJobIdsForGroup(), default=-1)
+    revenue = star.aggregate_facts(mart, ["date_key", "state"], revenue="sum(total_amount)")
+    plan = plan_of(revenue.where("date_key = DATE '2023-03-01'"))
+    assert max(jobs.getJobIdsForGroup(), default=-1) == before
+    assert "EqualTo(date_key,2023-03-01)" in plan
+
+
+def test_a_date_filter_reaches_the_fact_under_salted_joins(spark, sample_data, configure, plan_of):
+    configure(IN_MINIATURE)
+    mart, spring = star.read_mart(spark, sample_data), "date_key > DATE '2023-03-01'"
+    plan = plan_of(star.aggregate_facts(mart, ["category"], spring, revenue="sum(total_amount)"))
+    assert "lane" in plan and "GreaterThan(date_key,2023-03-01)" in plan
+
+
+def test_the_multiplied_fact_is_not_shuffled_again(silver, configure, plan_of):
+    configure(IN_MINIATURE)
+    plan = plan_of(partial_key_facts(silver, partial_key_dimensions(silver)))
+    assert "Exchange" not in plan[: plan.index("Join")]
+    assert "product_id" in re.findall(r"Left keys .*", plan)[-1]
+
+
 def test_lookups_read_only_the_columns_that_are_used(silver, plan_of):
     assert not re.search("ReadSchema: .*(discount|filesource)", plan_of(partial_key_totals(silver)))
 

@@ -2,26 +2,32 @@
 
 import random
 from datetime import date, datetime
+from importlib.resources import files
 
 import pytest
 
 from tests.builders import SMALL_SHOP, csv_text, frame, json_text, land, odd_sales, sale
-from tests.comparison import assert_rows, assert_same, bag
+from tests.comparison import assert_rows, assert_same, bag, run_sql
 from tests.failures import stop_at
 from tillhouse.audit.reconciliation import preservation_status, transaction_totals
 from tillhouse.cli import main
+from tillhouse.definitions import read_statement
 from tillhouse.operators.integrity import ValidationError
+from tillhouse.plans import queries
 from tillhouse.plans import refresh as refresh_module
+from tillhouse.plans import star as star_module
 from tillhouse.plans.gold import gold_tables, without_gaps
 from tillhouse.plans.partial_keys import partial_key_totals, refresh_partial_key_star
 from tillhouse.plans.refresh import Layer, refresh, refresh_gold, table_totals
-from tillhouse.plans.star import require_sound_keys
+from tillhouse.plans.silver import SILVER_RULES
+from tillhouse.plans.star import facts, require_sound_keys
 from tillhouse.schema import (
     BRONZE,
     CUSTOMER_GOLD,
     DAILY_GOLD,
     DIM_PRODUCT,
     FACT,
+    QUALITY_HISTORY,
     QUALITY_METRICS,
     QUARANTINE,
     SALES_COLUMNS,
@@ -29,7 +35,10 @@ from tillhouse.schema import (
     TABLE_COMMENTS,
 )
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.refresh import refresh_incrementally
+from tillhouse.streaming.batches import drain
+from tillhouse.streaming.ingest import Ingest
+from tillhouse.streaming.quality import SILVER_TOTALS
+from tillhouse.streaming.refresh import follow, refresh_incrementally
 
 
 @pytest.fixture(scope="module")
@@ -128,11 +137,63 @@ def test_gold_that_loses_revenue_fails_the_refresh(spark, warehouse, monkeypatch
         refresh_gold(warehouse, frame(spark, [sale(), sale()]))
 
 
+@pytest.mark.parametrize("job", [refresh, refresh_incrementally])
+def test_a_fact_table_that_loses_rows_fails_the_refresh(landing, warehouse, monkeypatch, job):
+    for module in (star_module.__name__, "tillhouse.streaming.star"):
+        monkeypatch.setattr(f"{module}.facts", lambda rows: facts(rows).where("quantity > 0"))
+    land(landing, "a.csv", csv_text([sale(), sale(quantity=0, total_amount="0.00")]))
+    with pytest.raises(Exception, match="fact table differs"):
+        job(str(landing), warehouse)
+
+
+def test_a_change_of_rules_reaches_every_table_without_a_new_ingest(landing, warehouse):
+    land(landing, "shop.csv", SMALL_SHOP)
+    refresh(str(landing), warehouse, rules=SILVER_RULES | {"by card": "payment_method = 'card'"})
+    rules = SILVER_RULES | {"no discount": "discount = 0", "several": "quantity > 1"}
+    totals = table_totals(refresh(str(landing), warehouse, rules=rules))
+
+    assert_rows(
+        totals.where("revenue IS NOT NULL"),
+        (BRONZE, 8, 94),
+        *((name, 2, 36) for name in (SILVER, DAILY_GOLD, CUSTOMER_GOLD, FACT)),
+    )
+    undecided = warehouse.read(QUARANTINE).where("discount IS NULL").select("failed_rules")
+    assert_rows(undecided, ("no discount,several",))
+    assert_rows(
+        warehouse.read(QUALITY_HISTORY).select("refresh_run", "rule_name", "failed"),
+        *[(1, "valid_transaction", 2), (1, "by card", 5)],
+        *[(2, "valid_transaction", 2), (2, "no discount", 3), (2, "several", 5)],
+    )
+
+
+def test_every_refresh_of_silver_stays_in_the_history(spark, odd_data, empty_data):
+    statement = read_statement(files("tillhouse.plans") / "sql" / "quality_history_figures.sql")
+    for folder in (odd_data, empty_data):
+        history = queries.quality_history(spark, folder)
+        assert_same(history.drop("measured_at"), run_sql(statement, folder))
+        runs = history.select("measured_at", "refresh_run").distinct().collect()
+        assert [run for _, run in sorted(runs)] == [1, 2, 3, 4]
+
+
+def test_the_catalog_describes_the_tables_of_silver(spark, odd_data):
+    counts = "SELECT count(transaction_id || product_id) AS valid, count(*) - valid FROM sales_raw"
+    ((valid, invalid),) = bag(run_sql(counts, odd_data))
+    sizes = {SILVER: valid, QUARANTINE: invalid, QUALITY_METRICS: 3}
+    expected = ((name, TABLE_COMMENTS[name], size) for name, size in sizes.items())
+    assert_rows(queries.silver_catalog(spark, odd_data), *expected)
+
+
+def test_silver_and_the_fact_are_stored_by_month(shop, tables):
+    for name in (SILVER, FACT):
+        months = shop[1].folder.entries(name, "sale_month=*")
+        assert months == ["sale_month=2024-01-01", "sale_month=__HIVE_DEFAULT_PARTITION__"]
+
+
 def test_a_stop_between_layers_is_repaired_by_the_next_run(landing, warehouse):
     land(landing, "a.csv", csv_text([sale()]))
     refresh(str(landing), warehouse, Layer.GOLD)
     land(landing, "b.json", json_text([sale(transaction_id="T2")]))
-    with stop_at("replace", SILVER, after_write=False):
+    with stop_at("_write_draft", SILVER, after_write=False):
         refresh(str(landing), warehouse, Layer.GOLD)
     assert (warehouse.read(BRONZE).count(), warehouse.read(SILVER).count()) == (2, 1)
 
@@ -162,21 +223,54 @@ def test_incremental_refresh_equals_a_full_one(spark, landing, warehouse):
     full = refresh(str(landing), other)
 
     assert incremental.keys() == full.keys()
+    later = Warehouse(spark, warehouse.folder.root, f"{warehouse.database}_later")
     for name, rows in full.items():
-        assert_same(incremental[name].drop("inserted_timestamp"), rows.drop("inserted_timestamp"))
+        for table in (incremental[name], later.read(name)):
+            assert_same(table.drop("inserted_timestamp"), rows.drop("inserted_timestamp"))
     with pytest.raises(ValueError, match="full refresh"):
         refresh_incrementally(str(landing), other)
     with pytest.raises(ValueError, match="stream"):
         refresh(str(landing), warehouse)
 
 
+def test_the_incremental_refresh_takes_rules_and_checks_its_revenue(landing, warehouse):
+    land(landing, "shop.csv", SMALL_SHOP)
+    with pytest.raises(ValueError, match="lineage"):
+        refresh_incrementally(str(landing), warehouse, lineage=False)
+    assert not warehouse.exists(BRONZE)
+
+    tables = refresh_incrementally(str(landing), warehouse, 2, {"several": "quantity > 1"})
+    assert_rows(tables[FACT].select("transaction_id"), ("T1",), ("T4",), ("T5",))
+    history = warehouse.read(QUALITY_HISTORY).select("refresh_run", "rule_name", "passed", "failed")
+    assert_rows(history, (1, "several", 3, 5))
+
+    warehouse.append(SILVER_TOTALS, warehouse.read(SILVER_TOTALS))
+    with pytest.raises(ValidationError, match="daily revenue"):
+        refresh_incrementally(str(landing), warehouse)
+
+
+def test_a_column_added_while_silver_is_followed_reaches_it(landing, warehouse):
+    ingest = Ingest(str(landing), warehouse, add_new_columns=True)
+    land(landing, "a.csv", csv_text([sale()]))
+    ingest.run()
+    query = follow(warehouse, "silver", every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(landing, "b.csv", "transaction_id,product_id,coupon\nT2,P1,X\n,P1,Y\n")
+        ingest.run()
+    finally:
+        drain(query)
+    assert_rows(warehouse.read(SILVER).select("coupon"), (None,), ("X",))
+    assert_rows(warehouse.read(QUARANTINE).select("coupon"), ("Y",))
+
+
 def test_command_line(spark, landing, tmp_path, odd_data, capsys):
     land(landing, "shop.csv", SMALL_SHOP)
     full, streamed, result = (str(tmp_path / name) for name in ("full", "streamed", "result"))
     main(["refresh", str(landing), full, "--through", "silver", "--database", "shop"])
     assert spark.table("shop.sales_silver").count() == 6
     main(["ingest", str(landing), streamed, "--infer-schema"])
-    main(["follow", streamed, "silver"])
+    main(["follow", streamed, "silver", "--rule", "priced", "price > 0"])
     assert Warehouse(spark, streamed).read(SILVER).count() == 6
     main(["query", "quality_metrics", odd_data, "--output", result])
     assert spark.read.parquet(result).count() == 3

@@ -1,11 +1,15 @@
 """Comparing published tables with the silver records they should reflect."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import literal, named
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import match
+from tillhouse.operators.integrity import require_none
+from tillhouse.operators.joins import look_up, match, union_all
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
+from tillhouse.schema import DAILY_GOLD, DIM_PRODUCT, FACT, QUARANTINE, SILVER
 
 _IN_BOTH = "gold IS NOT NULL AND truth IS NOT NULL"
 CUSTOMER_CHECKS = {
@@ -17,6 +21,9 @@ CUSTOMER_CHECKS = {
     "invalid_date_range": "gold.first > gold.last",
 }
 
+# Beside its transaction, what makes a row of the fact table the same line as a silver record.
+LINE = ("date_key", "product_id", "quantity", "price", "discount", "total_amount", "payment_method")
+
 
 def revenue_differences(daily_gold: DataFrame, silver: DataFrame) -> DataFrame:
     """One row per day and category on either side, with both revenues and how they compare."""
@@ -39,6 +46,19 @@ def revenue_differences(daily_gold: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def require_same_revenue(daily_gold: DataFrame, silver: DataFrame) -> None:
+    """Fail unless the daily table has silver's groups, each with silver's revenue."""
+    differences = revenue_differences(daily_gold, silver).where("status <> 'ok'")
+    require_none(differences, "daily revenue differs from silver")
+
+
+def require_fact_preserved(fact: DataFrame, silver: DataFrame) -> None:
+    """Fail unless the fact table has as many rows and as much revenue as silver on every day."""
+    days = _totals(_dated(silver), fact, "date_key")
+    differences = days.where("silver_rows <> fact_rows OR silver_revenue <> fact_revenue")
+    require_none(differences, "the fact table differs from silver")
+
+
 def customer_violations(customer_gold: DataFrame, silver: DataFrame) -> DataFrame:
     """One row per check in `CUSTOMER_CHECKS`, with the number of customers that violate it."""
     summary = (
@@ -60,19 +80,49 @@ def customer_violations(customer_gold: DataFrame, silver: DataFrame) -> DataFram
 
 def transaction_totals(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """Each transaction's rows and revenue in silver and in a fact table."""
-    columns = ("transaction_id", "total_amount")
+    return _totals(silver, fact, "transaction_id")
+
+
+def line_differences(fact: DataFrame, products: DataFrame, silver: DataFrame) -> DataFrame:
+    """The `transaction_totals`, with the lines that find no equal on the other side.
+
+    Equal lines pair off one to one. `missing_rows` are left over in silver and `surplus_rows` in
+    the fact, whose products are those that its keys have in the dimension `products`.
+    """
+    ids = products.select("product_key", "product_id").distinct()
+    lines = _totals(_dated(silver), look_up(fact, {("product_key",): ids}), "transaction_id", *LINE)
+    sums = {
+        **{name: f"sum({name})" for name in lines.columns[-4:]},
+        "missing_rows": "sum(greatest(silver_rows - fact_rows, 0))",
+        "surplus_rows": "sum(greatest(fact_rows - silver_rows, 0))",
+    }
+    status = """CASE
+        WHEN fact_rows = 0 THEN 'lost'
+        WHEN silver_rows = 0 THEN 'extra'
+        WHEN missing_rows + surplus_rows > 0 THEN 'differs'
+        ELSE 'ok'
+    END"""
+    return lines.groupBy("transaction_id").agg(*named(**sums)).select("*", *named(status=status))
+
+
+def category_outcomes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What a refresh made of each category's records, in silver, the quarantine, fact and gold."""
+    categories = tables[DIM_PRODUCT].select("product_key", "category")
+    counted = {
+        "kept_rows": tables[SILVER],
+        "rejected_rows": tables[QUARANTINE],
+        "fact_rows": look_up(tables[FACT], {("product_key",): categories}),
+    }
+    sides = [
+        rows.selectExpr("category", f"'{name}' AS side", "NULL AS total_revenue")
+        for name, rows in counted.items()
+    ]
+    gold = tables[DAILY_GOLD].selectExpr("category", "NULL AS side", "total_revenue")
+    figures = {name: f"count_if(side = '{name}')" for name in counted}
     return (
-        silver.selectExpr(*columns, "false AS in_fact")
-        .unionByName(fact.selectExpr(*columns, "true AS in_fact"))
-        .groupBy("transaction_id")
-        .agg(
-            *named(
-                silver_rows="count_if(NOT in_fact)",
-                fact_rows="count_if(in_fact)",
-                silver_revenue=total("total_amount", "NOT in_fact"),
-                fact_revenue=total("total_amount", "in_fact"),
-            )
-        )
+        union_all([*sides, gold])
+        .groupBy("category")
+        .agg(*named(**figures, gold_revenue="sum(total_revenue)"))
     )
 
 
@@ -88,6 +138,27 @@ def preservation_status(totals: DataFrame) -> DataFrame:
     return totals.select("*", *named(status=status))
 
 
+def _dated(silver: DataFrame) -> DataFrame:
+    return silver.select("*", *named(date_key="date(transaction_date)"))
+
+
+def _totals(silver: DataFrame, fact: DataFrame, *keys: str) -> DataFrame:
+    columns = dict.fromkeys((*keys, "total_amount"))
+    return (
+        silver.selectExpr(*columns, "false AS in_fact")
+        .unionByName(fact.selectExpr(*columns, "true AS in_fact"))
+        .groupBy(*keys)
+        .agg(
+            *named(
+                silver_rows="count_if(NOT in_fact)",
+                fact_rows="count_if(in_fact)",
+                silver_revenue=total("total_amount", "NOT in_fact"),
+                fact_revenue=total("total_amount", "in_fact"),
+            )
+        )
+    )
+
+
 def _to_the_cent(amount: str) -> str:
     # Published tables may hold money as doubles.
     return f"CAST({amount} AS DECIMAL(28, 2))"

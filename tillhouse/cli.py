@@ -11,9 +11,12 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.audit import queries as audit
 from tillhouse.masterdata import queries as masterdata
 from tillhouse.models import queries as models
+from tillhouse.operators.expectations import Rules
 from tillhouse.plans import queries as plans
-from tillhouse.plans.refresh import Layer, refresh, table_totals
-from tillhouse.schema import SALES_SCHEMA
+from tillhouse.plans.corrections import replay_quarantine, withdraw_files
+from tillhouse.plans.refresh import Layer, refresh, refresh_from_silver, table_totals
+from tillhouse.plans.silver import SILVER_RULES
+from tillhouse.schema import SALES_SCHEMA, SILVER
 from tillhouse.session import build_session
 from tillhouse.sources import queries as sources
 from tillhouse.sources.inference import infer_folder_schema
@@ -46,18 +49,31 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, running, stateful = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, running, stateful, ruled = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     source.add_argument("landing", help="the folder in which sales files land")
     target.add_argument("target", help="the folder that holds the tables")
     target.add_argument("--database", help="the catalog database to publish the tables in")
     running.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stateful.add_argument("--state-partitions", type=int, help="fixed by a stream's first run")
+    ruled.add_argument(
+        "--rule",
+        nargs=2,
+        action="append",
+        metavar=("NAME", "CONDITION"),
+        help="a further SQL condition that silver records must meet; may be repeated",
+    )
 
     loading = argparse.ArgumentParser(add_help=False, parents=[source, target])
     loading.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     loading.add_argument("--lineage", action=argparse.BooleanOptionalAction, default=True)
-    loading.add_argument(
-        "--infer-schema", action="store_true", help="also load further CSV columns, typed by value"
+    typing = loading.add_mutually_exclusive_group()
+    typing.add_argument(
+        "--infer-schema", action="store_true", help="also load further columns, typed by value"
+    )
+    typing.add_argument(
+        "--own-schema", action="store_true", help="take all columns and types from the files"
     )
     for switch, purpose in INGEST_SWITCHES.items():
         loading.add_argument(f"--{switch.replace('_', '-')}", action="store_true", help=purpose)
@@ -68,13 +84,24 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[loading, running], help="load new files")
     ingest.set_defaults(command=_ingest)
 
-    tables = commands.add_parser("refresh", parents=[loading, stateful], help="update all tables")
+    tables = commands.add_parser(
+        "refresh", parents=[loading, stateful, ruled], help="update all tables"
+    )
     extent = tables.add_mutually_exclusive_group()
     extent.add_argument("--through", type=str.upper, choices=Layer.__members__, default="STAR")
     extent.add_argument("--incremental", action="store_true", help="process only the new records")
     tables.set_defaults(command=_refresh)
 
-    stream = commands.add_parser("follow", parents=[target, running, stateful], help="run a stream")
+    withdraw = commands.add_parser("withdraw", parents=[target], help="take files out of all tables")
+    withdraw.add_argument("files", nargs="+", help="their paths below the landing folder")
+    withdraw.set_defaults(command=_withdraw)
+
+    replay = commands.add_parser("replay", parents=[target, ruled], help="recover rejected records")
+    replay.set_defaults(command=_replay)
+
+    stream = commands.add_parser(
+        "follow", parents=[target, running, stateful, ruled], help="run a stream"
+    )
     stream.add_argument("job", choices=JOBS)
     stream.set_defaults(command=_follow)
 
@@ -95,6 +122,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     warehouse, options = _target_and_options(arguments)
+    options["rules"] = _rules(arguments)
     if arguments.incremental:
         partitions = arguments.state_partitions
         tables = refresh_incrementally(arguments.landing, warehouse, partitions, **options)
@@ -103,9 +131,21 @@ def _refresh(arguments: argparse.Namespace) -> None:
     table_totals(tables).show(truncate=False)
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    warehouse = _target(arguments)
+    files = warehouse.spark.createDataFrame(zip(arguments.files), "filesource string")
+    table_totals(withdraw_files(warehouse, files)).show(truncate=False)
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    warehouse = _target(arguments)
+    replay_quarantine(warehouse, _rules(arguments)).groupBy("status").count().show()
+    refresh_from_silver(warehouse, warehouse.read(SILVER))
+
+
 def _follow(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.target, arguments.database)
-    follow(warehouse, arguments.job, arguments.every, arguments.state_partitions).awaitTermination()
+    options = arguments.every, arguments.state_partitions, _rules(arguments)
+    follow(_target(arguments), arguments.job, *options).awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -121,9 +161,19 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(function)}")
 
 
+def _target(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.target, arguments.database)
+
+
+def _rules(arguments: argparse.Namespace) -> Rules:
+    return SILVER_RULES | dict(arguments.rule) if arguments.rule else SILVER_RULES
+
+
 def _target_and_options(arguments: argparse.Namespace) -> tuple[Warehouse, dict]:
-    warehouse = Warehouse(build_session(), arguments.target, arguments.database)
+    warehouse = _target(arguments)
     options = {name: getattr(arguments, name) for name in ("formats", "lineage", *INGEST_SWITCHES)}
-    if arguments.infer_schema:
-        options["schema"] = infer_folder_schema(arguments.landing, warehouse, SALES_SCHEMA)
+    if arguments.infer_schema or arguments.own_schema:
+        declared = SALES_SCHEMA if arguments.infer_schema else None
+        schema = infer_folder_schema(arguments.landing, warehouse, declared, arguments.formats)
+        options["schema"] = schema
     return warehouse, options

@@ -16,8 +16,11 @@ SHARED_VIEWS = ("valid_sales", "keyed_sales", "landed_lines", "landed_records")
 def sql_definition(query: Callable) -> str | None:
     """The statement for `query` over the tables of a data folder, or None if it has none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
+    return read_statement(path) if path.exists() else None
+
+
+def read_statement(path: Path) -> str:
+    """The statement in a file, with the shared views that it uses."""
     statement = path.read_text(encoding="utf-8")
     for view in reversed(SHARED_VIEWS):
         if re.search(rf"\b{view}\b", statement):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.expressions import named
 from tillhouse.functions.text import address_words, basic_zip
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import match
+from tillhouse.operators.joins import look_up, match
 from tillhouse.operators.similarity import close_pairs
 from tillhouse.plans.star import with_keys
 from tillhouse.schema import ADDRESS
@@ -98,3 +98,10 @@ def merge_spellings(silver: DataFrame) -> DataFrame:
         "spellings",
         "row_count",
     )
+
+
+def entry_places(entries: DataFrame) -> DataFrame:
+    """Each `entry_id` once, with its address and the key and spelling of the place it merges into."""
+    entries = entries.select("entry_id", *ADDRESS).distinct()
+    places = merge_spellings(entries).drop("location_key", "spellings", "row_count")
+    return look_up(entries, {ADDRESS: materialize(places, "places")})

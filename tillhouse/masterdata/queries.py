@@ -6,6 +6,7 @@ from tillhouse.functions.money import money_as_double
 from tillhouse.masterdata import customers, locations
 from tillhouse.masterdata.prices import PRICE_HISTORY, price_periods
 from tillhouse.plans.silver import read_valid_sales
+from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -39,6 +40,11 @@ def location_fuzzy_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.merge_spellings(read_valid_sales(spark, data_dir))
 
 
+def address_entry_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address typed into the shop's forms, with the place that it means."""
+    return locations.entry_places(read_dataset(spark, data_dir, "address_entries"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the periods in which each product had each price."""
     periods = price_periods(read_valid_sales(spark, data_dir))

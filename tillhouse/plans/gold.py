@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,28 +31,36 @@ class Metrics:
     averages: Mapping[str, str]
     columns: tuple[str, ...]
 
-    def compute(
-        self, silver: DataFrame, unique: Callable[[DataFrame], DataFrame] = methodcaller("distinct")
-    ) -> DataFrame:
-        """The table for all of `silver`. Null keys form groups, and repeated rows count.
+    def keyed(self, silver: DataFrame) -> DataFrame:
+        """`silver` with the grouping columns."""
+        return silver.withColumns({name: F.expr(sql) for name, sql in self.keys.items()})
 
-        The values to count pass through `unique` and are then counted like any rows. They spread
-        over the cluster whatever the size of their group, and travel without the sums, which
-        `count(DISTINCT ...)` would attach to each of them. It works on streams too.
+    def compute(self, silver: DataFrame) -> DataFrame:
+        """The table for all of `silver`, in one scan. Null keys form groups; repeated rows count.
+
+        Spark spreads the values to count over the cluster, whatever the size of their group.
+        """
+        counts = {name: f"count(DISTINCT {of})" for name, of in self.distinct_counts.items()}
+        return self._publish(self.keyed(silver), counts)
+
+    def running(self, silver: DataFrame, unique: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same table for a stream, which cannot count distinct values.
+
+        The values to count pass through `unique` and are then counted like any rows.
         """
-        keyed = silver.withColumns({name: F.expr(sql) for name, sql in self.keys.items()})
+        keyed = self.keyed(silver)
         counted = ", ".join(f"{i}, {of}" for i, of in enumerate(self.distinct_counts.values()))
         values = keyed.selectExpr(
             *self.keys, f"stack({len(self.distinct_counts)}, {counted}) AS (counter, counted)"
         )
+        firsts = unique(values.where("counted IS NOT NULL"))
         counts = {name: f"count_if(counter = {i})" for i, name in enumerate(self.distinct_counts)}
+        return self._publish(keyed.unionByName(firsts, allowMissingColumns=True), counts)
+
+    def _publish(self, rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
         published = {name: self.averages.get(name, name) for name in (*self.keys, *self.columns)}
-        return (
-            keyed.unionByName(unique(values.where("counted IS NOT NULL")), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*named(**counts, **self.aggregates))
-            .select(named(**published))
-        )
+        groups = rows.groupBy(*self.keys).agg(*named(**counts, **self.aggregates))
+        return groups.select(named(**published))
 
 
 DAILY_SALES = Metrics(

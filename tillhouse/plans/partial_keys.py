@@ -5,13 +5,15 @@ street finds several rows for some sales and, as null matches nothing, none for
 to reproduce or to explain reports built that way; `tillhouse.plans.star` is the sound version.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import look_up
 from tillhouse.plans import star
-from tillhouse.schema import BUYER, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT
+from tillhouse.schema import BUYER, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT, SALES_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 
 # The dimension that multiplies sales most comes last, so that its output is never shuffled.
@@ -32,13 +34,29 @@ def partial_key_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def partial_key_facts(silver: DataFrame, dimensions: star.Star) -> DataFrame:
-    """One fact row per sale and combination of dimension rows that it matches."""
+    """One fact row per sale and combination of dimension rows that it matches.
+
+    After the fact's columns comes what tells a sale's copies apart: the two streets and the price.
+    They are carried through the joins, so the multiplied rows need never be joined again.
+    """
+    streets = dimensions[DIM_LOCATION].select("location_key", "delivery_address")
+    described = {**dimensions, DIM_CUSTOMER: dimensions[DIM_CUSTOMER].join(streets, "location_key")}
+    details = {
+        DIM_CUSTOMER: "delivery_address AS customer_address",
+        DIM_LOCATION: "delivery_address AS location_address",
+        DIM_PRODUCT: "price AS product_price",
+    }
     candidates = {
-        columns: dimensions[name].select(star.DIMENSION_KEYS[name], *columns).dropna()
+        columns: described[name]
+        .selectExpr(star.DIMENSION_KEYS[name], details[name], *columns)
+        .dropna(subset=columns)
         for name, columns in PARTIAL_KEYS.items()
     }
-    dated = silver.select("*", *named(date_key="date(transaction_date)"))
-    return look_up(dated, candidates, "inner").selectExpr(*star.FACT_COLUMNS)
+    own = [column for column in star.FACT_COLUMNS if column in SALES_COLUMNS]
+    sales = silver.select(*own, *chain(*candidates), *named(date_key="date(transaction_date)"))
+    return look_up(sales, candidates, "inner", multiplying=True).selectExpr(
+        *star.FACT_COLUMNS, "customer_address", "location_address", "product_price"
+    )
 
 
 def refresh_partial_key_star(warehouse: Warehouse, silver: DataFrame) -> star.Star:
@@ -47,18 +65,6 @@ def refresh_partial_key_star(warehouse: Warehouse, silver: DataFrame) -> star.St
     return dimensions | {FACT: warehouse.replace(FACT, partial_key_facts(silver, dimensions))}
 
 
-def with_matches(tables: star.Star) -> DataFrame:
-    """The fact rows with what tells a sale's copies apart: the two streets and the price."""
-    streets = tables[DIM_LOCATION].select("location_key", "delivery_address")
-    homes = tables[DIM_CUSTOMER].join(streets, "location_key")
-    details = {
-        ("customer_key",): homes.selectExpr("customer_key", "delivery_address AS customer_address"),
-        ("location_key",): streets.withColumnRenamed("delivery_address", "location_address"),
-        ("product_key",): tables[DIM_PRODUCT].selectExpr("product_key", "price AS product_price"),
-    }
-    return look_up(tables[FACT], details)
-
-
 def partial_key_totals(silver: DataFrame) -> DataFrame:
     """Each transaction's rows and revenue in silver and in `partial_key_facts`.
 

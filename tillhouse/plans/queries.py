@@ -3,6 +3,7 @@
 Each writes its tables to a new warehouse in scratch space and returns what it stored there.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_as_double
 from tillhouse.operators import expectations
 from tillhouse.operators.joins import union_all
-from tillhouse.plans import merges, repairs, star, upserts
+from tillhouse.plans import corrections, merges, repairs, star, upserts
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES, without_gaps
-from tillhouse.plans.partial_keys import refresh_partial_key_star, with_matches
-from tillhouse.plans.refresh import refresh_gold, table_totals
+from tillhouse.plans.partial_keys import refresh_partial_key_star
+from tillhouse.plans.refresh import refresh_from_silver, refresh_gold, table_totals
 from tillhouse.plans.silver import STRICT_RULES, read_valid_sales, refresh_silver, sales_quality
 from tillhouse.schema import (
     ADDRESS,
+    BRONZE,
     BUYER,
     CUSTOMER_GOLD,
     DAILY_GOLD,
@@ -27,13 +29,17 @@ from tillhouse.schema import (
     DIM_PRODUCT,
     FACT,
     PRODUCT,
+    QUALITY_HISTORY,
     QUALITY_METRICS,
     QUARANTINE,
     SILVER,
 )
+from tillhouse.session import materialize
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.warehouse import Warehouse
 
+QUARTER_STARTS = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1))
+
 
 def sales_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table: loaded records that name a transaction and a product."""
@@ -53,6 +59,41 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(QUALITY_METRICS, sales_quality(read_dataset(spark, data_dir, "sales_raw")))
 
 
+def quality_history(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = QUARTER_STARTS
+) -> DataFrame:
+    """The figures that silver's refreshes leave: one on each of `earlier_runs`, and one today."""
+    bronze, warehouse = read_dataset(spark, data_dir, "sales_raw"), Warehouse.scratch(spark)
+    for loaded in (*(_loads(bronze, day)[0] for day in earlier_runs), bronze):
+        refresh_silver(warehouse, loaded)
+    return warehouse.read(QUALITY_HISTORY)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected record with the ids that could be restored, and whether it reached silver."""
+    warehouse = Warehouse.scratch(spark)
+    refresh_silver(warehouse, read_dataset(spark, data_dir, "sales_raw"))
+    shown = ("filesource", *corrections.EVIDENCE, "transaction_date", "product_name", "total_amount")
+    replayed = corrections.replay_quarantine(warehouse)
+    return money_as_double(replayed.select(*shown, "restored_ids", "status"))
+
+
+def withdraw_faulty_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine tables before and after the files with over a fifth of invalid records are out."""
+    warehouse = _copy_of(spark, {BRONZE: read_dataset(spark, data_dir, "sales_raw")})
+    tables = {BRONZE: warehouse.read(BRONZE)}
+    tables[SILVER] = refresh_silver(warehouse, tables[BRONZE])
+    tables |= refresh_from_silver(warehouse, tables[SILVER])
+    before = materialize(table_totals(tables), "totals")
+    faulty = corrections.faulty_files(tables[BRONZE])
+    after = table_totals(corrections.withdraw_files(warehouse, faulty))
+    both = before.toDF("table_name", "rows_before", "revenue_before").join(
+        after.toDF("table_name", "rows_after", "revenue_after"), "table_name"
+    )
+    figures = ("rows_before", "rows_after", "revenue_before", "revenue_after")
+    return money_as_double(both.select("table_name", *figures))
+
+
 def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records that pass the strict rules, and show what each set of failures costs."""
     bronze = read_dataset(spark, data_dir, "sales_raw")
@@ -75,10 +116,13 @@ def daily_sales_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(without_gaps(DAILY_SALES.compute(read_valid_sales(spark, data_dir))))
 
 
-def refreshed_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh and reconcile both gold tables, and show the rows and revenue of each."""
-    gold = refresh_gold(Warehouse.scratch(spark), read_valid_sales(spark, data_dir))
-    return money_as_double(table_totals(gold))
+def refreshed_gold_totals(
+    spark: SparkSession, data_dir: str, since: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Refresh gold tables that are stale from `since` on, and show the rows and revenue of each."""
+    silver, warehouse = read_valid_sales(spark, data_dir), Warehouse.scratch(spark)
+    refresh_gold(warehouse, _loads(silver, since)[0])
+    return money_as_double(table_totals(refresh_gold(warehouse, silver)))
 
 
 def silver_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +181,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_on_partial_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table on partial keys, showing which address and price each row matched."""
     tables = refresh_partial_key_star(Warehouse.scratch(spark), read_valid_sales(spark, data_dir))
-    return money_as_double(with_matches(tables))
+    return money_as_double(tables[FACT])
 
 
 def star_query(spark: SparkSession, data_dir: str) -> DataFrame:

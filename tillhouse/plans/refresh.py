@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.audit.reconciliation import revenue_differences
+from tillhouse.audit.reconciliation import require_same_revenue
 from tillhouse.functions.expressions import literal, named
-from tillhouse.operators.integrity import require_none
+from tillhouse.operators.expectations import Rules
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.gold import gold_tables
-from tillhouse.plans.silver import refresh_silver
+from tillhouse.plans.silver import SILVER_RULES, refresh_silver
 from tillhouse.plans.star import refresh_star
 from tillhouse.schema import BRONZE, CUSTOMER_GOLD, DAILY_GOLD, FACT, SILVER
 from tillhouse.session import concurrently
@@ -46,34 +46,47 @@ def refresh(
     warehouse: Warehouse,
     through: Layer = Layer.STAR,
     formats: Sequence[str] = FORMATS,
+    rules: Rules = SILVER_RULES,
     **ingest_options,
 ) -> dict[str, DataFrame]:
     """Ingest new files, bring the layers up to `through` up to date, and return their tables.
 
-    `ingest_options` are those of `Ingest`. Raises `ValidationError` if the stored daily revenue
-    differs from silver's or a key of the star has no single dimension row.
+    `rules` maps names to the SQL conditions that silver records must meet. They are applied to all
+    of bronze, so a change of rules reaches every table and can bring rejected records back.
+    `ingest_options` are those of `Ingest`. Raises `ValidationError` if the stored daily revenue or
+    fact table differs from silver, or a key of the star has no single dimension row.
     """
-    if warehouse.is_streamed(SILVER):
-        raise ValueError(f"silver in {warehouse.folder.root} is maintained by a stream")
+    require_full_refresh(warehouse)
     tables = {BRONZE: Ingest(landing, warehouse, formats=formats, **ingest_options).run()}
     if through >= Layer.SILVER:
-        tables[SILVER] = refresh_silver(warehouse, tables[BRONZE])
+        tables[SILVER] = refresh_silver(warehouse, tables[BRONZE], rules=rules)
     if through >= Layer.GOLD:
-        builders = [refresh_gold, refresh_star] if through >= Layer.STAR else [refresh_gold]
-        steps = (partial(build, warehouse, tables[SILVER]) for build in builders)
-        for built in concurrently(warehouse.spark, *steps):
-            tables.update(built)
+        tables |= refresh_from_silver(warehouse, tables[SILVER], through)
     return tables
 
 
+def refresh_from_silver(
+    warehouse: Warehouse, silver: DataFrame, through: Layer = Layer.STAR
+) -> dict[str, DataFrame]:
+    """Replace and check gold and, unless `through` stops there, the star; return their tables."""
+    builders = [refresh_gold, refresh_star] if through >= Layer.STAR else [refresh_gold]
+    built = concurrently(warehouse.spark, *(partial(build, warehouse, silver) for build in builders))
+    return {name: rows for tables in built for name, rows in tables.items()}
+
+
 def refresh_gold(warehouse: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
     """Replace both gold tables, reconcile the daily one with silver, and return them."""
     gold = warehouse.replace_all(gold_tables(silver))
-    differences = revenue_differences(gold[DAILY_GOLD], silver).where("status <> 'ok'")
-    require_none(differences, "daily revenue differs from silver")
+    require_same_revenue(gold[DAILY_GOLD], silver)
     return gold
 
 
+def require_full_refresh(warehouse: Warehouse) -> None:
+    """Refuse a warehouse whose tables streams keep, since their state cannot be rewritten."""
+    if warehouse.is_streamed(SILVER):
+        raise ValueError(f"silver in {warehouse.folder.root} is maintained by a stream")
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its number of rows and, if it holds money, its revenue."""
     totals = (

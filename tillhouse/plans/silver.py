@@ -1,9 +1,17 @@
 """The silver layer: bronze records that can be attributed to a transaction and a product."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.expectations import expect_or_drop, passes, rejected_rows, rule_metrics
-from tillhouse.schema import QUALITY_METRICS, QUARANTINE, SILVER
+from tillhouse.operators.expectations import (
+    Rules,
+    expect_or_drop,
+    passes,
+    rejected_rows,
+    rule_metrics,
+)
+from tillhouse.plans.layout import store_tables
+from tillhouse.schema import QUALITY_HISTORY, QUALITY_METRICS, QUARANTINE, SILVER
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,29 +28,56 @@ STRICT_RULES = SILVER_RULES | {
 }
 
 
-def valid_sales(bronze: DataFrame) -> DataFrame:
-    """The records that pass `valid_transaction`, unchanged. Repeats and refunds stay."""
-    return expect_or_drop(bronze, SILVER_RULES)
+def valid_sales(bronze: DataFrame, rules: Rules = SILVER_RULES) -> DataFrame:
+    """The records that pass `rules`, unchanged. By default, repeats and refunds stay."""
+    return expect_or_drop(bronze, rules)
 
 
-def rejected_sales(bronze: DataFrame) -> DataFrame:
-    """The other records, with the mandatory checks they fail."""
-    return rejected_rows(bronze, MANDATORY_CHECKS)
+def rejected_sales(bronze: DataFrame, rules: Rules = SILVER_RULES) -> DataFrame:
+    """The other records, with the rules they fail or, by default, the mandatory checks."""
+    return rejected_rows(bronze, _in_detail(rules))
 
 
-def sales_quality(bronze: DataFrame) -> DataFrame:
-    """Pass and fail counts for each mandatory check and for both together."""
-    return rule_metrics(bronze, MANDATORY_CHECKS | SILVER_RULES)
+def sales_quality(bronze: DataFrame, rules: Rules = SILVER_RULES) -> DataFrame:
+    """Pass and fail counts for each rule and, by default, for each mandatory check."""
+    return rule_metrics(bronze, {**_in_detail(rules), **rules})
 
 
-def refresh_silver(warehouse: Warehouse, bronze: DataFrame, quarantine: bool = True) -> DataFrame:
-    """Replace silver, its quality metrics and, unless turned off, its quarantine; return silver."""
-    tables = {SILVER: valid_sales(bronze), QUALITY_METRICS: sales_quality(bronze)}
+def refresh_silver(
+    warehouse: Warehouse, bronze: DataFrame, quarantine: bool = True, rules: Rules = SILVER_RULES
+) -> DataFrame:
+    """Replace silver, its quality metrics and, unless turned off, its quarantine; return silver.
+
+    The metrics are also added to the history of all runs.
+    """
+    tables = {SILVER: valid_sales(bronze, rules), QUALITY_METRICS: sales_quality(bronze, rules)}
     if quarantine:
-        tables[QUARANTINE] = rejected_sales(bronze)
-    return warehouse.replace_all(tables)[SILVER]
+        tables[QUARANTINE] = rejected_sales(bronze, rules)
+    stored = store_tables(warehouse, tables)
+    record_quality(warehouse, stored[QUALITY_METRICS])
+    return stored[SILVER]
+
+
+def record_quality(warehouse: Warehouse, metrics: DataFrame, batch: str | None = None) -> None:
+    """Append `metrics` to the history under the next `refresh_run`, with the time `measured_at`.
+
+    A stream names its `batch`, so that a replay adds nothing. Time never runs backwards in the
+    history, even if the clock does.
+    """
+    last, now = warehouse.last_batch(QUALITY_HISTORY), F.current_timestamp()
+    if batch and warehouse.has_batch(QUALITY_HISTORY, f"{last}/{batch}"):
+        return
+    if last:
+        previous = warehouse.read_batches(QUALITY_HISTORY, last).select(F.max("measured_at"))
+        now = F.greatest(now, previous.scalar())
+    figures = metrics.select(F.lit(last + 1).alias("refresh_run"), "*", now.alias("measured_at"))
+    warehouse.append(QUALITY_HISTORY, figures, f"{last + 1}/{batch or 'refresh'}")
 
 
 def read_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of a data folder's `sales_raw`."""
     return valid_sales(read_dataset(spark, data_dir, "sales_raw"))
+
+
+def _in_detail(rules: Rules) -> Rules:
+    return MANDATORY_CHECKS if rules is SILVER_RULES else rules

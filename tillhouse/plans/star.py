@@ -5,13 +5,16 @@ functions of silver, and the fact, by far the largest, is built without a join o
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audit.reconciliation import require_fact_preserved
 from tillhouse.functions.expressions import named
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.integrity import Link, link_report, require_none
 from tillhouse.operators.joins import look_up
+from tillhouse.plans.layout import read_table, store_tables
 from tillhouse.schema import (
     ADDRESS,
     BUYER,
@@ -22,6 +25,7 @@ from tillhouse.schema import (
     FACT,
     PRODUCT,
 )
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -114,9 +118,12 @@ def dimension_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_star(warehouse: Warehouse, silver: DataFrame) -> Star:
-    """Replace the five tables, check the stored keys, and return the stored tables."""
-    star = warehouse.replace_all(dimension_tables(silver) | {FACT: facts(silver)})
-    require_sound_keys(star)
+    """Replace the five tables, check the stored keys and the fact's totals, and return them."""
+    with cached(silver.select(*BUYER, *ADDRESS).distinct()) as buyers:
+        from_buyers = {DIM_LOCATION: locations(buyers), DIM_CUSTOMER: customers(buyers)}
+        star = store_tables(warehouse, dimension_tables(silver) | from_buyers | {FACT: facts(silver)})
+    checks = partial(require_sound_keys, star), partial(require_fact_preserved, star[FACT], silver)
+    concurrently(warehouse.spark, *checks)
     return star
 
 
@@ -140,9 +147,15 @@ def with_attributes(rows: DataFrame, star: Star, attributes: Sequence[str]) -> D
     return look_up(rows, lookups) if lookups else rows
 
 
-def aggregate_facts(star: Star, by: Sequence[str], **measures: str) -> DataFrame:
-    """Group the fact table by fact or dimension columns, and compute the SQL `measures`."""
-    return with_attributes(star[FACT], star, by).groupBy(*by).agg(*named(**measures))
+def aggregate_facts(
+    star: Star, by: Sequence[str], where: str = "true", **measures: str
+) -> DataFrame:
+    """Group the fact table by fact or dimension columns, and compute the SQL `measures`.
+
+    `where` is a condition on the fact's own columns, which is applied as the table is scanned.
+    """
+    chosen = star[FACT].where(where)
+    return with_attributes(chosen, star, by).groupBy(*by).agg(*named(**measures))
 
 
 def star_coverage(star: Star) -> DataFrame:
@@ -161,7 +174,7 @@ def star_coverage(star: Star) -> DataFrame:
 
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five stored tables of a warehouse."""
-    return {name: warehouse.read(name) for name in (*DIMENSION_KEYS, FACT)}
+    return {name: read_table(warehouse, name) for name in (*DIMENSION_KEYS, FACT)}
 
 
 def read_mart(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ open alert until a load that serves it turns up, however much later that is.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -53,7 +54,12 @@ def start_latency_alerts(
             return
         new = events.where("loaded_at IS NULL").selectExpr(*NOTICE, "false AS is_open")
         pending = alerts.read().where("is_open").unionByName(new)
-        alerts.upsert(_changes(pending, warehouse.read(LOAD_SPANS)), batch)
+        # Open alerts have met all earlier loads; new notices need those of their own days.
+        around = "explode(sequence(date(arrived_at) - 1, date(arrived_at) + 1))"
+        days = [day for (day,) in new.selectExpr(around).distinct().collect()]
+        earlier = warehouse.read(LOAD_SPANS).where(F.col("day").isin(days))
+        spans = earlier.union(warehouse.read_batches(LOAD_SPANS, batch, schema=earlier.schema))
+        alerts.upsert(_changes(pending, spans), batch)
 
     events = notices.unionByName(loads, allowMissingColumns=True)
     return start_job(events, warehouse, alerts.name, write, every)
@@ -68,9 +74,14 @@ def _slot(time: str) -> str:
 
 
 def _spans(loads: DataFrame) -> DataFrame:
-    """A file's first and last load in each quarter hour: those between serve no further notice."""
-    return loads.groupBy("file_path", *named(slot=_slot("loaded_at"))).agg(
-        *named(first_load="min(loaded_at)", last_load="max(loaded_at)")
+    """A file's first and last load in each quarter hour: those between serve no further notice.
+
+    They are stored in order of their `day`, so that a scan can skip the days it does not need.
+    """
+    return (
+        loads.groupBy("file_path", *named(day="date(loaded_at)", slot=_slot("loaded_at")))
+        .agg(*named(first_load="min(loaded_at)", last_load="max(loaded_at)"))
+        .sortWithinPartitions("day")
     )
 
 

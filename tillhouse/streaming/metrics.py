@@ -17,8 +17,8 @@ from tillhouse.streaming.tables import LiveTable
 
 
 def live_metrics(warehouse: Warehouse, metrics: Metrics) -> LiveTable:
-    """The streamed counterpart of a gold table."""
-    return LiveTable(warehouse, f"{metrics.table}_live", list(metrics.keys))
+    """A gold table as a stream keeps it, under the name that a full refresh gives it."""
+    return LiveTable(warehouse, metrics.table, list(metrics.keys))
 
 
 def start_metrics(
@@ -29,7 +29,7 @@ def start_metrics(
     Streams cannot count distinct values, so each value is let through once per group and counted.
     That keeps one state row per value, spread over the cluster, instead of one set per group.
     """
-    running = metrics.compute(silver, unique=first_seen)
+    running = metrics.running(silver, first_seen)
     return _keep_current(live_metrics(warehouse, metrics), running, every)
 
 

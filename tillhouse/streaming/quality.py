@@ -1,16 +1,31 @@
 """Validating records as they arrive."""
 
+import re
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import ratio
-from tillhouse.plans.silver import rejected_sales, valid_sales
+from tillhouse.operators.expectations import Rules
+from tillhouse.plans.silver import (
+    SILVER_RULES,
+    record_quality,
+    rejected_sales,
+    sales_quality,
+    valid_sales,
+)
 from tillhouse.schema import QUARANTINE, SILVER
+from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_job
 from tillhouse.streaming.tables import LiveTable
 
+# Each batch's revenue per day and category, by which gold is reconciled without rereading silver.
+SILVER_TOTALS = "sales_silver_totals"
+
 # For each count of the quality metrics, the records that it counts.
 COUNTED = {
     "received": "true",
@@ -27,31 +42,68 @@ def daily_quality(warehouse: Warehouse) -> LiveTable:
 
 
 def start_validation(
-    bronze: DataFrame, warehouse: Warehouse, every: str | None = None
+    bronze: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    rules: Rules = SILVER_RULES,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Append each batch's records to silver or the quarantine, and update `daily_quality`."""
-    quality, outputs = daily_quality(warehouse), _sorted_out(bronze)
-    quality.create(_added_up(_tallies(*outputs.values())).schema)
-    for name, rows in outputs.items():
-        warehouse.declare(name, rows.schema)
+    """Append each batch's records to silver or the quarantine, and keep the quality figures.
+
+    Every batch updates `daily_quality` and adds its counts to the history. A record is judged once,
+    so changed `rules` hold only for later ones. If `bronze` streams a `table` of the warehouse,
+    name it: columns that it gains while the job runs then reach silver too.
+    """
+    if "inserted_timestamp" not in bronze.columns:
+        raise ValueError("validating a stream needs the lineage column inserted_timestamp")
+    quality = daily_quality(warehouse)
+
+    def sorted_out(records: DataFrame) -> dict[str, DataFrame]:
+        tables = {SILVER: valid_sales(records, rules), QUARANTINE: rejected_sales(records, rules)}
+        for name, rows in tables.items():
+            warehouse.declare(name, rows.schema)
+        return tables
+
+    def count_by_day(tallies: DataFrame, batch: str) -> None:
+        if not quality.has_batch(batch):
+            days = tallies.select("load_date").distinct()
+            earlier = quality.read().join(days, "load_date", "left_semi").drop("pass_pct")
+            quality.upsert(_added_up(earlier.unionByName(tallies)), batch)
 
     def write(records: DataFrame, batch: str) -> None:
-        tables = _sorted_out(records)
+        tables = sorted_out(_with_all_columns(records, warehouse, table) if table else records)
         warehouse.append_all(tables, batch)
-        if quality.has_batch(batch):
-            return
-        tallies = _tallies(
-            *(warehouse.read_batches(name, batch, schema=tables[name].schema) for name in tables)
+        kept, dropped = (
+            warehouse.read_batches(name, batch, schema=rows.schema) for name, rows in tables.items()
+        )
+        metrics = sales_quality(kept.union(dropped.drop("failed_rules")), rules)
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.append, SILVER_TOTALS, _revenue(kept), batch),
+            partial(record_quality, warehouse, metrics, batch),
+            partial(count_by_day, _tallies(kept, dropped), batch),
         )
-        days = tallies.select("load_date").distinct()
-        earlier = quality.read().join(days, "load_date", "left_semi").drop("pass_pct")
-        quality.upsert(_added_up(earlier.unionByName(tallies)), batch)
 
-    return start_job(bronze, warehouse, SILVER, write, every)
+    quality.create(_added_up(_tallies(*sorted_out(bronze).values())).schema)
+    warehouse.declare(SILVER_TOTALS, _revenue(bronze).schema)
+    stream = bronze.selectExpr("*", "_metadata.file_path AS `$file`") if table else bronze
+    return start_job(stream, warehouse, SILVER, write, every)
+
+
+def _with_all_columns(records: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """A stream's columns are fixed at its start, so a batch of a widened table is read anew."""
+    schema = warehouse.stored_schema(table)
+    if len(schema) < len(records.columns):
+        return records.drop("$file")
+    # The size of a batch, and with it the number of its files, is bounded.
+    uris = records.select("`$file`").distinct().collect()
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris)
+    return warehouse.spark.read.schema(schema).parquet(*paths)
 
 
-def _sorted_out(records: DataFrame) -> dict[str, DataFrame]:
-    return {SILVER: valid_sales(records), QUARANTINE: rejected_sales(records)}
+def _revenue(silver: DataFrame) -> DataFrame:
+    groups = silver.groupBy(*named(transaction_date="date(transaction_date)"), "category")
+    return groups.agg(*named(total_amount="sum(total_amount)"))
 
 
 def _tallies(kept: DataFrame, dropped: DataFrame) -> DataFrame:

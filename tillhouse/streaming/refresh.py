@@ -5,21 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.audit.reconciliation import require_same_revenue
+from tillhouse.operators.expectations import Rules
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
+from tillhouse.plans.silver import SILVER_RULES
 from tillhouse.plans.star import read_star
-from tillhouse.schema import BRONZE, SILVER
+from tillhouse.schema import BRONZE, DAILY_GOLD, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import read_parquet_stream
 from tillhouse.streaming.distinct import start_distinct_sales
 from tillhouse.streaming.ingest import Ingest
 from tillhouse.streaming.metrics import live_metrics, start_hourly_sales, start_metrics
-from tillhouse.streaming.quality import start_validation
+from tillhouse.streaming.quality import SILVER_TOTALS, start_validation
 from tillhouse.streaming.star import start_star_load
 
 # For each job, the table that it follows and the function that starts it.
 JOBS = {
-    "silver": (BRONZE, start_validation),
+    "silver": (BRONZE, partial(start_validation, table=BRONZE)),
     "daily": (SILVER, partial(start_metrics, metrics=DAILY_SALES)),
     "customers": (SILVER, partial(start_metrics, metrics=CUSTOMER_METRICS)),
     "star": (SILVER, start_star_load),
@@ -29,9 +32,16 @@ JOBS = {
 
 
 def follow(
-    warehouse: Warehouse, job: str, every: str | None = None, state_partitions: int | None = None
+    warehouse: Warehouse,
+    job: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    rules: Rules = SILVER_RULES,
 ) -> StreamingQuery:
-    """Start one of `JOBS` on the rows appended to its table since it last ran."""
+    """Start one of `JOBS` on the rows appended to its table since it last ran.
+
+    `rules` matter to the job "silver" alone.
+    """
     table, start = JOBS[job]
     if warehouse.exists(SILVER) and not warehouse.is_streamed(SILVER):
         raise ValueError(f"{warehouse.folder.root} is maintained by the full refresh")
@@ -39,20 +49,27 @@ def follow(
         raise ValueError(f"no stream appends to {table} in {warehouse.folder.root} yet")
     folder, schema = warehouse.folder.path(table), warehouse.stored_schema(table)
     rows = read_parquet_stream(warehouse.spark, folder, schema, state_partitions)
-    return start(rows, warehouse, every=every)
+    return start(rows, warehouse, every=every, **({"rules": rules} if job == "silver" else {}))
 
 
 def refresh_incrementally(
-    landing: str, warehouse: Warehouse, state_partitions: int | None = None, **ingest_options
+    landing: str,
+    warehouse: Warehouse,
+    state_partitions: int | None = None,
+    rules: Rules = SILVER_RULES,
+    **ingest_options,
 ) -> dict[str, DataFrame]:
     """Pass newly landed files through every layer, and return the nine tables.
 
-    The tables hold the same rows as after `tillhouse.plans.refresh.refresh`, but each layer reads
-    only what the one before it appended. Use one of the two jobs per warehouse.
+    The tables have the same names and rows as after `tillhouse.plans.refresh.refresh`, and pass
+    the same checks, but each layer reads only what the one before it appended. So `rules` apply to
+    the new records only. Use one of the two jobs per warehouse.
     """
+    if not ingest_options.get("lineage", True):
+        raise ValueError("the incremental refresh needs the lineage columns")
 
     def catch_up(job: str) -> None:
-        follow(warehouse, job, state_partitions=state_partitions).awaitTermination()
+        follow(warehouse, job, state_partitions=state_partitions, rules=rules).awaitTermination()
 
     bronze = Ingest(landing, warehouse, **ingest_options).run()
     catch_up("silver")
@@ -62,4 +79,5 @@ def refresh_incrementally(
         metrics.table: live_metrics(warehouse, metrics).read()
         for metrics in (DAILY_SALES, CUSTOMER_METRICS)
     }
+    require_same_revenue(gold[DAILY_GOLD], warehouse.read(SILVER_TOTALS))
     return {BRONZE: bronze, SILVER: warehouse.read(SILVER), **gold, **read_star(warehouse)}

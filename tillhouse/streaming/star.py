@@ -1,11 +1,14 @@
 """Loading the star schema continuously."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.star import DIMENSION_KEYS, dimension_tables, facts
+from tillhouse.audit.reconciliation import require_fact_preserved
+from tillhouse.plans.star import DIMENSION_KEYS, dimension_tables, facts, require_sound_keys
 from tillhouse.schema import FACT
-from tillhouse.session import cached
+from tillhouse.session import cached, concurrently, materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_job
 
@@ -15,18 +18,34 @@ def start_star_load(
 ) -> StreamingQuery:
     """Add each batch's unseen members to the dimensions, and only then its rows to the fact.
 
-    Keys are those of a full refresh, so all that is read of a stored dimension is its key column.
+    Keys are those of a full refresh, so all that is read of a stored dimension is its keys. They
+    are narrowed to those of the batch as they are scanned. The job fails with `ValidationError` if
+    the stored fact rows differ from the batch or a key of theirs has no single dimension row.
     """
     for name, rows in (dimension_tables(silver) | {FACT: facts(silver)}).items():
         warehouse.declare(name, rows.schema)
 
-    def unseen(name: str, members: DataFrame) -> DataFrame:
-        return members.join(warehouse.read(name), DIMENSION_KEYS[name], "left_anti")
+    def add_unseen(name: str, members: DataFrame, batch: str) -> DataFrame:
+        """Returns the rows that the dimension then holds for the keys of `members`."""
+        key, members = DIMENSION_KEYS[name], materialize(members, name)
+
+        def stored() -> DataFrame:
+            return warehouse.read(name).join(members.select(key), key, "left_semi")
+
+        warehouse.append(name, members.join(stored(), key, "left_anti"), batch)
+        return stored()
 
     def write(records: DataFrame, batch: str) -> None:
         with cached(records):
-            dimensions = dimension_tables(records).items()
-            warehouse.append_all({name: unseen(name, rows) for name, rows in dimensions}, batch)
+            dimensions = dimension_tables(records)
+            steps = (partial(add_unseen, name, rows, batch) for name, rows in dimensions.items())
+            star = dict(zip(dimensions, concurrently(warehouse.spark, *steps)))
             warehouse.append(FACT, facts(records), batch)
+            star[FACT] = warehouse.read_batches(FACT, batch, schema=warehouse.stored_schema(FACT))
+            concurrently(
+                warehouse.spark,
+                partial(require_sound_keys, star),
+                partial(require_fact_preserved, star[FACT], records),
+            )
 
     return start_job(silver, warehouse, FACT, write, every)

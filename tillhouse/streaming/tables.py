@@ -75,16 +75,14 @@ class LiveTable:
         return ranked.where("age = 1").drop("version", "age")
 
     def _publish(self) -> None:
-        self.warehouse.spark.sql(
-            f"""CREATE OR REPLACE VIEW {self.warehouse.qualified(self.name)} AS
-            SELECT * EXCEPT (version, age)
+        newest = f"""SELECT * EXCEPT (version, age)
             FROM (
                 SELECT *, {self._age()} AS age
-                FROM {self.warehouse.qualified(self.versions)}
+                FROM {{source}}
                 WHERE version >= {_snapshot_of(self._last_version())}
             )
             WHERE age = 1"""
-        )
+        self.warehouse.define_view(self.name, self.versions, newest)
 
     def _age(self) -> str:
         return f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
