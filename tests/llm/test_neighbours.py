@@ -52,6 +52,12 @@ def test_clustered_vectors_of_uneven_length_need_few_leaves(spark):
     assert recall(search(index, asking, 10, leaves), matrix, range(0, 6_000, 10), 10) >= 0.9
 
 
+def test_a_query_goes_on_until_it_has_enough_neighbours(spark):
+    matrix = np.random.default_rng(10).normal(size=(200, 8))
+    vectors = vectors_frame(spark, enumerate(matrix))
+    assert recall(search(build_index(vectors), vectors, 60, leaves=1), matrix, range(200), 60) > 0.5
+
+
 def test_copies_in_a_tiled_leaf_tie_to_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
     matrix = np.random.default_rng(9).normal(size=(600, 33))

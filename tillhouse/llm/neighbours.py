@@ -52,7 +52,8 @@ def build_index(
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def leaves_of(embeddings: pa.Array) -> pa.Array:
-        return _as_lists(shared.value.leaves_of(_matrix(embeddings, length)))
+        leaves = shared.value.leaves_of(_matrix(embeddings, length))
+        return list_column(leaves.astype(np.int32).ravel(), np.arange(len(leaves) + 1) * trees)
 
     filed = rows.withColumn("leaves", F.arrow_udf(leaves_of, "array<int>")("embedding"))
     return VectorIndex(forest, materialize(filed, "vectors"))
@@ -72,7 +73,9 @@ def search(
     shared = queries.sparkSession.sparkContext.broadcast(index.forest)
 
     def leaves_to_visit(embeddings: pa.Array) -> pa.Array:
-        return _as_lists(shared.value.visit(_matrix(embeddings, shared.value.length), leaves))
+        forest = shared.value
+        visits = [forest.visit(each, leaves, k + 1) for each in _matrix(embeddings, forest.length)]
+        return pa.array(visits, pa.list_(pa.int32()))
 
     def rerank(asking: pa.Table, filed: pa.Table) -> pa.Table:
         return _nearest(asking, filed, k, shared.value.length)
@@ -104,11 +107,9 @@ def leaves_for_recall(
     # At most `trial_queries` times `k` rows.
     wanted = F.broadcast(truth.select("query_id", F.explode("vec_ids").alias("vec_id")))
     filed = index.rows.join(wanted, "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
-    visits = forest.visit(_matrix(trials["embedding"], length), forest.leaf_count)
-    turn_of_leaf = dict(zip(trials["vec_id"].to_pylist(), np.argsort(visits, axis=1)))
+    visits = (forest.visit(each, forest.leaf_count) for each in _matrix(trials["embedding"], length))
+    turn_of_leaf = dict(zip(trials["vec_id"].to_pylist(), map(np.argsort, visits)))
     turns = [turn_of_leaf[query][leaves].min() for query, _, leaves in filed.collect()]
-    if len(turns) < k * len(trials):  # With fewer than `k` candidates, all of them are wanted.
-        return forest.leaf_count
     return int(np.quantile(turns or [0], recall, method="higher")) + 1
 
 
@@ -206,8 +207,3 @@ def _found(query_ids, ids: np.ndarray, scores: np.ndarray, offsets) -> dict:
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return flat_values(embeddings)[0].astype(np.float64).reshape(-1, length)
-
-
-def _as_lists(leaves: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(leaves) + 1) * leaves.shape[1]
-    return list_column(leaves.astype(np.int32).ravel(), offsets)

@@ -18,11 +18,13 @@ POINTS_PER_SPLIT = 1_024
 class ProjectionForest(NamedTuple):
     """Complete trees in which node n has the children 2n and 2n + 1, the root being node 1.
 
-    `normals` and `cuts` are indexed by tree and node. Leaves are numbered through all trees.
+    `normals` and `cuts` are indexed by tree and node. Leaves are numbered through all trees, and
+    `sizes` tells how many points of the sample each holds.
     """
 
     normals: np.ndarray
     cuts: np.ndarray
+    sizes: np.ndarray
     radius: float
 
     @property
@@ -46,25 +48,25 @@ class ProjectionForest(NamedTuple):
             leaves[:, tree] = tree * width + nodes - width
         return leaves
 
-    def visit(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query, the first `count` leaves that come out of one queue over all trees.
+    def visit(self, query: np.ndarray, count: int, points: int = 0) -> list[int]:
+        """The leaves for a query, in the order in which they leave one queue over all trees.
 
+        These are `count` leaves, or more until they are sure to hold `points` distinct points.
         A branch's priority is the sum of the squared distances to the planes crossed to reach it.
         """
         trees, width = self.cuts.shape
-        visited = np.empty((len(queries), min(count, self.leaf_count)), np.int64)
-        for leaves, query in zip(visited, queries):
-            direction = np.append(query / np.hypot.reduce(np.abs(query)), 0)
-            margins = (self.normals @ direction - self.cuts).tolist()
-            queue = [(0.0, tree, 1) for tree in range(trees)]
-            for turn in range(len(leaves)):
-                cost, tree, node = heapq.heappop(queue)
-                while node < width:
-                    margin = margins[tree][node]
-                    node = 2 * node + (margin > 0)
-                    heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-                leaves[turn] = tree * width + node - width
-        return visited
+        direction = np.append(query / np.hypot.reduce(np.abs(query)), 0)
+        margins = (self.normals @ direction - self.cuts).tolist()
+        queue, leaves, held = [(0.0, tree, 1) for tree in range(trees)], [], [0] * trees
+        while queue and (len(leaves) < count or max(held) < points):
+            cost, tree, node = heapq.heappop(queue)
+            while node < width:
+                margin = margins[tree][node]
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            leaves.append(tree * width + node - width)
+            held[tree] += self.sizes[leaves[-1]]
+        return leaves
 
 
 def grow_projection_forest(
@@ -75,6 +77,7 @@ def grow_projection_forest(
     radius = float(np.hypot.reduce(np.abs(sample), axis=1).max(initial=0)) or 1.0
     points = _on_sphere(sample, radius)
     normals, cuts = np.zeros((trees, 1 << depth, points.shape[1])), np.zeros((trees, 1 << depth))
+    sizes = []
     for tree in range(trees):
         members = {1: random.permutation(points)}
         for node in range(1, 1 << depth):
@@ -84,7 +87,8 @@ def grow_projection_forest(
                 cuts[tree, node] = np.median(held @ normals[tree, node])
             beyond = held @ normals[tree, node] > cuts[tree, node]
             members[2 * node], members[2 * node + 1] = held[~beyond], held[beyond]
-    return ProjectionForest(normals, cuts, radius)
+        sizes += map(len, members.values())
+    return ProjectionForest(normals, cuts, np.array(sizes), radius)
 
 
 def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
