@@ -13,7 +13,7 @@ from tests.llm.texts import documents, odd_and_long_texts, prose, rows_frame, wi
 from tillhouse.definitions import sql_definition
 from tillhouse.llm import jaccard, queries
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.jaccard import drop_near_duplicates, near_duplicate_components
+from tillhouse.llm.jaccard import drop_near_duplicates, near_duplicate_components, similar_pairs
 from tillhouse.llm.set_filters import SetBlock
 from tillhouse.llm.shingles import FINGERPRINT_BITS, ordered_sets
 
@@ -64,7 +64,7 @@ def test_the_filters_lose_no_pair(percent):
         met = block.candidates(row)
         left = block.by_suffix(row, met)
         pruned += len(met.rows) - len(left.rows)
-        found += [(other, row) for other in block.verify(row, left)]
+        found += [(other, row) for other in block.verify(row, left).rows]
     assert sorted(found) == sorted(links(sets, percent))
     assert pruned > 0
 
@@ -78,6 +78,19 @@ def test_components_equal_brute_force_across_many_blocks(spark, width, percent):
     assert_rows(found, *brute_force(texts, width, percent))
 
 
+def test_every_pair_of_distinct_sets_is_found_once(spark):
+    texts = families(random.Random(1), 300) + [None, ""]
+    sets = [shingles(text, 5) for text in texts]
+    first = [sets.index(each) if each else number for number, each in enumerate(sets)]
+    pairs, members = similar_pairs(documents(spark, texts), block_grams=900)
+    assert_rows(members, *enumerate(first))
+    assert sorted(pairs.collect()) == sorted(
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links(sets, 75)
+        if (first[a], first[b]) == (a, b)
+    )
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "s t u v w x", "s t u v w x y"]
     found = near_duplicate_components(documents(spark, texts))

@@ -3,20 +3,24 @@
 Two sets can only be similar if their prefixes, the rarest few grams of each, meet. Equal sets are
 reduced to one, and the rest are given a home in blocks of bounded size where similar sets tend to
 lie together. A join on prefix grams tells which sets must also visit a later block, and each pair
-is verified at most once, in the later of its two homes. Pairs never become rows.
+is verified at most once, in the later of its two homes.
 
-A group of near copies may fill any number of blocks. So at first only one scout per gram visits,
-which is enough to connect such a group. All remaining visits follow, except those to sets already
-connected with the visitor. No link that could change a component is left out.
+A group of near copies may fill any number of blocks. So to find components, at first only one
+scout per gram visits, which is enough to connect such a group. All remaining visits follow, except
+those to sets already connected with the visitor. Pairs never become rows then, and no link that
+could change a component is left out.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
-from tillhouse.llm.arrays import flat_values
+from tillhouse.llm.arrays import flat_values, whole
 from tillhouse.llm.set_filters import SetBlock
 from tillhouse.llm.shingles import CHUNK_BYTES, ordered_sets
 from tillhouse.operators.components import connected_components
@@ -30,6 +34,17 @@ BLOCK_GRAMS = 500_000
 _SET_GRAMS = 64
 
 
+class SimilarPairs(NamedTuple):
+    """The links between distinct sets, and which documents have each set.
+
+    A set goes by the smallest `doc_id` that has it. `pairs` holds `doc_a` < `doc_b` and their
+    `jaccard` similarity; `members` holds every `doc_id` with its set's `representative`.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_components(
     docs: DataFrame,
     width: int = 5,
@@ -47,32 +62,22 @@ def near_duplicate_components(
     A text that is null or has no words links with nothing. Rows with a null or repeated `doc_id`
     link like any other; `component_id` is null only where every id reached is null.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be from 1 to 100, and width at least 1")
     with releasing_shuffles(docs.sparkSession):
-        sets = ordered_sets(docs, width, percent, chunk_bytes)
-        extras = {"node": F.monotonically_increasing_id(), "n_grams": F.size("grams")}
-        sets = materialize(sets.withColumns(extras), "sets")
-        linkable = sets.where("n_grams > 0")
-        homes = _homes(linkable, percent, block_grams)
-        postings = homes.select("node", "block", F.explode("prefix").alias("gram"))
-        spanning = _grams_of_several_blocks(postings)
-        postings = materialize(look_up(postings, {("gram",): spanning}, "inner"), "postings")
+        sets, homes, postings = _prepare(docs, width, percent, block_grams, chunk_bytes)
 
         def meet(labelled: DataFrame, visits: DataFrame, among_residents: bool) -> DataFrame:
             seats = _seats(labelled, visits, among_residents, block_grams)
-            seated = seats.join(linkable.select("node", "n_shingles", "grams"), "node")
-            merged = connected_components(_links(seated, percent)).toDF("label", "merged")
-            relabelled = look_up(labelled, {("label",): merged})
+            merged = connected_components(_spanning_links(seats, sets, percent))
+            relabelled = look_up(labelled, {("label",): merged.toDF("label", "merged")})
             relabelled = relabelled.withColumn("label", F.coalesce("merged", "label"))
             return materialize(relabelled.drop("merged"), "labels")
 
         scouts = postings.where("block > first_block").selectExpr("scout AS node", "block")
         scouts = materialize(scouts.distinct(), "visits")
-        labelled = meet(homes.drop("prefix").withColumn("label", F.col("node")), scouts, True)
+        labelled = meet(homes, scouts, among_residents=True)
         visits = _open_visits(postings, labelled).join(scouts, ["node", "block"], "left_anti")
         if not (visits := materialize(visits, "visits")).isEmpty():
-            labelled = meet(labelled, visits, False)
+            labelled = meet(labelled, visits, among_residents=False)
 
     smallest = labelled.groupBy("label").agg(*named(smallest_id="min(first_id)"))
     components = look_up(labelled, {("label",): smallest}).select("digest", "smallest_id")
@@ -81,6 +86,42 @@ def near_duplicate_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_grams: int = BLOCK_GRAMS,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> SimilarPairs:
+    """Every link of `near_duplicate_components`, whose definitions hold here too.
+
+    Exact copies are never expanded into pairs, but n different texts that all resemble each other
+    do have n * (n - 1) / 2 links. Ask for components if the groups are all that matters.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        sets, homes, postings = _prepare(docs, width, percent, block_grams, chunk_bytes)
+        visits = materialize(_open_visits(postings, homes), "visits")
+
+    def join_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, block = _arranged(pa.Table.from_batches(batches), percent)
+        ids, sizes = whole(rows["first_id"]), rows["n_shingles"].to_numpy()
+        for row in np.flatnonzero(rows["probes"]):
+            met = block.verify(row, block.by_suffix(row, block.candidates(row)))
+            jaccard = met.found / (sizes[row] + sizes[met.rows] - met.found)
+            ends = ids.take(met.rows), ids.take(np.full_like(met.rows, row))
+            yield pa.record_batch([*ends, jaccard], ["a", "b", "jaccard"])
+
+    blocks = _seated(_seats(homes, visits, True, block_grams), sets)
+    links = blocks.applyInArrow(join_block, "a long, b long, jaccard double")
+    members = look_up(sets, {("digest",): homes.select("digest", "first_id")})
+    return SimilarPairs(
+        links.selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "jaccard").where(
+            "doc_a < doc_b"
+        ),
+        members.selectExpr("doc_id", "coalesce(first_id, doc_id) AS representative"),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep the document with the smallest `doc_id` of each component, with all its columns.
 
@@ -95,6 +136,21 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return docs.where("doc_id IS NULL").unionByName(once.select("row.*"))
 
 
+def _prepare(
+    docs: DataFrame, width: int, percent: int, block_grams: int, chunk_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store all sets, the homes of those that may link, and their prefix grams that span blocks."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must be from 1 to 100, and width at least 1")
+    extras = {"node": F.monotonically_increasing_id(), "n_grams": F.size("grams")}
+    sets = materialize(ordered_sets(docs, width, percent, chunk_bytes).withColumns(extras), "sets")
+    homes = _homes(sets.where("n_grams > 0"), percent, block_grams)
+    postings = homes.select("node", "block", F.explode("prefix").alias("gram"))
+    spanning = look_up(postings, {("gram",): _grams_of_several_blocks(postings)}, "inner")
+    labelled = homes.drop("prefix").withColumn("label", F.col("node"))
+    return sets, labelled, materialize(spanning, "postings")
+
+
 def _homes(sets: DataFrame, percent: int, block_grams: int) -> DataFrame:
     """One `node` for each distinct set, with its `block`, `prefix` and documents' `first_id`."""
     distinct = sets.groupBy("digest", "route", "n_grams").agg(
@@ -138,29 +194,37 @@ def _seats(
     labelled: DataFrame, visits: DataFrame, among_residents: bool, block_grams: int
 ) -> DataFrame:
     """Who meets where. A block with many visitors is copied into lanes, which share them."""
-    visitors = visits.join(labelled.select("node", "label", "weight"), "node")
+    seat = ("node", "label", "first_id", "block")
+    visitors = visits.join(labelled.drop("block"), "node")
     lanes = visitors.groupBy("block").agg(*named(lanes=f"ceil(sum(weight) / {2 * block_grams})"))
-    residents = labelled.join(lanes, "block", "left" if among_residents else "inner")
-    residents = residents.selectExpr(
-        "node", "label", "block", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
-    ).selectExpr("*", "false AS visits", f"{among_residents} AND lane = 0 AS probes")
-    visitors = match(visitors, lanes, ["block"]).selectExpr(
-        "node", "label", "block", "pmod(xxhash64(node), lanes)", "true", "true"
+    residents = (
+        labelled.join(lanes, "block", "left" if among_residents else "inner")
+        .selectExpr(*seat, "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
+        .selectExpr("*", "false AS visits", f"{among_residents} AND lane = 0 AS probes")
     )
-    return residents.union(visitors)
+    visitors = match(visitors, lanes, ["block"])
+    return residents.union(visitors.selectExpr(*seat, "pmod(xxhash64(node), lanes)", "true", "true"))
+
+
+def _seated(seats: DataFrame, sets: DataFrame) -> GroupedData:
+    grams = sets.where("n_grams > 0").select("node", "n_shingles", "grams")
+    return seats.join(grams, "node").groupBy("block", "lane")
+
+
+def _arranged(rows: pa.Table, percent: int) -> tuple[pa.Table, SetBlock]:
+    """The rows of one block with the residents first, and their sets."""
+    rows = rows.sort_by([(name, "ascending") for name in ("visits", "n_shingles", "node")])
+    sizes, residents = rows["n_shingles"].to_numpy(), np.sum(~rows["visits"].to_numpy())
+    return rows, SetBlock(sizes, *flat_values(rows["grams"]), residents, percent)
 
 
-def _links(seated: DataFrame, percent: int) -> DataFrame:
+def _spanning_links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (`a`, `b`) between labels that span whatever links the seated sets have."""
 
-    def join_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in ("visits", "n_shingles", "node")])
-        sizes, labels, visits, probes = (
-            block[name].to_numpy() for name in ("n_shingles", "label", "visits", "probes")
-        )
-        sets = SetBlock(sizes, *flat_values(block["grams"]), np.sum(~visits), percent)
-        merged = sets.merge_linked(labels, np.flatnonzero(probes))
-        labels, firsts = np.unique(labels, return_index=True)
+    def join_block(seated: pa.Table) -> pa.Table:
+        rows, block = _arranged(seated, percent)
+        merged = block.merge_linked(rows["label"].to_numpy(), np.flatnonzero(rows["probes"]))
+        labels, firsts = np.unique(rows["label"], return_index=True)
         return pa.table({"a": labels, "b": merged[firsts]}).filter(labels != merged[firsts])
 
-    return seated.groupBy("block", "lane").applyInArrow(join_block, "a long, b long")
+    return _seated(seats, sets).applyInArrow(join_block, "a long, b long")

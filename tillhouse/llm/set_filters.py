@@ -55,7 +55,7 @@ class SetBlock:
         for row in probes:
             waiting, batch = self.candidates(row), 1
             while len((waiting := waiting.only(labels[waiting.rows] != labels[row])).rows):
-                linked = self.verify(row, self.by_suffix(row, waiting.only(slice(batch))))
+                linked = self.verify(row, self.by_suffix(row, waiting.only(slice(batch)))).rows
                 if len(linked):
                     joined = np.append(labels[linked], labels[row])
                     labels[np.isin(labels, joined, kind="sort")] = joined.min()
@@ -95,14 +95,15 @@ class SetBlock:
         at_most = np.minimum(np.diff(own), np.diff(theirs)).sum(axis=1)
         return met.only(met.found + at_most >= met.needed)
 
-    def verify(self, row: int, met: Candidates) -> np.ndarray:
-        """The rows whose exact overlap with `row` suffices."""
+    def verify(self, row: int, met: Candidates) -> Candidates:
+        """Count the whole overlap, and keep the candidates for which it suffices."""
         own = self._ranks[self._offsets[row] : self._offsets[row + 1]]
         lengths = self._offsets[met.rows + 1] - met.their_next
         self._marked[own] = True
         common = offsets_of(self._marked[self._ranks[ranges(met.their_next, lengths)]])
         self._marked[own] = False
-        return met.rows[met.found + np.diff(common[offsets_of(lengths)]) >= met.needed]
+        met = met._replace(found=met.found + np.diff(common[offsets_of(lengths)]))
+        return met.only(met.found >= met.needed)
 
 
 def _ceil_div(dividend: np.ndarray, divisor: int) -> np.ndarray:
