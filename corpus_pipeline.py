@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.packing import pack_by_retrieval
 from tillhouse.llm.quality_classifier import fit_discriminant, score_quality
-from tillhouse.llm.quality_rules import apply_rules, fit_rules
+from tillhouse.llm.quality_rules import fit_rules, judge_texts
 from tillhouse.llm.secret_scan import fit_secret_model, redact_secrets
 from tillhouse.llm.statistics import stored_statistics, with_statistics
 from tillhouse.session import materialize, releasing_shuffles
@@ -27,8 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or anomalous."""
     model = fit_rules(stored_statistics(docs), read_dataset(spark, sf_dir, "labels"))
-    judged = apply_rules(with_statistics(_beside_row(docs, "text")), model)
-    return judged.where("kept").select("row.*")
+    return judge_texts(_beside_row(docs, "text"), model).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of a data folder's `documents`. Every stage's result is stored as Parquet."""
+    """The packed pieces of a data folder's `documents`. Each stage is stored as Parquet."""
     docs = read_dataset(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for name, stage in STAGES:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from importlib.resources import files
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tests.llm.texts import (
 )
 from tillhouse.llm import queries
 from tillhouse.llm.quality_classifier import FEATURES, fit_discriminant, score_quality
-from tillhouse.llm.quality_rules import apply_rules, fit_rules
+from tillhouse.llm.quality_rules import apply_rules, fit_rules, judge_texts
 from tillhouse.llm.statistics import measure, stored_statistics, with_statistics
 
 
@@ -52,7 +53,7 @@ def labels_frame(spark, labels):
 def corpus(spark):
     """Statistics of 600 texts of which every sixth is damaged on purpose, and labels for half."""
     rng = random.Random(6)
-    damages = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace("e", "#")]
+    damages = [str.upper, methodcaller("replace", " ", " | "), methodcaller("replace", "e", "#")]
     texts = [prose(rng, rng.randint(60, 300)) for _ in range(600)]
     texts[::6] = [rng.choice(damages)(text) for text in texts[::6]]
     labels = labels_frame(spark, ((number, int(number % 6 > 0)) for number in range(300)))
@@ -60,7 +61,7 @@ def corpus(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text("ab \n\r#é \0", max_size=40), min_size=1))
+@given(st.lists(st.none() | st.text("ab \n\r#é\xa0\0", max_size=40), min_size=1))
 def test_statistics_of_any_texts(texts):
     for text, found in zip(texts, measure(pa.array(texts, pa.string())).to_pylist()):
         assert counted_by_hand(text).items() <= found.items()
@@ -71,7 +72,8 @@ def test_statistics_of_odd_and_long_texts(spark):
     rows = with_statistics(with_clashes(documents(spark, texts), "n_words", "row")).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        assert (counted_by_hand(texts[row.doc_id]) | {"row": "mine"}).items() <= row.asDict().items()
+        expected = counted_by_hand(texts[row.doc_id]) | {"row": "mine"}
+        assert expected.items() <= row.asDict().items()
 
 
 def test_rules_on_the_sample(spark, sample_data):
@@ -120,7 +122,9 @@ def test_scores_follow_from_the_shrunk_covariances(spark, corpus):
 def test_odd_rows_get_verdicts(spark, corpus):
     rows = [(None, text) for text in ODD_TEXTS] * 2
     docs = with_clashes(rows_frame(spark, rows), "score", "kept", "quality", "x", "step")
-    judged = apply_rules(with_statistics(docs), fit_rules(*corpus, trees=5))
+    model = fit_rules(*corpus, trees=5)
+    judged = apply_rules(with_statistics(docs), model)
+    assert_same(judge_texts(docs, model), judged)
     scored = score_quality(judged, fit_discriminant(*corpus)).collect()
     assert len(scored) == len(rows)
     assert all(0 <= row.score <= 1 and row.kept is False for row in scored)

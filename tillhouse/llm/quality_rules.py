@@ -7,6 +7,7 @@ common kind of junk from passing as normal.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_values, offsets_of
-from tillhouse.llm.statistics import labelled_statistics
+from tillhouse.llm.arrays import offsets_of, whole
+from tillhouse.llm.statistics import STATISTICS, labelled_statistics, with_statistics
 from tillhouse.llm.trees import Forest, Split, grow_forest
 from tillhouse.session import ship_package
 
@@ -38,8 +39,6 @@ SHARES = (
     ("n_stutters", "n_words"),
     ("n_symbol_words", "n_words"),
 )
-_SHARES = [f"{part} / greatest({whole}, 1)" for part, whole in SHARES]
-_FEATURES = f"array({', '.join(_SHARES)})"
 
 
 @dataclass(frozen=True)
@@ -67,8 +66,9 @@ def fit_rules(
     """
     labelled = labelled_statistics(measured, labels).where(f"NOT ({BASE_FAILED})")
     good = labelled.where("quality = 1").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    sample = _matrix(good.limit(sample_rows).selectExpr(_FEATURES).toArrow().column(0))
-    bounds = (f"array(nvl(min({share}), 0), nvl(max({share}), 0))" for share in _SHARES)
+    sample = _shares(whole(good.limit(sample_rows).select(F.struct(*STATISTICS)).toArrow()[0]))
+    shares = (f"{part} / greatest({total}, 1)" for part, total in SHARES)
+    bounds = (f"array(nvl(min({share}), 0), nvl(max({share}), 0))" for share in shares)
     low, high = np.array(measured.where(f"n_words >= {MIN_WORDS}").selectExpr(*bounds).first()).T
     forest = _grow(sample, low, high, trees, min(rows_per_tree, len(sample)), seed)
     if not len(sample):
@@ -89,8 +89,18 @@ def apply_rules(measured: DataFrame, model: RuleModel) -> DataFrame:
     more than half its words in repeated windows. Of the others, those under the threshold are kept.
     """
     anomaly = _anomaly(measured.sparkSession, model.forest)
-    judged = measured.withColumns({"base_failed": F.expr(BASE_FAILED), "anomaly": anomaly})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
+    return _with_verdicts(measured.withColumn("anomaly", anomaly), model)
+
+
+def judge_texts(docs: DataFrame, model: RuleModel) -> DataFrame:
+    """The same as `apply_rules(with_statistics(docs), model)`, with half the Python workers."""
+    anomaly = _scorer(docs.sparkSession, model.forest)
+    return _with_verdicts(with_statistics(docs, anomaly=anomaly), model)
+
+
+def _with_verdicts(scored: DataFrame, model: RuleModel) -> DataFrame:
+    kept = ~F.expr(BASE_FAILED) & (F.col("anomaly") < model.threshold)
+    return scored.withColumns({"base_failed": F.expr(BASE_FAILED), "kept": kept})
 
 
 def _grow(
@@ -115,13 +125,17 @@ def _grow(
 
 
 def _anomaly(spark: SparkSession, forest: Forest) -> Column:
+    return F.arrow_udf(_scorer(spark, forest), "double")(F.struct(*STATISTICS))
+
+
+def _scorer(spark: SparkSession, forest: Forest) -> Callable[[pa.Array], pa.Array]:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(forest)
 
-    def anomaly(features: pa.Array) -> pa.Array:
-        return pa.array(2.0 ** -shared.value.mean_value(_matrix(features)))
+    def anomaly(statistics: pa.Array) -> pa.Array:
+        return pa.array(2.0 ** -shared.value.mean_value(_shares(statistics)))
 
-    return F.arrow_udf(anomaly, "double")(F.expr(_FEATURES))
+    return anomaly
 
 
 def _best_threshold(poor: np.ndarray, good: np.ndarray) -> float:
@@ -132,5 +146,6 @@ def _best_threshold(poor: np.ndarray, good: np.ndarray) -> float:
     return float(highest.mean()) / SCORE_STEPS
 
 
-def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return flat_values(features)[0].reshape(-1, len(SHARES))
+def _shares(statistics: pa.StructArray) -> np.ndarray:
+    counts = dict(zip(STATISTICS, map(np.asarray, statistics.flatten())))
+    return np.column_stack([counts[part] / np.maximum(counts[total], 1) for part, total in SHARES])

@@ -1,6 +1,7 @@
 """The counts over a whole text from which its quality is judged."""
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ STATISTICS = (
 )
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
+def with_statistics(docs: DataFrame, **scores: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Add the long columns `STATISTICS`, row for row. All are 0 for a null or empty text.
 
     Words are separated by ASCII white space, and lines by line feeds.
@@ -49,10 +50,20 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     * `n_repeat_words`: words in a three-word window that the text holds twice or more.
     * `n_stutters`: words that equal the word before.
     * `n_symbol_words`, `n_capital_words`: words that start with a symbol, or with a capital.
+
+    Each of `scores` turns a struct array of these into one more column, of doubles. It runs in the
+    same Python worker, where a function applied afterwards would need a second one for every task.
     """
-    kind = f"struct<{', '.join(f'{name}: long' for name in STATISTICS)}>"
-    measured = of_text(docs.sparkSession, measure, kind)
-    paired = docs.drop(*STATISTICS).select(F.struct("*"), measured).toDF("row", "measured")
+    names = (*STATISTICS, *scores)
+
+    def measure_and_score(texts: pa.Array) -> pa.Array:
+        counts = measure(texts)
+        scored = [score(counts) for score in scores.values()]
+        return pa.StructArray.from_arrays(counts.flatten() + scored, names)
+
+    kind = ", ".join(f"{name} {'double' if name in scores else 'long'}" for name in names)
+    measured = of_text(docs.sparkSession, measure_and_score, kind)
+    paired = docs.drop(*names).select(F.struct("*"), measured).toDF("row", "measured")
     return paired.select("row.*", "measured.*")
 
 

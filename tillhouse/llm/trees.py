@@ -7,6 +7,8 @@ import numpy as np
 
 Split = tuple[int, float]
 
+_ROWS_AT_ONCE = 256
+
 
 class Forest(NamedTuple):
     """Rows go to a node's `child` or, above its `threshold`, to the node after that child.
@@ -23,15 +25,15 @@ class Forest(NamedTuple):
 
     def mean_value(self, features: np.ndarray) -> np.ndarray:
         """For each row of finite `features`, the mean value of the leaves that it falls into."""
-        flat, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        total = np.zeros(len(features))
-        for root in self.roots:
-            nodes = np.full(len(features), root)
+        means = np.zeros(len(features))
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = features[start : start + _ROWS_AT_ONCE]
+            nodes = np.tile(self.roots, (len(rows), 1))
             for _ in range(self.depth):
-                above = flat[row_starts + self.feature[nodes]] > self.threshold[nodes]
-                nodes = self.child[nodes] + above
-            total += self.value[nodes]
-        return total / len(self.roots)
+                values = np.take_along_axis(rows, self.feature[nodes], axis=1)
+                nodes = self.child[nodes] + (values > self.threshold[nodes])
+            means[start : start + len(rows)] = self.value[nodes].mean(axis=1)
+        return means
 
 
 def grow_forest(
