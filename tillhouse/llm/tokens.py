@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import (
     GOLDEN,
+    SLICE_BYTES,
     binary_column,
+    cut_by_size,
     flat_bytes,
     flat_values,
     offsets_of,
@@ -123,7 +125,8 @@ class WordCache:
     """An `Encoder` that cuts texts into words and asks `encode` only for those it does not know.
 
     A word carries the white space before it. Words of up to 15 bytes are their own keys, so a hit
-    is always right. The table has a fixed size, and a newcomer evicts the word in its slot.
+    is always right. The table has a fixed size, and a newcomer evicts the word in its slot. A slot
+    holds the key's two halves, and in one number where the word's ids start and how many they are.
     """
 
     def __init__(self, encode: Encoder, slot_bits: int = 22, capacity: int = 8 << 20):
@@ -138,6 +141,16 @@ class WordCache:
         cut = _word_starts(data)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
+        # A very long text is taken a stretch of words at a time, to bound the working memory.
+        stretches = [
+            self._look_up(data[cuts[first] : cuts[last]], cuts[first : last + 1] - cuts[first])
+            for first, last in list(cut_by_size(cuts, 2 * SLICE_BYTES)) or [(0, 0)]
+        ]
+        ids, counts = map(np.concatenate, zip(*stretches))
+        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between `cuts`, and how many each word has."""
         sizes = np.diff(cuts)
         heads = eight_bytes(data, cuts[:-1], sizes)
         tails = eight_bytes(data, cuts[:-1] + 8, sizes - 8) << np.uint64(8)
@@ -163,8 +176,7 @@ class WordCache:
         else:
             known = np.concatenate((self._ids[: self._filled], new_ids))
             self._slots[:], self._filled = 0, 0
-        ids = known.take(ranges(starts, counts))
-        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return known.take(ranges(starts, counts)), counts
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
