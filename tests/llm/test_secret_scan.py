@@ -25,7 +25,7 @@ def snippet(rng: random.Random) -> tuple[str, str, bool]:
     def drawn(letters: str, length: int) -> str:
         return "".join(rng.choices(letters, k=length))
 
-    armour = "RSA PRIVATE KEY-----"
+    armour, body = "RSA PRIVATE KEY-----", drawn(ALPHANUMERIC, 64)
     return rng.choice(
         [
             ('token = "{}"', drawn(HEX, 40), True),
@@ -33,7 +33,7 @@ def snippet(rng: random.Random) -> tuple[str, str, bool]:
             ("{}", "AKIA" + drawn(string.ascii_uppercase + "234567", 16), True),
             ("{}", "ghp_" + drawn(ALPHANUMERIC, 36), True),
             ("postgres://app:{}@db.test/shop", drawn(ALPHANUMERIC, 12), True),
-            ("{}", f"-----BEGIN {armour}\n{drawn(ALPHANUMERIC, 64)}\nAB==\n-----END {armour}", True),
+            ("{}", f"-----BEGIN {armour}\n{body}\nAB==\n-----END {armour}", True),
             ("commit {}", drawn(HEX, 40), False),
             ("api_key: {}", "your-key-goes-here", False),
             ("{}", prose(rng, 8).lower().replace(" ", ""), False),

@@ -31,8 +31,8 @@ from tillhouse.llm.token_counts import length_histogram, length_profile, length_
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokens import BYTE_BPE, WORD_BPE, WordCache, library_encoder
 
-TRICKY_PARTS = [*" \n\t\r  '.,!#<|1aAsté́Σ中", "'ll", "the", "<|endoftext|>", "  "]
-TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join) | st.text(), min_size=1)
+TRICKY_PARTS = [*" \n\t\r\xa0\u2003'.,!#<|1aAsté\u0301Σ中", "'ll", "the", "<|endoftext|>", "  "]
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY_PARTS)).map("".join)
 
 
 def by_text(encoder, texts: list[str | None]) -> list[list[int]]:
@@ -46,7 +46,7 @@ def test_any_text_gets_the_ids_of_the_library(name, build):
     encoder = build(library(name).to_str())
 
     @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-    @given(TRICKY_TEXTS)
+    @given(st.lists(TRICKY_TEXT | st.text(), min_size=1))
     def agrees(texts):
         assert by_text(encoder, texts) == [library_ids(name, text) for text in texts]
 
@@ -93,12 +93,12 @@ def test_null_unknown_and_partial_ids_decode(spark):
     half_a_character = library_ids(BYTE_BPE, "🎁")[:1]
     arrays = [None, [], [None, 0, -1, 99_999, 1], half_a_character]
     rows = spark.createDataFrame([(ids,) for ids in arrays], "ids array<int>").coalesce(1)
-    assert_rows(decode_ids(rows, BYTE_BPE).select("decoded"), ("",), ("",), ('!"',), ("�",))
+    assert_rows(decode_ids(rows, BYTE_BPE).select("decoded"), ("",), ("",), ('!"',), ("\ufffd",))
 
 
 def test_invalid_utf8_is_replaced(spark):
     docs = spark.sql("SELECT string(X'61FF') AS text")
-    assert encode_texts(docs, BYTE_BPE).first().ids == library_ids(BYTE_BPE, "a�")
+    assert encode_texts(docs, BYTE_BPE).first().ids == library_ids(BYTE_BPE, "a\ufffd")
 
 
 def test_unsupported_tokenizers_are_refused(spark, tmp_path):

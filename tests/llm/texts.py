@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "Two  Words",
     "it's they'LL we'd've 'quoted' x's.'t",
     "a  b \n c\n\n\nd \n",
-    "wide  space　 and \nmore\u0085 of  it\x1c .",
-    "ΟΔΟΣ İstanbul STRAẞE é ́x 中文没有空格的句子 🎁👩‍👩‍👧",
+    "wide\xa0 space\u3000 and\u2028\nmore\u0085 of\u1680 it\x1c .",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 \u0301x 中文没有空格的句子 🎁👩\u200d👩\u200d👧",
     "before  <|endoftext|>after\n <|startoftext|><|endoftext|>. <|ENDOFTEXT|>",
     "nul\x00byte a\x00 a\x00\x00 1234567890 3.14",
     "same line\nsame line\n \n \nsame line\r\n#*$%&|<>",
@@ -70,6 +70,7 @@ def sample_column(data_dir: str, table: str, key: str, value: str) -> dict:
 
 @cache
 def library(name: str) -> Tokenizer:
+    """The tokenizers library's own reading of a tokenizer file."""
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 

@@ -181,7 +181,7 @@ def _open_visits(postings: DataFrame, labelled: DataFrame) -> DataFrame:
     A gram's `owner` in a block is the one label of its holders there, or -1 if they have several.
     Sets are matched with owners first, so the blocks that their own group fills cost them nothing.
     """
-    postings = postings.select("node", "block", "gram").join(labelled.select("node", "label"), "node")
+    postings = postings.join(labelled.select("node", "label"), "node")
     owner = "if(min(label) = max(label), min(label), -1)"
     owned = postings.groupBy("gram", F.col("block").alias("target")).agg(*named(owner=owner))
     owners = owned.groupBy("gram", "owner").agg(*named(last_target="max(target)"))
@@ -202,8 +202,8 @@ def _seats(
         .selectExpr(*seat, "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
         .selectExpr("*", "false AS visits", f"{among_residents} AND lane = 0 AS probes")
     )
-    visitors = match(visitors, lanes, ["block"])
-    return residents.union(visitors.selectExpr(*seat, "pmod(xxhash64(node), lanes)", "true", "true"))
+    role = named(lane="pmod(xxhash64(node), lanes)", visits="true", probes="true")
+    return residents.unionByName(match(visitors, lanes, ["block"]).select(*seat, *role))
 
 
 def _seated(seats: DataFrame, sets: DataFrame) -> GroupedData:

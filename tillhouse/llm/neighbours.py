@@ -107,7 +107,8 @@ def leaves_for_recall(
     # At most `trial_queries` times `k` rows.
     wanted = F.broadcast(truth.select("query_id", F.explode("vec_ids").alias("vec_id")))
     filed = index.rows.join(wanted, "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
-    visits = (forest.visit(each, forest.leaf_count) for each in _matrix(trials["embedding"], length))
+    asking = _matrix(trials["embedding"], length)
+    visits = (forest.visit(query, forest.leaf_count) for query in asking)
     turn_of_leaf = dict(zip(trials["vec_id"].to_pylist(), map(np.argsort, visits)))
     turns = [turn_of_leaf[query][leaves].min() for query, _, leaves in filed.collect()]
     return int(np.quantile(turns or [0], recall, method="higher")) + 1
@@ -131,7 +132,7 @@ def _hash_sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
 
 
 def _tiles(queries: DataFrame, vectors: DataFrame) -> list:
-    """Group both sides by leaf, cutting a crowded leaf so that each part meets each of the other's."""
+    """Group both sides by leaf. A crowded leaf is cut into parts, which all meet the other's."""
     sides = {"query": queries, "vector": vectors}
     sides = {name: rows.withColumn("leaf", F.explode("leaves")) for name, rows in sides.items()}
     query_parts, vector_parts = (

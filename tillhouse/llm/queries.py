@@ -18,9 +18,8 @@ HELD_OUT = "crc32(CAST(string(doc_id) AS binary)) % 5 = 0"
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 related tokens."""
     pieces = packing.pack_by_retrieval(_documents(spark, data_dir))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings by inner product, for every twentieth one among all."""
     vectors = read_dataset(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

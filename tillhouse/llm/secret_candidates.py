@@ -30,7 +30,8 @@ _ARMOUR, _BASE64 = "[A-Z ]{0,16}PRIVATE KEY-----", "[A-Za-z0-9+/=]"
 # The first group of a pattern is the candidate. Of overlapping ones, the earlier kind counts.
 KINDS = {
     "private_key": (
-        rf"(-----BEGIN {_ARMOUR}(?:\s+{_BASE64}{{16,}})*(?:(?:\s+{_BASE64}+)?\s+-----END {_ARMOUR})?)"
+        rf"(-----BEGIN {_ARMOUR}(?:\s+{_BASE64}{{16,}})*"
+        rf"(?:(?:\s+{_BASE64}+)?\s+-----END {_ARMOUR})?)"
     ),
     "issued_token": rf"\b({'|'.join(_ISSUED)})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{3,})@",

@@ -33,7 +33,12 @@ class SetBlock:
     """
 
     def __init__(
-        self, sizes: np.ndarray, grams: np.ndarray, offsets: np.ndarray, residents: int, percent: int
+        self,
+        sizes: np.ndarray,
+        grams: np.ndarray,
+        offsets: np.ndarray,
+        residents: int,
+        percent: int,
     ):
         self._sizes, self._offsets, self._percent = sizes, offsets, percent
         distinct, self._ranks = np.unique(grams, return_inverse=True)
@@ -85,7 +90,7 @@ class SetBlock:
         return met.only(alike & (met.found + rest >= needed))
 
     def by_suffix(self, row: int, met: Candidates) -> Candidates:
-        """Cut both suffixes at the same grams: no stretch can overlap by more than its shorter side."""
+        """Cut both suffixes at the same grams: a stretch overlaps by its shorter side at most."""
         start, end = self._prefix_ends[row], self._offsets[row + 1]
         pivots = np.arange(start, end, (end - start) // SUFFIX_PIVOTS + 1)
         own = np.empty((len(met.rows), len(pivots) + 2), np.int64)

@@ -103,7 +103,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
-    """Tell each sender its counters that hold two documents or more, with four levels per doubling."""
+    """Tell each sender the level of its counters above one, with four levels per doubling."""
     keys, offsets = flat_bytes(bucket["keys"])
     keys, holders = keys.view(np.uint32), flat_bytes(bucket["holders"])[0].view(np.uint32)
     order = np.argsort(keys)

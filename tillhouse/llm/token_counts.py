@@ -46,7 +46,7 @@ def length_profile(histogram: DataFrame, limits: Sequence[int] = CONTEXT_LIMITS)
     Beside `n_tokens` and `n_docs` stand `docs_longer`; `truncated_tokens`, which remain when every
     document is cut to that length; `quantile`, the share of documents that fit; and `total_docs`
     and `total_tokens`. Up to the next row, `truncated_tokens` grows by `docs_longer` with every
-    token of limit. Histograms of several corpora may be given as a union. An empty one gives no rows.
+    token of limit. A union of histograms counts as one corpus, and an empty one gives no rows.
     """
     counts = histogram.select("n_tokens", "n_docs")
     asked = F.explode(F.lit(list(limits)).cast("array<long>"))
@@ -89,9 +89,9 @@ def length_profile(histogram: DataFrame, limits: Sequence[int] = CONTEXT_LIMITS)
 def length_quantiles(profile: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For each `share`, the smallest `n_tokens` within which that share of the documents fit."""
     exact = F.array(*(F.lit(Decimal(str(share))).cast("decimal(13,12)") for share in shares))
-    fitting = "total_docs - docs_longer"
+    needed, fitting = "greatest(ceil(share * total_docs), 1)", "total_docs - docs_longer"
     return (
         profile.withColumn("share", F.explode(exact))
-        .where(f"greatest(ceil(share * total_docs), 1) BETWEEN {fitting} - n_docs + 1 AND {fitting}")
+        .where(f"{needed} BETWEEN {fitting} - n_docs + 1 AND {fitting}")
         .selectExpr("double(share) AS share", "n_tokens")
     )
