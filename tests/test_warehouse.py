@@ -29,6 +29,14 @@ def test_tables_are_found_again_from_the_folder_alone(spark, warehouse):
         again.read("unknown")
 
 
+def test_a_reader_sees_the_partitions_and_columns_that_another_job_stores(spark, warehouse):
+    reader = reopened(warehouse)
+    for number, columns in enumerate([["id"], ["id"], ["id", "id AS twin"]]):
+        warehouse.replace("t", spark.range(number, 3).selectExpr(*columns, f"{number} AS p"), "p")
+        expected = ((*[n] * len(columns), number) for n in range(number, 3))
+        assert_rows(reader.read("t"), *expected)
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     for batch in ("first", "second", "first"):
         warehouse.append("t", spark.range(1), batch)

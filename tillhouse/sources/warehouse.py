@@ -63,8 +63,7 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The table's name in SQL."""
-        if not re.fullmatch(r"[A-Za-z]\w*", name):
-            raise ValueError(f"{name!r} cannot name a table")
+        _require_table_name(name)
         return f"{identifier(self.database)}.{identifier(name)}"
 
     def exists(self, name: str) -> bool:
@@ -94,7 +93,7 @@ class Warehouse:
             query = query.replace("{source}", self.qualified(source))
             self.spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT {comment} AS {query}")
         elif self.spark.catalog.tableExists(table):
-            self.spark.catalog.refreshTable(table)
+            self._refresh(name)
         else:
             self._register(name, self.stored_schema(name))
         return self.spark.table(table)
@@ -202,8 +201,10 @@ class Warehouse:
         text = self.folder.last_note(f"_schemas/{name}")
         return StructType.fromJson(json.loads(text)) if text else None
 
-    def _write_draft(self, name: str, rows: DataFrame, draft: str, partition_by: str | None) -> None:
-        self.qualified(name)
+    def _write_draft(
+        self, name: str, rows: DataFrame, draft: str, partition_by: str | None
+    ) -> None:
+        _require_table_name(name)
         partition_by = partition_by if partition_by in rows.columns else None
         rows.write.parquet(self.folder.path(draft), partitionBy=partition_by)
         layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
@@ -231,6 +232,21 @@ class Warehouse:
         for part in parts:
             self.folder.move_once(part, f"{retired}/{part}")
             self.folder.move_once(f"{drafts}/{part}", part)
+        self._register_anew(name)
+
+    def _refresh(self, name: str) -> None:
+        """Catch up with the files, partitions and columns that other jobs have stored."""
+        table, layout = self.qualified(name), self._layout(name)
+        self.spark.catalog.refreshTable(table)
+        schema = self.stored_schema(name)
+        if schema is None and layout:
+            schema = StructType.fromJson(layout["schema"])
+        if schema and set(schema.names) != set(self.spark.table(table).columns):
+            self._register_anew(name)
+        elif layout.get("partition_by"):
+            self.spark.catalog.recoverPartitions(table)
+
+    def _register_anew(self, name: str) -> None:
         # The table is external, so dropping it from the catalog leaves its files alone.
         if self.spark.catalog.tableExists(self.qualified(name)):
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
@@ -258,3 +274,8 @@ class Warehouse:
             + (f" COMMENT {literal(comment)}" if comment else "")
         )
         self.spark.catalog.recoverPartitions(table)
+
+
+def _require_table_name(name: str) -> None:
+    if not re.fullmatch(r"[A-Za-z]\w*", name):
+        raise ValueError(f"{name!r} cannot name a table")
