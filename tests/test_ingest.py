@@ -245,8 +245,14 @@ def test_thousands_of_new_names_stop_nothing_and_lose_no_value(landing, warehous
 def test_types_of_their_own_hold_every_value_and_later_misfits_are_kept(landing, warehouse):
     tracking, noon = "12345678901234567890", "2025-01-01T12:00:00"
     waves = [
-        {"a.csv": f"n,kg,tracking\n-0,1,{tracking}\n", "b.json": f'{{"n":"7","kg":0.5,"at":"{noon}"}}'},
-        {"c.csv": f"n,kg,at,channel\n5.5,0.1234567890123456,{noon},8\n007,,,\n", "d.json": '{"n":""}'},
+        {
+            "a.csv": f"n,kg,tracking\n-0,1,{tracking}\n",
+            "b.json": f'{{"n": "7", "kg": 0.5, "at": "{noon}"}}',
+        },
+        {
+            "c.csv": f"n,kg,at,channel\n5.5,0.1234567890123456,{noon},8\n007,,,\n",
+            "d.json": '{"n": ""}',
+        },
     ]
     for files in waves:
         for name, content in files.items():

@@ -3,7 +3,7 @@
 from tests.builders import frame, sale
 from tests.comparison import assert_rows, bag, run_sql
 from tillhouse.masterdata.customers import identity_groups
-from tillhouse.masterdata.locations import merge_spellings
+from tillhouse.masterdata.locations import entry_places, merge_spellings
 from tillhouse.masterdata.queries import location_fuzzy_merge
 from tillhouse.schema import ADDRESS
 
@@ -69,3 +69,14 @@ def test_identities_chain_through_mailboxes_and_addresses(spark):
         *((name, email, "Ann Ray", " B@x.test", 3, 30) for name, email, _ in people[:3]),
         *((name, email, name, email, 1, 10) for name, email, _ in people[3:6]),
     )
+
+
+def test_each_typed_address_gets_its_place_once(spark):
+    typed = [USUAL, USUAL, *SAME_PLACE, OTHER_PLACES[0], (None,) * 4]
+    entries = [{"entry_id": n, **dict(zip(ADDRESS, address))} for n, address in enumerate(typed)]
+    places = entry_places(frame(spark, entries * 2, "address_entries"))
+    meant = [USUAL] * (2 + len(SAME_PLACE)) + typed[-2:]
+    assert_rows(
+        places.select("entry_id", *(f"merged_{name}" for name in ADDRESS)),
+        *((number, *address) for number, address in enumerate(meant)),
+    )

@@ -138,7 +138,8 @@ def value_counts(bronze: DataFrame, schema: StructType) -> DataFrame:
         for field in file_columns(schema)
     ]
     stored = ", ".join(cell(*column) for column in columns)
-    rescued = f"transform(map_entries({RESCUED.name}), it -> {cell('it.key', 'it.value', 'string')})"
+    as_text = cell("entry.key", "entry.value", "string")
+    rescued = f"transform(map_entries({RESCUED.name}), entry -> {as_text})"
     types = "".join(f", {name}, '{kind}'" for name, _, kind in columns)
     return (
         bronze.selectExpr(f"inline(concat(array({stored}), coalesce({rescued}, array())))")

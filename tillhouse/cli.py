@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--incremental", action="store_true", help="process only the new records")
     tables.set_defaults(command=_refresh)
 
-    withdraw = commands.add_parser("withdraw", parents=[target], help="take files out of all tables")
+    withdraw = commands.add_parser("withdraw", parents=[target], help="take faulty files out")
     withdraw.add_argument("files", nargs="+", help="their paths below the landing folder")
     withdraw.set_defaults(command=_withdraw)
 

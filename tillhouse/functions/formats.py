@@ -51,7 +51,8 @@ def json_members(line: str) -> str:
     may_hold_mark = " OR ".join(
         f"contains({line}, {literal(sign)})" for sign in (_NUMBER_MARK, r"\uf", r"\uF")
     )
-    escaped = f"if({may_hold_mark}, regexp_replace({line}, {literal(_MARK_IN_DATA)}, '$0_'), {line})"
+    with_underscores = f"regexp_replace({line}, {literal(_MARK_IN_DATA)}, '$0_')"
+    escaped = f"if({may_hold_mark}, {with_underscores}, {line})"
     pattern = literal(_UP_TO_NEXT_NUMBER + _JSON_NUMBER)
     marked = f"""regexp_replace({escaped}, {pattern}, '$1"{_NUMBER_MARK}$2"')"""
     # Spark stops reading after the first value. So the line goes into an array, in which an object

@@ -101,7 +101,7 @@ def merge_spellings(silver: DataFrame) -> DataFrame:
 
 
 def entry_places(entries: DataFrame) -> DataFrame:
-    """Each `entry_id` once, with its address and the key and spelling of the place it merges into."""
+    """Each `entry_id` once, with its address and the key and spelling of its place."""
     entries = entries.select("entry_id", *ADDRESS).distinct()
     places = merge_spellings(entries).drop("location_key", "spellings", "row_count")
     return look_up(entries, {ADDRESS: materialize(places, "places")})

@@ -71,7 +71,7 @@ def _affinities(history: DataFrame, min_shared_baskets: int) -> DataFrame:
 
 
 def _ranked_lists(owned: DataFrame, affinities: DataFrame) -> DataFrame:
-    """Each list's products with `score`, `rank` and `length`; `bought` is null in the shared one."""
+    """All lists, with `score`, `rank` and `length`. In the shared one, `bought` is null."""
     customers = owned.selectExpr("count(DISTINCT customer_name)").scalar()
     popular = materialize(
         owned.groupBy("product_id")
@@ -94,7 +94,8 @@ def _pages_to_read(owned: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
     """For each customer, enough pages of each of their lists to find `limit` new products in it."""
     depths = owned.groupBy("customer_name").agg(*named(depth=f"count(*) + {limit}"))
     depths = materialize(depths, "depths")
-    readers = owned.toDF("customer_name", "bought").union(depths.selectExpr("customer_name", "NULL"))
+    of_shared_list = depths.selectExpr("customer_name", "NULL")
+    readers = owned.toDF("customer_name", "bought").union(of_shared_list)
     lengths = lists.where("rank = 0").select("bought", "length")
     last_page = f"(least(depth, length) - 1) div {RANKS_PER_PAGE}"
     return look_up(readers, {("customer_name",): depths, ("bought",): lengths}, "inner").selectExpr(

@@ -53,15 +53,15 @@ def look_up(
     lanes = _lane_counts(rows, shuffled, multiplying) if shuffled else {}
     if lanes:
         salt = "spark_partition_id()" + (" + bigint(hash(*))" if multiplying else "")
-        rows = rows.selectExpr("*", f"{salt} AS salt")
+        rows = rows.selectExpr("*", f"{salt} AS lookup_salt")
     for keys, table in tables.items():
         if keys in lanes:
-            dealt = rows.selectExpr("*", f"int(pmod(salt, {lanes[keys]})) AS lane")
-            copied = table.selectExpr("*", f"explode(sequence(0, {lanes[keys]} - 1)) AS lane")
-            rows = match(dealt, copied, [*keys, "lane"], how).drop("lane")
+            dealt = rows.selectExpr("*", f"int(pmod(lookup_salt, {lanes[keys]})) AS lookup_lane")
+            copied = table.selectExpr("*", f"explode(sequence(0, {lanes[keys]} - 1)) AS lookup_lane")
+            rows = match(dealt, copied, [*keys, "lookup_lane"], how).drop("lookup_lane")
         else:
             rows = match(rows, table, keys, how)
-    return rows.drop("salt") if lanes else rows
+    return rows.drop("lookup_salt")
 
 
 def is_small(table: DataFrame) -> bool:

@@ -38,10 +38,13 @@ NINE_TABLES = (BRONZE, SILVER, DAILY_GOLD, CUSTOMER_GOLD, *star.DIMENSION_KEYS,
 EVIDENCE = {"transaction_id": ("transaction_date", *BUYER), "product_id": ("product_name", "price")}
 
 
-def faulty_files(bronze: DataFrame, max_percent: int = 20, rules: Rules = SILVER_RULES) -> DataFrame:
+def faulty_files(
+    bronze: DataFrame, max_percent: int = 20, rules: Rules = SILVER_RULES
+) -> DataFrame:
     """Each `filesource` of whose records more than `max_percent` fail `rules`."""
     excess = f"100 * count_if(({passes(rules)}) IS NOT TRUE) - {max_percent} * count(*)"
-    return bronze.groupBy("filesource").agg(*named(excess=excess)).where("excess > 0").drop("excess")
+    files = bronze.groupBy("filesource").agg(*named(excess=excess))
+    return files.where("excess > 0").select("filesource")
 
 
 def withdraw_files(warehouse: Warehouse, files: DataFrame) -> dict[str, DataFrame]:
@@ -144,7 +147,9 @@ def _corrected(
     return dict(zip(steps, concurrently(silver.sparkSession, *steps.values())))
 
 
-def _only_value(silver: DataFrame, name: str, keys: Sequence[str], rejected: DataFrame) -> DataFrame:
+def _only_value(
+    silver: DataFrame, name: str, keys: Sequence[str], rejected: DataFrame
+) -> DataFrame:
     """For the `keys` of records that lack the id `name`: silver's id, where it has just one."""
     wanted = materialize(rejected.where(f"{name} IS NULL").select(*keys).dropna().distinct(), name)
     witnesses, _ = _split(silver.select(*keys, name), wanted)

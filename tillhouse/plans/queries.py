@@ -73,9 +73,9 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected record with the ids that could be restored, and whether it reached silver."""
     warehouse = Warehouse.scratch(spark)
     refresh_silver(warehouse, read_dataset(spark, data_dir, "sales_raw"))
-    shown = ("filesource", *corrections.EVIDENCE, "transaction_date", "product_name", "total_amount")
+    shown = ("transaction_id", "product_id", "transaction_date", "product_name", "total_amount")
     replayed = corrections.replay_quarantine(warehouse)
-    return money_as_double(replayed.select(*shown, "restored_ids", "status"))
+    return money_as_double(replayed.select("filesource", *shown, "restored_ids", "status"))
 
 
 def withdraw_faulty_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def refresh_from_silver(
 ) -> dict[str, DataFrame]:
     """Replace and check gold and, unless `through` stops there, the star; return their tables."""
     builders = [refresh_gold, refresh_star] if through >= Layer.STAR else [refresh_gold]
-    built = concurrently(warehouse.spark, *(partial(build, warehouse, silver) for build in builders))
+    steps = (partial(build, warehouse, silver) for build in builders)
+    built = concurrently(warehouse.spark, *steps)
     return {name: rows for tables in built for name, rows in tables.items()}
 
 

@@ -3,7 +3,8 @@ WITH runs (refresh_run, loaded_before) AS (
   VALUES (1, DATE '2024-04-01'), (2, DATE '2024-07-01'), (3, DATE '2024-10-01'), (4, 'infinity')
 ), counts AS (
   SELECT refresh_run, count(filesource) AS total, count(transaction_id) AS transaction_id_present,
-    count(product_id) AS product_id_present, count(transaction_id || product_id) AS valid_transaction
+    count(product_id) AS product_id_present,
+    count(transaction_id || product_id) AS valid_transaction
   FROM runs LEFT JOIN sales_raw ON inserted_timestamp < loaded_before
   GROUP BY refresh_run
 )

@@ -1,6 +1,7 @@
 WITH records AS (
   SELECT *, transaction_id || product_id IS NOT NULL AS is_valid,
-    5 * count_if(NOT is_valid) OVER file <= count(*) OVER file AS stays, row_number() OVER () AS line
+    5 * count_if(NOT is_valid) OVER file <= count(*) OVER file AS stays,
+    row_number() OVER () AS line
   FROM sales_raw WINDOW file AS (PARTITION BY filesource)
 ), silver AS (
   SELECT *, [delivery_address, city, state, zip_code] AS address,

@@ -121,7 +121,8 @@ def refresh_star(warehouse: Warehouse, silver: DataFrame) -> Star:
     """Replace the five tables, check the stored keys and the fact's totals, and return them."""
     with cached(silver.select(*BUYER, *ADDRESS).distinct()) as buyers:
         from_buyers = {DIM_LOCATION: locations(buyers), DIM_CUSTOMER: customers(buyers)}
-        star = store_tables(warehouse, dimension_tables(silver) | from_buyers | {FACT: facts(silver)})
+        dimensions = dimension_tables(silver) | from_buyers
+        star = store_tables(warehouse, dimensions | {FACT: facts(silver)})
     checks = partial(require_sound_keys, star), partial(require_fact_preserved, star[FACT], silver)
     concurrently(warehouse.spark, *checks)
     return star

@@ -148,7 +148,8 @@ def storable_fields(found: Sequence[StructField], schema: StructType) -> list[St
 
 
 def _typed(i: int, field: StructField) -> str:
-    return (typed_losslessly if is_inferred(field) else typed)(f"text_{i}", field.dataType, "is_json")
+    as_type = typed_losslessly if is_inferred(field) else typed
+    return as_type(f"text_{i}", field.dataType, "is_json")
 
 
 def _texts(elements: Iterable[str]) -> str:
@@ -170,7 +171,7 @@ def _with_other_values(records: DataFrame, known: Iterable[str]) -> DataFrame:
 def _with_texts(records: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """Add `text_<i>`: the value of the i-th column as written, null if it is missing."""
     names = _texts(literal(source_name(field)) for field in columns)
-    are_bare = (isinstance(each.dataType, NumericType) and not is_inferred(each) for each in columns)
+    are_bare = (isinstance(one.dataType, NumericType) and not is_inferred(one) for one in columns)
     in_json = json_values("members", names, f"array({', '.join([*map(str, are_bare), 'false'])})")
     in_csv = csv_values("fields", "header", names)
     texts = (f"nullif(get(texts, {i}), missing) AS text_{i}" for i in range(len(columns)))
