@@ -83,11 +83,10 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
             for word in set(query)
         )
 
-    index = InvertedIndex(pa.array(texts[:20]), corpus_statistics(documents(spark, texts)))
-    for seed in range(20):
-        expected = [-math.inf] * seed + [bm25(words[seed], doc) for doc in words[seed:20]]
+    index = InvertedIndex(pa.array(texts[:40]), corpus_statistics(documents(spark, texts)))
+    for seed in range(40):
+        expected = [bm25(words[seed], doc) for doc in words[:40]]
         assert index.search(seed) == pytest.approx(expected, rel=1e-5)
-        index.take_out(seed)
 
 
 def test_copies_of_one_text_spread_over_many_shards(spark):

@@ -77,28 +77,22 @@ def sequences(pieces: DataFrame, window: int = 1_024, pad_id: int = 0) -> DataFr
     """Join the pieces into rows of `sequence_id`, `doc_ids`, `n_tokens` and padded `ids`."""
     in_order = "array_sort(collect_list(struct(offset, doc_id, ids)))"
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', int({window} - n_tokens)))"
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(*named(pieces=in_order, n_tokens="sum(length)"))
-        .selectExpr(
-            "sequence_id",
-            "pieces.doc_id AS doc_ids",
-            "n_tokens",
-            f"concat(aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)), {padding}) AS ids",
-        )
-    )
+    joined = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"
+    columns = named(doc_ids="pieces.doc_id", n_tokens="n_tokens", ids=f"{joined} || {padding}")
+    gathered = pieces.groupBy("sequence_id").agg(*named(pieces=in_order, n_tokens="sum(length)"))
+    return gathered.select("sequence_id", *columns)
 
 
 def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.ndarray:
     """The order in which the documents of one shard fill its windows."""
-    order, filled, scores = [], 0, np.zeros(len(lengths))
-    for _ in lengths:
-        doc = int(scores.argmax())
+    order, filled = [], 0
+    scores, used = np.zeros(len(lengths)), np.zeros(len(lengths), bool)
+    while len(order) < len(lengths):
+        doc = int(np.where(used, -1, scores).argmax())
         order.append(doc)
+        used[doc] = True
         is_seed = filled == 0 or filled + lengths[doc] > window
         filled = (filled + lengths[doc]) % window
         if is_seed and filled:
             scores = index.search(doc)
-        index.take_out(doc)
-        scores[doc] = -np.inf
     return np.array(order)

@@ -33,6 +33,9 @@ TERMS = 1 << TERM_BITS
 # The usual BM25 parameters for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 
+# The postings of a term in at least one of this many documents of a shard are kept as a dense row.
+DENSE_ONE_IN = 8
+
 # Counters are summed in bands of this many, each band by one task.
 _BAND = 1 << 15
 
@@ -91,9 +94,10 @@ def corpus_statistics(docs: DataFrame) -> Corpus:
 
 
 class InvertedIndex:
-    """The postings of one shard, from which documents can be taken out.
+    """The postings of one shard, whose documents are known by their position in `texts`.
 
-    Documents are known by their position in `texts`.
+    Common terms make up most postings. Each has a row with a weight for every document, because
+    such rows add up far faster than lists.
     """
 
     def __init__(self, texts: pa.Array, corpus: Corpus):
@@ -101,32 +105,30 @@ class InvertedIndex:
         lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
         words = np.concatenate([terms for terms, _ in parts])
         postings, uses = tally(words << 32 | rows_of(offsets_of(lengths)))
-        terms, docs = postings >> 32, postings & 0xFFFFFFFF
+        terms, self._docs = postings >> 32, postings & 0xFFFFFFFF
         damping = K1 * (1 - B + B * lengths / corpus.mean_words)
-        self._unused = np.ones(len(texts), bool)
-        self._keep(terms, docs, corpus.idf[terms] * uses * (K1 + 1) / (uses + damping[docs]))
+        self._weights = corpus.idf[terms] * uses * (K1 + 1) / (uses + damping[self._docs])
+
+        offsets = run_offsets(terms)
+        lists = rows_of(offsets)
+        self._list_starts, self._list_sizes = offsets[:-1], np.diff(offsets)
+        self._lists_by_doc = np.sort(self._docs << 32 | lists) & 0xFFFFFFFF
+        self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=len(texts)))
+
+        is_common = self._list_sizes * DENSE_ONE_IN >= len(texts)
+        self._row_of_list = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self._rows = np.zeros((is_common.sum(), len(texts)), np.float32)
+        moved = is_common[lists]
+        self._rows[self._row_of_list[lists[moved]], self._docs[moved]] = self._weights[moved]
+        self._list_sizes[is_common] = 0
 
     def search(self, doc: int) -> np.ndarray:
-        """The BM25 score of each document for all terms of the unused `doc`; -inf if taken out."""
-        if self._stale > len(self._docs) // 3:
-            live = self._unused[self._docs]
-            self._keep(self._terms[live], self._docs[live], self._weights[live])
+        """The BM25 score of every document for a query of all terms of `doc`."""
         lists = self._lists_by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
         hits = ranges(self._list_starts[lists], self._list_sizes[lists])
-        scores = np.bincount(self._docs.take(hits), self._weights.take(hits), len(self._unused))
-        return np.where(self._unused, scores, -np.inf)
-
-    def take_out(self, doc: int) -> None:
-        self._unused[doc] = False
-        self._stale += self._doc_offsets[doc + 1] - self._doc_offsets[doc]
-
-    def _keep(self, terms: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> None:
-        """Hold these postings, which are sorted by term, and note the lists each document is in."""
-        self._terms, self._docs, self._weights, self._stale = terms, docs, weights, 0
-        lists = run_offsets(terms)
-        self._list_starts, self._list_sizes = lists[:-1], np.diff(lists)
-        self._lists_by_doc = np.sort(docs << 32 | rows_of(lists)) & 0xFFFFFFFF
-        self._doc_offsets = offsets_of(np.bincount(docs, minlength=len(self._unused)))
+        listed = np.bincount(self._docs.take(hits), self._weights.take(hits), self._rows.shape[1])
+        rows = self._row_of_list[lists]
+        return listed + self._rows.take(rows[rows >= 0], axis=0).sum(axis=0)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
