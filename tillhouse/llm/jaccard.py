@@ -24,7 +24,7 @@ from tillhouse.llm.arrays import flat_values, whole
 from tillhouse.llm.set_filters import SetBlock
 from tillhouse.llm.shingles import CHUNK_BYTES, ordered_sets
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import look_up, match
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import weight_before
 from tillhouse.session import materialize, releasing_shuffles
 
@@ -181,12 +181,14 @@ def _open_visits(postings: DataFrame, labelled: DataFrame) -> DataFrame:
     A gram's `owner` in a block is the one label of its holders there, or -1 if they have several.
     Sets are matched with owners first, so the blocks that their own group fills cost them nothing.
     """
-    postings = postings.join(labelled.select("node", "label"), "node")
+    postings = postings.select("node", "block", "gram")
+    postings = materialize(postings.join(labelled.select("node", "label"), "node"), "postings")
     owner = "if(min(label) = max(label), min(label), -1)"
     owned = postings.groupBy("gram", F.col("block").alias("target")).agg(*named(owner=owner))
     owners = owned.groupBy("gram", "owner").agg(*named(last_target="max(target)"))
-    strangers = match(postings, owners, ["gram"]).where("label <> owner AND block < last_target")
-    visits = match(strangers, owned, ["gram", "owner"]).where("block < target")
+    met = look_up(postings, {("gram",): owners}, "inner")
+    strangers = materialize(met.where("label <> owner AND block < last_target"), "strangers")
+    visits = look_up(strangers, {("gram", "owner"): owned}, "inner").where("block < target")
     return visits.selectExpr("node", "target AS block").distinct()
 
 
@@ -197,13 +199,14 @@ def _seats(
     seat = ("node", "label", "first_id", "block")
     visitors = visits.join(labelled.drop("block"), "node")
     lanes = visitors.groupBy("block").agg(*named(lanes=f"ceil(sum(weight) / {2 * block_grams})"))
+    lanes = materialize(lanes, "lanes")
     residents = (
         labelled.join(lanes, "block", "left" if among_residents else "inner")
         .selectExpr(*seat, "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
         .selectExpr("*", "false AS visits", f"{among_residents} AND lane = 0 AS probes")
     )
     role = named(lane="pmod(xxhash64(node), lanes)", visits="true", probes="true")
-    return residents.unionByName(match(visitors, lanes, ["block"]).select(*seat, *role))
+    return residents.unionByName(look_up(visitors, {("block",): lanes}).select(*seat, *role))
 
 
 def _seated(seats: DataFrame, sets: DataFrame) -> GroupedData:
