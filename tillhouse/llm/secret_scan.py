@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.functions.expressions import named
-from tillhouse.llm.arrays import binary_column, flat_bytes, flat_values, text_slices
+from tillhouse.llm.arrays import binary_column, flat_bytes, run_offsets, text_slices
 from tillhouse.llm.secret_candidates import (
     LONGEST_WORD,
     REDACTED,
@@ -30,7 +30,6 @@ from tillhouse.llm.secret_candidates import (
 from tillhouse.llm.tasks import valid_text
 from tillhouse.llm.trees import Forest, Split, grow_forest
 from tillhouse.llm.words import SEARCH_TERMS
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import ship_package
 
 
@@ -115,11 +114,14 @@ def fit_secret_model(
                 "reason": F.expr("nvl2(verdict, 'by hand', reason)"),
             }
         )
-    order = f"xxhash64({seed}, doc_id, start, features)"
-    labelled = findings.where("label IN (0, 1)")
-    sample = top_per_group(labelled, ["label", "reason"], order, findings_per_reason).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("label", "reason", "position")])
-    return SecretModel(_grow(sample, trees, seed), dictionary)
+    # Findings compete for a fixed number of places, so that no task sees a whole reason's worth.
+    lot = f"xxhash64({seed}, doc_id, start, features)"
+    sample = (
+        findings.where("label IN (0, 1)")
+        .groupBy("label", "reason", *named(place=f"pmod({lot}, {findings_per_reason})"))
+        .agg(*named(features=f"min_by(features, {lot})"))
+    )
+    return SecretModel(_grow(sorted(sample.collect()), trees, seed), dictionary)
 
 
 def redact_secrets(
@@ -167,13 +169,13 @@ def _redact(text: str, spans: list[tuple]) -> str:
     return REDACTED.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def _grow(sample: pa.Table, trees: int, seed: int) -> Forest:
+def _grow(sample: list[Row], trees: int, seed: int) -> Forest:
     """A random forest with Gini splits, on bootstrap samples that draw alike from every reason."""
     random = np.random.default_rng(seed)
-    labels = sample["label"].to_numpy()
-    features = flat_values(sample["features"])[0].reshape(len(labels), -1 if len(labels) else 1)
-    firsts = np.flatnonzero(sample["position"].to_numpy() == 1)
-    ends = np.append(firsts, len(labels))[1:]
+    labels = np.array([finding.label for finding in sample])
+    features = np.array([finding.features for finding in sample])
+    reasons = run_offsets(np.array([f"{finding.label} {finding.reason}" for finding in sample]))
+    firsts, ends = reasons[:-1], reasons[1:]
 
     def choose_split(rows: np.ndarray) -> Split | None:
         values, secrets = features[rows], labels[rows]
