@@ -57,7 +57,8 @@ def look_up(
     for keys, table in tables.items():
         if keys in lanes:
             dealt = rows.selectExpr("*", f"int(pmod(lookup_salt, {lanes[keys]})) AS lookup_lane")
-            copied = table.selectExpr("*", f"explode(sequence(0, {lanes[keys]} - 1)) AS lookup_lane")
+            every_lane = f"explode(sequence(0, {lanes[keys]} - 1))"
+            copied = table.selectExpr("*", f"{every_lane} AS lookup_lane")
             rows = match(dealt, copied, [*keys, "lookup_lane"], how).drop("lookup_lane")
         else:
             rows = match(rows, table, keys, how)
