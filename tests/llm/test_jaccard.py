@@ -107,6 +107,7 @@ def test_grams_are_ordered_by_their_frequency_in_all_chunks(spark):
 def test_scouts_connect_a_large_group_so_that_few_members_travel(spark, monkeypatch):
     original = prose(random.Random(7), 50)
     texts = [f"{original} copy{number}" for number in range(3_000)]
+    texts += [f"{original} {prose(random.Random(number), 15)}" for number in range(5)]
     visits, seats = [], jaccard._seats
 
     def counting(labelled, visiting, *arguments):
@@ -115,7 +116,8 @@ def test_scouts_connect_a_large_group_so_that_few_members_travel(spark, monkeypa
 
     monkeypatch.setattr(jaccard, "_seats", counting)
     found = near_duplicate_components(documents(spark, texts), block_grams=10_000)
-    assert_rows(found.groupBy("component_id").count(), (0, 3_000))
+    strays = ((number, 1) for number in range(3_000, 3_005))
+    assert_rows(found.groupBy("component_id").count(), (0, 3_000), *strays)
     assert 0 < sum(visits) < 1_000
 
 

@@ -2,15 +2,16 @@
 
 Two sets can only be similar if their prefixes, the rarest few grams of each, meet. Equal sets are
 reduced to one, and the rest are given a home in blocks of bounded size where similar sets tend to
-lie together. A join on prefix grams tells which sets must also visit a later block, and each pair
-is verified at most once, in the later of its two homes.
+lie together. A join on prefix grams tells which sets must also visit another block. Each pair is
+verified at most once, in the home of the set with the higher rank.
 
 A group of near copies may fill any number of blocks. So to find components, at first only one
-scout per gram visits, which is enough to connect such a group. All remaining visits follow, except
-those to sets already connected with the visitor. Pairs never become rows then, and no link that
-could change a component is left out.
+scout per gram visits, which is enough to connect such a group. Sets are then ranked by the size of
+their group and visit only those of a higher one, so the members of a large group stay at home.
+Pairs never become rows, and no link that could change a component is left out.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -74,7 +75,7 @@ def near_duplicate_components(
 
         scouts = postings.where("block > first_block").selectExpr("scout AS node", "block")
         scouts = materialize(scouts.distinct(), "visits")
-        labelled = meet(homes, scouts, among_residents=True)
+        labelled = _ranked_by_group(meet(homes, scouts, among_residents=True), scouts)
         visits = _open_visits(postings, labelled).join(scouts, ["node", "block"], "left_anti")
         if not (visits := materialize(visits, "visits")).isEmpty():
             labelled = meet(labelled, visits, among_residents=False)
@@ -145,50 +146,70 @@ def _prepare(
     extras = {"node": F.monotonically_increasing_id(), "n_grams": F.size("grams")}
     sets = materialize(ordered_sets(docs, width, percent, chunk_bytes).withColumns(extras), "sets")
     homes = _homes(sets.where("n_grams > 0"), percent, block_grams)
-    postings = homes.select("node", "block", F.explode("prefix").alias("gram"))
-    spanning = look_up(postings, {("gram",): _grams_of_several_blocks(postings)}, "inner")
-    labelled = homes.drop("prefix").withColumn("label", F.col("node"))
-    return sets, labelled, materialize(spanning, "postings")
+    alone = named(label="node", rank="block", scouted="CAST(NULL AS array<long>)")
+    labelled = homes.drop("prefix", "size", "n_grams").select("*", *alone)
+    return sets, labelled, materialize(_postings_across_blocks(homes, percent), "postings")
 
 
 def _homes(sets: DataFrame, percent: int, block_grams: int) -> DataFrame:
-    """One `node` for each distinct set, with its `block`, `prefix` and documents' `first_id`."""
+    """One `node` for each distinct set, with its `block`, `prefix` and documents' `first_id`.
+
+    Of a route's sets, those that share the most come first, because they make the best scouts.
+    """
     distinct = sets.groupBy("digest", "route", "n_grams").agg(
         *named(node="min(node)", first_id="min(doc_id)", weight=f"n_grams + {_SET_GRAMS}")
     )
-    placed = weight_before(distinct, ["route", "n_grams", "node"], "weight").selectExpr(
+    distinct = distinct.withColumn("negated", -F.col("n_grams"))
+    placed = weight_before(distinct, ["route", "negated", "node"], "weight").selectExpr(
         "node", "digest", "first_id", "weight", f"weight_before div {block_grams} AS block"
     )
     prefix = f"slice(grams, 1, int(n_grams - ({percent} * n_shingles + 99) div 100 + 1)) AS prefix"
-    return materialize(placed.join(sets.selectExpr("node", prefix), "node"), "homes")
-
-
-def _grams_of_several_blocks(postings: DataFrame) -> DataFrame:
-    """Each such `gram` with its `first_block` and a `scout`, one of its holders there."""
-    return (
-        postings.groupBy("gram", "block")
-        .agg(*named(scout="min_by(node, xxhash64(gram, node))"))
-        .groupBy("gram")
-        .agg(*named(first_block="min(block)", scout="min_by(scout, block)", blocks="count(*)"))
-        .where("blocks > 1")
-        .drop("blocks")
+    prefixes = sets.selectExpr("node", "n_shingles AS size", "n_grams", prefix)
+    return materialize(placed.join(prefixes, "node"), "homes")
+
+
+def _postings_across_blocks(homes: DataFrame, percent: int) -> DataFrame:
+    """The `node` and `block` of each prefix `gram` through which sets of two blocks may link.
+
+    With it come the gram's `first_block` and a `scout`, one of its holders there. By the positional
+    filter, what follows a gram in a set bounds the size of a partner that it is the first to share.
+    """
+    reach = f"({100 + percent}L * (n_grams - pos)) div {percent} - size AS reach"
+    postings = homes.selectExpr("*", "posexplode(prefix) AS (pos, gram)")
+    postings = postings.selectExpr("node", "block", "gram", "size", reach)
+    # Holders that reach sets of their own size make the better scouts.
+    lot = "shiftright(xxhash64(gram, node), 2) + if(reach < size, shiftleft(1L, 62), 0)"
+    in_block = named(scout=f"min_by(node, {lot})", smallest="min(size)")
+    overall = named(
+        first_block="min(block)",
+        last_block="max(block)",
+        scout="min_by(scout, block)",
+        smallest="min(smallest)",
     )
+    grams = postings.groupBy("gram", "block").agg(*in_block).groupBy("gram").agg(*overall)
+    spanning = look_up(postings, {("gram",): grams.where("first_block < last_block")}, "inner")
+    return spanning.where("reach >= smallest").drop("size", "reach", "smallest", "last_block")
+
+
+def _ranked_by_group(labelled: DataFrame, scouts: DataFrame) -> DataFrame:
+    """Let each set's `rank` be the size of its group, and note the blocks that it has `scouted`."""
+    sizes = labelled.groupBy("label").agg(*named(rank="count(*)"))
+    scouted = scouts.groupBy("node").agg(*named(scouted="collect_list(block)"))
+    ranked = look_up(labelled.drop("rank", "scouted"), {("label",): sizes, ("node",): scouted})
+    return materialize(ranked, "labels")
 
 
 def _open_visits(postings: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each `node` with the later blocks in which a set of another label holds one of its grams.
+    """Each `node` with the other blocks in which a set above it holds one of its grams.
 
-    A gram's `owner` in a block is the one label of its holders there, or -1 if they have several.
-    Sets are matched with owners first, so the blocks that their own group fills cost them nothing.
+    The sets that nothing stands above are left out first, so they never meet their own blocks.
     """
-    postings = postings.select("node", "block", "gram")
-    postings = materialize(postings.join(labelled.select("node", "label"), "node"), "postings")
-    owner = "if(min(label) = max(label), min(label), -1)"
-    owned = postings.groupBy("gram", F.col("block").alias("target")).agg(*named(owner=owner))
-    owners = owned.groupBy("gram", "owner").agg(*named(last_target="max(target)"))
-    met = look_up(postings, {("gram",): owners}, "inner")
-    strangers = materialize(met.where("label <> owner AND block < last_target"), "strangers")
-    visits = look_up(strangers, {("gram", "owner"): owned}, "inner").where("block < target")
+    standings = labelled.selectExpr("node", "struct(rank, label) AS standing")
+    postings = materialize(postings.select("node", "block", "gram").join(standings, "node"), "held")
+    bests = postings.groupBy("gram", *named(target="block")).agg(*named(best="max(standing)"))
+    tops = bests.groupBy("gram").agg(*named(top="max(best)"))
+    lower = materialize(look_up(postings, {("gram",): tops}).where("standing < top"), "lower")
+    visits = look_up(lower, {("gram",): bests}).where("standing < best AND block <> target")
     return visits.selectExpr("node", "target AS block").distinct()
 
 
@@ -196,7 +217,8 @@ def _seats(
     labelled: DataFrame, visits: DataFrame, among_residents: bool, block_grams: int
 ) -> DataFrame:
     """Who meets where. A block with many visitors is copied into lanes, which share them."""
-    seat = ("node", "label", "first_id", "block")
+    seat = ("node", "label", "rank", "first_id", "home", "scouted", "block")
+    labelled = labelled.withColumn("home", F.col("block"))
     visitors = visits.join(labelled.drop("block"), "node")
     lanes = visitors.groupBy("block").agg(*named(lanes=f"ceil(sum(weight) / {2 * block_grams})"))
     lanes = materialize(lanes, "lanes")
@@ -226,8 +248,23 @@ def _spanning_links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     def join_block(seated: pa.Table) -> pa.Table:
         rows, block = _arranged(seated, percent)
-        merged = block.merge_linked(rows["label"].to_numpy(), np.flatnonzero(rows["probes"]))
-        labels, firsts = np.unique(rows["label"], return_index=True)
-        return pa.table({"a": labels, "b": merged[firsts]}).filter(labels != merged[firsts])
+        labels, ranks, homes, visits = (
+            rows[name].to_numpy() for name in ("label", "rank", "home", "visits")
+        )
+        scouts_of = defaultdict(list)
+        for row, blocks in enumerate(rows["scouted"].to_pylist()):
+            for scouted in blocks or ():
+                scouts_of[scouted].append(row)
+
+        def are_due(row: int, others: np.ndarray) -> np.ndarray:
+            """A visitor meets the residents above it that have not been to its home as scouts."""
+            if not visits[row]:
+                return np.ones(len(others), bool)
+            is_above = ranks[others] + (labels[others] > labels[row]) > ranks[row]
+            return is_above & ~np.isin(others, scouts_of[homes[row]])
+
+        merged = block.merge_linked(labels, np.flatnonzero(rows["probes"]), are_due)
+        before, firsts = np.unique(labels, return_index=True)
+        return pa.table({"a": before, "b": merged[firsts]}).filter(before != merged[firsts])
 
     return _seated(seats, sets).applyInArrow(join_block, "a long, b long")

@@ -3,6 +3,7 @@
 See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -45,20 +46,24 @@ class SetBlock:
         self._marked = np.zeros(len(distinct), bool)
         self._rows = rows_of(offsets)
         self._by_row = self._rows << 32 | self._ranks
-        self._prefix_ends = offsets[1:] - _ceil_div(percent * sizes, 100) + 1
+        smallest_partners = np.maximum(_ceil_div(percent * sizes, 100), sizes.min())
+        least_overlaps = _ceil_div(percent * (sizes + smallest_partners), 100 + percent)
+        self._prefix_ends = np.maximum(offsets[1:] - least_overlaps + 1, offsets[:-1])
         indexed = ranges(offsets[:residents], (self._prefix_ends - offsets[:-1])[:residents])
         self._postings = indexed[np.argsort(self._ranks[indexed], kind="stable")]
         self._by_rank = self._ranks[self._postings] << 32 | self._rows[self._postings]
 
-    def merge_linked(self, labels: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    def merge_linked(self, labels: np.ndarray, probes: np.ndarray, are_due: Callable) -> np.ndarray:
         """Give the smaller label to all sets that the links of the rows `probes` connect.
 
-        Candidates are verified best first in growing batches, and those that are connected by then
-        are passed over. A group of near copies thus takes about one verification per member.
+        Only the candidates that `are_due(row, others)` marks are verified, best first in growing
+        batches, and those that are connected by then are passed over. A group of near copies thus
+        takes about one verification per member.
         """
         labels = labels.copy()
         for row in probes:
             waiting, batch = self.candidates(row), 1
+            waiting = waiting.only(are_due(row, waiting.rows))
             while len((waiting := waiting.only(labels[waiting.rows] != labels[row])).rows):
                 linked = self.verify(row, self.by_suffix(row, waiting.only(slice(batch)))).rows
                 if len(linked):
