@@ -97,7 +97,8 @@ def similar_pairs(
     """Every link of `near_duplicate_components`, whose definitions hold here too.
 
     Exact copies are never expanded into pairs, but n different texts that all resemble each other
-    do have n * (n - 1) / 2 links. Ask for components if the groups are all that matters.
+    do have n * (n - 1) / 2 links. Ask for components if the groups are all that matters. A link
+    that no two different ids can name, because they are null or repeated, is left out.
     """
     with releasing_shuffles(docs.sparkSession):
         sets, homes, postings = _prepare(docs, width, percent, block_grams, chunk_bytes)
@@ -115,10 +116,9 @@ def similar_pairs(
     blocks = _seated(_seats(homes, visits, True, block_grams), sets)
     links = blocks.applyInArrow(join_block, "a long, b long, jaccard double")
     members = look_up(sets, {("digest",): homes.select("digest", "first_id")})
+    pairs = links.selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "jaccard")
     return SimilarPairs(
-        links.selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "jaccard").where(
-            "doc_a < doc_b"
-        ),
+        pairs.where("doc_a < doc_b"),
         members.selectExpr("doc_id", "coalesce(first_id, doc_id) AS representative"),
     )
 
