@@ -9,7 +9,7 @@ from operator import methodcaller
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_rows, assert_same, run_sql
@@ -62,6 +62,7 @@ def corpus(spark):
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text("ab \n\r#é\xa0\0", max_size=40), min_size=1))
+@example(["a\0", "a"])
 def test_statistics_of_any_texts(texts):
     for text, found in zip(texts, measure(pa.array(texts, pa.string())).to_pylist()):
         assert counted_by_hand(text).items() <= found.items()

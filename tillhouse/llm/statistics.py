@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, flat_bytes, rows_of, run_offsets
+from tillhouse.llm.arrays import GOLDEN, flat_bytes, mix, rows_of, run_offsets
 from tillhouse.llm.tasks import of_text
 from tillhouse.llm.words import Words, span_hashes, split_words, window_hashes
 from tillhouse.session import materialize
@@ -99,7 +99,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
     initials = classes[words.starts]
 
     # Adding a text's salt to its fingerprints keeps them apart from those of all other texts.
-    salts = text_of_word.view(np.uint64) * GOLDEN
+    salts = mix(np.arange(len(texts), dtype=np.uint64) + GOLDEN)[text_of_word]
     salted = words.hashes + salts
     line_words, lines = _lines(data, offsets, words)
     _, first_lines = np.unique(lines + salts[line_words], return_index=True)
