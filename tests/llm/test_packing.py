@@ -24,6 +24,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.packing import pack_by_retrieval, sequences
 from tillhouse.llm.retrieval import K1, B, InvertedIndex, corpus_statistics
 from tillhouse.llm.sharding import permute, shuffle_into_shards, write_shards
+from tillhouse.llm.tasks import with_lots
 from tillhouse.llm.tokens import BYTE_BPE
 from tillhouse.session import materialize
 
@@ -95,6 +96,22 @@ def test_copies_of_one_text_spread_over_many_shards(spark):
     assert len(sizes) == 10 and max(sizes) < 400
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_row_spread_over_many_shards(spark, doc_id):
+    docs = rows_frame(spark, [(doc_id, "the same text")] * 2_999 + [(8, "the same text")])
+    pieces = materialize(pack_by_retrieval(docs, shard_bytes=42_300), "pieces")
+    sizes = [size for _, size in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 400
+    assert dict(pieces.groupBy("doc_id").count().collect()) == {doc_id: 2_999, 8: 1}
+    assert_same(pack_by_retrieval(docs.repartition(3), shard_bytes=42_300), pieces)
+
+
+def test_every_repeat_of_a_row_gets_a_lot_of_its_own(spark):
+    flood = spark.range(150_000).selectExpr("bigint(NULL) AS doc_id", "'' AS text")
+    counts = with_lots(flood).selectExpr("count(*)", "count(DISTINCT lot)")
+    assert counts.first() == (150_000, 150_000)
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1_000, 10_001])
 def test_the_network_with_cycle_walking_is_a_permutation(spark, count):
     positions = spark.range(count).select(permute(F.col("id"), count, seed=5)).toArrow().column(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.expressions import named
 from tillhouse.llm.arrays import binary_column, flat_bytes, offsets_of, whole
 from tillhouse.llm.retrieval import InvertedIndex, corpus_statistics
-from tillhouse.llm.tasks import ids_and_texts
+from tillhouse.llm.tasks import ids_and_texts, with_lots
 from tillhouse.llm.tokens import BYTE_BPE, encode_documents, library_encoder, share_tokenizer
 
 PIECES = (
@@ -38,8 +38,8 @@ def pack_by_retrieval(
     a cost per document in proportion to `shard_bytes`.
 
     A null or empty text is the end id alone. Every row is packed as a document of its own, even if
-    its `doc_id` is null or repeated. Ties go to the smaller `doc_id`, so the result does not depend
-    on how the input is partitioned.
+    its `doc_id` is null or repeated, and a flood of identical rows is spread over shards. Ties go
+    to the smaller `doc_id`, so the result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
     spec = share_tokenizer(spark, tokenizer)
@@ -68,8 +68,8 @@ def pack_by_retrieval(
         }
         return pa.table(columns)
 
-    shard = F.arrow_udf(shard_of, "long")("text", F.xxhash64("doc_id", "text"))
-    routed = ids_and_texts(docs).withColumn("shard", shard)
+    shard = F.arrow_udf(shard_of, "long")("text", "lot")
+    routed = with_lots(ids_and_texts(docs)).select("doc_id", "text", shard.alias("shard"))
     return routed.groupBy("shard").applyInArrow(pack, PIECES)
 
 

@@ -24,7 +24,7 @@ from tillhouse.llm.arrays import (
     tally,
     text_slices,
 )
-from tillhouse.llm.tasks import ids_and_texts, portions
+from tillhouse.llm.tasks import ids_and_texts, portions, with_lots
 from tillhouse.llm.words import LOWER_CASE, split_words, window_hashes
 
 CHUNK_BYTES = 8 << 20
@@ -76,7 +76,7 @@ def ordered_sets(
             parts.append(_describe(shingles, found, offsets, percent))
         return pa.concat_tables(parts).add_column(0, "doc_id", chunk["doc_id"])
 
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), chunks)).groupBy("chunk")
+    dealt = with_lots(texts).withColumn("chunk", F.pmod("lot", chunks)).drop("lot").groupBy("chunk")
     counts = dealt.applyInArrow(count, "bucket long, sender long, keys binary, holders binary")
     answers = counts.groupBy("bucket").applyInArrow(_answer, "sender long, levels binary")
     return dealt.cogroup(answers.groupBy("sender")).applyInArrow(

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import text_slices
-from tillhouse.session import ship_package
+from tillhouse.operators.joins import look_up
+from tillhouse.session import materialize, ship_package
 
 # What a row is taken to cost beside its text, so that a flood of empty texts is spread too.
 ROW_BYTES = 128
 
+# The repeats of a row are numbered in runs of about this size, which any task may take.
+_RUN_BYTES = 8 << 20
+
 
 def valid_text(column: str = "text") -> Column:
     """The text with null made empty and invalid UTF-8 replaced by U+FFFD."""
@@ -25,6 +29,30 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), valid_text())
 
 
+def with_lots(texts: DataFrame) -> DataFrame:
+    """Add to `ids_and_texts` a hash `lot`, by which rows can be dealt evenly and reproducibly.
+
+    Identical rows would all hash alike, so rows that share an id, or have none, are counted first
+    and each repeat is hashed with its number.
+    """
+    repeated = texts.groupBy("doc_id").count().where("count > 1").drop("count")
+    repeated = materialize(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    single, others = (look_up(texts, {("doc_id",): repeated}, how) for how in ("anti", "semi"))
+    run = f"({_RUN_BYTES} div (octet_length(text) + {ROW_BYTES}L) + 1)"
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        others.groupBy("doc_id", "text")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, count - 1, {run})) AS first")
+        .repartition(tasks, "doc_id", "text", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {run}, count) - 1)) AS number")
+    )
+    rows = single.unionByName(numbered, allowMissingColumns=True)
+    return rows.select("doc_id", "text", F.xxhash64("doc_id", "text", "number").alias("lot"))
+
+
 def of_text(spark: SparkSession, measure: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of SQL type `kind` that `measure` computes from `text`, a slice at a time."""
     ship_package(spark)
