@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -87,3 +88,16 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Lists the labels of the tables that this test has left in scratch space so far."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(root.glob("*/_SUCCESS"))
+
+    def labels() -> list[str]:
+        added = set(root.glob("*/_SUCCESS")) - earlier
+        return sorted(mark.parent.name.rpartition("-")[0] for mark in added)
+
+    return labels

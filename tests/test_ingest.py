@@ -73,6 +73,12 @@ def test_a_file_split_over_many_tasks_keeps_header_and_line_numbers(landing, war
     )
 
 
+def test_looking_for_files_leaves_nothing_in_scratch_space(landing, warehouse, scratch_tables):
+    land(landing, "a.csv", csv_text([sale()]))
+    assert Ingest(str(landing), warehouse).run().count() == 1
+    assert scratch_tables() == []
+
+
 def test_a_file_is_known_by_its_name(landing, warehouse):
     ingest = Ingest(str(landing), warehouse, track_runs=True, max_files_per_batch=1)
     land(landing, "a.csv", csv_text([sale()]))

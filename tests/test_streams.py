@@ -91,13 +91,14 @@ def test_validation_accounts_for_every_record(spark, feed, warehouse, last_writt
     assert_rows(daily_quality(warehouse).read().selectExpr("sum(received)"), (len(RECORDS),))
 
 
-def test_star_load_equals_a_full_refresh(spark, feed, warehouse):
+def test_star_load_equals_a_full_refresh(spark, feed, warehouse, scratch_tables):
     def start():
         if warehouse.exists(FACT):
             require_sound_keys(read_star(warehouse))
         return start_star_load(valid_sales(feed.stream), warehouse)
 
     run_with_a_stop(feed, start, DIM_CUSTOMER)
+    assert scratch_tables() == []
     silver = valid_sales(frame(spark, RECORDS))
     for name, expected in (dimension_tables(silver) | {FACT: facts(silver)}).items():
         assert_same(warehouse.read(name), expected)

@@ -1,12 +1,20 @@
 """Stored tables and scratch space."""
 
+from functools import partial
 from itertools import count
 
 import pytest
 
 from tests.comparison import assert_rows
 from tests.failures import POWER_CUT, stop_at
-from tillhouse.session import build_session, concurrently, materialize, stream_session
+from tillhouse.session import (
+    build_session,
+    concurrently,
+    materialize,
+    materialize_result,
+    stream_session,
+    temporary_tables,
+)
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -150,3 +158,17 @@ def test_concurrent_steps_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_temporary_tables_are_freed_and_all_others_stay(spark, scratch_tables):
+    def doubled():
+        return materialize(earlier, "step").selectExpr("2 * id AS id")
+
+    earlier = materialize(spark.range(2), "earlier")
+    with pytest.raises(RuntimeError, match=POWER_CUT), temporary_tables(spark):
+        concurrently(spark, partial(materialize, earlier, "beside"))
+        assert_rows(materialize_result(spark, doubled, "result"), (0,), (2,))
+        assert scratch_tables() == ["beside", "earlier", "result"]
+        raise RuntimeError(POWER_CUT)
+    assert scratch_tables() == ["earlier"]
+    assert_rows(earlier, (0,), (1,))

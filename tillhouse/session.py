@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -45,6 +46,9 @@ STREAM_DEFAULTS = {
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
 
+# The folders that `materialize` has made within the innermost `temporary_tables`.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def build_session(
     app_name: str = "tillhouse", master: str | None = None, settings: dict[str, str] | None = None
@@ -110,14 +114,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     The result is computed once however often it is used, outlives any executor, and has a known
-    size by which Spark can choose how to join it.
+    size by which Spark can choose how to join it. Within `temporary_tables` it lasts until that
+    context ends.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows, label)
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Like `materialize(build())`, but whatever `build` materializes on the way is freed."""
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    with temporary_tables(spark):
+        rows = build()
+        rows.write.parquet(path)
+    _temporary.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialized within this context when it ends; none may be read later.
+
+    Only the uniquely named folders that `materialize` itself has created here are removed.
+    """
+    own_folders: list[str] = []
+    outer = _temporary.set(own_folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in own_folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            path.getFileSystem(settings).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while the context is open. Lost blocks are recomputed from their source."""
@@ -150,7 +182,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     All steps have ended when this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
 
 

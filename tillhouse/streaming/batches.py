@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import stream_session
+from tillhouse.session import stream_session, temporary_tables
 from tillhouse.sources.warehouse import Warehouse
 
 # By default Spark skips files a week older than the newest one, and forgets having read them.
@@ -41,7 +41,7 @@ def start_job(
 
     Batch names sort in time order, and a batch replayed after a stop keeps its name. With `every`,
     such as "1 minute", the job keeps running. Without, it ends once it has handled the input that
-    was there at its start.
+    was there at its start. What `write` materializes is freed after each batch.
     """
     # Batch numbers restart when progress is discarded; the id keeps their names from clashing.
     identity = f"_progress/{job}/identity"
@@ -50,7 +50,8 @@ def start_job(
     stream_id = warehouse.folder.last_note(identity)
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        write(rows, f"{stream_id}-{number:09d}")
+        with temporary_tables(warehouse.spark):
+            write(rows, f"{stream_id}-{number:09d}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

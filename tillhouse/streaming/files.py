@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.expressions import literal, named
 from tillhouse.operators.ranking import weight_before
-from tillhouse.session import materialize, stream_session
+from tillhouse.session import materialize, stream_session, temporary_tables
 from tillhouse.sources.landing import FILE_COLUMNS, is_present, list_files
 from tillhouse.sources.lines import has_format
 from tillhouse.sources.warehouse import Warehouse
@@ -72,29 +72,8 @@ class FileFeed:
 
         A file that was ignored for its format is new again once that format is asked for.
         """
-        queue, wanted = queue_of(self.table), has_format(self.formats)
-        files = list_files(self.warehouse.spark, self.landing)
-        seen = self.warehouse.read(queue).selectExpr("file_path AS seen_path", "skipped")
-        is_seen = f"file_path = seen_path AND NOT (skipped <=> 'ignored' AND {wanted})"
-        files, skipped = files.join(seen, F.expr(is_seen), "left_anti"), "NULL"
-        if loaded is not None:
-            reasons = loaded.selectExpr("file_path", "'already_loaded' AS reason")
-            files, skipped = files.join(reasons, "file_path", "left"), "reason"
-        decision = named(ingest_run=str(run), skipped=f"if({wanted}, {skipped}, 'ignored')")
-        files = materialize(files.select("*", *decision).drop("reason"), "new-files")
-
-        # A file weighs at least the share of a batch that bounds their number.
-        weight = f"greatest(size_bytes, {-(-self.max_bytes_per_batch // self.max_files_per_batch)})"
-        total = files.selectExpr(f"sum({weight})").first()[0]
-        if not total:
-            return
-        if total <= self.max_bytes_per_batch:
-            batched = files.coalesce(1)
-        else:
-            placed = weight_before(files, ["landed_at", "file_path"], weight)
-            batch = F.expr(f"int(weight_before div {self.max_bytes_per_batch})")
-            batched = placed.repartitionById(total // self.max_bytes_per_batch + 1, batch)
-        self.warehouse.append(queue, batched.select(files.columns))
+        with temporary_tables(self.warehouse.spark):
+            self._enqueue(materialize(self._new_files(run, loaded), "new-files"))
 
     def account(self, files: DataFrame, records: DataFrame, batch: str) -> None:
         """Add a batch of `files` to the trail, given a `file_path` for each of their `records`.
@@ -121,6 +100,32 @@ class FileFeed:
         )
         self.warehouse.append(trail_of(self.table), trail, batch)
 
+    def _new_files(self, run: int, loaded: DataFrame | None) -> DataFrame:
+        queue, wanted = queue_of(self.table), has_format(self.formats)
+        files = list_files(self.warehouse.spark, self.landing)
+        seen = self.warehouse.read(queue).selectExpr("file_path AS seen_path", "skipped")
+        is_seen = f"file_path = seen_path AND NOT (skipped <=> 'ignored' AND {wanted})"
+        files, skipped = files.join(seen, F.expr(is_seen), "left_anti"), "NULL"
+        if loaded is not None:
+            reasons = loaded.selectExpr("file_path", "'already_loaded' AS reason")
+            files, skipped = files.join(reasons, "file_path", "left"), "reason"
+        decision = named(ingest_run=str(run), skipped=f"if({wanted}, {skipped}, 'ignored')")
+        return files.select("*", *decision).drop("reason")
+
+    def _enqueue(self, files: DataFrame) -> None:
+        # A file weighs at least the share of a batch that bounds their number.
+        weight = f"greatest(size_bytes, {-(-self.max_bytes_per_batch // self.max_files_per_batch)})"
+        total = files.selectExpr(f"sum({weight})").first()[0]
+        if not total:
+            return
+        if total <= self.max_bytes_per_batch:
+            batched = files.coalesce(1)
+        else:
+            placed = weight_before(files, ["landed_at", "file_path"], weight)
+            batch = F.expr(f"int(weight_before div {self.max_bytes_per_batch})")
+            batched = placed.repartitionById(total // self.max_bytes_per_batch + 1, batch)
+        self.warehouse.append(queue_of(self.table), batched.select(files.columns))
+
 
 class WatchedStream:
     """A running stream of files, kept fed at an interval. Handle it like a `StreamingQuery`."""
