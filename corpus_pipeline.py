@@ -13,7 +13,7 @@ from tillhouse.llm.quality_classifier import fit_discriminant, score_quality
 from tillhouse.llm.quality_rules import fit_rules, judge_texts
 from tillhouse.llm.secret_scan import fit_secret_model, redact_secrets
 from tillhouse.llm.statistics import stored_statistics, with_statistics
-from tillhouse.session import materialize, releasing_shuffles
+from tillhouse.session import materialize_result, releasing_shuffles
 from tillhouse.sources.datasets import read_dataset
 
 
@@ -59,12 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of a data folder's `documents`. Each stage is stored as Parquet."""
-    docs = read_dataset(spark, sf_dir, "documents")
+    """The packed pieces of a data folder's `documents`.
+
+    Each stage is stored as Parquet and freed once the next one is, so scratch space never holds
+    more than two of them.
+    """
+
+    def stored(stages: int) -> DataFrame:
+        if not stages:
+            return read_dataset(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_result(spark, lambda: stage(spark, stored(stages - 1), sf_dir), name)
+
     with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        return stored(len(STAGES))
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:

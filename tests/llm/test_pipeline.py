@@ -35,6 +35,20 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_stages_run_in_order_and_only_the_latest_stays_stored(
+    spark, sample_data, scratch_tables, monkeypatch
+):
+    seen = []
+
+    def drop_first(spark, docs, sf_dir):
+        seen.append(scratch_tables())
+        return docs.where(f"doc_id >= {len(seen)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in "abc"])
+    assert corpus_pipeline.run(spark, sample_data).selectExpr("min(doc_id)").first() == (3,)
+    assert [*seen, scratch_tables()] == [[], ["a"], ["b"], ["c"]]
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_data):
     sample = read_dataset(spark, sample_data, "documents")
     odd = [(-1 - number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
