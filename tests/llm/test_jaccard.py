@@ -121,7 +121,7 @@ def test_scouts_connect_a_large_group_so_that_few_members_travel(spark, monkeypa
     assert 0 < sum(visits) < 1_000
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays(spark, scratch_tables):
     rows = [(3, "a copy"), (2, "A Copy"), (2, "A Copy"), (None, "a copy"), (5, ""), (6, None)]
     docs = with_clashes(rows_frame(spark, rows), "row", "turn", "component_id")
     assert Counter(near_duplicate_components(docs).select("doc_id", "component_id").collect()) == {
@@ -131,11 +131,28 @@ def test_one_document_of_each_group_stays(spark):
         (5, 5): 1,
         (6, 6): 1,
     }
+    earlier = scratch_tables()
     kept = drop_near_duplicates(docs)
+    assert scratch_tables() == sorted([*earlier, "duplicates"])
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), (2,), (None,), (5,), (6,))
 
 
+def test_floods_of_one_id_and_of_none_are_spread_over_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    doc_id = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
+    docs = spark.range(6_000, numPartitions=16).selectExpr(f"{doc_id} AS doc_id", "'' AS text")
+    kept = drop_near_duplicates(docs).selectExpr("doc_id", "spark_partition_id()").collect()
+    expected = {None: 2_000, 0: 1} | dict.fromkeys(range(1, 6_000, 3), 1)
+    assert Counter(doc for doc, _ in kept) == expected
+    assert max(Counter(task for doc, task in kept if doc is None).values()) < 1_500
+
+
 def test_the_sample_matches_plain_sql(spark, sample_data):
     query = queries.near_duplicates
     assert_matches_sql(spark, query, sql_definition(query), sample_data)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
@@ -27,7 +27,7 @@ from tillhouse.llm.shingles import CHUNK_BYTES, ordered_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import weight_before
-from tillhouse.session import materialize, releasing_shuffles
+from tillhouse.session import materialize, materialize_result, releasing_shuffles
 
 BLOCK_GRAMS = 500_000
 
@@ -127,14 +127,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """Keep the document with the smallest `doc_id` of each component, with all its columns.
 
     An id stands for one document: it goes if any of its rows reaches a smaller id, and otherwise
-    one of its rows stays. Rows without an id cannot be told apart and all stay.
+    one of its rows stays. Rows without an id cannot be told apart and all stay. Of the join's
+    stored tables, only the list of ids that go or repeat outlasts this call.
     """
-    components = near_duplicate_components(docs, width, percent)
-    later = components.where("component_id < doc_id").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    once = kept.select(F.struct("*").alias("row"), turn.alias("turn")).where("turn = 1")
-    return docs.where("doc_id IS NULL").unionByName(once.select("row.*"))
+
+    def going_or_repeated() -> DataFrame:
+        components = near_duplicate_components(docs, width, percent).where("doc_id IS NOT NULL")
+        fate = named(goes="min(component_id) < doc_id", repeats="count(*) > 1")
+        return components.groupBy("doc_id").agg(*fate).where("goes OR repeats")
+
+    listed = materialize_result(docs.sparkSession, going_or_repeated, "duplicates")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    kept = look_up(rows, {("doc_id",): listed.select("doc_id")}, "anti").select("row.*")
+    staying = listed.where("NOT goes").select("doc_id")
+    if staying.isEmpty():
+        return kept
+    repeats = look_up(rows, {("doc_id",): staying}, "semi").groupBy("doc_id")
+    return kept.union(repeats.agg(*named(row="min_by(row, xxhash64(string(row)))")).select("row.*"))
 
 
 def _prepare(
