@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.texts import sample_column, with_clashes
-from tillhouse.llm import neighbours, queries
+from tillhouse.llm import queries
 from tillhouse.llm.neighbours import build_index, leaves_for_recall, search
 
 
@@ -58,12 +58,35 @@ def test_a_query_goes_on_until_it_has_enough_neighbours(spark):
     assert recall(search(build_index(vectors), vectors, 60, leaves=1), matrix, range(200), 60) > 0.5
 
 
-def test_copies_in_a_tiled_leaf_tie_to_the_smaller_id(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
+def test_the_result_is_the_exact_best_of_the_visited_leaves_for_any_block_size(spark):
+    matrix = np.random.default_rng(11).normal(size=(40_000, 4))
+    vectors = vectors_frame(spark, enumerate(matrix))
+    index, expected = build_index(vectors, trees=3, sample_rows=2_000), []
+    assert index.directory.homes.shape[1] > 1
+    filed = index.forest.leaves_of(matrix)
+    for query in range(0, len(matrix), 400):
+        visited = index.forest.visit(matrix[query], 4, 6)
+        assert len(index.directory.blocks_of_leaves(visited, 500)) < 40
+        met = set(np.flatnonzero(np.isin(filed, visited).any(axis=1)).tolist()) - {query}
+        best = sorted(met, key=(-matrix @ matrix[query]).__getitem__)[:5]
+        expected += [(query, rank, other) for rank, other in enumerate(best, start=1)]
+    for block_rows in (500, None):
+        found = search(index, vectors.where("vec_id % 400 = 0"), 5, 4, block_rows)
+        assert_rows(found.drop("score"), *expected)
+
+
+def test_an_id_with_many_vectors_takes_one_place(spark):
+    rows = [(1, [1, 0]), *((2, [size, 1]) for size in range(5, 9)), (3, [2, 0]), (4, [1, 1])]
+    vectors = vectors_frame(spark, rows)
+    found = search(build_index(vectors), vectors.where("vec_id = 1"), k=2)
+    assert_rows(found, (1, 1, 2, 8.0), (1, 2, 3, 2.0))
+
+
+def test_copies_spread_over_blocks_tie_to_the_smaller_id(spark):
     matrix = np.random.default_rng(9).normal(size=(600, 33))
     matrix[::3] = 3 * matrix[0]
     vectors = vectors_frame(spark, enumerate(matrix))
-    found = search(build_index(vectors, trees=3), vectors.where("vec_id % 6 = 0"), k=3)
+    found = search(build_index(vectors, trees=3), vectors.where("vec_id % 6 = 0"), 3, block_rows=40)
     assert_rows(
         found.drop("score"),
         *(

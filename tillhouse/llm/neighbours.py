@@ -4,25 +4,54 @@ Every vector is filed under one leaf of each tree. A query walks all trees throu
 queue, most promising branch first, and then meets the vectors of the leaves it reached, which are
 scored exactly. How many leaves it visits is calibrated against brute force, so the recall holds
 on any data and the cost follows from how clustered the data is.
+
+A vector is not copied for each tree. It lies in one block, by its *home*: its leaf in the first
+tree. A query travels only to the blocks whose homes share a vector with one of its leaves.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_values, list_column
+from tillhouse.functions.expressions import named
+from tillhouse.llm.arrays import list_column, offsets_of, ranges
 from tillhouse.llm.projection_trees import ProjectionForest, grow_projection_forest
+from tillhouse.llm.reranking import FOUND, best_of, found_rows, matrix_of, nearest
+from tillhouse.operators.joins import look_up
 from tillhouse.session import materialize, ship_package
 
-# A task compares at most about this many queries with this many vectors at a time.
-TILE_ROWS = 4_096
+# A task holds about this many components of vectors at most, and as many of queries.
+BLOCK_COMPONENTS = 8 << 20
+
+
+class Directory(NamedTuple):
+    """Where the vectors of each leaf lie. The size of the forest bounds it: 25 MB by default.
+
+    `homes` has a row of bits for each leaf, one for every home. `offsets` lays all homes end to end
+    by their number of vectors, so that small ones share a block and a crowded one fills many.
+    """
+
+    homes: np.ndarray
+    offsets: np.ndarray
 
-_FOUND = "query_id long, vec_ids array<long>, scores array<double>"
+    def block_of_vector(self, block_rows: int) -> Column:
+        """The block of a row of the index, which its `lot` picks among those of its home."""
+        offsets = f"array({', '.join(f'{offset}L' for offset in self.offsets)})"
+        start, end = f"{offsets}[leaves[0]]", f"{offsets}[leaves[0] + 1]"
+        return F.expr(f"({start} + pmod(lot, {end} - {start})) div {block_rows}")
+
+    def blocks_of_leaves(self, leaves: list[int], block_rows: int) -> np.ndarray:
+        """Every block in which a vector of these leaves may lie."""
+        bits = np.bitwise_or.reduce(self.homes[leaves]).view(np.uint8)
+        homes = np.flatnonzero(np.unpackbits(bits, bitorder="little"))
+        first, last = self.offsets[homes] // block_rows, (self.offsets[homes + 1] - 1) // block_rows
+        return np.unique(ranges(first, last - first + 1))
 
 
 @dataclass(frozen=True)
@@ -31,6 +60,7 @@ class VectorIndex:
 
     forest: ProjectionForest
     rows: DataFrame
+    directory: Directory
 
 
 def build_index(
@@ -46,43 +76,55 @@ def build_index(
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = _usable(vectors, length)
-    sample = _matrix(_hash_sample(rows, sample_rows, seed)["embedding"], length)
+    sample = matrix_of(_hash_sample(rows, sample_rows, seed)["embedding"], length)
     depth = int(math.log2(max(min(math.sqrt(count) / 1.5, len(sample) / 8), 1)))
     forest = grow_projection_forest(sample, trees, depth, seed)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def leaves_of(embeddings: pa.Array) -> pa.Array:
-        leaves = shared.value.leaves_of(_matrix(embeddings, length))
+        leaves = shared.value.leaves_of(matrix_of(embeddings, length))
         return list_column(leaves.astype(np.int32).ravel(), np.arange(len(leaves) + 1) * trees)
 
     filed = rows.withColumn("leaves", F.arrow_udf(leaves_of, "array<int>")("embedding"))
-    return VectorIndex(forest, materialize(filed, "vectors"))
+    stored = materialize(_with_lot(filed), "vectors")
+    return VectorIndex(forest, stored, _directory(stored, forest))
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 20, leaves: int | None = None
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 20,
+    leaves: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The `k` nearest found for each query, as `query_id`, `rank`, `vec_id` and `score`.
 
     Queries have the columns of the vectors, and unusable ones get no rows. A query never finds its
     own id. Scores are inner products in double precision, ties go to the smaller id, and a repeated
     id counts once, with its best score. Without `leaves`, `leaves_for_recall` chooses their number.
+    `block_rows` changes how the work is cut up, never the result. By default, blocks grow with the
+    square root of the rows until they fill a task.
     """
-    queries = _usable(queries, index.forest.length)
+    length, count = index.forest.length, int(index.directory.offsets[-1])
+    queries = _usable(queries, length)
     leaves = leaves or leaves_for_recall(index, queries, k)
-    shared = queries.sparkSession.sparkContext.broadcast(index.forest)
+    block_rows = block_rows or max(min(32 * math.isqrt(count), BLOCK_COMPONENTS // length), 1)
+    shared = queries.sparkSession.sparkContext.broadcast((index.forest, index.directory))
 
-    def leaves_to_visit(embeddings: pa.Array) -> pa.Array:
-        forest = shared.value
-        visits = [forest.visit(each, leaves, k + 1) for each in _matrix(embeddings, forest.length)]
-        return pa.array(visits, pa.list_(pa.int32()))
+    def route(embeddings: pa.Array) -> pa.Array:
+        forest, directory = shared.value
+        visits = [forest.visit(each, leaves, k + 1) for each in matrix_of(embeddings, length)]
+        blocks = [directory.blocks_of_leaves(each, block_rows) for each in visits]
+        columns = pa.array(visits, pa.list_(pa.int32())), pa.array(blocks, pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays(columns, ["leaves", "blocks"])
 
     def rerank(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        return _nearest(asking, filed, k, shared.value.length)
+        return pa.table(nearest(asking, filed, k, length))
 
-    visits = queries.withColumn("leaves", F.arrow_udf(leaves_to_visit, "array<int>")("embedding"))
-    asking, filed = _tiles(materialize(visits, "visits"), index.rows)
-    best = _best_of_all(asking.cogroup(filed).applyInArrow(rerank, _FOUND), k)
+    routes = F.arrow_udf(route, "leaves array<int>, blocks array<long>")("embedding")
+    routed = queries.withColumn("route", routes).select("vec_id", "embedding", "route.*")
+    asking, filed = _meetings(materialize(_with_lot(routed), "visits"), index, block_rows)
+    best = _best_of_all(asking.cogroup(filed).applyInArrow(rerank, FOUND), k)
     ranked = best.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
     return ranked.selectExpr(
         "query_id", "pos + 1 AS rank", "col.vec_ids AS vec_id", "col.scores AS score"
@@ -101,13 +143,13 @@ def leaves_for_recall(
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _nearest(trials, pa.table(batch), k, length).to_batches()
+            yield nearest(trials, pa.table(batch), k, length)
 
-    truth = _best_of_all(index.rows.drop("leaves").mapInArrow(brute_force, _FOUND), k)
+    truth = _best_of_all(index.rows.select("vec_id", "embedding").mapInArrow(brute_force, FOUND), k)
     # At most `trial_queries` times `k` rows.
     wanted = F.broadcast(truth.select("query_id", F.explode("vec_ids").alias("vec_id")))
     filed = index.rows.join(wanted, "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
-    asking = _matrix(trials["embedding"], length)
+    asking = matrix_of(trials["embedding"], length)
     visits = (forest.visit(query, forest.leaf_count) for query in asking)
     turn_of_leaf = dict(zip(trials["vec_id"].to_pylist(), map(np.argsort, visits)))
     turns = [turn_of_leaf[query][leaves].min() for query, _, leaves in filed.collect()]
@@ -131,55 +173,43 @@ def _hash_sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
     return rows.orderBy(order).limit(size).toArrow()
 
 
-def _tiles(queries: DataFrame, vectors: DataFrame) -> list:
-    """Group both sides by leaf. A crowded leaf is cut into parts, which all meet the other's."""
-    sides = {"query": queries, "vector": vectors}
-    sides = {name: rows.withColumn("leaf", F.explode("leaves")) for name, rows in sides.items()}
-    query_parts, vector_parts = (
-        rows.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}_parts"))
-        for name, rows in sides.items()
+def _with_lot(rows: DataFrame) -> DataFrame:
+    """Add a number that scatters even identical rows. It is settled once the rows are stored."""
+    return rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _directory(filed: DataFrame, forest: ProjectionForest) -> Directory:
+    width = forest.cuts.shape[1]
+    marks = (
+        filed.selectExpr("leaves[0] AS home", "explode(leaves) AS leaf")
+        .groupBy("leaf", *named(word="int(home div 64)"))
+        .agg(*named(bits="bit_or(shiftleft(1L, home % 64))", vectors="count(*)"))
     )
-    # One row per leaf of the forest, whose size the sample bounds.
-    parts = F.broadcast(materialize(query_parts.join(vector_parts, "leaf"), "leaf-parts"))
-    groups = []
-    for name, rows in sides.items():
-        tile = [
-            f"pmod(xxhash64(vec_id), {side}_parts)"
-            if side == name
-            else f"explode(sequence(0, {side}_parts - 1))"
-            for side in sides
-        ]
-        keys = [f"{name}_{key}" for key in ("leaf", "row", "column")]
-        dealt = rows.join(parts, "leaf").selectExpr("leaf", *tile, "vec_id", "embedding")
-        groups.append(dealt.toDF(*keys, "vec_id", "embedding").groupBy(*keys))
-    return groups
-
-
-def _nearest(queries: pa.Table, vectors: pa.Table, k: int, length: int) -> pa.Table:
-    """For each query, the best `k` of these vectors by their exact scores, in no order."""
-    vectors = vectors.sort_by("vec_id")
-    ids, matrix = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], length)
-    query_ids, asking = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], length)
-    distinct, firsts = np.unique(ids, return_index=True)
-    empty = np.zeros(0, np.int64)
-    found = [(empty, empty, np.zeros(0))]
-    for start in range(0, len(asking) if len(ids) else 0, 256):
-        # Unlike a matrix product, this sums every pair in the same order, so that copies tie.
-        scores = np.einsum("qd,vd->qv", asking[start : start + 256], matrix)
-        if len(distinct) < len(ids):
-            scores = np.maximum.reduceat(scores, firsts, axis=1)
-        own = query_ids[start : start + 256, None] == distinct
-        scores[own] = -np.inf
-        last = max(len(distinct) - k, 0)
-        bar = np.partition(scores, last, axis=1)[:, [last]]
-        chosen = (scores >= bar) & ~own
-        for row in np.flatnonzero(chosen.sum(axis=1) > k):
-            chosen[row, np.flatnonzero(scores[row] == bar[row])[k - chosen[row].sum() :]] = False
-        rows, columns = np.nonzero(chosen)
-        found.append((start + rows, distinct[columns], scores[rows, columns]))
-    rows, found_ids, found_scores = map(np.concatenate, zip(*found))
-    offsets = np.searchsorted(rows, np.arange(len(asking) + 1))
-    return pa.table(_found(query_ids, found_ids, found_scores, offsets))
+    leaves, words, bits, vectors = (column.to_numpy() for column in marks.toArrow().columns)
+    homes = np.zeros((forest.leaf_count, math.ceil(width / 64)), "<i8")
+    homes[leaves, words] = bits
+    sizes = np.zeros(forest.leaf_count, np.int64)
+    np.add.at(sizes, leaves, vectors)
+    return Directory(homes, offsets_of(sizes[:width]))
+
+
+def _meetings(routed: DataFrame, index: VectorIndex, block_rows: int) -> list[GroupedData]:
+    """Group queries and vectors by block. A block with many queries is copied into lanes."""
+    visits = routed.withColumn("block", F.explode("blocks")).drop("blocks")
+    # A leaf's number takes half the room of a component.
+    load = f"sum(1 + size(leaves) / {2 * index.forest.length}) / {block_rows}"
+    lanes = materialize(visits.groupBy("block").agg(*named(lanes=f"ceil({load})")), "lanes")
+    residents = index.rows.withColumn("block", index.directory.block_of_vector(block_rows))
+    sides = {
+        "query": (look_up(visits, {("block",): lanes}), "pmod(lot, lanes)"),
+        "vector": (residents.join(lanes, "block"), "explode(sequence(0, lanes - 1))"),
+    }
+    return [
+        rows.selectExpr(
+            f"block AS {side}_block", f"{lane} AS {side}_lane", "vec_id", "embedding", "leaves"
+        ).groupBy(f"{side}_block", f"{side}_lane")
+        for side, (rows, lane) in sides.items()
+    ]
 
 
 def _best_of_all(found: DataFrame, k: int) -> DataFrame:
@@ -189,22 +219,7 @@ def _best_of_all(found: DataFrame, k: int) -> DataFrame:
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
         for part in parts:
             ids = np.append(ids, part["vec_ids"].flatten())
-            scores = np.append(scores, part["scores"].flatten())
-            order = np.lexsort((ids, -scores))
-            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-            ids, scores = ids[best], scores[best]
-        yield pa.record_batch(_found([key[0].as_py()], ids, scores, [0, len(ids)]))
-
-    return found.groupBy("query_id").applyInArrow(merge, _FOUND)
-
-
-def _found(query_ids, ids: np.ndarray, scores: np.ndarray, offsets) -> dict:
-    return {
-        "query_id": query_ids,
-        "vec_ids": list_column(ids, offsets),
-        "scores": list_column(scores, offsets),
-    }
-
+            ids, scores = best_of(ids, np.append(scores, part["scores"].flatten()), k)
+        yield found_rows([key[0].as_py()], [(ids, scores)])
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    return flat_values(embeddings)[0].astype(np.float64).reshape(-1, length)
+    return found.groupBy("query_id").applyInArrow(merge, FOUND)
