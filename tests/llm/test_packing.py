@@ -142,6 +142,16 @@ def test_shards_are_even_gapless_and_reproducible(spark, tmp_path, configure):
     assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(29)]
 
 
+def test_repeats_of_one_row_are_numbered_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    flood = spark.range(0, 1_600, 1, 16).selectExpr("7L AS doc_id", "'the same text' AS text")
+    sharded = shuffle_into_shards(flood, shards=7)
+
+    numbered = spark.read.parquet(*sharded.inputFiles()).groupBy("_metadata.file_name").count()
+    assert max(size for _, size in numbered.collect()) <= 400
+    assert sorted(sharded.select("slot", "shard").collect()) == [divmod(n, 7) for n in range(1_600)]
+
+
 def test_sharding_runs_no_python(spark, sample_data, capsys):
     sharded = queries.shuffled_shards(spark, sample_data)
     sharded.explain()

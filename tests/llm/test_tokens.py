@@ -144,6 +144,18 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path, configure, end_id, i
     assert np.array_equal(np.concatenate(parts), np.concatenate(encoded))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_row_are_written_by_many_tasks(spark, tmp_path, configure, doc_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_token_files(rows_frame(spark, [(doc_id, "word")] * 1_600).repartition(16), str(tmp_path))
+
+    assert max(part.n_docs for part in spark.read.parquet(f"{tmp_path}/manifest").collect()) <= 400
+    assert_rows(
+        read_token_files(spark, str(tmp_path)).drop("ids"),
+        *((doc_id, 2 * place, 2) for place in range(1_600)),
+    )
+
+
 def test_files_of_a_lost_attempt_are_not_read(spark, tmp_path):
     (tmp_path / "part-000000-lost.tokens").write_bytes(b"cut off")
     write_token_files(documents(spark, [""]), str(tmp_path))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.ordering import sorted_in_ranges
 from tillhouse.session import materialize
 
 FEISTEL_STEPS = 6
@@ -73,10 +74,10 @@ def _number(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Each `row` as a struct with its `number` from 0, and the count of all."""
     row = F.col("row")
     order = [*(row[key] for key in keys), F.xxhash64(row.cast("string"))]
-    ranged = rows.select(F.struct("*").alias("row")).repartitionByRange(*order)
+    ordered = sorted_in_ranges(rows.select(F.struct("*").alias("row")), *order)
     places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     # Spark picks the ranges anew each time it runs the plan, so the places are stored.
-    placed = materialize(ranged.sortWithinPartitions(*order).withColumns(places), "numbered")
+    placed = materialize(ordered.withColumns(places), "numbered")
 
     # There is one row for each shuffle partition here, however many rows the table has.
     parts = placed.groupBy("part").agg(F.count("*").alias("size"), F.min("place").alias("first"))

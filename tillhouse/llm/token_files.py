@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import binary_column, cut_by_size
+from tillhouse.llm.ordering import sorted_in_ranges
 from tillhouse.llm.tasks import ids_and_texts, row_slices
 from tillhouse.llm.tokens import BYTE_BPE, encode_documents, library_encoder, share_tokenizer
 from tillhouse.session import ship_package
@@ -76,8 +77,7 @@ def write_token_files(
         entry = {"part": np.int32(part), "name": name, "id_bytes": np.int32(id_type.itemsize)}
         yield pa.RecordBatch.from_pylist([entry | sizes])
 
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = sorted_in_ranges(ids_and_texts(docs), "doc_id", F.xxhash64("text"))
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     ordered.mapInArrow(write_part, _PART).withColumn("base", base).write.parquet(f"{root}/manifest")
 
