@@ -25,7 +25,12 @@ from tests.llm.texts import (
 from tillhouse.llm import queries
 from tillhouse.llm.quality_classifier import FEATURES, fit_discriminant, score_quality
 from tillhouse.llm.quality_rules import apply_rules, fit_rules, judge_texts
-from tillhouse.llm.statistics import measure, stored_statistics, with_statistics
+from tillhouse.llm.statistics import (
+    labelled_statistics,
+    measure,
+    stored_statistics,
+    with_statistics,
+)
 
 
 def counted_by_hand(text: str | None) -> dict[str, int]:
@@ -146,3 +151,13 @@ def test_without_both_classes_all_score_alike(spark, corpus, labels, score):
     assert_rows(scores.selectExpr("round(score, 9)").distinct(), (score,))
     judged = apply_rules(measured, fit_rules(measured, labels, trees=20))
     assert judged.where("doc_id % 6 > 0 AND NOT kept").isEmpty()
+
+
+def test_rows_of_one_labelled_id_are_joined_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(0, 1_600, 1, 16).selectExpr("7L AS doc_id", "'the same text' AS text")
+    labels = spark.createDataFrame([(7, 1), (7, 0), (None, 1)], "doc_id long, quality int")
+    labelled = labelled_statistics(stored_statistics(docs), labels)
+
+    assert_rows(labelled.groupBy("doc_id", "quality").count(), (7, 0, 1_600))
+    assert max(Counter(labelled.selectExpr("spark_partition_id()").collect()).values()) <= 800

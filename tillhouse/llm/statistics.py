@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import GOLDEN, flat_bytes, mix, rows_of, run_offsets
 from tillhouse.llm.tasks import of_text
 from tillhouse.llm.words import Words, span_hashes, split_words, window_hashes
+from tillhouse.operators.joins import look_up
 from tillhouse.session import materialize
 
 REPEAT_WIDTH = 3
@@ -79,7 +80,8 @@ def labelled_statistics(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    return measured.select("doc_id", *STATISTICS).join(verdicts, "doc_id")
+    with_ids = measured.select("doc_id", *STATISTICS).where("doc_id IS NOT NULL")
+    return look_up(with_ids, {("doc_id",): verdicts}, "inner")
 
 
 def measure(texts: pa.Array) -> pa.StructArray:
