@@ -172,3 +172,18 @@ def test_temporary_tables_are_freed_and_all_others_stay(spark, scratch_tables):
         raise RuntimeError(POWER_CUT)
     assert scratch_tables() == ["earlier"]
     assert_rows(earlier, (0,), (1,))
+
+
+def test_tables_are_stored_with_zstandard_unless_the_session_says_otherwise(
+    spark, warehouse, configure
+):
+    def codecs(name: str) -> set[str]:
+        return {path.split(".")[-2] for path in warehouse.read(name).inputFiles()}
+
+    warehouse.replace("replaced", spark.range(3))
+    for _ in range(2):
+        warehouse.append("appended", spark.range(3))
+    assert codecs("replaced") == codecs("appended") == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    warehouse.replace("replaced", spark.range(3))
+    assert codecs("replaced") == {"snappy"}

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,23 @@ from tillhouse.session import size_setting
 HOT_KEY_ONE_IN = 200
 LANES_PER_PARTITION = 4
 
+# A task holds the matches of one block in memory.
+ROWS_PER_BLOCK = 500_000
+# With more matches to the average row, it is cheaper to send the rows to their matches.
+MATCHES_WORTH_FETCHING = 8
 
-def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `left.join(right, keys, how)`, except that null matches null.
+
+def match(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: str
+) -> DataFrame:
+    """Like `left.join(right, keys, how)`, except that null matches null and `also` must hold.
 
     Spark shuffles such a join on keys of its own making, so it never fuses with an aggregation
     below it. Adaptive execution can therefore always split a hot key of `left` over many tasks,
     which it cannot do for a plain join against freshly grouped rows.
     """
     twins = {key: f"{key}_matched" for key in keys}
-    condition = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    condition = " AND ".join([*(f"{key} <=> {twin}" for key, twin in twins.items()), *also])
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
     if how in ("full", "right"):
         joined = joined.withColumns(
@@ -65,6 +73,48 @@ def look_up(
     return rows.drop("lookup_salt")
 
 
+def look_up_in_blocks(
+    rows: DataFrame,
+    tables: Mapping[tuple[str, ...], DataFrame],
+    how: str = "left",
+    multiplying: bool = False,
+) -> DataFrame:
+    """A left or inner `look_up` that shuffles wide `rows` once, however many `tables` are large.
+
+    A chain of joins shuffles every row again for each table, with all it has gained so far. Here
+    the rows are dealt to blocks by their key in the first large table, and stay there. Each block
+    asks for its keys by their hashes and is sent the table rows with those hashes. The keys
+    themselves are compared in the block, so a collision matches nothing.
+
+    The key columns of `rows` are read several times and must come out the same each time.
+    """
+    large = {keys: table for keys, table in tables.items() if not is_small(table)}
+    layout = _block_layout(rows, large, multiplying) if len(large) > 1 else None
+    if not layout:
+        return look_up(rows, tables, how, multiplying)
+    blocks, first, lanes = layout
+    block = F.expr(f"int(pmod({first} + lookup_lane, {blocks}))")
+    askers = rows.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lookup_lane")
+    found = (
+        rows.selectExpr("*", f"pmod(spark_partition_id(), {lanes}) AS lookup_lane")
+        .withColumn("lookup_block", block)
+        .drop("lookup_lane")
+        .repartitionById(blocks, "lookup_block")
+    )
+    for keys, table in tables.items():
+        if keys not in large:
+            found = match(found, table, keys, how)
+            continue
+        hashed = F.expr(_key_hash(rows.select(*keys).union(table.select(*keys)), keys))
+        requests = askers.select(block.alias("asking_block"), hashed.alias("lookup_hash"))
+        answers = table.withColumn("lookup_hash", hashed).join(requests.distinct(), "lookup_hash")
+        answers = answers.drop("lookup_hash").repartitionById(blocks, "asking_block")
+        # The first join sorts the block and the others keep that order, which compresses well.
+        answers = answers.hint("merge" if keys == next(iter(large)) else "shuffle_hash")
+        found = match(found, answers, keys, how, "lookup_block = asking_block").drop("asking_block")
+    return found.drop("lookup_block")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether Spark knows beforehand that `table` is within the session's limit for broadcasts."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -81,28 +131,65 @@ def _lane_counts(
     rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], multiplying: bool
 ) -> dict[tuple[str, ...], str]:
     """For each set of key columns that has hot keys, SQL for the lanes that a row's key needs."""
-    types = dict(rows.dtypes)
-    hashes = [
-        f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-        for keys in tables
-    ]
+    hashes = [_key_hash(rows, keys) for keys in tables]
     if multiplying:
         weighed = [_most_matched(rows, table, key) for table, key in zip(tables.values(), hashes)]
     else:
-        sketches = (f"approx_top_k({key}, {HOT_KEY_ONE_IN})" for key in hashes)
-        count, *commonest = rows.selectExpr("count(*)", *sketches).collect()[0]
-        weighed = [(count, leaders) for leaders in commonest]
-    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = {}
-    for keys, key, (total, leaders) in zip(tables, hashes, weighed):
-        hot = ", ".join(
-            f"{value}L, {math.ceil(lanes * weight / total)}"
-            for value, weight in leaders
-            if weight * min(lanes, HOT_KEY_ONE_IN) > total
-        )
-        if hot:
-            counts[keys] = f"coalesce(map({hot})[{key}], 1)"
-    return counts
+        weighed = _commonest(rows, hashes)
+    lanes = LANES_PER_PARTITION * _shuffle_partitions(rows)
+    counts = (_lanes_by_key(key, lanes, *weights) for key, weights in zip(hashes, weighed))
+    return {keys: count for keys, count in zip(tables, counts) if count}
+
+
+def _block_layout(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], multiplying: bool
+) -> tuple[int, str, str] | None:
+    """The number of blocks, and SQL for a row's first block and for how many it may lie in.
+
+    The rows of a hot first key are spread by their other keys. Only where all keys together are
+    hot do they need several lanes. None if the rows have too many matches to fetch them.
+    """
+    first, together = (_key_hash(rows, keys) for keys in (next(iter(tables)), chain(*tables)))
+    by_first, by_all = _commonest(rows, [first, together])
+    weighed = [by_first]
+    if multiplying:
+        weighed += [_most_matched(rows, tables[keys], _key_hash(rows, keys)) for keys in tables]
+    largest = max(total for total, _ in weighed)
+    if largest > MATCHES_WORTH_FETCHING * by_first[0]:
+        return None
+    blocks = max(_shuffle_partitions(rows), math.ceil(largest / ROWS_PER_BLOCK))
+    lanes = LANES_PER_PARTITION * blocks
+    crowded = (_lanes_by_key(first, lanes, *weights) for weights in weighed[:2])
+    is_hot = " OR ".join(f"{count} > 1" for count in crowded if count) or "false"
+    start = f"pmod(if({is_hot}, {together}, {first}), {blocks})"
+    return blocks, start, _lanes_by_key(together, lanes, *by_all) or "1"
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _key_hash(rows: DataFrame, keys: Iterable[str]) -> str:
+    """SQL for a hash of `keys` in the types that they have in `rows`."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
+def _lanes_by_key(key: str, lanes: int, total: float, leaders: list[tuple]) -> str | None:
+    """SQL for a key's share of `lanes`; None if none of `leaders` is hot."""
+    hot = ", ".join(
+        f"{value}L, {math.ceil(lanes * weight / total)}"
+        for value, weight in leaders
+        if weight * min(lanes, HOT_KEY_ONE_IN) > total
+    )
+    return f"coalesce(map({hot})[{key}], 1)" if hot else None
+
+
+def _commonest(rows: DataFrame, keys: Sequence[str]) -> list[tuple[float, list[tuple]]]:
+    """For each of `keys`, the number of all rows and the values that hold the most of them."""
+    sketches = (f"approx_top_k({key}, {HOT_KEY_ONE_IN})" for key in keys)
+    count, *commonest = rows.selectExpr("count(*)", *sketches).collect()[0]
+    return [(count, leaders) for leaders in commonest]
 
 
 def _most_matched(rows: DataFrame, table: DataFrame, key: str) -> tuple[float, list[tuple]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import named
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, look_up_in_blocks
 from tillhouse.plans import star
 from tillhouse.schema import BUYER, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT, SALES_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def partial_key_facts(silver: DataFrame, dimensions: star.Star) -> DataFrame:
     }
     own = [column for column in star.FACT_COLUMNS if column in SALES_COLUMNS]
     sales = silver.select(*own, *chain(*candidates), *named(date_key="date(transaction_date)"))
-    return look_up(sales, candidates, "inner", multiplying=True).selectExpr(
+    return look_up_in_blocks(sales, candidates, "inner", multiplying=True).selectExpr(
         *star.FACT_COLUMNS, "customer_address", "location_address", "product_price"
     )
 

@@ -128,10 +128,10 @@ class Warehouse:
             if self._layout(name).get("partition_by"):
                 raise ValueError(f"{name} is partitioned; change it with update")
             outer, _, inner = batch.partition("/")
-            rows.write.parquet(self.folder.path(f"{draft}/{inner}"))
+            self._write(rows, f"{draft}/{inner}")
             self.folder.publish(draft, f"{name}/{outer}")
         else:
-            rows.write.parquet(self.folder.path(f"{draft}/{batch}"))
+            self._write(rows, f"{draft}/{batch}")
             self.folder.publish(draft, name)
             self._register(name, rows.schema)
 
@@ -201,12 +201,17 @@ class Warehouse:
         text = self.folder.last_note(f"_schemas/{name}")
         return StructType.fromJson(json.loads(text)) if text else None
 
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        """Use Zstandard unless the session names a codec: Snappy cannot shrink UUIDs as text."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        rows.write.parquet(self.folder.path(folder), partitionBy=partition_by, compression=codec)
+
     def _write_draft(
         self, name: str, rows: DataFrame, draft: str, partition_by: str | None
     ) -> None:
         _require_table_name(name)
         partition_by = partition_by if partition_by in rows.columns else None
-        rows.write.parquet(self.folder.path(draft), partitionBy=partition_by)
+        self._write(rows, draft, partition_by)
         layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
         self.folder.write(f"{draft}/{_LAYOUT}", json.dumps(layout).encode())
 
