@@ -8,7 +8,9 @@ from tests.comparison import assert_same
 from tests.shuffles import shuffled_columns
 from tillhouse.operators import joins
 from tillhouse.operators.joins import look_up_in_blocks, match
+from tillhouse.plans import star
 from tillhouse.plans.partial_keys import partial_key_dimensions, partial_key_facts
+from tillhouse.plans.upserts import resolve_keys
 from tillhouse.session import materialize
 
 
@@ -54,3 +56,7 @@ def test_a_flood_of_identical_rows_is_spread(spark):
 
 def test_matching_on_partial_keys_shuffles_the_sales_once(silver):
     assert shuffles_of_sales(partial_key_facts(silver, partial_key_dimensions(silver))) == 1
+
+
+def test_finding_stored_keys_shuffles_the_sales_once(silver):
+    assert shuffles_of_sales(resolve_keys(silver, star.dimension_tables(silver))) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
-from tillhouse.operators.joins import look_up, match
+from tillhouse.operators.joins import look_up_in_blocks, match
 from tillhouse.plans import star
 from tillhouse.schema import (
     ADDRESS,
@@ -78,7 +78,7 @@ def resolve_keys(silver: DataFrame, dimensions: star.Star) -> DataFrame:
     }
     is_orphan = " OR ".join(f"{key} IS NULL" for key in star.NATURAL_KEYS)
     added = named(date_key="date(transaction_date)", status=f"if({is_orphan}, 'held', 'appended')")
-    return look_up(silver, keys).select("*", *added)
+    return look_up_in_blocks(silver, keys).select("*", *added)
 
 
 def append_facts(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
