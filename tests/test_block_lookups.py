@@ -60,3 +60,10 @@ def test_matching_on_partial_keys_shuffles_the_sales_once(silver):
 
 def test_finding_stored_keys_shuffles_the_sales_once(silver):
     assert shuffles_of_sales(resolve_keys(silver, star.dimension_tables(silver))) == 1
+
+
+def test_describing_facts_shuffles_them_once(silver):
+    attributes = ["state", "customer_name", "product_id"]
+    described = star.with_attributes(star.facts(silver), star.dimension_tables(silver), attributes)
+    assert shuffles_of_sales(described) == 1
+    assert_same(described.select(*attributes), silver.select(*attributes))

@@ -13,7 +13,7 @@ from tillhouse.audit.reconciliation import require_fact_preserved
 from tillhouse.functions.expressions import named
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.operators.integrity import Link, link_report, require_none
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up_in_blocks
 from tillhouse.plans.layout import read_table, store_tables
 from tillhouse.schema import (
     ADDRESS,
@@ -145,7 +145,7 @@ def with_attributes(rows: DataFrame, star: Star, attributes: Sequence[str]) -> D
         wanted = [column for column in missing if name in star and column in star[name].columns]
         if wanted:
             lookups[(key,)] = star[name].select(key, *wanted).distinct()
-    return look_up(rows, lookups) if lookups else rows
+    return look_up_in_blocks(rows, lookups) if lookups else rows
 
 
 def aggregate_facts(
