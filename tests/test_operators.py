@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, assert_same
-from tillhouse.functions.keys import surrogate_key
+from tillhouse.functions.keys import packed_key, surrogate_key
 from tillhouse.operators import itemsets, similarity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.expectations import expect_or_drop, rejected_rows, rule_metrics
@@ -42,6 +42,16 @@ def test_surrogate_keys_tell_lookalike_values_apart(spark):
     assert all(str(uuid.UUID(key)) == key and uuid.UUID(key).version == 8 for key in keys)
 
 
+def test_packed_keys_are_short_for_uuids_and_tell_all_keys_apart(spark):
+    key = str(uuid.UUID(bytes=b"made-up test key"))
+    others = [key.upper(), key.replace("-", ""), f"{key}\n", "made-up test key", "", "\0"]
+    keys = spark.createDataFrame([(text,) for text in (key, None, *others)], "key string")
+    packed = dict(keys.selectExpr("key", packed_key("key")).collect())
+    assert packed.pop(None) is None
+    assert packed[key] == b"made-up test key"
+    assert len(set(map(bytes, packed.values()))) == 1 + len(others)
+
+
 def test_match_treats_null_as_a_value_of_its_own(spark):
     left = spark.createDataFrame([(None, 1), ("", 2)], "k string, l int")
     right = spark.createDataFrame([(None, 3), ("x", 4)], "k string, r int")

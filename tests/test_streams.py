@@ -9,11 +9,12 @@ import pytest
 from tests.builders import arrow_table, frame, odd_sales, odd_tables, sale
 from tests.comparison import assert_rows, assert_same
 from tests.failures import stop_at
+from tests.shuffles import formatted_plan
 from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
 from tillhouse.plans.silver import rejected_sales, valid_sales
 from tillhouse.plans.star import dimension_tables, facts, read_star, require_sound_keys
 from tillhouse.schema import DIM_CUSTOMER, FACT, QUARANTINE, SALES_COLUMNS, SILVER
-from tillhouse.streaming import tables
+from tillhouse.streaming import star, tables
 from tillhouse.streaming.alerts import LOAD_SPANS, NOTICE, open_alerts, start_latency_alerts
 from tillhouse.streaming.batches import read_parquet_stream
 from tillhouse.streaming.distinct import DISTINCT_SALES, start_distinct_sales
@@ -104,6 +105,26 @@ def test_star_load_equals_a_full_refresh(spark, feed, warehouse, scratch_tables)
         assert_same(warehouse.read(name), expected)
 
 
+def test_a_large_star_batch_is_checked_without_joining_the_dimensions(
+    spark, tmp_path, warehouse, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed, plans = Feed(spark, tmp_path / "sales"), []
+
+    def check(stored):
+        plans.extend(map(formatted_plan, stored.values()))
+        require_sound_keys(stored)
+
+    monkeypatch.setattr(star, "require_sound_keys", check)
+    for records in (RECORDS[:280], RECORDS[280:]):
+        feed.send(records)
+        start_star_load(valid_sales(feed.stream), warehouse).awaitTermination()
+    assert plans and not any("Join" in plan for plan in plans)
+    silver = valid_sales(frame(spark, RECORDS))
+    for name, expected in (dimension_tables(silver) | {FACT: facts(silver)}).items():
+        assert_same(warehouse.read(name), expected)
+
+
 def test_a_sale_counts_in_four_windows_however_late_it_comes(feed, warehouse):
     for time in ("2024-03-10 02:00:00", "2025-01-01 00:00:00", "2024-03-10 02:29:59"):
         feed.send([sale(transaction_date=time), sale(transaction_date=None)])

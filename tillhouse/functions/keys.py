@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import identifier, literal
+from tillhouse.functions.formats import matches
+
+_UUID = "-".join(f"[0-9a-f]{{{digits}}}" for digits in (8, 4, 4, 4, 12))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -26,6 +29,16 @@ def surrogate_key(kind: str, natural_key: Sequence[str]) -> Column:
     return F.expr(f"string({key})")
 
 
+def packed_key(key: str) -> str:
+    """SQL for bytes that are equal exactly where column `key` is equal as text.
+
+    A UUID takes 16 bytes instead of 36. Any other key is padded beyond that, so it equals no UUID.
+    """
+    text = f"string({identifier(key)})"
+    other = f"concat(binary({text}), X'{'00' * 17}')"
+    return f"if({matches(text, _UUID)}, unhex(replace({text}, '-', '')), {other})"
+
+
 def _digest(kind: str, columns: Sequence[str]) -> str:
     # UTF-8 never uses the bytes FF and FE, so they can separate values and stand for null.
     values = (f"X'FF', coalesce(binary(string({identifier(name)})), X'FE')" for name in columns)

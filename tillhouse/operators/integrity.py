@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.expressions import identifier, literal, named
+from tillhouse.functions.keys import packed_key
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.joins import union_all
 
@@ -63,13 +64,13 @@ def link_report(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataF
     """
     sides = [
         tables[link.parent].selectExpr(
-            f"{number} AS link", f"string({link.key}) AS key", "false AS is_child"
+            f"{number} AS link", f"{packed_key(link.key)} AS key", "false AS is_child"
         )
         for number, link in enumerate(links)
     ]
     for child in dict.fromkeys(link.child for link in links):
         keys = ", ".join(
-            f"struct({number} AS link, string({link.key}) AS key)"
+            f"struct({number} AS link, {packed_key(link.key)} AS key)"
             for number, link in enumerate(links)
             if link.child == child
         )

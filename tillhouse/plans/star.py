@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.audit.reconciliation import require_fact_preserved
 from tillhouse.functions.expressions import named
-from tillhouse.functions.keys import surrogate_key
+from tillhouse.functions.keys import packed_key, surrogate_key
 from tillhouse.operators.integrity import Link, link_report, require_none
 from tillhouse.operators.joins import look_up_in_blocks
 from tillhouse.plans.layout import read_table, store_tables
@@ -162,7 +163,7 @@ def aggregate_facts(
 def star_coverage(star: Star) -> DataFrame:
     """Per delivery state and category: the fact's rows, revenue and members of each dimension."""
     return aggregate_facts(
-        star,
+        {name: _with_packed_keys(rows) for name, rows in star.items()},
         ["state", "category"],
         fact_rows="count(*)",
         customers="count(DISTINCT customer_key)",
@@ -181,3 +182,8 @@ def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
 def read_mart(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Some or all tables of a data folder's inherited star schema, under our names for them."""
     return {name: read_dataset(spark, data_dir, MART_NAMES[name]) for name in tables or MART_NAMES}
+
+
+def _with_packed_keys(rows: DataFrame) -> DataFrame:
+    keys = (key for key in NATURAL_KEYS if key in rows.columns)
+    return rows.withColumns({key: F.expr(packed_key(key)) for key in keys})

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.audit.reconciliation import require_fact_preserved
+from tillhouse.operators.joins import is_small
 from tillhouse.plans.star import DIMENSION_KEYS, dimension_tables, facts, require_sound_keys
-from tillhouse.schema import FACT
+from tillhouse.schema import DIM_CUSTOMER, DIM_LOCATION, FACT
 from tillhouse.session import cached, concurrently, materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_job
@@ -19,27 +20,37 @@ def start_star_load(
     """Add each batch's unseen members to the dimensions, and only then its rows to the fact.
 
     Keys are those of a full refresh, so all that is read of a stored dimension is its keys. They
-    are narrowed to those of the batch as they are scanned. The job fails with `ValidationError` if
-    the stored fact rows differ from the batch or a key of theirs has no single dimension row.
+    are narrowed to those of the batch as they are scanned, unless those are too many to broadcast:
+    narrowing would then shuffle more than it saves. The job fails with `ValidationError` if the
+    stored fact rows differ from the batch or a key of theirs has no single dimension row.
     """
     for name, rows in (dimension_tables(silver) | {FACT: facts(silver)}).items():
         warehouse.declare(name, rows.schema)
 
-    def add_unseen(name: str, members: DataFrame, batch: str) -> DataFrame:
-        """Returns the rows that the dimension then holds for the keys of `members`."""
-        key, members = DIMENSION_KEYS[name], materialize(members, name)
+    def add_unseen(name: str, members: DataFrame, batch: str, narrow: bool) -> DataFrame:
+        """Returns what the dimension then holds; with `narrow`, for the keys of `members` only."""
+        key = DIMENSION_KEYS[name]
 
         def stored() -> DataFrame:
-            return warehouse.read(name).join(members.select(key), key, "left_semi")
+            rows = warehouse.read(name)
+            return rows.join(members.select(key), key, "left_semi") if narrow else rows
 
         warehouse.append(name, members.join(stored(), key, "left_anti"), batch)
         return stored()
 
+    def add_members(records: DataFrame, batch: str) -> dict[str, DataFrame]:
+        tables = dimension_tables(records)
+        steps = (partial(materialize, rows, name) for name, rows in tables.items())
+        members = dict(zip(tables, concurrently(warehouse.spark, *steps)))
+        narrow = {name: is_small(members[name].select(key)) for name, key in DIMENSION_KEYS.items()}
+        # Every customer that is checked must find its location.
+        narrow[DIM_LOCATION] &= narrow[DIM_CUSTOMER]
+        steps = (partial(add_unseen, name, members[name], batch, narrow[name]) for name in members)
+        return dict(zip(members, concurrently(warehouse.spark, *steps)))
+
     def write(records: DataFrame, batch: str) -> None:
         with cached(records):
-            dimensions = dimension_tables(records)
-            steps = (partial(add_unseen, name, rows, batch) for name, rows in dimensions.items())
-            star = dict(zip(dimensions, concurrently(warehouse.spark, *steps)))
+            star = add_members(records, batch)
             warehouse.append(FACT, facts(records), batch)
             star[FACT] = warehouse.read_batches(FACT, batch, schema=warehouse.stored_schema(FACT))
             concurrently(
