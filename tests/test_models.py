@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 
 from tests.builders import frame, sale
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same
+from tests.shuffles import shuffled_columns
 from tillhouse.analytics.customers import attributed_sales
 from tillhouse.models import recommendations
 from tillhouse.models.categories import propose_categories
@@ -177,6 +178,21 @@ def test_a_customer_who_has_nearly_everything_gets_what_is_left(spark, monkeypat
     assert offers.where("customer_name = 'Bo'").count() == 10
 
 
+def test_offers_travel_as_pages_and_lanes_change_no_result(spark, monkeypatch):
+    rng = random.Random(3)
+    sales = [
+        sale(transaction_id=f"T{basket}", customer_name=f"C{basket % 12}", product_id=f"P{product}")
+        for basket in range(40)
+        for product in rng.sample(range(30), 5)
+    ]
+    offers = recommend(frame(spark, sales), CUTOFF)
+    shuffles = shuffled_columns(offers)
+    assert {"customer_name", "entries", "lane"} in shuffles
+    assert not any({"customer_name", "product_id", "max"} <= columns for columns in shuffles)
+    monkeypatch.setattr(recommendations, "OWNED_PER_LANE", 4)
+    assert_same(recommend(frame(spark, sales), CUTOFF), offers)
+
+
 @pytest.mark.parametrize("days", [["2024-09-30"], ["2024-01-01", "2024-08-01"]])
 def test_too_little_history_still_gives_predictions(spark, days):
     sales = [sale(transaction_date=day) for day in days]

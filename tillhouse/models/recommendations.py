@@ -29,6 +29,10 @@ POPULARITY_WEIGHT = 0.3
 # Lists are joined page by page, so that no reader meets more of a list than it needs.
 RANKS_PER_PAGE = 16
 
+# A customer's offers meet in one task, or in one more for each time they own this many products.
+OWNED_PER_LANE = 1_000
+OWNED_PER_TASK = 50_000
+
 
 def recommend(
     silver: DataFrame, cutoff: date, limit: int = 10, min_shared_baskets: int = 2
@@ -46,15 +50,23 @@ def recommend(
         lambda: _affinities(history, min_shared_baskets),
     )
     lists = _ranked_lists(owned, affinities)
-    paged = lists.selectExpr("bought", f"rank div {RANKS_PER_PAGE} AS page", "product_id", "score")
-    offers = look_up(_pages_to_read(owned, lists, limit), {("bought", "page"): paged}, "inner")
+    paged = lists.groupBy("bought", *named(page=f"rank div {RANKS_PER_PAGE}")).agg(
+        *named(entries="collect_list(struct(product_id, score))")
+    )
+    pages = look_up(_pages_to_read(owned, lists, limit), {("bought", "page"): paged})
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, owned.count() // OWNED_PER_TASK)
+    order = "score DESC, product_id"
     return (
-        offers.selectExpr(*pair, "score", "false AS is_owned")
-        .unionByName(owned.selectExpr(*pair, "0D AS score", "true AS is_owned"))
-        .groupBy(*pair)
-        .agg(*named(score="max(score)", is_owned="any(is_owned)"))
+        _in_lanes(pages)
+        .repartition(tasks, "customer_name", "lane")
+        .selectExpr("customer_name", "lane", "inline(entries)")
+        .groupBy("lane", *pair)
+        .agg(*named(score="max(score)", is_owned="any(score IS NULL)"))
         .where("NOT is_owned")
-        .transform(top_per_group, ["customer_name"], "score DESC, product_id", limit)
+        .transform(top_per_group, ["customer_name", "lane"], order, limit)
+        .select(*pair, "score")
+        .transform(top_per_group, ["customer_name"], order, limit)
         .select("customer_name", "position", "product_id", "score")
     )
 
@@ -96,8 +108,27 @@ def _pages_to_read(owned: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
     depths = materialize(depths, "depths")
     of_shared_list = depths.selectExpr("customer_name", "NULL")
     readers = owned.toDF("customer_name", "bought").union(of_shared_list)
-    lengths = lists.where("rank = 0").select("bought", "length")
-    last_page = f"(least(depth, length) - 1) div {RANKS_PER_PAGE}"
-    return look_up(readers, {("customer_name",): depths, ("bought",): lengths}, "inner").selectExpr(
-        "customer_name", "bought", f"explode(sequence(0, {last_page})) AS page"
+    lengths = lists.where(f"rank = {RANKS_PER_PAGE}").select("bought", "length")
+    last_page = f"(least(depth, coalesce(length, 1)) - 1) div {RANKS_PER_PAGE}"
+    return look_up(readers, {("customer_name",): depths, ("bought",): lengths}).selectExpr(
+        "customer_name",
+        f"int(ceil(depth / {OWNED_PER_LANE})) AS lanes",
+        "bought",
+        f"explode(sequence(0, {last_page})) AS page",
+    )
+
+
+def _in_lanes(pages: DataFrame) -> DataFrame:
+    """The `entries` of the pages read, by a `lane` that is the same for a customer and product.
+
+    The product bought joins its first page without a score, which marks it as owned. Pages stay
+    whole unless their reader has several lanes.
+    """
+    own = "array(struct(bought AS product_id, double(NULL) AS score))"
+    marked = f"coalesce(entries, array()) || if(page = 0 AND bought IS NOT NULL, {own}, array())"
+    pieces = "if(lanes = 1, array(entries), transform(entries, entry -> array(entry)))"
+    return (
+        pages.selectExpr("customer_name", "lanes", f"{marked} AS entries")
+        .selectExpr("customer_name", "lanes", f"explode({pieces}) AS entries")
+        .select("customer_name", "entries", *named(lane="pmod(hash(entries.product_id), lanes)"))
     )
