@@ -15,7 +15,7 @@ from tillhouse.functions.expressions import named
 from tillhouse.llm.arrays import binary_column, flat_bytes, offsets_of, whole
 from tillhouse.llm.retrieval import InvertedIndex, corpus_statistics
 from tillhouse.llm.tasks import ids_and_texts, with_lots
-from tillhouse.llm.tokens import BYTE_BPE, encode_documents, library_encoder, share_tokenizer
+from tillhouse.llm.tokens import BYTE_BPE, encode_documents, share_encoder
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -42,7 +42,7 @@ def pack_by_retrieval(
     to the smaller `doc_id`, so the result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    spec = share_tokenizer(spark, tokenizer)
+    encoder = share_encoder(spark, tokenizer)
     corpus = spark.sparkContext.broadcast(corpus_statistics(docs))
 
     def shard_of(texts: pa.Array, salts: pa.Array) -> pa.Array:
@@ -51,7 +51,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = whole(shard["text"])
-        ids, offsets = encode_documents(library_encoder(spec.value), texts, end_id)
+        ids, offsets = encode_documents(encoder.value, texts, end_id)
         order = fill_order(InvertedIndex(texts, corpus.value), np.diff(offsets), window)
         stream, _ = flat_bytes(binary_column(ids, offsets).take(order))
         offsets = offsets_of(np.diff(offsets)[order])

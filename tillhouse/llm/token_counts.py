@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import named
 from tillhouse.llm.tasks import of_text
-from tillhouse.llm.tokens import BYTE_BPE, library_encoder, share_tokenizer
+from tillhouse.llm.tokens import BYTE_BPE, share_encoder
 from tillhouse.session import materialize
 
 CONTEXT_LIMITS = tuple(2**power for power in range(7, 18))
@@ -26,10 +26,10 @@ BAND = 4_096
 
 def with_token_count(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
     """Add `n_tokens`, the encoded length of the whole text; 0 if it is null or empty."""
-    spec = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_encoder(docs.sparkSession, tokenizer)
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.diff(library_encoder(spec.value)(texts)[1]))
+        return pa.array(np.diff(encoder.value(texts)[1]))
 
     return docs.withColumn("n_tokens", of_text(docs.sparkSession, count, "long"))
 

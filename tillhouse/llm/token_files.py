@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import binary_column, cut_by_size
 from tillhouse.llm.ordering import sorted_in_ranges
 from tillhouse.llm.tasks import ids_and_texts, row_slices
-from tillhouse.llm.tokens import BYTE_BPE, encode_documents, library_encoder, share_tokenizer
+from tillhouse.llm.tokens import BYTE_BPE, encode_documents, share_encoder
 from tillhouse.session import ship_package
 from tillhouse.sources.folders import Folder, arrow_location
 
@@ -48,8 +48,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     root = Folder(spark, path).root
-    spec = share_tokenizer(spark, tokenizer)
-    id_type = np.dtype("<u2" if max(_largest_id(spec.value), end_id) < 1 << 16 else "<u4")
+    encoder = share_encoder(spark, tokenizer)
+    largest_id = max(_largest_id(encoder.value.spec_text), end_id)
+    id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = row_slices(batches)
@@ -67,7 +68,7 @@ def write_token_files(
             )
             offsets.write(np.zeros(1, "<u8"))
             for batch in chain([first], slices):
-                ids, places = encode_documents(library_encoder(spec.value), batch["text"], end_id)
+                ids, places = encode_documents(encoder.value, batch["text"], end_id)
                 tokens.write(ids.astype(id_type))
                 offsets.write((sizes["n_tokens"] + places[1:]).astype("<u8"))
                 doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))

@@ -3,7 +3,8 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -55,8 +56,16 @@ def share_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
 
     A bare file name is looked up in the folder that the variable TOKENIZER_DIR names.
     """
-    folder = "" if os.path.dirname(tokenizer) else os.environ.get("TOKENIZER_DIR", "")
-    return spark.sparkContext.broadcast(Path(folder, tokenizer).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(_read_tokenizer(tokenizer))
+
+
+def share_encoder(spark: SparkSession, tokenizer: str) -> Broadcast:
+    """Like `share_tokenizer`, but the value is the file's `Encoder`.
+
+    Python workers outlive a job. Spark keeps a broadcast value in a worker only until a task comes
+    that does not use it, so a stage's tasks share the encoder and later work gets its memory back.
+    """
+    return spark.sparkContext.broadcast(_WorkerEncoder(_read_tokenizer(tokenizer)))
 
 
 def steps(part: dict | None) -> list[dict]:
@@ -78,9 +87,8 @@ def ends_words_early(spec: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=1)
 def library_encoder(spec_text: str) -> Encoder:
-    """This worker's encoder for a tokenizer file's text: no added ids, truncation or padding."""
+    """A new encoder for a tokenizer file's text: no added ids, truncation or padding."""
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     spec, tokenizer = json.loads(spec_text), Tokenizer.from_str(spec_text)
@@ -127,9 +135,10 @@ class WordCache:
     A word carries the white space before it. Words of up to 15 bytes are their own keys, so a hit
     is always right. The table has a fixed size, and a newcomer evicts the word in its slot. A slot
     holds the key's two halves, and in one number where the word's ids start and how many they are.
+    Every core has a cache of its own outside the executor's heap, 36 MB by default.
     """
 
-    def __init__(self, encode: Encoder, slot_bits: int = 22, capacity: int = 8 << 20):
+    def __init__(self, encode: Encoder, slot_bits: int = 20, capacity: int = 4 << 20):
         self._encode = encode
         self._shift = np.uint64(64 - slot_bits)
         self._slots = np.zeros(1 << slot_bits, [("head", "u8"), ("tail", "u8"), ("ids", "u4")])
@@ -179,6 +188,29 @@ class WordCache:
         return known.take(ranges(starts, counts)), counts
 
 
+@dataclass
+class _WorkerEncoder:
+    """An `Encoder` that travels as a tokenizer file's text and is built where it is first used."""
+
+    spec_text: str
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode(texts)
+
+    @cached_property
+    def _encode(self) -> Encoder:
+        encode = library_encoder(self.spec_text)
+        # The allocators hold on to what earlier tasks and the parsing of the file have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return encode
+
+
+def _read_tokenizer(tokenizer: str) -> str:
+    folder = "" if os.path.dirname(tokenizer) else os.environ.get("TOKENIZER_DIR", "")
+    return Path(folder, tokenizer).read_text(encoding="utf-8")
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark ASCII white space after what surely is none, and the marks after an ASCII letter."""
     space = is_space(data)
