@@ -14,10 +14,10 @@ from tillhouse.plans.gold import CUSTOMER_METRICS, DAILY_SALES
 from tillhouse.plans.silver import rejected_sales, valid_sales
 from tillhouse.plans.star import dimension_tables, facts, read_star, require_sound_keys
 from tillhouse.schema import DIM_CUSTOMER, FACT, QUARANTINE, SALES_COLUMNS, SILVER
-from tillhouse.streaming import star, tables
+from tillhouse.streaming import distinct, star, tables
 from tillhouse.streaming.alerts import LOAD_SPANS, NOTICE, open_alerts, start_latency_alerts
 from tillhouse.streaming.batches import read_parquet_stream
-from tillhouse.streaming.distinct import DISTINCT_SALES, start_distinct_sales
+from tillhouse.streaming.distinct import DISTINCT_SALES, first_values, start_distinct_sales
 from tillhouse.streaming.metrics import (
     hourly_sales,
     live_metrics,
@@ -25,6 +25,7 @@ from tillhouse.streaming.metrics import (
     start_metrics,
 )
 from tillhouse.streaming.quality import daily_quality, start_validation
+from tillhouse.streaming.refresh import follow
 from tillhouse.streaming.star import start_star_load
 
 RECORDS = odd_sales(random.Random(7), 300)
@@ -69,6 +70,17 @@ def test_live_metrics_equal_a_full_refresh(spark, feed, warehouse, metrics):
     assert_same(table.read(), metrics.compute(valid_sales(frame(spark, RECORDS))))
 
 
+@pytest.mark.parametrize("run_bytes", [1, distinct.RUN_BYTES])
+def test_values_pass_once_per_group_and_column(spark, configure, monkeypatch, run_bytes):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(distinct, "RUN_BYTES", run_bytes)
+    rows = [(None, "x", "x"), ("", "x", None), (None, "", "x"), ("k", None, None)] * 3
+    table = spark.createDataFrame(rows, "key string, a string, b string").coalesce(1)
+    firsts = first_values(table, ["key"], ["a", "b"])
+    assert_rows(firsts, (None, 0, "x"), (None, 0, ""), (None, 1, "x"), ("", 0, "x"))
+    assert "sha2" not in formatted_plan(firsts)
+
+
 def test_each_record_is_passed_on_once(spark, feed, warehouse):
     run_with_a_stop(
         feed, lambda: start_distinct_sales(valid_sales(feed.stream), warehouse), DISTINCT_SALES
@@ -125,6 +137,24 @@ def test_a_large_star_batch_is_checked_without_joining_the_dimensions(
         assert_same(warehouse.read(name), expected)
 
 
+def test_a_star_that_follows_silver_reads_only_the_columns_it_needs(spark, warehouse, monkeypatch):
+    plans, check = [], star.require_fact_preserved
+
+    def watched_check(fact, records):
+        plans.append(formatted_plan(records.select("total_amount")))
+        check(fact, records)
+
+    monkeypatch.setattr(star, "require_fact_preserved", watched_check)
+    silver = valid_sales(frame(spark, RECORDS))
+    warehouse.declare(SILVER, silver.schema)
+    for rows in (silver.limit(0), silver):
+        warehouse.append(SILVER, rows)
+        follow(warehouse, "star").awaitTermination()
+    assert "ReadSchema: struct<total_amount:decimal(18,2)>" in plans[-1]
+    for name, expected in (dimension_tables(silver) | {FACT: facts(silver)}).items():
+        assert_same(warehouse.read(name), expected)
+
+
 def test_a_sale_counts_in_four_windows_however_late_it_comes(feed, warehouse):
     for time in ("2024-03-10 02:00:00", "2025-01-01 00:00:00", "2024-03-10 02:29:59"):
         feed.send([sale(transaction_date=time), sale(transaction_date=None)])

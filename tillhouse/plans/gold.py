@@ -43,17 +43,14 @@ class Metrics:
         counts = {name: f"count(DISTINCT {of})" for name, of in self.distinct_counts.items()}
         return self._publish(self.keyed(silver), counts)
 
-    def running(self, silver: DataFrame, unique: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def running(self, silver: DataFrame, unique: Callable[..., DataFrame]) -> DataFrame:
         """The same table for a stream, which cannot count distinct values.
 
-        The values to count pass through `unique` and are then counted like any rows.
+        `unique(rows, keys, columns)` lets each value of the columns through once per group, with
+        its column's position as `counter`. Those are then counted like any rows.
         """
         keyed = self.keyed(silver)
-        counted = ", ".join(f"{i}, {of}" for i, of in enumerate(self.distinct_counts.values()))
-        values = keyed.selectExpr(
-            *self.keys, f"stack({len(self.distinct_counts)}, {counted}) AS (counter, counted)"
-        )
-        firsts = unique(values.where("counted IS NOT NULL"))
+        firsts = unique(keyed, list(self.keys), list(self.distinct_counts.values()))
         counts = {name: f"count_if(counter = {i})" for i, name in enumerate(self.distinct_counts)}
         return self._publish(keyed.unionByName(firsts, allowMissingColumns=True), counts)
 

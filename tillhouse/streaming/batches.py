@@ -1,7 +1,9 @@
 """Starting and stopping streams whose batches are written to a warehouse."""
 
+import re
 import time
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,22 @@ def read_parquet_stream(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def source_files(stream: DataFrame) -> DataFrame:
+    """A Parquet stream reduced to the files that its rows come from, for `read_source_files`."""
+    return stream.select("_metadata.file_path")
+
+
+def read_source_files(spark: SparkSession, files: DataFrame, schema: StructType) -> DataFrame:
+    """All rows in a batch of `source_files`.
+
+    A stream's own batch decodes every column each time it is used. Here a use reads only its own.
+    """
+    # The size of a batch, and with it the number of its files, is bounded.
+    uris = files.distinct().collect()
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def start_job(
     stream: DataFrame,
     warehouse: Warehouse,

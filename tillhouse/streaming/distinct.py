@@ -1,9 +1,12 @@
 """Passing each row of a stream on only once."""
 
+from collections.abc import Iterator, Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.expressions import named
 from tillhouse.functions.keys import fingerprint
 from tillhouse.schema import SALES_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
@@ -11,6 +14,9 @@ from tillhouse.streaming.batches import advance_state, start_job
 
 DISTINCT_SALES = "sales_distinct"
 
+# How much of its input a task holds at a time to thin it out and sort it.
+RUN_BYTES = 16 << 20
+
 
 def first_seen(stream: DataFrame) -> DataFrame:
     """The rows of `stream` that no earlier row equals. The state is 32 bytes for each of them.
@@ -32,6 +38,40 @@ def first_seen(stream: DataFrame) -> DataFrame:
     )
 
 
+def first_values(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each non-null text in `columns`, the first time that its column has it in a group of `keys`.
+
+    A row has the `keys`, the column's position as `counter` and the text as `counted`. Such rows
+    are short enough to be their own state keys. Unlike digests they can reach the state store in
+    sorted runs, which it looks up and stores much faster than keys in random order.
+    """
+    texts = {f"counted_{counter}": column for counter, column in enumerate(columns)}
+    schema = stream.selectExpr(*keys, "0 AS counter", "'' AS counted").schema.toNullable()
+
+    def sorted_runs(batches):
+        for run in runs(batches):
+            for counter, text in enumerate(texts):
+                values = run.group_by([*keys, text], use_threads=False).aggregate([])
+                values = values.filter(values[text].is_valid())
+                values = values.sort_by([(name, "ascending") for name in (*keys, text)])
+                counters = pa.repeat(pa.scalar(counter, pa.int32()), len(values))
+                row = [*(values[key] for key in keys), counters, values[text]]
+                yield from pa.table(row, schema.names).to_batches()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= RUN_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    return stream.select(*keys, *named(**texts)).mapInArrow(sorted_runs, schema).dropDuplicates()
+
+
 def start_distinct_sales(
     silver: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

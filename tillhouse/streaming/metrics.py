@@ -12,7 +12,7 @@ from tillhouse.functions.expressions import named
 from tillhouse.plans.gold import Metrics
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_job
-from tillhouse.streaming.distinct import first_seen
+from tillhouse.streaming.distinct import first_values
 from tillhouse.streaming.tables import LiveTable
 
 
@@ -29,7 +29,7 @@ def start_metrics(
     Streams cannot count distinct values, so each value is let through once per group and counted.
     That keeps one state row per value, spread over the cluster, instead of one set per group.
     """
-    running = metrics.running(silver, first_seen)
+    running = metrics.running(silver, first_values)
     return _keep_current(live_metrics(warehouse, metrics), running, every)
 
 

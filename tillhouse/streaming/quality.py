@@ -1,8 +1,6 @@
 """Validating records as they arrive."""
 
-import re
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +18,7 @@ from tillhouse.plans.silver import (
 from tillhouse.schema import QUARANTINE, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import start_job
+from tillhouse.streaming.batches import read_source_files, source_files, start_job
 from tillhouse.streaming.tables import LiveTable
 
 # Each batch's revenue per day and category, by which gold is reconciled without rereading silver.
@@ -71,7 +69,10 @@ def start_validation(
             quality.upsert(_added_up(earlier.unionByName(tallies)), batch)
 
     def write(records: DataFrame, batch: str) -> None:
-        tables = sorted_out(_with_all_columns(records, warehouse, table) if table else records)
+        if table:
+            # A stream's columns are fixed at its start, but the table may have been widened since.
+            records = read_source_files(warehouse.spark, records, warehouse.stored_schema(table))
+        tables = sorted_out(records)
         warehouse.append_all(tables, batch)
         kept, dropped = (
             warehouse.read_batches(name, batch, schema=rows.schema) for name, rows in tables.items()
@@ -86,19 +87,7 @@ def start_validation(
 
     quality.create(_added_up(_tallies(*sorted_out(bronze).values())).schema)
     warehouse.declare(SILVER_TOTALS, _revenue(bronze).schema)
-    stream = bronze.selectExpr("*", "_metadata.file_path AS `$file`") if table else bronze
-    return start_job(stream, warehouse, SILVER, write, every)
-
-
-def _with_all_columns(records: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """A stream's columns are fixed at its start, so a batch of a widened table is read anew."""
-    schema = warehouse.stored_schema(table)
-    if len(schema) < len(records.columns):
-        return records.drop("$file")
-    # The size of a batch, and with it the number of its files, is bounded.
-    uris = records.select("`$file`").distinct().collect()
-    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris)
-    return warehouse.spark.read.schema(schema).parquet(*paths)
+    return start_job(source_files(bronze) if table else bronze, warehouse, SILVER, write, every)
 
 
 def _revenue(silver: DataFrame) -> DataFrame:

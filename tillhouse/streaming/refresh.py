@@ -25,7 +25,7 @@ JOBS = {
     "silver": (BRONZE, partial(start_validation, table=BRONZE)),
     "daily": (SILVER, partial(start_metrics, metrics=DAILY_SALES)),
     "customers": (SILVER, partial(start_metrics, metrics=CUSTOMER_METRICS)),
-    "star": (SILVER, start_star_load),
+    "star": (SILVER, partial(start_star_load, table=SILVER)),
     "hourly": (SILVER, start_hourly_sales),
     "distinct": (SILVER, start_distinct_sales),
 }

@@ -11,11 +11,11 @@ from tillhouse.plans.star import DIMENSION_KEYS, dimension_tables, facts, requir
 from tillhouse.schema import DIM_CUSTOMER, DIM_LOCATION, FACT
 from tillhouse.session import cached, concurrently, materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import start_job
+from tillhouse.streaming.batches import read_source_files, source_files, start_job
 
 
 def start_star_load(
-    silver: DataFrame, warehouse: Warehouse, every: str | None = None
+    silver: DataFrame, warehouse: Warehouse, every: str | None = None, table: str | None = None
 ) -> StreamingQuery:
     """Add each batch's unseen members to the dimensions, and only then its rows to the fact.
 
@@ -23,6 +23,9 @@ def start_star_load(
     are narrowed to those of the batch as they are scanned, unless those are too many to broadcast:
     narrowing would then shuffle more than it saves. The job fails with `ValidationError` if the
     stored fact rows differ from the batch or a key of theirs has no single dimension row.
+
+    If `silver` streams all rows of a `table` of the warehouse, name it: each step then reads just
+    its own columns from the batch's files, and the batch need not be cached.
     """
     for name, rows in (dimension_tables(silver) | {FACT: facts(silver)}).items():
         warehouse.declare(name, rows.schema)
@@ -48,15 +51,21 @@ def start_star_load(
         steps = (partial(add_unseen, name, members[name], batch, narrow[name]) for name in members)
         return dict(zip(members, concurrently(warehouse.spark, *steps)))
 
-    def write(records: DataFrame, batch: str) -> None:
-        with cached(records):
-            star = add_members(records, batch)
-            warehouse.append(FACT, facts(records), batch)
-            star[FACT] = warehouse.read_batches(FACT, batch, schema=warehouse.stored_schema(FACT))
-            concurrently(
-                warehouse.spark,
-                partial(require_sound_keys, star),
-                partial(require_fact_preserved, star[FACT], records),
-            )
-
-    return start_job(silver, warehouse, FACT, write, every)
+    def load(records: DataFrame, batch: str) -> None:
+        star = add_members(records, batch)
+        warehouse.append(FACT, facts(records), batch)
+        star[FACT] = warehouse.read_batches(FACT, batch, schema=warehouse.stored_schema(FACT))
+        concurrently(
+            warehouse.spark,
+            partial(require_sound_keys, star),
+            partial(require_fact_preserved, star[FACT], records),
+        )
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if table:
+            load(read_source_files(warehouse.spark, rows, warehouse.stored_schema(table)), batch)
+        else:
+            with cached(rows):
+                load(rows, batch)
+
+    return start_job(source_files(silver) if table else silver, warehouse, FACT, write, every)
